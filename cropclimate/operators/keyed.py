@@ -1,0 +1,49 @@
+"""Building blocks shared by the operators."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cropclimate.functions.numbers import finite
+
+
+def greatest_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """One row per key: the greatest by the ``order`` columns in turn, null being least.
+
+    This is an aggregation rather than a ranking window, so each task sends on one row per key
+    and a key with very many rows burdens no single task. Further named aggregates over all of
+    the key's rows can be computed in the same pass.
+    """
+    others = [name for name in rows.columns if name not in key]
+    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
+    extra = [value.alias(name) for name, value in aggregates.items()]
+    columns = [name if name in key else f"winner.{name}" for name in rows.columns]
+    return rows.groupBy(*key).agg(winner, *extra).select(*columns, *aggregates)
+
+
+def has_null(*columns: str) -> Column:
+    """Whether any of the columns is null."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
+
+
+def with_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with NaN and infinite values of these columns made null."""
+    return rows.withColumns({name: finite(name) for name in columns})
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters refer to.
+
+    After a plain ``withColumn``, Spark copies the whole expression into every filter that uses
+    it, and so would parse the same text several times. It never does that to a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def stack(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; repeats stay."""
+    return reduce(DataFrame.unionByName, frames)
