@@ -1,5 +1,6 @@
 """The three JSON feeds: judging their responses and turning them into typed rows."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -65,16 +66,19 @@ FEEDS = (STATIONS, READINGS, SURVEY)
 NO_FIELDS = "struct<>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A key that no body can be expected to contain.
+_END_KEY = uuid.uuid4().hex
 
 
 def _parse_enveloped(record_type: str) -> Column:
-    """The body parsed as the first of two items of an outer array, the second being null.
+    """The body parsed as the first value of an object that must then go on to the end key.
 
     ``from_json`` ignores whatever follows a complete value and reads a lone object as an array.
-    Within the outer array both are errors, so one parse validates the body as well as reads it.
+    Within the envelope both are errors, so one parse validates the body as well as reads it.
     """
-    text = F.concat(F.lit("["), "body", F.lit(",null]"))
-    return F.from_json(text, f"array<array<{record_type}>>", _STANDARD_JSON)
+    text = F.concat(F.lit('{"body":'), "body", F.lit(f',"{_END_KEY}":null}}'))
+    return F.from_json(text, f"map<string,array<{record_type}>>", _STANDARD_JSON)
 
 
 def judge_responses(responses: DataFrame, feed: Feed, record_type: str | None = None) -> DataFrame:
@@ -88,8 +92,8 @@ def judge_responses(responses: DataFrame, feed: Feed, record_type: str | None =
     fields = ",".join(f"{key}:string" for key in feed.json_keys.values())
     envelope = _parse_enveloped(record_type or f"struct<{fields}>")
     well_formed = F.expr(
-        "array_size(envelope) = 2 AND envelope[1] IS NULL"
-        " AND forall(envelope[0], record -> record IS NOT NULL)"
+        f"map_keys(envelope) = array('body', '{_END_KEY}')"
+        " AND forall(envelope.body, record -> record IS NOT NULL)"
     )
     verdict = F.when(downloads.http_failed(), "http_error")
     if feed is SURVEY:
@@ -99,7 +103,7 @@ def judge_responses(responses: DataFrame, feed: Feed, record_type: str | None =
         .withColumn("verdict", verdict.when(well_formed, downloads.OK).otherwise("bad_json"))
         .withColumns(
             {
-                "records": F.when(downloads.is_ok(), F.get("envelope", 0)),
+                "records": F.when(downloads.is_ok(), F.col("envelope.body")),
                 "body": F.when(~downloads.is_ok(), F.col("body")),
             }
         )
@@ -185,25 +189,23 @@ def schema_drift(responses: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _feed_drift(responses: DataFrame, feed: Feed) -> DataFrame:
-    records = _elements(judge_responses(responses, feed, "map<string,variant>"), feed)
-    entries = records.select(
-        "response_id",
-        "fetched_at",
-        F.reverse(F.map_keys("record")).alias("keys_from_end"),
-        F.posexplode("record").alias("key_no", "json_key", "value"),
-    )
-    last_of_its_key = "array_position(keys_from_end, json_key) = size(keys_from_end) - key_no"
+    # With a letter put before every JSON string, a value's first character tells its type.
+    marked = responses.withColumn("body", F.regexp_replace("body", _JSON_STRING, '"s$1"'))
     json_type = F.expr(
-        """CASE sql_type WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean'
-            WHEN 'VOID' THEN 'null' WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
-            ELSE 'number' END"""
+        """CASE WHEN value IS NULL THEN 'null' WHEN value LIKE 's%' THEN 'string'
+            WHEN value LIKE '[%' THEN 'array' WHEN value LIKE '{%' THEN 'object'
+            WHEN value IN ('true', 'false') THEN 'boolean' ELSE 'number' END"""
     )
+    last_of_its_key = "array_position(keys_from_end, key) = size(keys_from_end) - key_no"
     return (
-        entries.where(last_of_its_key)
-        .withColumn("sql_type", F.substring(F.schema_of_variant("value"), 1, 4))
-        .groupBy("json_key", json_type.alias("json_type"), "response_id", "fetched_at")
+        _elements(judge_responses(marked, feed, "map<string,string>"), feed)
+        .withColumn("keys_from_end", F.reverse(F.map_keys("record")))
+        .select("*", F.posexplode("record").alias("key_no", "key", "value"))
+        .where(last_of_its_key)
+        .groupBy("key", json_type.alias("json_type"), "response_id", "fetched_at")
         .count()
-        .groupBy(F.lit(feed.name).alias("feed"), "json_key", "json_type")
+        .withColumns({"feed": F.lit(feed.name), "json_key": F.expr("substr(key, 2)")})
+        .groupBy("feed", "json_key", "json_type")
         .agg(
             F.sum("count").alias("record_count"),
             F.count("*").alias("response_count"),

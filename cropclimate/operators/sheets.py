@@ -23,7 +23,7 @@ _ADDITIVE_SHEETS = (1, 3)
 def _season_columns(grid: Column) -> Column:
     """The grid's columns whose header names a season: ``(place, safra)``, counted from 0."""
     headers = F.transform(
-        F.get(grid, TITLE_ROWS),
+        F.coalesce(F.get(grid, TITLE_ROWS), F.array()),
         lambda text, place: F.struct(place.alias("place"), season_in_header(text).alias("safra")),
     )
     return F.filter(headers, lambda header: (header.place > 0) & header.safra.isNotNull())

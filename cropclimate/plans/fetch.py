@@ -21,7 +21,12 @@ from cropclimate.sources.folders import Folder
 from cropclimate.sources.requests import HISTORY_END, HISTORY_START
 from cropclimate.sources.scratch import materialize
 from cropclimate.sources.web import Service, send
-from cropclimate.sources.workbooks import Decoder, decode_spreadsheet, decode_workbooks
+from cropclimate.sources.workbooks import (
+    Decoder,
+    decode_spreadsheet,
+    decode_workbooks,
+    scan_workbooks,
+)
 
 REQUESTS_PER_WAVE = 10_000
 
@@ -83,12 +88,13 @@ def fetch_sources(
     landing_dir: str,
     weather: Service,
     survey: Service,
-    known_stations: DataFrame | None = None,
+    raw_dir: str | None = None,
     since: datetime | None = None,
 ) -> DataFrame:
     """Fetch the catalogs, every station's history and the farm survey; return the progress.
 
-    Histories are asked for the stations in the landed catalogs and in ``known_stations``.
+    Histories are asked for the stations in the landed catalogs and, with ``raw_dir``, for those
+    in the stored station table too.
     """
     landing = Folder(spark, landing_dir)
 
@@ -97,8 +103,9 @@ def fetch_sources(
         catalog_progress = fetch_feed(landing, feeds.STATIONS, catalogs, weather, since)
         judged = feeds.judge_responses(_landed(landing, "station_responses"), feeds.STATIONS)
         stations = feeds.current_rows(judged, feeds.STATIONS).select("cd_estacao")
-        if known_stations is not None:
-            stations = stations.union(known_stations.select("cd_estacao"))
+        if raw_dir is not None:
+            stored = Folder(spark, raw_dir).read("raw_weather_station")
+            stations = stations.union(stored.select("cd_estacao"))
         histories = materialize(request_tables.history_requests(stations))
         return catalog_progress.union(fetch_feed(landing, feeds.READINGS, histories, weather, since))
 
@@ -158,3 +165,17 @@ def fetch_workbooks(
     numbered = files.withColumn("workbook_id", F.xxhash64("produto", "request_path", "fetched_at"))
     _land(landing, WORKBOOKS, decode_workbooks(numbered, decoder))
     return downloads.verdicts(judged(), "workbook", "workbook_id", "sheets")
+
+
+def land_workbook_files(
+    spark: SparkSession, files_dir: str, landing_dir: str, decoder: Decoder = decode_spreadsheet
+) -> DataFrame:
+    """Land the spreadsheet files, each named after its crop, that are new or have changed.
+
+    Returns the verdicts of all landed workbooks.
+    """
+    landing = Folder(spark, landing_dir)
+    scanned = scan_workbooks(spark, files_dir, decoder=decoder)
+    _land(landing, WORKBOOKS, scanned.join(_landed(landing, WORKBOOKS), "workbook_id", "anti"))
+    judged = downloads.judge_workbooks(landing.read(WORKBOOKS))
+    return downloads.verdicts(judged, "workbook", "workbook_id", "sheets")

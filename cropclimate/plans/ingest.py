@@ -96,7 +96,7 @@ def _load_feed(
         lambda: write(feeds.current_rows(judged, feed)),
         lambda: raw.quarantine(feed.landing_table).replace(rejected),
     )
-    return written is not False
+    return written is not None
 
 
 def load_weather_stations(

@@ -26,6 +26,8 @@ from cropclimate.errors import ConcurrentWriteError, MissingTableError, SchemaMi
 from cropclimate.sources.files import FileSystem
 
 Marks = Mapping[str, int]
+# Some of a table's partitions, or None for the whole table.
+Partitions = Collection[str] | None
 
 DATA_FOLDER = "_data"
 
@@ -45,7 +47,7 @@ class _Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
-    def without(self, partitions: Collection[str] | None) -> "_Version":
+    def without(self, partitions: Partitions) -> "_Version":
         if partitions is None:
             return _Version(self.number)
         kept = {name: group for name, group in self.folders.items() if name not in partitions}
@@ -53,7 +55,7 @@ class _Version:
 
 
 class Table:
-    """A table at a path.
+    """A table at a path. Every method that changes it returns its new rows.
 
     ``partition_by`` is a non-null whole-number expression with few distinct values, such as a
     month or a hash bucket. It lets a merge read and rewrite only the partitions it touches. All
@@ -74,53 +76,33 @@ class Table:
         """The value last stored under this mark, if any."""
         return self._current().marks.get(name)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not change them."""
-        version = self._current()
-        if not version.number:
-            raise MissingTableError(f"no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in version.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The current rows. Later writes do not change the frame that is returned."""
+        return self._rows(self._current(), partitions)
 
-    def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The partitions that the rows fall in; ``None`` stands for the whole table."""
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that the rows fall in."""
         folders = self._current().folders
         if self._partition_by is None or not folders or _UNPARTITIONED in folders:
             return None
         return {str(row[0]) for row in rows.select(self._partition_by).distinct().collect()}
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        marks: Marks | None = None,
+        self, rows: DataFrame, partitions: Partitions = None, marks: Marks | None = None
     ) -> DataFrame:
-        """Make the rows the whole table, or all of the given partitions; return the table.
+        """Make the rows the whole table, or the whole of the given partitions.
 
         Replacing the whole table also drops its earlier marks, which no longer describe it.
         """
-        base = self._current().without(partitions)
-        return self._publish(base, rows.schema, self._write(rows), marks)
-
-    def replace_unless_empty(self, rows: DataFrame) -> bool:
-        """Replace the table only if there are any rows, and tell whether there were."""
-        base = self._current().without(None)
-        written = self._write(rows)
-        paths = [f"{self.path}/{folder}" for folder in written.values()]
-        if self.spark.read.schema(rows.schema).parquet(*paths).isEmpty():
-            return False
-        self._publish(base, rows.schema, written, None)
-        return True
+        return self._publish(self._write(self._current().without(partitions), rows, marks))
+
+    def replace_unless_empty(self, rows: DataFrame) -> DataFrame | None:
+        """Replace the table if there are any rows; otherwise leave it and return None."""
+        version = self._write(self._current().without(None), rows, None)
+        return None if self._rows(version).isEmpty() else self._publish(version)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add rows with the table's columns and types, rewriting nothing; return the table."""
+        """Add rows that have the table's columns and types, rewriting nothing."""
         base = self._current()
         if base.number:
             schema = StructType.fromJson(base.schema)
@@ -128,7 +110,7 @@ class Table:
             if dict(rows.dtypes) != stored:
                 raise SchemaMismatchError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
             rows = rows.select(*stored)
-        return self._publish(base, rows.schema, self._write(rows), marks)
+        return self._publish(self._write(base, rows, marks))
 
     def merge(
         self,
@@ -136,31 +118,32 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         marks: Marks | None = None,
     ) -> DataFrame:
-        """Rewrite the partitions that the changes touch; return the table.
+        """Rewrite the partitions that the changes touch.
 
         ``combine`` gets their stored rows stacked with the changes and returns the rows to keep.
         """
-        partitions = self.partitions_of(changes)
-        if self.exists():
-            changes = self.read(partitions).unionByName(changes)
-        return self.replace(combine(changes), partitions, marks)
+        base, touched = self._current(), self.partitions_of(changes)
+        if base.number:
+            changes = self._rows(base, touched).unionByName(changes)
+        return self._publish(self._write(base.without(touched), combine(changes), marks))
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None
     ) -> DataFrame:
-        """Swap the stored rows that match any of ``keys`` for ``rows``; return the table.
+        """Swap the stored rows that match any of ``keys`` for ``rows``.
 
         ``keys`` has just the columns to match on, which must determine the partition.
         """
-        partitions = self.partitions_of(keys)
-        if self.exists():
-            rows = rows.unionByName(self.read(partitions).join(keys, keys.columns, "anti"))
-        return self.replace(rows, partitions, marks)
+        base, touched = self._current(), self.partitions_of(keys)
+        if base.number:
+            rows = rows.unionByName(self._rows(base, touched).join(keys, keys.columns, "anti"))
+        return self._publish(self._write(base.without(touched), rows, marks))
 
     def compact(self) -> DataFrame:
         """Rewrite the table into few, evenly sized files after many small appends."""
-        rows = self.read() if self._partition_by is not None else self.read().hint("rebalance")
-        return self.replace(rows, marks=self._current().marks)
+        base = self._current()
+        rows = self._rows(base).hint("rebalance")
+        return self._publish(self._write(base.without(None), rows, base.marks))
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy."""
@@ -186,28 +169,37 @@ class Table:
             return _Version()
         return _Version(**json.loads(self._files.read_text(self._version_file(last))))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write the rows where no reader looks yet; return each partition's folder."""
+    def _rows(self, version: _Version, partitions: Partitions = None) -> DataFrame:
+        if not version.number:
+            raise MissingTableError(f"no table at {self.path}")
+        paths = [
+            f"{self.path}/{folder}"
+            for partition, folders in version.folders.items()
+            if partitions is None or partition in partitions
+            for folder in folders
+        ]
+        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _write(self, base: _Version, rows: DataFrame, marks: Marks | None) -> _Version:
+        """Write the rows where no reader looks yet; return ``base`` with them and the marks."""
         folder = f"{DATA_FOLDER}/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self._partition_by is None:
             rows.write.parquet(target)
-            return {_UNPARTITIONED: folder}
-        # Rebalancing gives small partitions one file and splits a hot one over many tasks.
-        parted = rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
-        parted.write.partitionBy(_PART).parquet(target)
-        names = [name for name in self._files.names(target) if name.startswith(f"{_PART}=")]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-
-    def _publish(
-        self, base: _Version, schema: StructType, written: Mapping[str, str], marks: Marks | None
-    ) -> DataFrame:
-        """Make the written folders and the marks, added to ``base``, the next version."""
-        folders = {partition: list(group) for partition, group in base.folders.items()}
-        for partition, folder in written.items():
-            folders.setdefault(partition, []).append(folder)
-        number = base.number + 1
-        version = _Version(number, schema.jsonValue(), folders, {**base.marks, **(marks or {})})
-        if not self._files.publish_text(self._version_file(number), json.dumps(asdict(version))):
+            written = {_UNPARTITIONED: folder}
+        else:
+            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
+            parted = rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
+            parted.write.partitionBy(_PART).parquet(target)
+            names = [name for name in self._files.names(target) if name.startswith(f"{_PART}=")]
+            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        added = {name: [*base.folders.get(name, []), new] for name, new in written.items()}
+        marks = {**base.marks, **(marks or {})}
+        return _Version(base.number + 1, rows.schema.jsonValue(), base.folders | added, marks)
+
+    def _publish(self, version: _Version) -> DataFrame:
+        text = json.dumps(asdict(version))
+        if not self._files.publish_text(self._version_file(version.number), text):
             raise ConcurrentWriteError(f"{self.path} changed during this write")
-        return self.read()
+        return self._rows(version)

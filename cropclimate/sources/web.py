@@ -25,9 +25,10 @@ Transport = Callable[[str, Mapping[str, str], float], Response]
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
     """The default transport: one GET. Failures are returned, not raised, so they get landed."""
+    request = urllib.request.Request(url, headers=headers)
     try:
         try:
-            answer = urllib.request.urlopen(urllib.request.Request(url, None, headers), None, timeout)
+            answer = urllib.request.urlopen(request, timeout=timeout)
         except urllib.error.HTTPError as error_page:
             answer = error_page
         with answer:

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_data
+from tests.support import land_all
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,3 +31,15 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    """The sample data set that is large enough to train on."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A data folder of made-up tables that are full of ties, repeats and broken values."""
+    return land_all(tmp_path_factory.mktemp("awkward"), **awkward_data.TABLES)

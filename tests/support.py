@@ -3,16 +3,20 @@
 import json
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from cropclimate import schemas
 from cropclimate.queries.duckdb_sql import statement
+from cropclimate.sources.files import FileSystem
 
 _SHEET = pa.struct({"sheet_name": pa.string(), "grid": pa.list_(pa.list_(pa.string()))})
 _ARROW_TYPES = {
@@ -89,14 +93,17 @@ def tuples(rows, *columns) -> list[tuple]:
 
 
 def duckdb_result(sql: str, data_dir) -> pa.Table:
-    """The result of SQL over the folder's tables."""
+    """The result of SQL over the folder's tables; absent ones are empty, absent columns null."""
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
+            connection.register(f"declared_{name}", arrow_table(name, []))
             path = Path(data_dir) / f"{name}.parquet"
+            view = f"CREATE VIEW {name} AS FROM declared_{name}"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+                view += f" UNION ALL BY NAME FROM read_parquet('{files}', union_by_name = true)"
+            connection.execute(view)
+        return connection.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -111,6 +118,13 @@ def _aligned(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
+def _is_same(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-6)
+    return got == wanted
+
+
 def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; floating-point values to nine digits."""
     assert actual.column_names == expected.column_names
@@ -119,14 +133,28 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected)
     actual, expected = _aligned(actual), _aligned(expected)
     for name in actual.column_names:
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            both_numbers = isinstance(got, float) and isinstance(wanted, float)
-            is_close = both_numbers and math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-6)
-            assert got == wanted or is_close, (
-                f"{name}: {actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}"
-            )
+        agrees = list(map(_is_same, actual[name].to_pylist(), expected[name].to_pylist()))
+        if not all(agrees):
+            row = agrees.index(False)
+            got, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            pytest.fail(f"{name} differs: {got} is not {wanted}")
 
 
 def assert_matches_sql(rows, name: str, data_dir) -> None:
     """The DataFrame equals what the named SQL file gives for the folder's tables."""
     assert_same(rows.toArrow(), duckdb_result(statement(name), data_dir))
+
+
+@contextmanager
+def stopped_before(table: str):
+    """Expect the enclosed job to die just before it changes the table whose path ends so."""
+    publish = FileSystem.publish_text
+
+    def publish_or_stop(files, path, text):
+        if f"/{table}/_versions/" in path:
+            raise RuntimeError("stopped by the test")
+        return publish(files, path, text)
+
+    with mock.patch.object(FileSystem, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
