@@ -107,14 +107,14 @@ def nearest_profiles(
         for block in _blocks(batches, block_rows):
             yield from _nearest_in_block(block, k)
 
-    found = "cd_estacao string, year bigint, analog_code string, analog_year bigint, distance_mm double"
+    analog = "analog_code string, analog_year bigint, distance_mm double"
     best = f"slice(sort_array(collect_set((distance_mm, analog_code, analog_year))), 1, {k})"
     return (
         profiles.mapInArrow(on_curves, f"{profiles.schema.toDDL()}, key binary")
         .repartitionByRange(partitions, "key", "cd_estacao", "year")
         .sortWithinPartitions("key", "cd_estacao", "year")
         .drop("key")
-        .mapInArrow(search, found)
+        .mapInArrow(search, f"cd_estacao string, year bigint, {analog}")
         .groupBy("cd_estacao", "year")
         .agg(F.expr(best).alias("analogs"))
         .selectExpr("cd_estacao", "year", "posexplode(analogs) AS (place, analog)")

@@ -17,7 +17,9 @@ from cropclimate.operators.keyed import has_null, stack, with_finite
 
 def _value_counts(name: str, **sources: DataFrame) -> DataFrame:
     """Rows per source and distinct value of one-column frames, so rules run once per value."""
-    tagged = [rows.toDF(name).withColumn("source", F.lit(source)) for source, rows in sources.items()]
+    tagged = [
+        rows.toDF(name).withColumn("source", F.lit(source)) for source, rows in sources.items()
+    ]
     return stack(tagged).groupBy("source", name).agg(F.count("*").alias("row_count"))
 
 
@@ -104,7 +106,7 @@ def harvest_fates(harvest: DataFrame) -> DataFrame:
     fate = (
         F.when(F.col("production_ton").isNull(), "no_production")
         .when(~staging.has_production(), "not_positive")
-        .when(F.expr("safra IS NOT NULL AND year IS NULL"), "bad_season")
+        .when(staging.has_bad_season(), "bad_season")
         .when(has_null("produto", "safra", "uf"), "null_key")
         .otherwise("in_fact")
     )
@@ -132,7 +134,9 @@ def reading_fates(production: DataFrame, stations: DataFrame, readings: DataFram
     Readings are counted per station and year before anything is joined to them.
     """
     started = staging.station_start_counts(stations).withColumn("avg_precip_mm", F.lit(None))
-    in_fact = gold.fct_annual_climate(started, gold.dim_state(production), gold.dim_time(production))
+    in_fact = gold.fct_annual_climate(
+        started, gold.dim_state(production), gold.dim_time(production)
+    )
     state_years = started.select("state_code", "year", F.lit(True).alias("in_staging")).join(
         in_fact.select("state_code", "year", F.lit(True).alias("in_fact")),
         ["state_code", "year"],

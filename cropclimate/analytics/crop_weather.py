@@ -66,7 +66,10 @@ def yield_sensitivity(fact: DataFrame, seasons: DataFrame, min_pairs: int = 3) -
         .agg(
             F.count("*").alias("pairs"),
             F.expr("bigint(size(collect_set(state_code))) AS states"),
-            *(F.when(rain_varies, snap_to_zero(value, 1e-9)).alias(name) for name, value in line.items()),
+            *(
+                F.when(rain_varies, snap_to_zero(value, 1e-9)).alias(name)
+                for name, value in line.items()
+            ),
         )
         .where(F.col("pairs") >= min_pairs)
     )
@@ -84,6 +87,8 @@ def drought_exposure(fact: DataFrame, seasons: DataFrame, dry_ratio: float = 0.8
             F.count_if("is_dry").alias("dry_states"),
             F.expr("sum(if(is_dry, production_ton, 0)) AS exposed_ton"),
             F.expr("sum(if(is_dry, production_ton, 0)) / sum(production_ton) AS exposed_share"),
-            snap_to_zero(F.expr(f"sum(if(is_dry, {shortfall}, 0))"), TONNE_NOISE).alias("shortfall_ton"),
+            snap_to_zero(
+                F.expr(f"sum(if(is_dry, {shortfall}, 0))"), TONNE_NOISE
+            ).alias("shortfall_ton"),
         )
     )

@@ -89,23 +89,25 @@ def top_producing_states(fact: DataFrame, places: int = 5) -> DataFrame:
 
 def growth_decomposition(fact: DataFrame) -> DataFrame:
     """Each change in production from the calendar year before, split into area and yield parts."""
-    this_year = F.struct("year", "harvested_area_ha", "production_ton", "yield_ton_per_ha")
-    amounts = {
-        "change_ton": "production_ton - before.production_ton",
-        "area_effect_ton": "(harvested_area_ha - before.harvested_area_ha) * before.yield_ton_per_ha",
-        "yield_effect_ton": "(yield_ton_per_ha - before.yield_ton_per_ha) * harvested_area_ha",
-    }
+    tonnes, area, rate = map(F.col, ("production_ton", "harvested_area_ha", "yield_ton_per_ha"))
+    before = F.col("before")
+
+    def amount(value: Column) -> Column:
+        return snap_to_zero(value, TONNE_NOISE)
+
+    change = amount(tonnes - before.production_ton)
     return (
         with_yields(fact)
-        .withColumn("before", F.lag(this_year).over(series_by_year()))
+        .withColumn("before", F.lag(F.struct("year", tonnes, area, rate)).over(series_by_year()))
         .where("before.year = year - 1")
-        .withColumns({name: snap_to_zero(F.expr(sql), TONNE_NOISE) for name, sql in amounts.items()})
-        .selectExpr(
+        .select(
             *FACT_KEY,
-            "change_ton",
-            "change_ton / before.production_ton AS growth_rate",
-            "area_effect_ton",
-            "yield_effect_ton",
+            change.alias("change_ton"),
+            (change / before.production_ton).alias("growth_rate"),
+            amount((area - before.harvested_area_ha) * before.yield_ton_per_ha).alias(
+                "area_effect_ton"
+            ),
+            amount((rate - before.yield_ton_per_ha) * area).alias("yield_effect_ton"),
         )
     )
 
@@ -135,7 +137,7 @@ def with_baselines(fact: DataFrame) -> DataFrame:
 
 
 def is_failure() -> Column:
-    """Whether a row of :func:`with_baselines` fell far enough below its baseline to be a failure."""
+    """Whether a row of :func:`with_baselines` is far enough below its baseline to have failed."""
     return F.round("yield_ratio", 6) < FAILURE_RATIO
 
 
@@ -166,7 +168,9 @@ def planting_shares(harvest: DataFrame) -> DataFrame:
         .groupBy(*FACT_KEY, planting_number("produto").alias("planting"))
         .agg(F.sum("production_ton").alias("production_ton"))
     )
-    named = staged_harvest(harvest.where(~has_null(*HARVEST_KEY) & (planting_number("produto") > 0)))
+    named = staged_harvest(
+        harvest.where(~has_null(*HARVEST_KEY) & (planting_number("produto") > 0))
+    )
     share = F.col("production_ton") / F.sum("production_ton").over(Window.partitionBy(*FACT_KEY))
     return plantings.join(named.select("crop_name").distinct(), "crop_name").select(
         *plantings.columns, share.alias("share")

@@ -1,11 +1,17 @@
 """Rain compared and interpolated between nearby gauges."""
 
-from pyspark.sql import DataFrame
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropclimate.analytics.rainfall import WET_DAY_MM
 from cropclimate.analytics.stations import nearest_stations, station_places
 from cropclimate.functions.geo import inverse_distance_weight
 from cropclimate.functions.numbers import correlation, thousandths
+from cropclimate.operators.keyed import with_computed_once
 from cropclimate.operators.spatial import grid_points_within
 from cropclimate.sources.scratch import materialize
 
@@ -13,6 +19,8 @@ NEIGHBORS = 5
 NEIGHBOR_KM = 300
 STORM_MM = 30
 
+_STATION_MONTH = ["cd_estacao", "month_start"]
+
 
 def _packed_months(daily: DataFrame) -> DataFrame:
     """One stored row per station and month; ``rain`` has each day's thousandths, or null.
@@ -21,8 +29,10 @@ def _packed_months(daily: DataFrame) -> DataFrame:
     """
     days = ", ".join(f"max(rain) FILTER (WHERE day = {day})" for day in range(1, 32))
     return materialize(
-        daily.withColumns({"day": F.day("rain_date"), "rain": thousandths(F.col("rain_mm"))})
-        .groupBy("cd_estacao", F.trunc("rain_date", "month").alias("month_start"))
+        daily.withColumn("month_start", F.trunc("rain_date", "month"))
+        .repartition(*_STATION_MONTH)
+        .withColumns({"day": F.day("rain_date"), "rain": thousandths(F.col("rain_mm"))})
+        .groupBy(*_STATION_MONTH)
         .agg(
             F.min("rain_date").alias("first_date"),
             F.max("rain_date").alias("last_date"),
@@ -31,8 +41,10 @@ def _packed_months(daily: DataFrame) -> DataFrame:
     )
 
 
-def _neighbor_days(own: DataFrame, months: DataFrame, directory: DataFrame, k: int, max_km: float) -> DataFrame:
-    """One row per day slot of the gauge months in ``own``, with the neighbours' rain beside it.
+def _neighbor_days(
+    own: DataFrame, months: DataFrame, directory: DataFrame, k: int, max_km: float
+) -> DataFrame:
+    """One row per ``rain_date`` of the gauge months in ``own``, with the neighbours' rain.
 
     ``own_rain`` and ``rain_0`` to ``rain_<k-1>`` are null where that gauge did not observe the
     day; ``weight_0`` and so on are the neighbours' inverse-distance weights.
@@ -43,55 +55,72 @@ def _neighbor_days(own: DataFrame, months: DataFrame, directory: DataFrame, k: i
         nearest_stations(gauges, k, max_km)
         .withColumn("weight", inverse_distance_weight("distance_km"))
         .join(months.withColumnRenamed("cd_estacao", "neighbor_code"), "neighbor_code")
-        .groupBy("cd_estacao", "month_start")
+        .groupBy(*_STATION_MONTH)
         .agg(
             *(F.expr(f"first(rain) {rank} AS month_{n}") for n, rank in enumerate(of_rank)),
             *(F.expr(f"first(weight) {rank} AS weight_{n}") for n, rank in enumerate(of_rank)),
         )
     )
+    arrays = {"own_rain": "rain"} | {f"rain_{n}": f"month_{n}" for n in range(k)}
+    side_by_side = F.arrays_zip(
+        F.expr("sequence(0, 30) AS days_in"),
+        *(F.coalesce(array, F.array()).alias(name) for name, array in arrays.items()),
+    )
     return (
         own.join(gauges, "cd_estacao", "semi")
-        .join(around, ["cd_estacao", "month_start"], "left")
-        .selectExpr("*", "explode(sequence(0, day(last_day(month_start)) - 1)) AS slot")
-        .selectExpr(
-            "*",
-            "month_start + slot AS rain_date",
-            "rain[slot] AS own_rain",
-            *(f"month_{n}[slot] AS rain_{n}" for n in range(k)),
-        )
+        .join(around, _STATION_MONTH, "left")
+        .select("*", F.inline(side_by_side))
+        .withColumn("rain_date", F.expr("month_start + days_in"))
+        .where("rain_date <= last_day(month_start)")
     )
 
 
-def _over_neighbors(term: str, k: int) -> str:
-    """SQL that adds up a term, with ``#`` for the neighbour's number, over the observed ones."""
-    return "(" + " + ".join(f"if(rain_# IS NULL, 0, {term})".replace("#", str(n)) for n in range(k)) + ")"
+def _neighbors(column: str, k: int) -> list[Column]:
+    return [F.col(f"{column}_{n}") for n in range(k)]
+
+
+def _total(values: Iterable[Column]) -> Column:
+    return reduce(operator.add, map(F.zeroifnull, values))
+
+
+def _observed(amounts: list[Column]) -> Column:
+    return _total(amount.isNotNull().cast("bigint") for amount in amounts)
+
+
+def _incomplete_months(months: DataFrame) -> DataFrame:
+    """The months within each station's record that lack some or all of their days."""
+    months_between = "sequence(0, int(months_between(record_end, first_month)))"
+    return (
+        months.groupBy("cd_estacao")
+        .agg(F.min("first_date").alias("record_start"), F.max("last_date").alias("record_end"))
+        .withColumn("first_month", F.trunc("record_start", "month"))
+        .withColumn("months_in", F.explode(F.expr(months_between)))
+        .withColumn("month_start", F.add_months("first_month", "months_in"))
+        .join(months, _STATION_MONTH, "left")
+        .where("rain IS NULL OR size(array_compact(rain)) < day(last_day(month_start))")
+    )
 
 
 def fill_gaps(
     daily: DataFrame, directory: DataFrame, k: int = NEIGHBORS, max_km: float = NEIGHBOR_KM
 ) -> DataFrame:
     """An estimate for each missing day within a gauge's record, from its nearest other gauges."""
-    months = _packed_months(daily)
-    own = (
-        months.groupBy("cd_estacao")
-        .agg(F.min("first_date").alias("record_start"), F.max("last_date").alias("record_end"))
-        .selectExpr("*", "trunc(record_start, 'month') AS first_month")
-        .selectExpr("*", "explode(sequence(0, int(months_between(record_end, first_month)))) AS later")
-        .selectExpr("*", "add_months(first_month, later) AS month_start")
-        .join(months, ["cd_estacao", "month_start"], "left")
-        .where("rain IS NULL OR size(array_compact(rain)) < day(last_day(month_start))")
+    months, amounts = _packed_months(daily), _neighbors("rain", k)
+    weighted = list(zip(amounts, _neighbors("weight", k)))
+    mean = F.try_divide(
+        _total(amount * weight for amount, weight in weighted),
+        _total(F.when(amount.isNotNull(), weight) for amount, weight in weighted),
     )
-    amounts = ", ".join(["NULL", *(f"rain_{n}" for n in range(k))])
-    mean = f"try_divide({_over_neighbors('rain_# * weight_#', k)}, {_over_neighbors('weight_#', k)})"
+    # Rounding must not carry the mean beyond the amounts it is made of.
+    low, high = F.least(F.lit(None), *amounts), F.greatest(F.lit(None), *amounts)
     return (
-        _neighbor_days(own, months, directory, k, max_km)
+        _neighbor_days(_incomplete_months(months), months, directory, k, max_km)
         .where("own_rain IS NULL AND rain_date BETWEEN record_start AND record_end")
-        .selectExpr(
+        .select(
             "cd_estacao",
             "rain_date",
-            f"{_over_neighbors('1L', k)} AS donors_used",
-            # Rounding must not carry the mean beyond the amounts it is made of.
-            f"least(greatest({mean}, least({amounts})), greatest({amounts})) / 1000 AS estimated_mm",
+            _observed(amounts).alias("donors_used"),
+            (F.least(F.greatest(mean, low), high) / 1000).alias("estimated_mm"),
         )
     )
 
@@ -108,19 +137,22 @@ def neighbor_agreement(
     A low correlation, a catch ratio far from 1 or storms that no neighbour saw point to a faulty
     or misplaced gauge.
     """
-    months = _packed_months(daily)
+    months, amounts = _packed_months(daily), _neighbors("rain", k)
     varies = F.expr("min(own_rain) < max(own_rain) AND min(around) < max(around)")
-    lone_storm = f"own_rain >= {STORM_MM * 1000} AND {_over_neighbors('int(rain_# >= 1000)', k)} = 0"
+    is_lone_storm = f"own_rain >= {STORM_MM * 1000} AND wettest < {WET_DAY_MM * 1000}"
+    days = with_computed_once(
+        _neighbor_days(months, months, directory, k, max_km),
+        around=F.try_divide(_total(amounts), _observed(amounts)),
+        wettest=F.greatest(F.lit(None), *amounts),
+    )
     return (
-        _neighbor_days(months, months, directory, k, max_km)
-        .withColumn("around", F.expr(f"try_divide({_over_neighbors('rain_#', k)}, {_over_neighbors('1', k)})"))
-        .where("own_rain IS NOT NULL AND around IS NOT NULL")
+        days.where("own_rain IS NOT NULL AND around IS NOT NULL")
         .groupBy("cd_estacao")
         .agg(
             F.count("*").alias("compared_days"),
             F.when(varies, correlation("own_rain", "around")).alias("correlation"),
             F.expr("try_divide(sum(own_rain), sum(around)) AS catch_ratio"),
-            F.expr(f"count_if({lone_storm}) AS lone_storm_days"),
+            F.expr(f"count_if({is_lone_storm}) AS lone_storm_days"),
         )
         .where(F.col("compared_days") >= min_days)
     )
@@ -135,7 +167,7 @@ def gridded_rainfall(months: DataFrame, directory: DataFrame, radius_km: float =
     reached = grid_points_within(station_places(directory), radius_km)
     return (
         reached.withColumn("weight", inverse_distance_weight("distance_km"))
-        .join(months, "cd_estacao")
+        .join(months.hint("merge"), "cd_estacao")
         .groupBy("lat_index", "lon_index", "month_start")
         .agg(
             F.count("*").alias("stations"),

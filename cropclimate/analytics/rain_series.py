@@ -31,7 +31,9 @@ def with_run_length(daily: DataFrame, column: str, *within: str) -> DataFrame:
     )
     return (
         daily.withColumn("run_start", F.when(continues, None).otherwise(F.col("rain_date")))
-        .withColumn("run_length", F.datediff("rain_date", F.max("run_start").over(_so_far(record))) + 1)
+        .withColumn(
+            "run_length", F.datediff("rain_date", F.max("run_start").over(_so_far(record))) + 1
+        )
         .drop("run_start")
     )
 
@@ -151,6 +153,7 @@ def rainy_season_onset(
     rain_returns = F.datediff(F.min(F.when(is_wet(), date)).over(later), date) <= dry_days
     next_break = F.min("last_before_dry_spell").over(_so_far(backwards))
     in_period = F.month(date) >= 9
+    before_onset = "day -> onset_date IS NULL OR day < onset_date"
     return (
         daily.where(in_period | (F.dayofyear(date) <= max(watch_days, 2)))
         .withColumns(
@@ -168,10 +171,8 @@ def rainy_season_onset(
             F.expr("collect_list(rain_date) FILTER (WHERE is_trigger) AS triggers"),
         )
         .where("days_observed >= 100")
-        .selectExpr(
-            "* EXCEPT (triggers)",
-            "bigint(size(filter(triggers, t -> onset_date IS NULL OR t < onset_date))) AS false_starts",
-        )
+        .withColumn("false_starts", F.expr(f"bigint(size(filter(triggers, {before_onset})))"))
+        .drop("triggers")
     )
 
 
@@ -201,53 +202,3 @@ def rainfall_by_version(daily: DataFrame, history: DataFrame) -> DataFrame:
         )
         .where("days_observed > 0")
     )
-
-
-def soil_water_balance(
-    daily: DataFrame, capacity_mm: float = 100, daily_use_mm: float = 4
-) -> DataFrame:
-    """Monthly water deficit and surplus of a soil that starts full and dries a little each day.
-
-    Each day depends on the one before, but a whole month acts on the storage like a single day:
-    it adds its net rain, within the limits of where an empty and a full soil would end up. So
-    months are summarized independently, chained along the station, and then replayed from their
-    true start. Amounts are whole thousandths of a millimetre, so nothing drifts.
-    """
-    full, use = f"{round(capacity_mm * 1000)}L", round(daily_use_mm * 1000)
-    after_day = f"greatest(0, least({full}, storage + change))"
-    ends_from = "aggregate(changes, {}, (storage, change) -> " + after_day + ")"
-    after_month = "greatest(month.from_empty, least(month.from_full, element_at(ends, -1) + month.net))"
-    shortfall = "greatest(0, -(soil.storage + change))"
-    replay = f"""aggregate(
-        month.changes,
-        named_struct('storage', starts[position], 'deficit', 0L, 'stress_days', 0L),
-        (soil, change) -> named_struct(
-            'storage', {after_day.replace("storage", "soil.storage")},
-            'deficit', soil.deficit + {shortfall},
-            'stress_days', soil.stress_days + int({shortfall} > 0)))"""
-    return (
-        daily.select("cd_estacao", "rain_date", (thousandths(F.col("rain_mm")) - use).alias("change"))
-        .repartition("cd_estacao")
-        .groupBy("cd_estacao", F.trunc("rain_date", "month").alias("month_start"))
-        .agg(
-            F.expr("sort_array(collect_list(struct(rain_date, change))).change AS changes"),
-            F.sum("change").alias("net"),
-        )
-        .selectExpr("*", f"{ends_from.format('0L')} AS from_empty", f"{ends_from.format(full)} AS from_full")
-        .groupBy("cd_estacao")
-        .agg(F.expr("sort_array(collect_list((month_start, net, from_empty, from_full, changes))) AS months"))
-        .selectExpr(
-            "*", f"aggregate(months, array({full}), (ends, month) -> ends || array({after_month})) AS starts"
-        )
-        .selectExpr("cd_estacao", "starts", "posexplode(months) AS (position, month)")
-        .selectExpr("*", f"{replay} AS soil")
-        .selectExpr(
-            "cd_estacao",
-            "month.month_start",
-            "bigint(size(month.changes)) AS days_observed",
-            "soil.deficit / 1000 AS deficit_mm",
-            "(starts[position] + month.net + soil.deficit - soil.storage) / 1000 AS surplus_mm",
-            "soil.stress_days",
-            "soil.storage / 1000 AS end_storage_mm",
-        )
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cropclimate import schemas
 from cropclimate.analytics.stations import station_states
 from cropclimate.functions.dates import in_growing_season, leading_date, season_year
+from cropclimate.operators.keyed import with_computed_once
 
 READING_COLUMNS = tuple(schemas.RAW_TABLES["raw_weather_measurement"])
 MAX_READING_MM = 500
@@ -26,27 +27,28 @@ def is_wet() -> Column:
 
 def with_rain_date(readings: DataFrame) -> DataFrame:
     """Add each reading's ``rain_date``, null where its date text is unusable."""
-    return readings.withColumn("rain_date", leading_date("measurement_date"))
-
-
-def _plausible(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("cd_estacao").isNotNull() & is_plausible_amount())
+    return with_computed_once(readings, rain_date=leading_date("measurement_date"))
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
     """The readings with a station code, a plausible amount and a ``rain_date``. Copies stay."""
-    return with_rain_date(_plausible(readings)).where("rain_date IS NOT NULL")
+    plausible = readings.where(F.col("cd_estacao").isNotNull() & is_plausible_amount())
+    return with_rain_date(plausible).where("rain_date IS NOT NULL")
 
 
-def invalid_readings(readings: DataFrame) -> DataFrame:
-    """All other readings, each with the first ``reason`` that applies."""
-    reason = (
+def invalid_reason() -> Column:
+    """The first reason why a reading is not valid; null if it is."""
+    return (
         F.when(F.col("cd_estacao").isNull(), "no_station_code")
         .when(leading_date("measurement_date").isNull(), "bad_date")
         .when(F.expr("precip_mm IS NULL OR isnan(precip_mm)"), "missing_value")
         .when(~is_plausible_amount(), "out_of_range")
     )
-    return readings.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
+def invalid_readings(readings: DataFrame) -> DataFrame:
+    """The readings that are not valid, with the ``reason``."""
+    return readings.withColumn("reason", invalid_reason()).where("reason IS NOT NULL")
 
 
 def daily_totals(readings: DataFrame) -> DataFrame:
@@ -57,15 +59,13 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     at most one row per calendar day: small enough for any window per station.
     """
     return (
-        with_rain_date(_plausible(readings).select(*READING_COLUMNS).distinct())
+        valid_readings(readings.select(*READING_COLUMNS).distinct())
         .groupBy("cd_estacao", "rain_date")
         .agg(
-            F.count("rain_date").alias("readings"),
+            F.count("*").alias("readings"),
             F.max("precip_mm").alias("max_reading_mm"),
             F.sum("precip_mm").alias("rain_mm"),
         )
-        # Dropping undated rows by their count keeps Spark from parsing each date a second time.
-        .where("readings > 0")
     )
 
 
@@ -123,7 +123,9 @@ def _state_years(daily: DataFrame, directory: DataFrame, year: Column) -> DataFr
     return (
         daily.join(station_states(directory), "cd_estacao")
         .withColumn("year", year)
-        .groupingSets([[*period, "rain_date"], [*period, "cd_estacao"]], *period, "rain_date", "cd_estacao")
+        .groupingSets(
+            [[*period, "rain_date"], [*period, "cd_estacao"]], *period, "rain_date", "cd_estacao"
+        )
         .agg(
             F.sum("readings").alias("readings"),
             F.sum("rain_mm").alias("rain_mm"),

@@ -14,7 +14,12 @@ from cropclimate.operators.merges import newest_listings
 from cropclimate.sources.scratch import materialize
 
 # The catalog's spellings, in upper case, of the two kinds of station and of a working one.
-STATION_KINDS = {"T": "automatic", "AUTOMATICA": "automatic", "M": "manual", "CONVENCIONAL": "manual"}
+STATION_KINDS = {
+    "T": "automatic",
+    "AUTOMATICA": "automatic",
+    "M": "manual",
+    "CONVENCIONAL": "manual",
+}
 WORKING_STATUSES = ("ATIVA", "OPERANTE")
 
 
@@ -109,13 +114,17 @@ def station_sites(directory: DataFrame, link_m: float = 300) -> DataFrame:
     )
     placed = stations.where("clique IS NOT NULL")
     components = connected_components(spatial.clique_links(placed, link_m)).toDF("clique", "site")
-    members = placed.join(components, "clique", "left").withColumn("site", F.coalesce("site", "clique"))
+    members = placed.join(components, "clique", "left").withColumn(
+        "site", F.coalesce("site", "clique")
+    )
     sites = members.groupBy("site").agg(
         F.min("cd_estacao").alias("site_code"),
         F.count("*").alias("site_stations"),
         F.min("start_date").alias("site_start_date"),
     )
-    alone = stations.where("clique IS NULL").selectExpr("cd_estacao", "cd_estacao", "1L", "start_date")
+    alone = stations.where("clique IS NULL").selectExpr(
+        "cd_estacao", "cd_estacao", "1L", "start_date"
+    )
     return (
         members.join(materialize(sites), "site")
         .select("cd_estacao", "site_code", "site_stations", "site_start_date")

@@ -59,7 +59,9 @@ def annual_production(survey: DataFrame) -> DataFrame:
             }
         )
         .groupBy(*SURVEY_SERIES, "year")
-        .agg(F.min("state_code").alias("state_code"), F.min("crop_name").alias("crop_name"), *newest)
+        .agg(
+            F.min("state_code").alias("state_code"), F.min("crop_name").alias("crop_name"), *newest
+        )
     )
 
 

@@ -23,9 +23,15 @@ _LABEL_BY_NAME = {name: label for _, name, label in MAIN_CROPS}
 _REMARK = r"\s*\([^)\n]*\)"
 
 
-def _main_crop(lowered: Column) -> Column:
-    prefix = F.regexp_extract(lowered, f"^({'|'.join(_NAME_BY_PREFIX)})", 1)
-    return lookup(_NAME_BY_PREFIX, prefix)
+def _main_crop(label: Column | str) -> Column:
+    start = F.lower(F.substring(label, 1, max(map(len, _NAME_BY_PREFIX))))
+    return lookup(_NAME_BY_PREFIX, F.regexp_extract(start, f"^({'|'.join(_NAME_BY_PREFIX)})", 1))
+
+
+def _without_remarks(label: Column | str, flags: str = "") -> Column:
+    """The label without its remarks; the many labels that have none skip the search."""
+    remarked = F.contains(label, F.lit("("))
+    return F.coalesce(F.when(remarked, F.regexp_replace(label, flags + _REMARK, "")), label)
 
 
 def staged_crop_name(label: Column | str) -> Column:
@@ -34,8 +40,7 @@ def staged_crop_name(label: Column | str) -> Column:
     A label that begins with a main crop gets that crop's name, so plantings and varieties merge.
     Any other is lower-cased and loses its remarks in parentheses. Nothing is trimmed.
     """
-    lowered = F.lower(label)
-    return F.coalesce(_main_crop(lowered), F.regexp_replace(lowered, _REMARK, ""))
+    return F.coalesce(_main_crop(label), F.lower(_without_remarks(label)))
 
 
 def normalize_crop_name(label: Column | str, strict: bool = False) -> Column:
@@ -43,8 +48,8 @@ def normalize_crop_name(label: Column | str, strict: bool = False) -> Column:
 
     A null label gives null, or fails the action if ``strict``.
     """
-    bare = strip(F.regexp_replace(F.lower(label), f"(?U){_REMARK}", ""))
-    name = F.coalesce(_main_crop(bare), bare)
+    bare = strip(_without_remarks(label, "(?U)"))
+    name = F.coalesce(_main_crop(bare), F.lower(bare))
     return or_fail(name, label, "crop label") if strict else name
 
 

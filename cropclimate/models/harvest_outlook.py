@@ -64,7 +64,10 @@ def forecast_examples(
         .where(F.col("place") > _MIN_HISTORY_ROWS)
     )
     return with_rain_ratio(examples, seasons, "left").withColumns(
-        {"latest_deviation": _limited(F.expr("ln(naive_yield / usual_yield)")), "log_rain": _log_rain()}
+        {
+            "latest_deviation": _limited(F.expr("ln(naive_yield / usual_yield)")),
+            "log_rain": _log_rain(),
+        }
     )
 
 
@@ -77,7 +80,9 @@ def fit_forecast(examples: DataFrame) -> LinearModel:
 def forecast_yields(examples: DataFrame, model: LinearModel) -> DataFrame:
     """The test harvests' actual, naive (last known) and predicted yield."""
     predicted = (F.col("usual_yield") * F.exp(clamp(model.score(), -1, 1))).alias("predicted_yield")
-    return examples.where("split = 'test'").select(*FACT_KEY, "actual_yield", "naive_yield", predicted)
+    return examples.where("split = 'test'").select(
+        *FACT_KEY, "actual_yield", "naive_yield", predicted
+    )
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ _UNIT = 1_000_000
 
 def _mean_of_others(total: str, count: str, own: str, prior_rows: int = 0) -> str:
     """SQL for a group's mean without the row's own value, drawn to 0 by ``prior_rows``."""
-    return f"try_divide({total} - zeroifnull({own}), {count} - int({own} IS NOT NULL) + {prior_rows})"
+    others = f"{count} - int({own} IS NOT NULL)"
+    return f"try_divide({total} - zeroifnull({own}), {others} + {prior_rows})"
 
 
 def _with_series_level(annual: DataFrame) -> DataFrame:
@@ -29,14 +30,18 @@ def _with_series_level(annual: DataFrame) -> DataFrame:
     area = """CASE WHEN harvested_area_ha > 0 THEN harvested_area_ha
         WHEN planted_area_ha > 0 THEN planted_area_ha END"""
     series = Window.partitionBy(*SURVEY_SERIES)
-    before = F.collect_list("log_yield").over(series.orderBy("year").rangeBetween(-_NEARBY_YEARS, -1))
+    before = F.collect_list("log_yield").over(
+        series.orderBy("year").rangeBetween(-_NEARBY_YEARS, -1)
+    )
     after = F.collect_list("log_yield").over(series.orderBy("year").rangeBetween(1, _NEARBY_YEARS))
     median = "(get(nearby, int((size(nearby) - 1) / 2)) + get(nearby, int(size(nearby) / 2))) / 2"
     any_year = _mean_of_others("series_total", "series_rows", "log_yield")
     return (
         annual.selectExpr(*SURVEY_SERIES, "year", f"{area} AS area_ha", "production_ton")
         .where("area_ha IS NOT NULL")
-        .withColumn("log_yield", F.expr(f"bigint(rint((ln(production_ton) - ln(area_ha)) * {_UNIT}))"))
+        .withColumn(
+            "log_yield", F.expr(f"bigint(rint((ln(production_ton) - ln(area_ha)) * {_UNIT}))")
+        )
         .withColumns(
             {
                 "nearby": F.sort_array(F.concat(before, after)),
@@ -45,7 +50,9 @@ def _with_series_level(annual: DataFrame) -> DataFrame:
             }
         )
         .withColumn("level", F.expr(f"coalesce({median}, {any_year})"))
-        .withColumn("shock", clamp(F.expr("log_yield - level"), -_UNIT / 2, _UNIT / 2).cast("bigint"))
+        .withColumn(
+            "shock", clamp(F.expr("log_yield - level"), -_UNIT / 2, _UNIT / 2).cast("bigint")
+        )
         .drop("nearby", "series_total", "series_rows")
     )
 
@@ -86,8 +93,9 @@ def imputation_errors(completed: DataFrame) -> DataFrame:
     typical = known.groupBy(*_PRODUCT).agg(
         F.expr("percentile_approx(production_ton / area_ha, 0.5) AS typical_yield")
     )
-    return known.join(materialize(typical), _PRODUCT).selectExpr(
-        "count(*) AS known_rows",
-        "percentile_approx(abs(estimated_ton / production_ton - 1), 0.5) AS model_error",
-        "percentile_approx(abs(area_ha * typical_yield / production_ton - 1), 0.5) AS baseline_error",
+    median_error = "percentile_approx(abs({} / production_ton - 1), 0.5)"
+    return known.join(materialize(typical), _PRODUCT).agg(
+        F.count("*").alias("known_rows"),
+        F.expr(median_error.format("estimated_ton")).alias("model_error"),
+        F.expr(median_error.format("area_ha * typical_yield")).alias("baseline_error"),
     )

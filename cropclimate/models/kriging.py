@@ -2,7 +2,7 @@
 
 1. Gauges are pooled in *supports*, quarter-degree cells, so twins and crowds count once and the
    later steps grow with the area covered, not with the number of gauges.
-2. Each month's support values are standardized by that month's mean and spread.
+2. Each month's support values become *anomalies*, standardized by that month's mean and spread.
 3. Differences between neighbouring supports give the effect of altitude, and an exponential
    variogram: how quickly rain stops being alike with distance.
 4. Each target is estimated from its nearest supports. Far from all of them the estimate returns
@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate.analytics.rainfall import by_calendar_month
@@ -25,6 +25,7 @@ from cropclimate.sources.scratch import materialize
 
 NEIGHBORS = 12
 
+_GRID_POINT = ["lat_index", "lon_index"]
 _SUPPORTS_PER_DEGREE = 4
 _LAG_KM = 25
 _ROWS_PER_SOLVE = 500
@@ -42,6 +43,11 @@ class Variogram:
     range_km: float = 300.0
     effect_per_km_altitude: float = 0.0
 
+    def covariance(self, offsets_m: np.ndarray) -> np.ndarray:
+        """The covariance of places this far apart along the last axis; 0 for unknown ones."""
+        km = np.linalg.norm(offsets_m, axis=-1) / 1000
+        return np.nan_to_num((1 - self.nugget) * np.exp(-km / self.range_km))
+
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """The model as one row."""
         values = (F.lit(value).alias(name) for name, value in asdict(self).items())
@@ -52,56 +58,92 @@ class Variogram:
 class Observations:
     """What the model is fitted to and predicts from.
 
-    ``supports`` has each one's id, position and altitude. ``anomalies`` has its twelve
-    standardized amounts per year. ``months`` has one row per month, with mean and spread.
-    ``neighbors`` lists each support's nearest others.
+    ``supports`` has each one's id, position and altitude, and ``anomalies`` its twelve values per
+    year. ``months`` has every month's mean and spread: 2,400 rows at most, so it is broadcast.
     """
 
     supports: DataFrame
     anomalies: DataFrame
     months: DataFrame
-    neighbors: DataFrame
+
+
+def _means(*columns: str) -> list[Column]:
+    return [F.avg(name).alias(name) for name in columns]
 
 
 def observe(months: DataFrame, directory: DataFrame) -> Observations:
     """Pool and standardize complete station months; ``directory`` must have altitudes."""
-    steps = _SUPPORTS_PER_DEGREE
-    support = f"floor((latitude + 90) * {steps}) * {361 * steps} + floor((longitude + 180) * {steps})"
+    row, column = (F.floor(F.col(name) * _SUPPORTS_PER_DEGREE) for name in SPOT)
     pooled = materialize(
         months.join(directory.where("latitude IS NOT NULL"), "cd_estacao")
-        .groupBy(F.expr(support).alias("id"), "month_start")
-        .agg(*(F.avg(name).alias(name) for name in ("month_mm", *SPOT, "altitude_m")))
+        .groupBy((row * 361 * _SUPPORTS_PER_DEGREE + column).alias("id"), "month_start")
+        .agg(*_means("month_mm", *SPOT, "altitude_m"))
     )
-    supports = materialize(
-        pooled.groupBy("id").agg(*(F.avg(name).alias(name) for name in (*SPOT, "altitude_m")))
-    )
-    spread = pooled.groupBy("month_start").agg(
-        F.avg("month_mm").alias("mean_mm"), F.stddev_pop("month_mm").alias("spread_mm")
+    supports = materialize(pooled.groupBy("id").agg(*_means(*SPOT, "altitude_m")))
+    month_levels = materialize(
+        pooled.groupBy("month_start").agg(
+            F.avg("month_mm").alias("mean_mm"), F.stddev_pop("month_mm").alias("spread_mm")
+        )
     )
     anomalies = materialize(
-        pooled.join(F.broadcast(spread), "month_start")
+        pooled.join(F.broadcast(month_levels), "month_start")
+        .withColumn("anomaly", F.expr("zeroifnull(try_divide(month_mm - mean_mm, spread_mm))"))
         .groupBy("id", F.year("month_start").alias("year"))
-        .agg(by_calendar_month("max(zeroifnull(try_divide(month_mm - mean_mm, spread_mm)))").alias("anomaly"))
+        .agg(by_calendar_month("max(anomaly)").alias("anomalies"))
         .join(supports.withColumns(cartesian()).drop(*SPOT), "id")
     )
-    neighbors = materialize(spatial.nearest_neighbors(supports, NEIGHBORS))
-    return Observations(supports, anomalies, spread, neighbors)
+    return Observations(supports, anomalies, month_levels)
+
+
+def support_links(observed: Observations) -> DataFrame:
+    """Each support once per ``neighbor_id`` among its nearest others, with ``distance_km``."""
+    nearest = spatial.nearest_neighbors(observed.supports, NEIGHBORS)
+    return materialize(nearest.join(observed.supports, "id"))
+
+
+def grid_links(observed: Observations, directory: DataFrame, reach_km: float = 300) -> DataFrame:
+    """Each half-degree grid point around the listed stations, once per nearest support.
+
+    A grid point's altitude is the mean of the stations nearest to it, reporting or not. Where
+    there are none it is null, and the point is taken to lie as high as its supports.
+    """
+    steps = GRID_STEPS_PER_DEGREE
+    to_grid = {i: F.rint(F.col(name) * steps).cast("int") for i, name in zip(_GRID_POINT, SPOT)}
+    from_grid = {name: F.col(i) / steps for i, name in zip(_GRID_POINT, SPOT)}
+    listed = (
+        directory.where("latitude IS NOT NULL")
+        .withColumns(to_grid)
+        .groupBy(*_GRID_POINT)
+        .agg(*_means("altitude_m"))
+    )
+    reached = spatial.grid_points_within(listed.withColumns(from_grid).select(*SPOT), reach_km)
+    points = reached.select(*_GRID_POINT).distinct().join(listed, _GRID_POINT, "left")
+    grid = materialize(points.withColumns(from_grid))
+    nearest = spatial.nearest_to_spots(grid, observed.supports, NEIGHBORS)
+    return materialize(
+        grid.join(nearest, SPOT).selectExpr(
+            *grid.columns,
+            "nearest[0].distance_km AS nearest_km",
+            "explode(nearest.id) AS neighbor_id",
+        )
+    )
 
 
-def _lag_sums(observed: Observations) -> DataFrame:
+def _lag_sums(observed: Observations, links: DataFrame) -> DataFrame:
     """Sums over the differences between neighbours per 25 km of distance: 801 rows at most."""
     others = observed.anomalies.selectExpr(
-        "id AS neighbor_id", "year", "anomaly AS other_anomaly", "altitude_m AS other_altitude_m"
+        "id AS neighbor_id", "year", "anomalies AS theirs", "altitude_m AS their_altitude_m"
     )
     return (
-        observed.neighbors.join(observed.anomalies, "id")
+        links.drop("altitude_m")
+        .join(observed.anomalies, "id")
         .join(others, ["neighbor_id", "year"])
         .selectExpr(
             "distance_km",
-            "zeroifnull(altitude_m - other_altitude_m) / 1000 AS climb",
-            "inline(arrays_zip(anomaly, other_anomaly))",
+            "zeroifnull(altitude_m - their_altitude_m) / 1000 AS climb",
+            "inline(arrays_zip(anomalies, theirs)) AS (own, other)",
         )
-        .withColumn("difference", F.expr("anomaly - other_anomaly"))
+        .withColumn("difference", F.expr("own - other"))
         .where("difference IS NOT NULL")
         .groupBy(F.floor(F.col("distance_km") / _LAG_KM).alias("lag"))
         .agg(
@@ -114,9 +156,12 @@ def _lag_sums(observed: Observations) -> DataFrame:
     )
 
 
-def fit_variogram(observed: Observations) -> Variogram:
-    """Learn the altitude effect, then the variogram of what it leaves unexplained."""
-    lags = np.array(sorted(_lag_sums(observed).collect()), dtype=float)
+def fit_variogram(observed: Observations, links: DataFrame) -> Variogram:
+    """From :func:`support_links`, learn the altitude effect and the variogram of what is left.
+
+    For each of many ranges the best nugget follows by weighted least squares; the best pair wins.
+    """
+    lags = np.array(sorted(_lag_sums(observed, links).collect()), dtype=float)
     if not len(lags):
         return Variogram()
     _, km, pairs, squares, cross, climbs = lags.T
@@ -130,70 +175,66 @@ def fit_variogram(observed: Observations) -> Variogram:
     return Variogram(float(1 - shared[best]), float(ranges[best]), float(effect))
 
 
-def _solve(batch: pa.RecordBatch, model: Variogram) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anomaly, variance and number of supports used, for the twelve months of each target year.
+def _solve(targets: pa.RecordBatch, model: Variogram) -> dict[str, np.ndarray]:
+    """The kriging results for the twelve months of each target and year.
 
-    All systems are padded to one size: a support without a value gets no weight.
+    Arrays run over target, month and support. All systems are padded to one size, and a support
+    without a value gets no weight.
     """
-    around = batch["around"]
-    counts = around.value_lengths().to_numpy()
+    counts = targets["supports"].value_lengths().to_numpy()
     filled = np.arange(counts.max()) < counts[:, None]
+    supports = targets["supports"].flatten()
 
     def padded(values: pa.Array, *shape: int) -> np.ndarray:
         result = np.full((*filled.shape, *shape), np.nan)
         result[filled] = values.to_numpy(zero_copy_only=False).reshape(-1, *shape)
         return result
 
-    def covariance(offsets_m: np.ndarray) -> np.ndarray:
-        km = np.linalg.norm(offsets_m, axis=-1) / 1000
-        return np.nan_to_num((1 - model.nugget) * np.exp(-km / model.range_km))
-
-    supports = around.flatten()
-    places = np.stack([padded(supports.field(axis)) for axis in AXES], axis=-1)
-    target = np.stack([batch[axis].to_numpy() for axis in AXES], axis=-1)
-    altitude = batch["altitude_m"].to_numpy(zero_copy_only=False)
+    altitude = targets["altitude_m"].to_numpy(zero_copy_only=False)
     climb = np.nan_to_num(altitude[:, None] - padded(supports.field("altitude_m"))) / 1000
-    values = padded(supports.field("anomaly").flatten(), 12).transpose(0, 2, 1)
+    values = padded(supports.field("anomalies").flatten(), 12).transpose(0, 2, 1)
     values += model.effect_per_km_altitude * climb[:, None]
     known = ~np.isnan(values)
 
-    among = covariance(places[:, :, None] - places[:, None])[:, None] * (known[..., None] & known[:, :, None])
-    among[..., range(filled.shape[1]), range(filled.shape[1])] = 1
-    towards = covariance(places - target[:, None])[:, None] * known
+    places = np.stack([padded(supports.field(axis)) for axis in AXES], axis=-1)
+    own_place = np.stack([targets[axis].to_numpy() for axis in AXES], axis=-1)
+    towards = model.covariance(places - own_place[:, None])[:, None] * known
+    among = model.covariance(places[:, :, None] - places[:, None])[:, None]
+    among = np.maximum(among * (known[..., None] & known[:, :, None]), np.eye(counts.max()))
     weights = np.linalg.solve(among, towards[..., None])[..., 0]
-    return (weights * np.nan_to_num(values)).sum(axis=2), 1 - (weights * towards).sum(axis=2), known.sum(axis=2)
+    return {
+        "month_no": np.tile(np.arange(1, 13, dtype=np.int32), (len(targets), 1)),
+        "anomaly": (weights * np.nan_to_num(values)).sum(axis=2),
+        "variance": 1 - (weights * towards).sum(axis=2),
+        "supports_used": known.sum(axis=2),
+    }
 
 
 def _krige(links: DataFrame, key: list[str], observed: Observations, model: Variogram) -> DataFrame:
-    """Every month's estimate for the targets in ``links``.
-
-    ``links`` has a row per target and ``neighbor_id``, with the target's position and altitude.
-    """
+    """Every month's estimate for the linked targets, which the ``key`` columns identify."""
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_SOLVE):
-                part = batch.slice(start, _ROWS_PER_SOLVE)
-                rows = part.select([*key, "year"]).take(np.arange(len(part)).repeat(12))
-                month_no = np.tile(np.arange(1, 13, dtype=np.int32), (len(part), 1))
-                names = ("month_no", "anomaly", "variance", "supports_used")
-                for name, values in zip(names, (month_no, *_solve(part, model))):
+                targets = batch.slice(start, _ROWS_PER_SOLVE)
+                rows = targets.select([*key, "year"]).take(np.arange(len(targets)).repeat(12))
+                for name, values in _solve(targets, model).items():
                     rows = rows.append_column(name, pa.array(values.ravel()))
                 yield rows
 
+    supports = observed.anomalies.selectExpr(
+        "id AS neighbor_id", "year", "struct(x, y, z, altitude_m, anomalies) AS support"
+    )
     years = observed.months.agg(F.collect_set(F.year("month_start"))).scalar()
-    anomaly = "coalesce(anomaly, array_repeat(double(NULL), 12)) AS anomaly"
-    added = "year int, month_no int, anomaly double, variance double, supports_used bigint"
+    solved = "year int, month_no int, anomaly double, variance double, supports_used bigint"
     return (
-        links.withColumnRenamed("altitude_m", "own_altitude_m")
-        .withColumn("years", years)
+        links.withColumn("years", years)
         .withColumn("year", F.explode_outer("years"))
-        .join(observed.anomalies.withColumnRenamed("id", "neighbor_id"), ["neighbor_id", "year"], "left")
-        .groupBy(*key, "year", F.struct(*SPOT).alias("spot"), F.col("own_altitude_m"))
-        .agg(F.expr(f"collect_list(struct(x, y, z, altitude_m, {anomaly})) AS around"))
-        .selectExpr(*(name for name in key if name not in SPOT), "year", "spot.*", "own_altitude_m AS altitude_m", "around")
+        .join(supports, ["neighbor_id", "year"], "left")
+        .groupBy(*dict.fromkeys([*key, *SPOT, "altitude_m", "year"]))
+        .agg(F.collect_list("support").alias("supports"))
         .withColumns(cartesian())
-        .mapInArrow(estimate, f"{links.select(*key).schema.toDDL()}, {added}")
+        .mapInArrow(estimate, f"{links.select(*key).schema.toDDL()}, {solved}")
         .withColumn("month_start", F.expr("make_date(year, month_no, 1)"))
         .join(F.broadcast(observed.months), "month_start")
         .selectExpr(
@@ -206,43 +247,24 @@ def _krige(links: DataFrame, key: list[str], observed: Observations, model: Vari
     )
 
 
-def rainfall_surface(
-    observed: Observations, directory: DataFrame, model: Variogram, reach_km: float = 300
-) -> DataFrame:
-    """Monthly rain and its standard deviation on the half-degree grid around all listed stations.
-
-    A grid point's altitude is the mean of the stations nearest to it, reporting or not. Where
-    there are none, it is taken to lie as high as its supports.
-    """
-    steps, index = GRID_STEPS_PER_DEGREE, ["lat_index", "lon_index"]
-    position = {"latitude": F.col("lat_index") / steps, "longitude": F.col("lon_index") / steps}
-    listed = materialize(
-        directory.where("latitude IS NOT NULL")
-        .groupBy(*(F.rint(F.col(name) * steps).cast("int").alias(i) for name, i in zip(SPOT, index)))
-        .agg(F.avg("altitude_m").alias("altitude_m"))
-    )
-    reached = spatial.grid_points_within(listed.withColumns(position).select(*SPOT), reach_km)
-    grid = materialize(reached.select(*index).distinct().join(listed, index, "left").withColumns(position))
-    links = (
-        grid.join(spatial.nearest_to_spots(grid, observed.supports, NEIGHBORS), SPOT)
-        .selectExpr("*", "nearest[0].distance_km AS nearest_km", "explode(nearest.id) AS neighbor_id")
-    )
-    return _krige(links, [*index, "nearest_km"], observed, model)
+def rainfall_surface(observed: Observations, links: DataFrame, model: Variogram) -> DataFrame:
+    """Monthly rain and its standard deviation at the points of :func:`grid_links`."""
+    return _krige(links, [*_GRID_POINT, "nearest_km"], observed, model)
 
 
-def cross_validate(observed: Observations, model: Variogram) -> DataFrame:
-    """Each support's observed months next to their estimate from the other supports alone."""
-    estimates = _krige(observed.neighbors.join(observed.supports, "id"), ["id", *SPOT], observed, model)
+def cross_validate(observed: Observations, links: DataFrame, model: Variogram) -> DataFrame:
+    """Each support's observed months next to their estimate from its :func:`support_links`."""
     actual = (
-        observed.anomalies.selectExpr("id", "year", "posexplode(anomaly) AS (month_index, value)")
-        .where("value IS NOT NULL")
-        .withColumn("month_start", F.expr("make_date(year, month_index + 1, 1)"))
+        observed.anomalies.selectExpr("id", "year", "posexplode(anomalies) AS (months_in, anomaly)")
+        .where("anomaly IS NOT NULL")
+        .withColumn("month_start", F.expr("make_date(year, months_in + 1, 1)"))
         .join(F.broadcast(observed.months), "month_start")
     )
-    return estimates.join(actual, ["id", "month_start"]).selectExpr(
+    estimates = _krige(links, ["id", *SPOT], observed, model)
+    return estimates.join(actual.hint("merge"), ["id", "month_start"]).selectExpr(
         *SPOT,
         "month_start",
-        "greatest(mean_mm + spread_mm * value, 0) AS observed_mm",
+        "greatest(mean_mm + spread_mm * anomaly, 0) AS observed_mm",
         "rain_mm",
         "rain_sd_mm",
         "mean_mm AS month_mean_mm",

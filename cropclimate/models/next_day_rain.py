@@ -23,7 +23,9 @@ _WETNESS_STEPS = 5
 _PRIOR_DAYS = 30
 
 
-def rain_examples(daily: DataFrame, directory: DataFrame, test_start: date = TEST_START) -> DataFrame:
+def rain_examples(
+    daily: DataFrame, directory: DataFrame, test_start: date = TEST_START
+) -> DataFrame:
     """Every station-day with what was known on its eve; ``was_wet`` is null after a missing day.
 
     ``recent_wet_days`` counts among the three observations before the eve, and
@@ -34,7 +36,9 @@ def rain_examples(daily: DataFrame, directory: DataFrame, test_start: date = TES
     recent = sum(F.lag("is_wet", back, False).over(record).cast("int") for back in (2, 3, 4))
     days = materialize(
         daily.select("cd_estacao", "rain_date", is_wet().alias("is_wet"))
-        .withColumns({"was_wet": F.when(follows, F.lag("is_wet").over(record)), "recent_wet_days": recent})
+        .withColumns(
+            {"was_wet": F.when(follows, F.lag("is_wet").over(record)), "recent_wet_days": recent}
+        )
         .join(station_states(directory), "cd_estacao", "left")
         .fillna({"state_code": "unknown"})
     )
@@ -74,7 +78,9 @@ def wet_probabilities(examples: DataFrame, model: DataFrame) -> DataFrame:
         examples.where("is_test AND was_wet IS NOT NULL")
         .join(F.broadcast(by_weather), _WEATHER, "left")
         .join(F.broadcast(model), _SITUATION, "left")
-        .select("cd_estacao", "rain_date", "was_wet", "is_wet", probability.alias("wet_probability"))
+        .select(
+            "cd_estacao", "rain_date", "was_wet", "is_wet", probability.alias("wet_probability")
+        )
     )
 
 

@@ -1,105 +1,132 @@
 """Rainfall regimes: k-means on how each station's rain spreads over the year.
 
-The search starts from the familiar grouping by wettest quarter and can only improve on it. It
-uses no random numbers and sums in decimals, so the same stations give the same regimes on any
-cluster. Each pass is one aggregation that returns a row per regime.
+The search starts from the familiar grouping by wettest quarter and can only improve on it. Unlike
+Spark ML's k-means it uses no random numbers and sums in decimals, so the same stations give the
+same regimes however they are partitioned. Each pass is one aggregation with a row per regime.
 """
 
 import logging
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cropclimate.analytics.rainfall import by_calendar_month
 
 logger = logging.getLogger(__name__)
 
+_MONTHS = range(12)
 _MAX_PASSES = 100
 _SETTLED_SHARE = 0.005
-_QUARTERS = f"array({', '.join(f'profile[{m}] + profile[{m + 1}] + profile[{m + 2}]' for m in (0, 3, 6, 9))})"
-_WETTEST_QUARTER = f"int(array_position({_QUARTERS}, array_max({_QUARTERS}))) - 1"
 
 
 def seasonal_profiles(months: DataFrame) -> DataFrame:
     """Each station's mean ``annual_mm`` and its ``profile``: the twelve months' shares of it."""
+    means = by_calendar_month("avg(cast(month_mm AS decimal(28, 12)))").cast("array<double>")
     return (
         months.groupBy("cd_estacao")
-        .agg(by_calendar_month("avg(cast(month_mm AS decimal(28, 12)))").cast("array<double>").alias("means"))
+        .agg(means.alias("means"))
         .withColumn("annual_mm", F.expr("aggregate(means, 0D, (total, mm) -> total + mm)"))
         .where("annual_mm > 0")
         .selectExpr("cd_estacao", "annual_mm", "transform(means, mm -> mm / annual_mm) AS profile")
     )
 
 
-def _array(values: np.ndarray) -> str:
-    items = map(_array, values) if values.ndim > 1 else (f"{value!r}D" for value in values.tolist())
-    return f"array({', '.join(items)})"
+def _each_month(sql: str, separator: str = ", ") -> str:
+    return separator.join(sql.format(month=month) for month in _MONTHS)
 
 
-def _squared_distance(centre: str) -> str:
-    return " + ".join(f"pow(profile[{month}] - {centre}[{month}], 2)" for month in range(12))
+_SQUARED_DISTANCE = _each_month("pow(profile[{month}] - centre[{month}], 2)", " + ")
 
 
-def _nearest(centres: np.ndarray) -> str:
-    """SQL for the number of the centre nearest to a profile."""
-    distances = f"transform({_array(centres)}, (centre, n) -> struct({_squared_distance('centre')}, n))"
-    return f"array_min({distances}).n"
+def _centres_sql(centres: list[list[float]]) -> str:
+    arrays = (", ".join(f"{share!r}D" for share in centre) for centre in centres)
+    return "array(" + ", ".join(f"array({shares})" for shares in arrays) + ")"
 
 
-def _summarize(profiles: DataFrame, regime: str, earlier_regime: str) -> list[Row]:
-    """Size, centre and spread of each regime in use, and how many stations moved into it."""
+def _wettest_quarter() -> Column:
+    shares = F.col("profile")
+    quarters = F.array(*(shares[m] + shares[m + 1] + shares[m + 2] for m in _MONTHS[::3]))
+    return F.array_position(quarters, F.array_max(quarters))
 
-    def each_month(aggregate: str) -> str:
-        return f"array({', '.join(aggregate.format(f'profile[{month}]') for month in range(12))})"
 
-    return sorted(
-        profiles.selectExpr("profile", f"{regime} AS regime", f"{earlier_regime} AS earlier")
-        .groupBy("regime")
-        .agg(
-            F.count("*").alias("stations"),
-            F.expr("count_if(regime != earlier) AS moved"),
-            F.expr(each_month("double(avg(cast({} AS decimal(18, 17))))")).alias("centre"),
-            F.expr(each_month("max({0}) - min({0})")).alias("spread"),
-        )
-        .collect()
-    )
+def _nearest_centre(centres: list[list[float]]) -> Column:
+    numbered = f"transform({_centres_sql(centres)}, (centre, n) -> struct({_SQUARED_DISTANCE}, n))"
+    return F.expr(f"array_min({numbered}).n")
 
 
-def _split_widest(groups: list[Row]) -> list[np.ndarray]:
-    """A centre just beside that of a large, wide regime, which halves it; none if all are points."""
-    widest = max(groups, key=lambda group: group.stations * np.square(group.spread).sum())
-    step = np.eye(12)[np.argmax(widest.spread)] * max(widest.spread) / (4 * widest.stations)
-    return [np.array(widest.centre) + step] if step.any() else []
+@dataclass(frozen=True)
+class _Grouping:
+    """A rule that labels profiles, and each label's ``stations``, ``centre`` and ``spread``."""
+
+    label: Column
+    groups: list[Row]
+
+    @classmethod
+    def measure(cls, profiles: DataFrame, label: Column, earlier_label: Column) -> "_Grouping":
+        centre = _each_month("double(avg(cast(profile[{month}] AS decimal(18, 17))))")
+        spread = _each_month("max(profile[{month}]) - min(profile[{month}])")
+        groups = (
+            profiles.withColumns({"label": label, "earlier_label": earlier_label})
+            .groupBy("label")
+            .agg(
+                F.count("*").alias("stations"),
+                F.expr("count_if(label != earlier_label) AS moved"),
+                F.expr(f"array({centre}) AS centre"),
+                F.expr(f"array({spread}) AS spread"),
+            )
+        )
+        return cls(label, sorted(groups.collect()))
+
+    @property
+    def centres(self) -> list[list[float]]:
+        return [group.centre for group in self.groups]
+
+    @property
+    def regime(self) -> Column:
+        """The labels in use, numbered from 0 without gaps."""
+        used = F.lit([group.label for group in self.groups]).cast("array<bigint>")
+        return F.array_position(used, self.label).cast("int") - 1
+
+    def total(self, column: str) -> int:
+        return sum(group[column] for group in self.groups)
+
+    def splitting_centre(self) -> list[float] | None:
+        """A centre just beside that of a large, wide group, to halve it; none if all are points."""
+        widest = max(self.groups, key=lambda group: group.stations * np.square(group.spread).sum())
+        centre = list(widest.centre)
+        centre[np.argmax(widest.spread)] += max(widest.spread) / (4 * widest.stations)
+        return centre if any(widest.spread) else None
+
+
+def _settle(profiles: DataFrame, grouping: _Grouping, regimes: int) -> _Grouping:
+    """Improve the grouping until it has enough groups and next to no station would move."""
+    for _ in range(_MAX_PASSES):
+        added = grouping.splitting_centre() if len(grouping.groups) < regimes else None
+        centres = [*grouping.centres, added] if added else grouping.centres
+        improved = _Grouping.measure(profiles, _nearest_centre(centres), grouping.regime)
+        if not added and improved.total("moved") <= _SETTLED_SHARE * improved.total("stations"):
+            return grouping
+        grouping = improved
+    logger.warning("the rainfall regimes still move after %d passes", _MAX_PASSES)
+    return grouping
 
 
 def cluster_profiles(profiles: DataFrame, regimes: int = 5) -> DataFrame:
     """Each station with its ``regime``, that regime's ``centre``, and its distance from it.
 
-    ``profiles`` is read once per pass, so it should be stored. At least four ``regimes``.
+    ``profiles`` is read once per pass, so it should be stored.
     """
-    rule = _WETTEST_QUARTER
-    groups = _summarize(profiles, rule, rule)
-    for _ in range(_MAX_PASSES if groups else 0):
-        added = _split_widest(groups) if len(groups) < regimes else []
-        next_rule = _nearest(np.array([group.centre for group in groups] + added))
-        next_groups = _summarize(profiles, next_rule, _renumbered(rule, groups))
-        moved = sum(group.moved for group in next_groups) / sum(group.stations for group in groups)
-        if not added and moved <= _SETTLED_SHARE:
-            break
-        rule, groups = next_rule, next_groups
-    else:
-        logger.log(logging.WARNING if groups else logging.INFO, "the regimes have not settled")
-    centres = _array(np.array([group.centre for group in groups] or [[0.0] * 12]))
+    if regimes < 4:
+        raise ValueError("the search starts from four quarters, so it needs at least four regimes")
+    grouping = _Grouping.measure(profiles, _wettest_quarter(), F.lit(None))
+    if grouping.groups:
+        grouping = _settle(profiles, grouping, regimes)
+    centres = F.expr(_centres_sql(grouping.centres)).cast("array<array<double>>")
     return (
-        profiles.withColumn("regime", F.expr(_renumbered(rule, groups)))
-        .withColumn("centre", F.expr(f"{centres}[regime]"))
-        .withColumn("centre_distance", F.expr(f"sqrt({_squared_distance('centre')})"))
+        profiles.withColumn("regime", grouping.regime)
+        .withColumn("centre", F.get(centres, "regime"))
+        .withColumn("centre_distance", F.sqrt(F.expr(_SQUARED_DISTANCE)))
         .drop("profile")
     )
-
-
-def _renumbered(rule: str, groups: list[Row]) -> str:
-    """SQL that numbers the regimes in use under a rule from 0, without gaps."""
-    used = ", ".join(str(group.regime) for group in groups)
-    return f"int(array_position(array({used or 0}), {rule})) - 1"

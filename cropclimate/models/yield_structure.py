@@ -31,7 +31,9 @@ def yield_trends(fact: DataFrame, min_years: int = 10) -> DataFrame:
     A series has one point per year, so it is small enough to be worked out within one row.
     """
     slope = F.regr_slope("yield_ton_per_ha", "year")
-    robust_slope = F.pandas_udf(_theil_sen_slopes, "double")("points.year", "points.yield_ton_per_ha")
+    robust_slope = F.pandas_udf(_theil_sen_slopes, "double")(
+        "points.year", "points.yield_ton_per_ha"
+    )
     return (
         with_yields(fact)
         .where(F.col("year") <= LAST_CREDIBLE_YEAR)
@@ -41,7 +43,9 @@ def yield_trends(fact: DataFrame, min_years: int = 10) -> DataFrame:
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
             snap_to_zero(slope, _SLOPE_NOISE).alias("slope"),
-            (F.avg("yield_ton_per_ha") + slope * F.expr("max(year) - avg(year)")).alias("trend_yield"),
+            (
+                F.avg("yield_ton_per_ha") + slope * F.expr("max(year) - avg(year)")
+            ).alias("trend_yield"),
             F.collect_list(F.struct("year", "yield_ton_per_ha")).alias("points"),
         )
         .where(F.col("years") >= min_years)
@@ -51,7 +55,7 @@ def yield_trends(fact: DataFrame, min_years: int = 10) -> DataFrame:
 
 
 def _fit_one_crop(rows: pa.Table) -> pa.Table:
-    """Solve the two-way least squares exactly: eliminating the years leaves one system of states."""
+    """Two-way least squares, solved exactly: eliminating the years leaves a system of states."""
     states = rows["state_code"].combine_chunks().dictionary_encode().indices.to_numpy()
     years = rows["year"].combine_chunks().dictionary_encode().indices.to_numpy()
     logs = np.log(rows["yield_ton_per_ha"].to_numpy())

@@ -31,7 +31,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node is either a centre, or has a single edge, to its centre."""
-    ends = edges.selectExpr("inline(array((high AS node, 1 AS is_high), (low AS node, 0 AS is_high)))")
+    ends = edges.selectExpr(
+        "inline(array((high AS node, 1 AS is_high), (low AS node, 0 AS is_high)))"
+    )
     roles = ends.groupBy("node").agg(F.expr("sum(is_high) > 0 AND count(*) > 1 AS is_unsettled"))
     return roles.where("is_unsettled").isEmpty()
 

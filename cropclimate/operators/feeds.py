@@ -65,7 +65,11 @@ FEEDS = (STATIONS, READINGS, SURVEY)
 # The record type for callers that need only the verdict: every value is checked, none is kept.
 NO_FIELDS = "struct<>"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # A key that no body can be expected to contain.
 _END_KEY = uuid.uuid4().hex
@@ -74,11 +78,14 @@ _END_KEY = uuid.uuid4().hex
 def _parse_enveloped(record_type: str) -> Column:
     """The body parsed as the first value of an object that must then go on to the end key.
 
-    ``from_json`` ignores whatever follows a complete value and reads a lone object as an array.
-    Within the envelope both are errors, so one parse validates the body as well as reads it.
+    On its own, ``from_json`` ignores whatever follows a complete value, reads a lone object as an
+    array, and passes over some damage. The envelope exposes all three, so one parse validates the
+    body as well as reads it.
     """
-    text = F.concat(F.lit('{"body":'), "body", F.lit(f',"{_END_KEY}":null}}'))
-    return F.from_json(text, f"map<string,array<{record_type}>>", _STANDARD_JSON)
+    text = F.concat(F.lit('{"parts":{"body":'), "body", F.lit(f',"{_END_KEY}":null' + "}}"))
+    return F.from_json(
+        text, f"parts map<string,array<{record_type}>>, damaged string", _STRICT_JSON
+    )
 
 
 def judge_responses(responses: DataFrame, feed: Feed, record_type: str | None = None) -> DataFrame:
@@ -92,18 +99,18 @@ def judge_responses(responses: DataFrame, feed: Feed, record_type: str | None =
     fields = ",".join(f"{key}:string" for key in feed.json_keys.values())
     envelope = _parse_enveloped(record_type or f"struct<{fields}>")
     well_formed = F.expr(
-        f"map_keys(envelope) = array('body', '{_END_KEY}')"
-        " AND forall(envelope.body, record -> record IS NOT NULL)"
+        f"envelope.damaged IS NULL AND map_keys(envelope.parts) = array('body', '{_END_KEY}')"
+        " AND forall(envelope.parts.body, record -> record IS NOT NULL)"
     )
     verdict = F.when(downloads.http_failed(), "http_error")
     if feed is SURVEY:
         verdict = verdict.when(~F.col("tabela").isin(*SURVEY_TABLES), "unknown_table")
     return (
-        with_computed_once(responses, "envelope", envelope)
+        with_computed_once(responses, envelope=envelope)
         .withColumn("verdict", verdict.when(well_formed, downloads.OK).otherwise("bad_json"))
         .withColumns(
             {
-                "records": F.when(downloads.is_ok(), F.col("envelope.body")),
+                "records": F.when(downloads.is_ok(), F.col("envelope.parts.body")),
                 "body": F.when(~downloads.is_ok(), F.col("body")),
             }
         )
@@ -185,7 +192,9 @@ def schema_drift(responses: Mapping[str, DataFrame]) -> DataFrame:
     ``responses`` maps feed names to their landing tables. A renamed or retyped field shows up
     here as a new row instead of silently becoming null in the raw table.
     """
-    return stack([_feed_drift(responses[feed.name], feed) for feed in FEEDS if feed.name in responses])
+    return stack(
+        [_feed_drift(responses[feed.name], feed) for feed in FEEDS if feed.name in responses]
+    )
 
 
 def _feed_drift(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -67,8 +67,9 @@ def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     index = _character_signatures(right.where(length <= _LONGEST_SHORT_TEXT + MAX_EDITS)).union(
         _piece_signatures(right.where(length > _LONGEST_SHORT_TEXT - MAX_EDITS), [(0, 0)])
     )
+    # Spark would size both sides by their texts, not their many signatures, and might broadcast.
     return (
-        probes.join(index.withColumnRenamed("text", "other_text"), "signature")
+        probes.join(index.withColumnRenamed("text", "other_text").hint("merge"), "signature")
         .drop("signature")
         .distinct()
         .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))

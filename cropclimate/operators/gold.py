@@ -81,27 +81,24 @@ def fct_annual_production(
     return _with_labels(production_measures(production), states, crops, years)
 
 
-def changed_production_facts(
+def refreshed_series(
     production: DataFrame, increment: DataFrame, fact: DataFrame, *dimensions: DataFrame
 ) -> DataFrame:
-    """The rows that a staged increment adds to or changes in the production ``fact``.
+    """The new fact rows of the series that a staged increment touches.
 
-    ``production`` and the state, crop and time dimensions already include the increment. Only
-    the series it touches are recomputed. ``refresh_action`` is 'inserted', 'updated', or
-    'shifted' where only the earlier year behind ``yoy_change`` changed.
+    ``production`` and the state, crop and time dimensions already include the increment;
+    ``fact`` does not. ``refresh_action`` is 'inserted', 'updated', 'shifted' where only the
+    earlier year behind ``yoy_change`` changed, or 'untouched'.
     """
     key = list(FACT_KEY)
-    action = """CASE WHEN was_stored IS NULL THEN 'inserted' WHEN has_new_rows THEN 'updated'
-        WHEN follows_new_rows THEN 'shifted' END"""
-    measures = production_measures(production.join(increment, list(SERIES_KEY), "semi"))
-    changed = (
-        measures.join(increment.selectExpr(*key, "true AS has_new_rows"), key, "left")
-        .withColumn("follows_new_rows", F.lag("has_new_rows").over(series_by_year()))
-        .where("has_new_rows OR follows_new_rows")
-        .join(fact.selectExpr(*key, "true AS was_stored"), key, "left")
-        .select(*measures.columns, F.expr(action).alias("refresh_action"))
+    changes = increment.join(fact.selectExpr(*key, "'updated' AS change"), key, "left").selectExpr(
+        *key, "coalesce(change, 'inserted') AS change"
     )
-    return _with_labels(changed, *dimensions)
+    follows_change = F.lag("change").over(series_by_year()).isNotNull()
+    action = F.coalesce("change", F.when(follows_change, "shifted").otherwise("untouched"))
+    measures = production_measures(production.join(increment, list(SERIES_KEY), "semi"))
+    marked = measures.join(changes, key, "left").withColumn("refresh_action", action)
+    return _with_labels(marked.drop("change"), *dimensions)
 
 
 def fct_annual_climate(climate: DataFrame, states: DataFrame, years: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ def _hourly_runs(listings: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """Runs of equal observations within each station and hour, numbered by ``run_no``."""
     observations = greatest_per_key(
         listings.where("cd_estacao IS NOT NULL").select(
-            "cd_estacao", "fetched_at", "response_id", "element_no", F.struct(*tracked).alias("seen")
+            "cd_estacao", "fetched_at", "response_id", "element_no", F.struct(
+                *tracked
+            ).alias("seen")
         ),
         ["cd_estacao", "fetched_at"],
         ["response_id", "element_no"],

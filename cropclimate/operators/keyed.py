@@ -35,13 +35,14 @@ def with_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in columns})
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters refer to.
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly new columns that later filters refer to.
 
-    After a plain ``withColumn``, Spark copies the whole expression into every filter that uses
+    After a plain ``withColumns``, Spark copies the whole expression into every filter that uses
     it, and so would parse the same text several times. It never does that to a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Merge rules: how newly loaded rows change what a table already holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropclimate import schemas
@@ -101,14 +101,19 @@ def superseding_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     They are those of the newest response that holds the day, if it was fetched after everything
     stored for that day. Both frames have the raw reading columns and ``response_id``.
     """
-    origin = ["loaded_at", "response_id"]
-    offered = incoming.where(~has_null(*STATION_DAY))
-    newest = greatest_per_key(offered.select(*STATION_DAY, *origin), STATION_DAY, origin)
+    newest_first = Window.partitionBy(*STATION_DAY).orderBy(
+        F.desc("loaded_at"), F.desc("response_id")
+    )
     last_stored = stored.groupBy(*STATION_DAY).agg(F.max("loaded_at").alias("stored_at"))
-    winners = newest.join(last_stored, list(STATION_DAY), "left").where(
-        "stored_at IS NULL OR loaded_at > stored_at"
+    # Spark applies a limit on a rank within each task before it shuffles.
+    return (
+        incoming.where(~has_null(*STATION_DAY))
+        .withColumn("recency", F.rank().over(newest_first))
+        .where("recency = 1")
+        .join(last_stored.hint("merge"), list(STATION_DAY), "left")
+        .where("stored_at IS NULL OR loaded_at > stored_at")
+        .select(*stored.columns)
     )
-    return offered.join(winners, [*STATION_DAY, "response_id"], "semi").select(*stored.columns)
 
 
 def _survey_figures(survey: DataFrame, order: list[str]) -> DataFrame:

@@ -142,7 +142,9 @@ def unpivot_sheet(wide: DataFrame, measure: str) -> DataFrame:
         .select(clean_code(label).alias("uf"), headers.alias("header"), cells.alias("cell"))
         .where(is_state("uf"))
         .select("uf", F.inline(F.arrays_zip("header", "cell")))
-        .select("uf", season_in_header("header").alias("safra"), parse_number("cell").alias(measure))
+        .select(
+            "uf", season_in_header("header").alias("safra"), parse_number("cell").alias(measure)
+        )
         .where("safra IS NOT NULL")
     )
 
@@ -157,7 +159,9 @@ def subtotal_mismatches(workbooks: DataFrame, tolerance: float = 0.5) -> DataFra
     labels = [region.upper() for region in STATES_BY_REGION] + [NATIONAL_LABEL]
     label = F.col("subtotal.label")
     members = F.filter(
-        "states", lambda row: (label == NATIONAL_LABEL) | (label == F.upper(state_region(row.label)))
+        "states", lambda row: (label == NATIONAL_LABEL) | (
+            label == F.upper(state_region(row.label))
+        )
     )
     summed = F.aggregate(
         "members.cells",

@@ -1,4 +1,8 @@
-"""Exact spatial joins as equi-joins on grid cells. Points have ``latitude`` and ``longitude``."""
+"""Exact spatial joins as equi-joins on grid cells. Points have ``latitude`` and ``longitude``.
+
+Where points are copied to many cells, the join is hinted to shuffle: Spark does not count those
+copies when it judges a side small enough to broadcast.
+"""
 
 import math
 
@@ -93,9 +97,13 @@ def nearest_to_spots(
     others = indexed.select("side", *_CUBE, F.struct("id", *SPOT, *AXES).alias("other"))
     by_distance = Window.partitionBy(*SPOT).orderBy("metres", "id")
     return (
-        probes.join(others, ["side", *_CUBE])
+        probes.join(others.hint("merge"), ["side", *_CUBE])
         .where(vector_length("{axis} - other.{axis}") <= F.col("radius"))
-        .select(*SPOT, "other.id", distance_km(*SPOT, "other.latitude", "other.longitude").alias("distance_km"))
+        .select(
+            *SPOT,
+            "other.id",
+            distance_km(*SPOT, "other.latitude", "other.longitude").alias("distance_km"),
+        )
         .where(F.col("distance_km") <= max_km)
         .withColumn("metres", F.expr("floor(distance_km * 1000 + 0.5)"))
         .withColumn("place", F.row_number().over(by_distance))
@@ -112,7 +120,9 @@ def nearest_neighbors(points: DataFrame, k: int, max_km: float = math.inf) -> Da
     return (
         points.join(nearest, SPOT)
         .select("id", F.posexplode(others).alias("place", "other"))
-        .selectExpr("id", "place + 1 AS neighbor_rank", "other.id AS neighbor_id", "other.distance_km")
+        .selectExpr(
+            "id", "place + 1 AS neighbor_rank", "other.id AS neighbor_id", "other.distance_km"
+        )
     )
 
 
@@ -138,7 +148,9 @@ def grid_points_within(points: DataFrame, radius_km: float) -> DataFrame:
         points.selectExpr("*", f"explode({columns}) AS grid_column")
         .selectExpr("*", f"explode({rows}) AS grid_row")
         .selectExpr(*points.columns, "int(grid_row) AS lat_index", f"int({wrapped}) AS lon_index")
-        .withColumn("distance_km", distance_km(*SPOT, f"lat_index / {steps}", f"lon_index / {steps}"))
+        .withColumn(
+            "distance_km", distance_km(*SPOT, f"lat_index / {steps}", f"lon_index / {steps}")
+        )
         .where(F.col("distance_km") <= radius_km)
     )
 
@@ -185,7 +197,7 @@ def clique_links(points: DataFrame, link_m: float) -> DataFrame:
     block = f"{8 * side}D"
     pairs = (
         _in_cubes_within(cliques, f"{reach + 2 * side}D", block)
-        .join(_in_cube(cliques, block).select(*_CUBE, F.col("a").alias("b")), _CUBE)
+        .join(_in_cube(cliques, block).select(*_CUBE, F.col("a").alias("b")).hint("merge"), _CUBE)
         .where("a.clique < b.clique")
     )
     gap = vector_length("greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0)")
@@ -194,7 +206,11 @@ def clique_links(points: DataFrame, link_m: float) -> DataFrame:
     while True:
         judged = materialize(
             pairs.where(gap <= reach).select(
-                *(F.expr(f"{end}.{part} AS {part}_{end}") for end in "ab" for part in ("clique", "box")),
+                *(
+                    F.expr(f"{end}.{part} AS {part}_{end}")
+                    for end in "ab"
+                    for part in ("clique", "box")
+                ),
                 F.expr("double(a.spots) * b.spots AS comparisons"),
                 samples_touch.alias("is_linked"),
             )
@@ -209,5 +225,7 @@ def clique_links(points: DataFrame, link_m: float) -> DataFrame:
         parent, box = box, F.xxhash64(*(AXES if comparisons <= _MAX_DIRECT_COMPARISONS else finer))
         parts = _boxes(spots, parent, box)
         for end in "ab":
-            named = parts.selectExpr(f"clique AS clique_{end}", f"parent AS box_{end}", f"struct(*) AS {end}")
+            named = parts.selectExpr(
+                f"clique AS clique_{end}", f"parent AS box_{end}", f"struct(*) AS {end}"
+            )
             pairs = pairs.join(named, [f"clique_{end}", f"box_{end}"])

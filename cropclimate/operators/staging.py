@@ -8,6 +8,7 @@ from cropclimate.functions.dates import leading_year
 from cropclimate.functions.numbers import finite
 from cropclimate.functions.seasons import staged_year
 from cropclimate.functions.text import clean_code
+from cropclimate.operators.keyed import with_computed_once
 
 PRODUCTION_KEY = ("year", "crop_name", "state_code")
 CLIMATE_KEY = ("state_code", "year")
@@ -32,8 +33,8 @@ def has_production() -> Column:
 
 
 def has_bad_season() -> Column:
-    """Whether a raw harvest row has a season label from which no year can be read."""
-    return F.col("safra").isNotNull() & staged_year("safra").isNull()
+    """Whether a row of :func:`with_staging_columns` has a season label that gives no year."""
+    return F.expr("safra IS NOT NULL AND year IS NULL")
 
 
 def with_staging_columns(harvest: DataFrame) -> DataFrame:
@@ -41,11 +42,14 @@ def with_staging_columns(harvest: DataFrame) -> DataFrame:
 
     ``harvested_area_ha`` is the established name; the publisher reports planted area.
     """
-    return harvest.withColumns(
+    keyed = with_computed_once(
+        harvest,
+        year=staged_year("safra"),
+        crop_name=staged_crop_name("produto"),
+        state_code=clean_code("uf"),
+    )
+    return keyed.withColumns(
         {
-            "year": staged_year("safra"),
-            "crop_name": staged_crop_name("produto"),
-            "state_code": clean_code("uf"),
             "harvested_area_ha": finite("area_plantada_mil_ha") * 1000,
             "production_ton": finite("producao_mil_ton") * 1000,
         }
@@ -54,13 +58,13 @@ def with_staging_columns(harvest: DataFrame) -> DataFrame:
 
 def staged_harvest(harvest: DataFrame) -> DataFrame:
     """The raw harvest rows that staging keeps, with its key and measures."""
-    return with_staging_columns(harvest.where(has_production() & ~has_bad_season()))
+    return with_staging_columns(harvest.where(has_production())).where(~has_bad_season())
 
 
 def rejected_harvest(harvest: DataFrame) -> DataFrame:
     """The rows with production that staging must reject for their season label."""
-    rows = harvest.where(has_production() & has_bad_season())
-    return rows.withColumn("reason", F.lit("bad_season"))
+    dated = harvest.where(has_production()).withColumn("year", staged_year("safra"))
+    return dated.where(has_bad_season()).drop("year").withColumn("reason", F.lit("bad_season"))
 
 
 def total_production(staged: DataFrame) -> DataFrame:
@@ -108,15 +112,11 @@ def total_rain(totals: DataFrame) -> DataFrame:
 
 def station_year_totals(readings: DataFrame) -> DataFrame:
     """Sum and number of the finite readings per station and year, negative ones included."""
+    valued = readings.where("cd_estacao IS NOT NULL AND abs(precip_mm) < double('inf')")
     return total_rain(
-        readings.where("cd_estacao IS NOT NULL AND abs(precip_mm) < double('inf')")
-        .select(
-            "cd_estacao",
-            leading_year("measurement_date").alias("year"),
-            F.col("precip_mm").alias("rain_mm"),
-            F.lit(1).alias("readings"),
-        )
+        with_computed_once(valued, year=leading_year("measurement_date"))
         .where("year IS NOT NULL")
+        .selectExpr("cd_estacao", "year", "precip_mm AS rain_mm", "1 AS readings")
     )
 
 

@@ -52,7 +52,9 @@ def _open_requests(progress: DataFrame, feed: feeds.Feed) -> DataFrame:
     return progress.where("progress != 'done'").select(*feed.request_key, "request_path")
 
 
-def _send_and_land(landing: Folder, feed: feeds.Feed, requests: DataFrame, service: Service) -> None:
+def _send_and_land(
+    landing: Folder, feed: feeds.Feed, requests: DataFrame, service: Service
+) -> None:
     """Send stored requests in waves, each landed on its own, so that a stop loses one at most."""
     waves = math.ceil(requests.count() / REQUESTS_PER_WAVE)
     for wave in range(waves):
@@ -107,10 +109,14 @@ def fetch_sources(
             stored = Folder(spark, raw_dir).read("raw_weather_station")
             stations = stations.union(stored.select("cd_estacao"))
         histories = materialize(request_tables.history_requests(stations))
-        return catalog_progress.union(fetch_feed(landing, feeds.READINGS, histories, weather, since))
+        return catalog_progress.union(
+            fetch_feed(landing, feeds.READINGS, histories, weather, since)
+        )
 
     def fetch_survey() -> DataFrame:
-        return fetch_feed(landing, feeds.SURVEY, request_tables.survey_requests(spark), survey, since)
+        return fetch_feed(
+            landing, feeds.SURVEY, request_tables.survey_requests(spark), survey, since
+        )
 
     progress = stack(run_together(spark, fetch_weather, fetch_survey))
     return publish_report(landing, "fetch_progress", progress)

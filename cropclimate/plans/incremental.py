@@ -5,8 +5,8 @@ step whose table is already that far is skipped, so reruns and restarts count no
 raw tables must be appended to in order of ``loaded_at``.
 """
 
-from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from cropclimate.operators import staging as stage
 from cropclimate.plans.steps import run_together
 from cropclimate.plans.warehouse import DIMENSIONS, build_dimensions
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.scratch import materialize
 from cropclimate.sources.tables import Table, hash_bucket
 
 _THROUGH = "loaded_through"
@@ -70,17 +69,20 @@ class _ProductionTables:
             if self.production.mark(_THROUGH) == after:
                 self.production.merge(increment, stage.total_production, {_THROUGH: through})
 
-        def add_members(name: str) -> Callable[[], DataFrame]:
-            members = DIMENSIONS[name]
-            return lambda: self.gold.table(name).merge(members(increment), DataFrame.distinct)
+        def add_members(name: str) -> None:
+            self.gold.table(name).merge(DIMENSIONS[name](increment), lambda rows: rows.distinct())
 
-        _, *dimensions = run_together(self.spark, add_to_staging, *map(add_members, DIMENSIONS))
-        partitions = self.fact.partitions_of(increment)
-        changed = star.changed_production_facts(
-            self.production.read(partitions), increment, self.fact.read(partitions), *dimensions
+        run_together(
+            self.spark, add_to_staging, *(partial(add_members, name) for name in DIMENSIONS)
         )
-        changed = materialize(changed.withColumn(_THROUGH, F.lit(through).cast("bigint")))
-        self.fact.replace_keys(changed.select(*star.FACT_KEY), changed, {_THROUGH: through})
+        touched = self.fact.partitions_of(increment)
+        series = star.refreshed_series(
+            self.production.read(touched),
+            increment,
+            self.fact.read(touched),
+            *map(self.gold.read, DIMENSIONS),
+        ).withColumn(_THROUGH, F.lit(through).cast("bigint"))
+        self.fact.replace_keys(increment.select(*star.SERIES_KEY), series, {_THROUGH: through})
 
 
 def refresh_production(
@@ -159,7 +161,9 @@ def refresh_climate(
             totals.merge(unread, stage.total_rain, {_THROUGH: through})
         return through
 
-    marks = dict(zip(("stations", "readings"), run_together(spark, take_in_stations, take_in_readings)))
+    marks = dict(
+        zip(("stations", "readings"), run_together(spark, take_in_stations, take_in_readings))
+    )
     table = staging.table("stg_climate_by_state")
     climate = stage.climate_from_totals(listings.read(), totals.read())
     before = table.read() if table.exists() else climate.limit(0)

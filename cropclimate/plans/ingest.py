@@ -4,6 +4,8 @@ Every load quarantines the downloads it cannot use, with their verdict. With ``s
 on the first of them instead, before it writes anything.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,9 @@ def validate_downloads(spark: SparkSession, landing_dir: str, raw_dir: str) -> D
 
     workbooks = downloads.judge_workbooks(landing.read(WORKBOOKS))
     judged = [downloads.verdicts(workbooks, "workbook", "workbook_id", "sheets")]
-    verdicts = raw.table("download_verdicts").replace(stack([*judged, *map(judged_feed, feeds.FEEDS)]))
+    verdicts = raw.table("download_verdicts").replace(
+        stack([*judged, *map(judged_feed, feeds.FEEDS)])
+    )
 
     def quarantine(feed: feeds.Feed) -> None:
         rejected = downloads.rejected(verdicts).where(F.col("feed") == feed.name)
@@ -70,33 +74,32 @@ def load_crop_workbooks(
     raw = Folder(spark, raw_dir)
     judged = downloads.judge_workbooks(Folder(spark, landing_dir).read(WORKBOOKS))
     if strict:
-        stop_on_rejected(downloads.rejected(judged), "workbook", "workbook_id", "produto", "verdict")
+        stop_on_rejected(
+            downloads.rejected(judged), "workbook", "workbook_id", "produto", "verdict"
+        )
     table = raw.table("raw_crop_harvest")
     write = table.append if append else table.replace
-    stored, _ = run_together(
+    run_together(
         spark,
         lambda: write(current_workbook_rows(judged)),
         lambda: raw.quarantine(WORKBOOKS).replace(downloads.rejected(judged)),
     )
+    stored = table.read()
     publish_report(raw, "raw_crop_harvest", _row_counts(stored, "produto"))
     return stored
 
 
-def _load_feed(
-    raw: Folder, feed: feeds.Feed, judged: DataFrame, strict: bool, keep_if_empty: bool
-) -> bool:
-    """Replace the feed's raw table and quarantine; false if the table was kept for lack of rows."""
-    rejected = feeds.rejected_responses(judged)
-    if strict:
-        stop_on_rejected(rejected, f"{feed.name} response", "response_id", "verdict")
-    table = raw.table(feed.raw_table)
-    write = table.replace_unless_empty if keep_if_empty else table.replace
-    written, _ = run_together(
-        raw.spark,
-        lambda: write(feeds.current_rows(judged, feed)),
-        lambda: raw.quarantine(feed.landing_table).replace(rejected),
-    )
-    return written is not None
+@contextmanager
+def parsed_responses(
+    landing: Folder, target: Folder, feed: feeds.Feed, strict: bool = False
+) -> Iterator[DataFrame]:
+    """The feed's usable responses, parsed once, after the others have been quarantined."""
+    with cached(feeds.judge_responses(landing.read_downloads(feed.landing_table), feed)) as judged:
+        rejected = feeds.rejected_responses(judged)
+        if strict:
+            stop_on_rejected(rejected, f"{feed.name} response", "response_id", "verdict")
+        target.quarantine(feed.landing_table).replace(rejected)
+        yield downloads.usable(judged)
 
 
 def load_weather_stations(
@@ -107,9 +110,8 @@ def load_weather_stations(
     A catalog without any station is an outage, not news: the job fails and the table stays.
     """
     raw, feed = Folder(spark, raw_dir), feeds.STATIONS
-    responses = Folder(spark, landing_dir).read(feed.landing_table)
-    with cached(feeds.judge_responses(responses, feed)) as judged:
-        if not _load_feed(raw, feed, judged, strict, keep_if_empty=True):
+    with parsed_responses(Folder(spark, landing_dir), raw, feed, strict) as responses:
+        if not raw.table(feed.raw_table).replace_unless_empty(feeds.current_rows(responses, feed)):
             raise EmptyCatalogError(f"no usable response in {landing_dir} lists a station")
     return raw.read(feed.raw_table)
 
@@ -128,16 +130,20 @@ def load_weather(
     are no readings at all, the job warns and keeps the readings it had.
     """
     raw, feed = Folder(spark, raw_dir), feeds.READINGS
-    requests = history_requests(load_weather_stations(spark, landing_dir, raw_dir, strict), start, end)
-    responses = feeds.for_period(Folder(spark, landing_dir).read(feed.landing_table), start, end)
-    asked_for = responses.join(requests, "cd_estacao", "semi")
-    with cached(feeds.judge_responses(asked_for, feed)) as judged:
-        if not _load_feed(raw, feed, judged, strict, keep_if_empty=True):
-            logger.warning("no readings in %s: %s stays as it is", landing_dir, feed.raw_table)
-            if not raw.has(feed.raw_table):
-                raw.table(feed.raw_table).replace(feeds.current_rows(judged, feed))
-        unanswered = requests.join(downloads.usable(judged), "cd_estacao", "anti")
-        publish_report(raw, "stations_without_history", unanswered)
+    stations = load_weather_stations(spark, landing_dir, raw_dir, strict)
+    requests, key = history_requests(stations, start, end), list(feed.request_key)
+    with parsed_responses(Folder(spark, landing_dir), raw, feed, strict) as responses:
+        readings = feeds.current_rows(responses.join(requests, key, "semi"), feed)
+        unanswered = requests.join(responses, key, "anti")
+        replaced, _ = run_together(
+            spark,
+            lambda: raw.table(feed.raw_table).replace_unless_empty(readings),
+            lambda: publish_report(raw, "stations_without_history", unanswered),
+        )
+    if not replaced:
+        logger.warning("no readings in %s: %s stays as it is", landing_dir, feed.raw_table)
+        if not raw.has(feed.raw_table):
+            raw.table(feed.raw_table).replace(readings.limit(0))
     return raw.read(feed.raw_table)
 
 
@@ -146,9 +152,7 @@ def load_farm_survey(
 ) -> DataFrame:
     """Replace the raw farm-survey table by the newest usable pages, and return it."""
     raw, feed = Folder(spark, raw_dir), feeds.SURVEY
-    responses = Folder(spark, landing_dir).read(feed.landing_table)
-    with cached(feeds.judge_responses(responses, feed)) as judged:
-        _load_feed(raw, feed, judged, strict, keep_if_empty=False)
-    stored = raw.read(feed.raw_table)
+    with parsed_responses(Folder(spark, landing_dir), raw, feed, strict) as responses:
+        stored = raw.table(feed.raw_table).replace(feeds.current_rows(responses, feed))
     publish_report(raw, feed.raw_table, _row_counts(stored, "tabela"))
     return stored

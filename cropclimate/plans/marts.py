@@ -16,7 +16,9 @@ from cropclimate.sources.scratch import materialize
 
 def build_station_directory(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:
     """Store and return one clean row per weather station."""
-    return Folder(spark, target_dir).table("station_directory").replace(RawViews(spark, raw_dir).directory)
+    return Folder(spark, target_dir).table("station_directory").replace(
+        RawViews(spark, raw_dir).directory
+    )
 
 
 def build_station_history(spark: SparkSession, landing_dir: str, target_dir: str) -> DataFrame:
@@ -83,11 +85,15 @@ def audit_harvest(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFra
         lambda: tonnes(raw.fact),
     )
     if not math.isclose(audited, in_fact, rel_tol=1e-9):
-        raise ReconciliationError(f"the audit finds {audited} t in the fact, which holds {in_fact} t")
+        raise ReconciliationError(
+            f"the audit finds {audited} t in the fact, which holds {in_fact} t"
+        )
     return report.read()
 
 
 def build_reporting_coverage(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:
     """Store one mergeable coverage sketch per month, and return the estimates made from them."""
     monthly = sketches.monthly_coverage_sketches(RawViews(spark, raw_dir).readings)
-    return sketches.reporting_coverage(Folder(spark, target_dir).table("coverage_sketches").replace(monthly))
+    return sketches.reporting_coverage(
+        Folder(spark, target_dir).table("coverage_sketches").replace(monthly)
+    )

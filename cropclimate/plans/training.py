@@ -13,7 +13,9 @@ from cropclimate.sources.scratch import materialize
 
 
 def _store(target: Folder, name: str, model: LinearModel) -> LinearModel:
-    return LinearModel.from_rows(target.table(f"models/{name}").replace(model.to_rows(target.spark)))
+    return LinearModel.from_rows(
+        target.table(f"models/{name}").replace(model.to_rows(target.spark))
+    )
 
 
 def forecast_yields(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:
@@ -50,7 +52,9 @@ def forecast_wet_days(spark: SparkSession, raw_dir: str, target_dir: str) -> Dat
     raw, target = RawViews(spark, raw_dir), Folder(spark, target_dir)
     examples = next_day_rain.rain_examples(raw.daily, raw.directory)
     model = target.table("models/next_day_rain").replace(next_day_rain.count_situations(examples))
-    forecasts = target.table("next_day_rain").replace(next_day_rain.wet_probabilities(examples, model))
+    forecasts = target.table("next_day_rain").replace(
+        next_day_rain.wet_probabilities(examples, model)
+    )
     publish_report(target, "next_day_rain", next_day_rain.brier_scores(forecasts, model))
     return forecasts
 
@@ -69,12 +73,19 @@ def map_rainfall(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFram
     raw, target = RawViews(spark, raw_dir), Folder(spark, target_dir)
     directory = station_directory(raw.stations, with_altitude=True)
     observed = kriging.observe(raw.months, directory)
-    stored = target.table("models/variogram").replace(kriging.fit_variogram(observed).to_rows(spark))
-    model = kriging.Variogram(**stored.first().asDict())
-    errors = kriging.validation_errors(kriging.cross_validate(observed, model))
-    surface, _ = run_together(
+
+    def fit() -> tuple[DataFrame, kriging.Variogram]:
+        links = kriging.support_links(observed)
+        fitted = kriging.fit_variogram(observed, links)
+        stored = target.table("models/variogram").replace(fitted.to_rows(spark))
+        return links, kriging.Variogram(**stored.first().asDict())
+
+    (links, model), grid = run_together(spark, fit, lambda: kriging.grid_links(observed, directory))
+    surface = kriging.rainfall_surface(observed, grid, model)
+    errors = kriging.validation_errors(kriging.cross_validate(observed, links, model))
+    stored, _ = run_together(
         spark,
-        lambda: target.table("rainfall_surface").replace(kriging.rainfall_surface(observed, directory, model)),
+        lambda: target.table("rainfall_surface").replace(surface),
         lambda: publish_report(target, "rainfall_surface", errors),
     )
-    return surface
+    return stored

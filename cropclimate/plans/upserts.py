@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cropclimate import schemas
 from cropclimate.functions.dates import leading_date, month_key
 from cropclimate.operators import downloads, feeds, merges, sheets
-from cropclimate.plans.ingest import WORKBOOKS, current_workbook_rows
+from cropclimate.plans.ingest import WORKBOOKS, current_workbook_rows, parsed_responses
 from cropclimate.plans.steps import run_together
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import cached, materialize
@@ -42,14 +42,8 @@ def _start_keyed_table(
 
 
 def _incoming_rows(landing: Folder, target: Folder, feed: feeds.Feed) -> DataFrame:
-    """The feed's current rows, parsed once; its rejected responses go to the quarantine."""
-    with cached(feeds.judge_responses(landing.read(feed.landing_table), feed)) as judged:
-        rows, _ = run_together(
-            landing.spark,
-            lambda: materialize(feeds.current_rows(judged, feed)),
-            lambda: target.quarantine(feed.landing_table).replace(feeds.rejected_responses(judged)),
-        )
-    return rows
+    with parsed_responses(landing, target, feed) as responses:
+        return materialize(feeds.current_rows(responses, feed))
 
 
 def append_new_workbooks(
@@ -62,7 +56,7 @@ def append_new_workbooks(
     """
     target, name = Folder(spark, target_dir), "raw_crop_harvest"
     table, ledger = target.table(name), target.table("loaded_workbooks")
-    judged = downloads.judge_workbooks(Folder(spark, landing_dir).read(WORKBOOKS))
+    judged = downloads.judge_workbooks(Folder(spark, landing_dir).read_downloads(WORKBOOKS))
 
     def append() -> None:
         if not table.exists():
@@ -78,24 +72,29 @@ def append_new_workbooks(
         table.append(sheets.harvest_rows(fresh), marks)
         ledger.append(unrecorded.select("workbook_id", "produto", "fetched_at"), marks)
 
-    run_together(spark, append, lambda: target.quarantine(WORKBOOKS).replace(downloads.rejected(judged)))
+    run_together(
+        spark, append, lambda: target.quarantine(WORKBOOKS).replace(downloads.rejected(judged))
+    )
     return table.read()
 
 
-def upsert_harvest(spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str) -> DataFrame:
+def upsert_harvest(
+    spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str
+) -> DataFrame:
     """Merge each crop's newest workbook into one current row per crop, season and state."""
     raw, target, name = Folder(spark, raw_dir), Folder(spark, target_dir), "raw_crop_harvest"
     judged = downloads.judge_workbooks(Folder(spark, landing_dir).read(WORKBOOKS))
-    current, incoming, _ = run_together(
+    current, _ = run_together(
         spark,
         lambda: _start_keyed_table(raw, target, name, merges.HARVEST_KEY, merges.current_harvest),
-        lambda: current_workbook_rows(judged),
         lambda: target.quarantine(WORKBOOKS).replace(downloads.rejected(judged)),
     )
-    return target.table(name).replace(merges.merge_harvest(current, incoming))
+    return target.table(name).replace(merges.merge_harvest(current, current_workbook_rows(judged)))
 
 
-def upsert_stations(spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str) -> DataFrame:
+def upsert_stations(
+    spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str
+) -> DataFrame:
     """Merge the current catalog into one row per station, marking what became of each."""
     raw, target, name = Folder(spark, raw_dir), Folder(spark, target_dir), "raw_weather_station"
     key = merges.STATION_KEY
@@ -132,10 +131,8 @@ def backfill_readings(
             table.replace(_with_origin(Folder(spark, raw_dir).read(feed.raw_table), "response_id"))
 
     def parse() -> DataFrame:
-        responses = Folder(spark, landing_dir).read(feed.landing_table)
-        with cached(feeds.judge_responses(responses, feed)) as judged:
-            target.quarantine(feed.landing_table).replace(feeds.rejected_responses(judged))
-            return materialize(feeds.raw_rows(judged, feed))
+        with parsed_responses(Folder(spark, landing_dir), target, feed) as responses:
+            return materialize(feeds.raw_rows(responses, feed))
 
     def merge() -> None:
         stored = table.read(table.partitions_of(incoming))
@@ -145,11 +142,15 @@ def backfill_readings(
 
     _, incoming = run_together(spark, start, parse)
     keyless = merges.without_key(incoming, merges.STATION_DAY)
-    run_together(spark, merge, lambda: target.quarantine(f"incoming_{feed.raw_table}").replace(keyless))
+    run_together(
+        spark, merge, lambda: target.quarantine(f"incoming_{feed.raw_table}").replace(keyless)
+    )
     return table.read()
 
 
-def upsert_survey(spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str) -> DataFrame:
+def upsert_survey(
+    spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str
+) -> DataFrame:
     """Merge a farm-survey release into one row per figure, and return what it changed.
 
     The log ``survey_changes`` has a partition per merge. It is written before the figures, so a
@@ -168,7 +169,7 @@ def upsert_survey(spark: SparkSession, landing_dir: str, raw_dir: str, target_di
         changes = merges.survey_changes(merged).withColumn(_RELEASE, F.lit(number))
         run_together(
             spark,
-            lambda: log.replace(changes, partitions={str(number)}),
+            lambda: log.replace_partitions({str(number)}, changes),
             lambda: target.quarantine(f"incoming_{name}").replace(keyless),
         )
         table.replace(merged.select(*current.columns), marks={_RELEASE: number})

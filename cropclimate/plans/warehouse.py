@@ -55,7 +55,10 @@ def build_dimensions(
     production, gold = Folder(spark, staging_dir).read("stg_production"), Folder(spark, gold_dir)
     return run_together(
         spark,
-        *(lambda name=name: gold.table(name).replace(DIMENSIONS[name](production)) for name in names),
+        *(
+            lambda name=name: gold.table(name).replace(DIMENSIONS[name](production))
+            for name in names
+        ),
     )
 
 
@@ -78,7 +81,9 @@ def _rebuild(spark: SparkSession, raw_dir: str, staging_dir: str, gold_dir: str)
         stage_production(spark, raw_dir, staging_dir)
         build_dimensions(spark, staging_dir, gold_dir)
 
-    run_together(spark, production_and_dimensions, lambda: stage_climate(spark, raw_dir, staging_dir))
+    run_together(
+        spark, production_and_dimensions, lambda: stage_climate(spark, raw_dir, staging_dir)
+    )
     run_together(
         spark,
         lambda: build_production_fact(spark, staging_dir, gold_dir),
@@ -140,9 +145,6 @@ def build_from_downloads(spark: SparkSession, landing_dir: str, warehouse_dir: s
         _rebuild(spark, *dirs.values())
 
     run_together(
-        spark,
-        load_and_rebuild,
-        lambda: ingest.load_farm_survey(spark, landing_dir, raw_dir),
-        lambda: ingest.validate_downloads(spark, landing_dir, f"{warehouse_dir}/validation"),
+        spark, load_and_rebuild, lambda: ingest.load_farm_survey(spark, landing_dir, raw_dir)
     )
     return _report_tables(spark, dirs)

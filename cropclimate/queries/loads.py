@@ -11,7 +11,9 @@ from cropclimate.sources.scratch import scratch_folder
 
 
 def _usable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return downloads.usable(downloads.judge_workbooks(Folder(spark, data_dir).read(ingest.WORKBOOKS)))
+    return downloads.usable(
+        downloads.judge_workbooks(Folder(spark, data_dir).read_downloads(ingest.WORKBOOKS))
+    )
 
 
 def download_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ def sheet_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and value types that each feed has sent."""
     landing = Folder(spark, data_dir)
-    return feeds.schema_drift({feed.name: landing.read(feed.landing_table) for feed in feeds.FEEDS})
+    return feeds.schema_drift(
+        {feed.name: landing.read_downloads(feed.landing_table) for feed in feeds.FEEDS}
+    )
 
 
 def station_requests(spark: SparkSession, data_dir: str) -> DataFrame:

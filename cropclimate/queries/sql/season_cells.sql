@@ -1,7 +1,8 @@
 -- Every cell below a season header in the three measure sheets of the usable workbooks.
 -- uses: judged_workbooks, number_format
 WITH grids AS (
-    SELECT workbook_id, produto, fetched_at, sheet_no::INTEGER AS sheet_no, sheets[sheet_no].grid AS grid
+    SELECT workbook_id, produto, fetched_at, sheet_no::INTEGER AS sheet_no,
+        sheets[sheet_no].grid AS grid
     FROM judged_workbooks, range(1, 4) AS numbers (sheet_no)
     WHERE verdict = 'ok'
 ), grid_rows AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropclimate.analytics import analogs, rain_neighbors, rain_series, rainfall, stations
+from cropclimate.analytics import analogs, rain_neighbors, rain_series, rainfall, soil, stations
 from cropclimate.operators import feeds, history
 from cropclimate.plans import marts
 from cropclimate.plans.views import RawViews
@@ -72,7 +72,7 @@ def rainy_season_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly soil water deficit and surplus per station."""
-    return rain_series.soil_water_balance(RawViews(spark, data_dir).daily)
+    return soil.soil_water_balance(RawViews(spark, data_dir).daily)
 
 
 def rainfall_by_station_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,17 @@ from cropclimate.sources.files import FileSystem
 from cropclimate.sources.tables import DATA_FOLDER, Table
 
 
+def spread_downloads(scan: DataFrame) -> DataFrame:
+    """Freshly scanned downloads, shuffled by their id if they would leave most cores idle.
+
+    Downloads compress so well that a scan of a few megabytes can hold gigabytes to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(
+        cores, scan.columns[0]
+    ) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 class Folder:
     """Finds tables by name under one location.
 
@@ -42,6 +53,10 @@ class Folder:
         """The table's rows; landing and raw tables are read with their declared schema."""
         return self._read(name, schemas.ddl(name) if name in schemas.TABLES else None)
 
+    def read_downloads(self, name: str) -> DataFrame:
+        """A landing table, ready for all of its content to be parsed."""
+        return spread_downloads(self.read(name))
+
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A landing or raw table of plain Parquet files as a stream of the files that arrive."""
         reader = self.spark.readStream.schema(schemas.ddl(name))

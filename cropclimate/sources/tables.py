@@ -55,7 +55,7 @@ class _Version:
 
 
 class Table:
-    """A table at a path. Every method that changes it returns its new rows.
+    """A table at a path.
 
     ``partition_by`` is a non-null whole-number expression with few distinct values, such as a
     month or a hash bucket. It lets a merge read and rewrite only the partitions it touches. All
@@ -87,21 +87,25 @@ class Table:
             return None
         return {str(row[0]) for row in rows.select(self._partition_by).distinct().collect()}
 
-    def replace(
-        self, rows: DataFrame, partitions: Partitions = None, marks: Marks | None = None
-    ) -> DataFrame:
-        """Make the rows the whole table, or the whole of the given partitions.
-
-        Replacing the whole table also drops its earlier marks, which no longer describe it.
-        """
-        return self._publish(self._write(self._current().without(partitions), rows, marks))
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Make the rows the whole table, dropping its earlier marks; return them as stored."""
+        version = self._write(self._current().without(None), rows, marks)
+        self._publish(version)
+        return self._rows(version)
 
-    def replace_unless_empty(self, rows: DataFrame) -> DataFrame | None:
-        """Replace the table if there are any rows; otherwise leave it and return None."""
+    def replace_unless_empty(self, rows: DataFrame) -> bool:
+        """Replace the table only if there are any rows, and tell whether there were."""
         version = self._write(self._current().without(None), rows, None)
-        return None if self._rows(version).isEmpty() else self._publish(version)
+        has_rows = not self._rows(version).isEmpty()
+        if has_rows:
+            self._publish(version)
+        return has_rows
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+    def replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
+        """Make the rows the whole of the given partitions."""
+        self._publish(self._write(self._current().without(partitions), rows, None))
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows that have the table's columns and types, rewriting nothing."""
         base = self._current()
         if base.number:
@@ -110,14 +114,14 @@ class Table:
             if dict(rows.dtypes) != stored:
                 raise SchemaMismatchError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
             rows = rows.select(*stored)
-        return self._publish(self._write(base, rows, marks))
+        self._publish(self._write(base, rows, marks))
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         marks: Marks | None = None,
-    ) -> DataFrame:
+    ) -> None:
         """Rewrite the partitions that the changes touch.
 
         ``combine`` gets their stored rows stacked with the changes and returns the rows to keep.
@@ -125,11 +129,9 @@ class Table:
         base, touched = self._current(), self.partitions_of(changes)
         if base.number:
             changes = self._rows(base, touched).unionByName(changes)
-        return self._publish(self._write(base.without(touched), combine(changes), marks))
+        self._publish(self._write(base.without(touched), combine(changes), marks))
 
-    def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None
-    ) -> DataFrame:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
         """Swap the stored rows that match any of ``keys`` for ``rows``.
 
         ``keys`` has just the columns to match on, which must determine the partition.
@@ -137,13 +139,13 @@ class Table:
         base, touched = self._current(), self.partitions_of(keys)
         if base.number:
             rows = rows.unionByName(self._rows(base, touched).join(keys, keys.columns, "anti"))
-        return self._publish(self._write(base.without(touched), rows, marks))
+        self._publish(self._write(base.without(touched), rows, marks))
 
-    def compact(self) -> DataFrame:
+    def compact(self) -> None:
         """Rewrite the table into few, evenly sized files after many small appends."""
         base = self._current()
         rows = self._rows(base).hint("rebalance")
-        return self._publish(self._write(base.without(None), rows, base.marks))
+        self._publish(self._write(base.without(None), rows, base.marks))
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy."""
@@ -198,8 +200,7 @@ class Table:
         marks = {**base.marks, **(marks or {})}
         return _Version(base.number + 1, rows.schema.jsonValue(), base.folders | added, marks)
 
-    def _publish(self, version: _Version) -> DataFrame:
+    def _publish(self, version: _Version) -> None:
         text = json.dumps(asdict(version))
         if not self._files.publish_text(self._version_file(version.number), text):
             raise ConcurrentWriteError(f"{self.path} changed during this write")
-        return self._rows(version)

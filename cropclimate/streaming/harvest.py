@@ -43,7 +43,7 @@ def track_national_estimates(
     def apply(batch: Batch) -> None:
         batch.merge_once(figures, batch.rows, _newest_figures)
         decades = totals.partitions_of(batch.rows)
-        totals.replace(_national_totals(figures.read(decades)), decades)
+        totals.replace_partitions(decades, _national_totals(figures.read(decades)))
 
     harvest = Folder(spark, raw_dir).read_stream("raw_crop_harvest", pace.files_per_batch)
     stream = (

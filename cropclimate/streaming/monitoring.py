@@ -95,7 +95,9 @@ def monitor_lateness(
         F.count_if(delay.between(0, ON_TIME_DAYS)).alias("on_time"),
         F.count_if(is_late).alias("late"),
         F.max(delay).alias("max_delay_days"),
-        F.size(F.collect_set(F.when(is_late, month_key("rain_date")))).cast("bigint").alias("reopened_months"),
+        F.size(
+            F.collect_set(F.when(is_late, month_key("rain_date")))
+        ).cast("bigint").alias("reopened_months"),
     )
 
     def apply(batch: Batch) -> None:

@@ -29,7 +29,9 @@ class _ReadingLog:
 
     def adding(self, batch: Batch) -> Callable[[], None]:
         """The step that logs the batch."""
-        logged = rainfall.valid_readings(batch.rows).withColumn("batch", F.lit(batch.number).cast("bigint"))
+        logged = rainfall.valid_readings(batch.rows).withColumn(
+            "batch", F.lit(batch.number).cast("bigint")
+        )
         return lambda: batch.append_once(self._table, logged)
 
     def around(self, batch: Batch, days: int) -> DataFrame:
@@ -66,10 +68,9 @@ def _add_state_days(parts: DataFrame) -> DataFrame:
 
 def _state_day_increments(readings: DataFrame, states: DataFrame) -> DataFrame:
     """What the readings never seen before add to each state and day."""
+    distinct = readings.groupBy(*rainfall.READING_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
     return _add_state_days(
-        rainfall.valid_readings(readings)
-        .groupBy(*rainfall.READING_COLUMNS, "rain_date")
-        .agg(F.bool_and("is_new").alias("is_new"))
+        rainfall.valid_readings(distinct)
         .groupBy(*_STATION_DAY)
         .agg(
             F.count_if("is_new").alias("readings"),
@@ -93,13 +94,17 @@ def track_state_rainfall(
     raw, target = RawViews(spark, raw_dir), Folder(spark, target_dir)
     states = materialize(station_states(raw.directory))
     state_days = target.table("state_daily_rainfall", F.year("rain_date"))
-    log, quarantine = _ReadingLog(target, "state_readings"), target.quarantine("state_daily_rainfall")
+    log, quarantine = _ReadingLog(target, "state_readings"), target.quarantine(
+        "state_daily_rainfall"
+    )
 
     def apply(batch: Batch) -> None:
         increments = _state_day_increments(log.around(batch, 0), states)
-        stateless = rainfall.valid_readings(batch.rows).join(states, "cd_estacao", "anti")
-        set_aside = rainfall.invalid_readings(batch.rows).union(
-            stateless.select(*batch.rows.columns, F.lit("no_state"))
+        reason = F.coalesce(rainfall.invalid_reason(), F.when(F.isnull("state_code"), "no_state"))
+        set_aside = (
+            batch.rows.join(states, "cd_estacao", "left")
+            .select(*batch.rows.columns, reason.alias("reason"))
+            .where("reason IS NOT NULL")
         )
         run_together(
             spark,
@@ -123,9 +128,13 @@ def heavy_periods(readings: DataFrame) -> DataFrame:
     """Every period of three calendar days in which a station's readings reach the alert level."""
     record = Window.partitionBy("cd_estacao").orderBy("rain_date")
     columns = ("rain_date", "rain_mm", "readings")
-    recent = {f"{name}_{n}": F.lag(name, n).over(record) for name in columns for n in range(1, ALERT_DAYS)}
+    recent = {
+        f"{name}_{n}": F.lag(name, n).over(record) for name in columns for n in range(1, ALERT_DAYS)
+    }
     # An observed day ends a period, and so do the unobserved days that closely follow it.
-    periods_ended = F.least(F.datediff(F.lead("rain_date").over(record), "rain_date"), F.lit(ALERT_DAYS))
+    periods_ended = F.least(
+        F.datediff(F.lead("rain_date").over(record), "rain_date"), F.lit(ALERT_DAYS)
+    )
 
     def total(name: str) -> Column:
         earlier = (
@@ -157,7 +166,9 @@ def raise_heavy_rain_alerts(
     A period only ever gains readings, so of two counts for it the one with more is current.
     """
     target = Folder(spark, target_dir)
-    alerts, log = target.table("heavy_rain_alerts", F.year("end_date")), _ReadingLog(target, "alert_readings")
+    alerts, log = target.table("heavy_rain_alerts", F.year("end_date")), _ReadingLog(
+        target, "alert_readings"
+    )
 
     def fullest(periods: DataFrame) -> DataFrame:
         return greatest_per_key(periods, ["cd_estacao", "end_date"], ["readings"])

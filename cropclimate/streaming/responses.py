@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropclimate.operators import feeds, history
 from cropclimate.plans.steps import run_together
-from cropclimate.sources.folders import Folder
+from cropclimate.sources.folders import Folder, spread_downloads
 from cropclimate.sources.scratch import cached
 from cropclimate.sources.tables import hash_bucket
 from cropclimate.streaming.runner import Batch, Pace, maintain
@@ -18,7 +18,7 @@ def ingest_readings(
     readings, quarantine = target.table("streamed_readings"), target.quarantine("streamed_readings")
 
     def apply(batch: Batch) -> None:
-        with cached(feeds.judge_responses(batch.rows, feed)) as judged:
+        with cached(feeds.judge_responses(spread_downloads(batch.rows), feed)) as judged:
             run_together(
                 spark,
                 lambda: batch.append_once(readings, feeds.feed_records(judged, feed)),
@@ -55,7 +55,9 @@ def publish_station_changes(
                 lambda: batch.append_once(quarantine, feeds.rejected_responses(judged)),
             )
             stations = seen.select("cd_estacao").distinct()
-            known = sightings.read(sightings.partitions_of(seen)).join(stations, "cd_estacao", "semi")
+            known = sightings.read(sightings.partitions_of(seen)).join(
+                stations, "cd_estacao", "semi"
+            )
             events.replace_keys(stations, history.status_events(known))
 
     stream = Folder(spark, landing_dir).read_stream(feed.landing_table, pace.files_per_batch)

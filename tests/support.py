@@ -92,6 +92,12 @@ def tuples(rows, *columns) -> list[tuple]:
     return [tuple(row.values()) for row in _in_order(table).to_pylist()]
 
 
+def plan_of(rows) -> str:
+    """The text of a DataFrame's physical plan."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
 def duckdb_result(sql: str, data_dir) -> pa.Table:
     """The result of SQL over the folder's tables; absent ones are empty, absent columns null."""
     with duckdb.connect() as connection:

@@ -44,7 +44,11 @@ def test_quantiles(spark, data):
 def test_reporting_coverage(spark, data):
     readings = valid_readings(data)
     months = readings.measurement_date.str[:7]
-    periods = {"all": readings, **dict(list(readings.groupby(months))), **dict(list(readings.groupby(months.str[:4])))}
+    periods = {
+        "all": readings,
+        **dict(list(readings.groupby(months))),
+        **dict(list(readings.groupby(months.str[:4]))),
+    }
     rows = quality.approx_reporting_coverage(spark, data).collect()
     assert sorted(row.period for row in rows) == sorted(periods)
     for row in rows:
@@ -58,7 +62,9 @@ def test_raw_profile(spark, data):
     rows = quality.approx_raw_profile(spark, data).collect()
     assert len(rows) == 38
     for row in rows:
-        column = duckdb_result(f"SELECT {row.column_name} FROM {row.table_name}", data)[0].to_pandas()
+        column = duckdb_result(
+            f"SELECT {row.column_name} FROM {row.table_name}", data
+        )[0].to_pandas()
         values = column[np.isfinite(column)] if column.dtype == float else column.dropna()
         assert (row.row_count, row.null_count) == (len(column), len(column) - len(values))
         assert row.distinct_values == pytest.approx(values.nunique(), rel=0.05, abs=2)
@@ -70,7 +76,9 @@ def test_raw_profile(spark, data):
 
 
 def analogs_of(spark, stations, amounts, **options):
-    profiles = pd.DataFrame({"cd_estacao": stations, "year": range(len(amounts)), "amounts": amounts.tolist()})
+    profiles = pd.DataFrame(
+        {"cd_estacao": stations, "year": range(len(amounts)), "amounts": amounts.tolist()}
+    )
     return nearest_profiles(spark.createDataFrame(profiles), **options).toPandas()
 
 
@@ -82,7 +90,9 @@ def test_analogs_are_nearly_the_nearest_when_blocks_are_small(spark):
     squares = (amounts**2).sum(axis=1)
     distances = np.sqrt((squares[:, None] + squares - 2 * amounts @ amounts.T).clip(0))
     distances[stations[:, None] == stations] = np.inf
-    true = np.sort(np.partition(distances, 3, axis=1)[:, :3], axis=1)[found.year, found.analog_rank - 1]
+    true = np.sort(np.partition(distances, 3, axis=1)[:, :3], axis=1)[
+        found.year, found.analog_rank - 1
+    ]
     assert len(found) == len(found.drop_duplicates(["year", "analog_year"])) == 3 * len(amounts)
     assert np.allclose(found.distance_mm, distances[found.year, found.analog_year])
     assert (found.distance_mm <= 1.2 * true)[found.year < 4000].mean() >= 0.95

@@ -27,7 +27,7 @@ def mutated_bodies():
     chance = random.Random(1)
     original = '[{"CHUVA": -1.5e1, "X": {"a": [1, null]}}, {"CD_ESTACAO": "A\\n"}, {}]'
     pieces = [*'[]{}",:\' \n\\0.', "null", "NaN", "[]", "{}", ",null]", ""]
-    for _ in range(4000):
+    for _ in range(20_000):
         body = original
         for _ in range(chance.choice([1, 1, 2, 3])):
             place = chance.randrange(len(body) + 1)
@@ -40,8 +40,12 @@ def test_verdicts_agree_with_a_strict_json_parser(spark):
     bodies = [None, "null", "{}", "[[]]", "[][]", "[],[]", "[]]", "[],null]", " [ ]\n", '[""]']
     bodies += mutated_bodies()
     for options in ({}, {"record_type": feeds.NO_FIELDS}, {"record_type": "map<string,string>"}):
-        verdicts = tuples(judged(spark, feeds.READINGS, *bodies, **options), "response_id", "verdict")
-        wrong = [bodies[n] for n, got in verdicts if (got == "ok") != is_array_of_objects(bodies[n])]
+        verdicts = tuples(
+            judged(spark, feeds.READINGS, *bodies, **options), "response_id", "verdict"
+        )
+        wrong = [
+            bodies[n] for n, got in verdicts if (got == "ok") != is_array_of_objects(bodies[n])
+        ]
         assert not wrong
 
 
@@ -64,13 +68,19 @@ def test_readings_keep_missing_rain(spark):
         {"CD_ESTACAO": "A001", "DT_MEDICAO": "2022-07-11", "CHUVA": None},
     ]
     rows = feeds.current_rows(judged(spark, feeds.READINGS, records), feeds.READINGS)
-    assert tuples(rows.drop("loaded_at")) == [("A001", "2022-07-10", 12.4), ("A001", "2022-07-11", None)]
+    assert tuples(rows.drop("loaded_at")) == [
+        ("A001", "2022-07-10", 12.4),
+        ("A001", "2022-07-11", None),
+    ]
 
 
 def test_the_first_survey_record_is_dropped_whatever_it_holds(spark):
     records = [{"V": "1", "D1C": "11"}, {"V": "523000", "D1C": "35"}, {"V": "-", "D1C": "51"}]
     rows = feeds.current_rows(judged(spark, feeds.SURVEY, records), feeds.SURVEY)
-    assert tuples(rows, "tabela", "uf_cod", "valor") == [("1612", "35", 523000.0), ("1612", "51", None)]
+    assert tuples(rows, "tabela", "uf_cod", "valor") == [
+        ("1612", "35", 523000.0),
+        ("1612", "51", None),
+    ]
 
 
 def test_schema_drift_counts_the_last_of_a_repeated_key(spark):

@@ -34,7 +34,10 @@ def serve(tmp_path):
 
 
 def test_request_paths(spark):
-    assert tuples(requests.catalog_requests(spark), "request_path") == [("/estacoes/M",), ("/estacoes/T",)]
+    assert tuples(requests.catalog_requests(spark), "request_path") == [
+        ("/estacoes/M",),
+        ("/estacoes/T",),
+    ]
     assert tuples(requests.survey_requests(spark), "request_path") == [
         ("/t/1612/n3/all/v/109,216,214,112/p/all/c81/0",),
         ("/t/1613/n3/all/v/2313,216,214,112/p/all/c82/0",),
@@ -85,7 +88,11 @@ def test_resuming_leaves_landed_responses_alone(spark, tmp_path, service, serve,
     before = fetch.resume_reading_fetch(spark, data, data, f"{tmp_path}/plan", service)
     assert tuples(before, "progress") == [("done",), ("new",), ("new",), ("new",), ("retry",)]
     landed = Folder(spark, data).read("reading_responses")
-    assert tuples(landed, "cd_estacao", "body") == [("A", "[]"), ("B", "["), *((c, "[ ]") for c in "BCDE")]
+    assert tuples(landed, "cd_estacao", "body") == [
+        ("A", "[]"),
+        ("B", "["),
+        *((c, "[ ]") for c in "BCDE"),
+    ]
     assert landed.select("response_id").distinct().count() == 6
 
 
@@ -93,5 +100,7 @@ def test_usable_workbooks_are_not_downloaded_again(spark, tmp_path, service, ser
     serve("/soja", xlsx_file(1, 2, 3))
     serve("/milho", b"<!DOCTYPE html>")
     for _ in range(2):
-        verdicts = fetch.fetch_workbooks(spark, f"{tmp_path}/landing", service, {"Soja": "/soja", "Milho": "/milho"})
+        verdicts = fetch.fetch_workbooks(
+            spark, f"{tmp_path}/landing", service, {"Soja": "/soja", "Milho": "/milho"}
+        )
     assert tuples(verdicts, "verdict") == [("html",), ("html",), ("ok",)]

@@ -121,7 +121,15 @@ def test_white_space_is_unicodes():
 
 
 def test_yields(spark):
-    rows = [(3e3, 1e3), (1e3, 3e3), (1005.0, 1e3), (1.0, -2.0), (1e3, 0.0), (None, 1e3), (1e3, None)]
+    rows = [
+        (3e3, 1e3),
+        (1e3, 3e3),
+        (1005.0, 1e3),
+        (1.0, -2.0),
+        (1e3, 0.0),
+        (None, 1e3),
+        (1e3, None),
+    ]
     schema = "production double, area double"
     unrounded = evaluate(spark, crops.unrounded_yield, rows, schema)
     assert unrounded == [3.0, 1 / 3, 1.005, -0.5, None, None, None]
@@ -155,4 +163,6 @@ def test_gamma_cdf_matches_closed_forms(spark):
 def test_normal_quantile(spark):
     probabilities = [1e-6, 0.01, 0.3, 0.5, 0.8, 0.999]
     results = evaluate(spark, distributions.normal_quantile, list(zip(probabilities)), "p double")
-    assert results == pytest.approx(list(map(statistics.NormalDist().inv_cdf, probabilities)), abs=5e-4)
+    assert results == pytest.approx(
+        list(map(statistics.NormalDist().inv_cdf, probabilities)), abs=5e-4
+    )

@@ -37,7 +37,9 @@ def landing(tmp_path_factory):
 def test_validation_quarantines_content_and_counts_verdicts(spark, landing, tmp_path):
     ingest.validate_downloads(spark, landing, str(tmp_path))
     raw = Folder(spark, tmp_path)
-    assert tuples(raw.quarantine("station_responses").read(), "body", "verdict") == [("[{", "bad_json")]
+    assert tuples(
+        raw.quarantine("station_responses").read(), "body", "verdict"
+    ) == [("[{", "bad_json")]
     assert tuples(raw.report("download_verdicts").read().where("verdict != 'ok'")) == [
         ("reading", "http_error", 1),
         ("station", "bad_json", 1),
@@ -54,7 +56,9 @@ def test_the_workbook_load_replaces_or_appends(spark, landing, tmp_path):
     raw = Folder(spark, tmp_path)
     assert counts == [3, 6, 3]
     assert tuples(raw.report("raw_crop_harvest").read()) == [("Milho", 1), ("Soja", 2), (None, 3)]
-    assert tuples(raw.quarantine("crop_workbooks").read(), "workbook_id", "verdict") == [(2, "html")]
+    assert tuples(
+        raw.quarantine("crop_workbooks").read(), "workbook_id", "verdict"
+    ) == [(2, "html")]
 
 
 def test_the_weather_load_reports_stations_without_history(spark, landing, tmp_path):
@@ -72,7 +76,12 @@ def test_the_survey_load_reports_rows_per_table(spark, landing, tmp_path):
 
 @pytest.mark.parametrize(
     "load",
-    [ingest.load_crop_workbooks, ingest.load_weather_stations, ingest.load_weather, ingest.load_farm_survey],
+    [
+        ingest.load_crop_workbooks,
+        ingest.load_weather_stations,
+        ingest.load_weather,
+        ingest.load_farm_survey,
+    ],
 )
 def test_strict_loads_stop_before_writing(spark, landing, tmp_path, load):
     with pytest.raises(RejectedInputError):
@@ -87,7 +96,9 @@ def test_empty_downloads_do_not_empty_the_tables(spark, landing, tmp_path, caplo
     assert ingest.load_weather(spark, no_readings, raw.path).count() == 1
     assert "no readings" in caplog.text
     with pytest.raises(EmptyCatalogError):
-        ingest.load_weather(spark, land_all(tmp_path / "b", station_responses=[response(1, [])]), raw.path)
+        ingest.load_weather(
+            spark, land_all(tmp_path / "b", station_responses=[response(1, [])]), raw.path
+        )
     assert raw.read("raw_weather_station").count() == 1
 
 

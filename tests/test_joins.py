@@ -23,7 +23,9 @@ def distances_km(a, b):
 
 
 def points_frame(spark, places):
-    rows = [(n, float(latitude), float(longitude)) for n, (latitude, longitude) in enumerate(places)]
+    rows = [
+        (n, float(latitude), float(longitude)) for n, (latitude, longitude) in enumerate(places)
+    ]
     return spark.createDataFrame(rows, "id long, latitude double, longitude double")
 
 
@@ -37,9 +39,11 @@ def component_labels(nodes, links):
 
 
 def uneven_places():
-    """A heap on one spot, crowds of several sizes, the poles, the date line and scattered points."""
+    """A heap on one spot, crowds of several sizes, poles, date line and scattered points."""
     chance = np.random.default_rng(3)
-    crowds = [(-15, -50) + chance.normal(size=(60, 2)) * m * DEGREES_PER_METRE for m in (1, 400, 9e3)]
+    crowds = [
+        (-15, -50) + chance.normal(size=(60, 2)) * m * DEGREES_PER_METRE for m in (1, 400, 9e3)
+    ]
     edges = [(90, 0), (90, 77), (89.999, -120), (-90, 0), (5, 180), (5, -180), (5.001, -179.999)]
     scattered = chance.uniform((-80, -180), (80, 180), (40, 2))
     return chance.permutation(np.vstack([[(-15, -50)] * 90, *crowds, edges, scattered]))
@@ -47,13 +51,20 @@ def uneven_places():
 
 @pytest.mark.parametrize(
     "places, max_km",
-    [(uneven_places(), np.inf), (uneven_places(), 3), ([(0, 0), (0, 180), (1, 1)], np.inf), ([(1, 1)], np.inf)],
+    [
+        (uneven_places(), np.inf),
+        (uneven_places(), 3),
+        ([(0, 0), (0, 180), (1, 1)], np.inf),
+        ([(1, 1)], np.inf),
+    ],
 )
 def test_nearest_neighbors(spark, places, max_km):
     km = distances_km(places, places)
     expected = []
     for point, row in enumerate(km):
-        others = sorted((round(d * 1000), n) for n, d in enumerate(row) if n != point and d <= max_km)
+        others = sorted(
+            (round(d * 1000), n) for n, d in enumerate(row) if n != point and d <= max_km
+        )
         expected += [(point, rank + 1, other) for rank, (_, other) in enumerate(others[:5])]
     found = spatial.nearest_neighbors(points_frame(spark, places), 5, max_km)
     assert tuples(found, "id", "neighbor_rank", "neighbor_id") == expected
@@ -75,7 +86,9 @@ def facing_rows(gap_m):
 
 def test_sites(spark):
     chain = [(20 + n * 290 * DEGREES_PER_METRE, 20) for n in range(70)]
-    places = np.vstack([uneven_places(), chain, facing_rows(299.99) + (0, 30), facing_rows(301) + (0, 40)])
+    places = np.vstack(
+        [uneven_places(), chain, facing_rows(299.99) + (0, 30), facing_rows(301) + (0, 40)]
+    )
     directory = points_frame(spark, places).selectExpr(
         "id AS cd_estacao", "latitude", "longitude", "date(NULL) AS start_date"
     )
@@ -89,7 +102,9 @@ def test_connected_components(spark):
     path = chance.sample(range(200), 200)
     links = [*itertools.pairwise(path), (7, 7), *((250, n) for n in range(200, 300))]
     links += [(chance.randrange(300, 500), chance.randrange(300, 500)) for _ in range(120)]
-    expected = [(node, label) for node, label in enumerate(component_labels(500, links)) if node != label]
+    expected = [
+        (node, label) for node, label in enumerate(component_labels(500, links)) if node != label
+    ]
     assert tuples(connected_components(spark.createDataFrame(links, "a long, b long"))) == expected
 
 
@@ -98,8 +113,12 @@ def test_similar_texts_miss_no_pair(spark):
 
     def edited(text):
         for _ in range(chance.randrange(4)):
-            place = chance.choice([0, len(text), chance.randrange(len(text) + 1)] + [len(text) // 2])
-            text = text[:place] + chance.choice(["", "a", "ç", "🌽"]) + text[place + chance.randrange(2) :]
+            place = chance.choice(
+                [0, len(text), chance.randrange(len(text) + 1)] + [len(text) // 2]
+            )
+            text = text[:place] + chance.choice(["", "a", "ç", "🌽"]) + text[
+                place + chance.randrange(2) :
+            ]
         return text
 
     lengths = [1, 2, 3, 9, 20, 38, 39, 40, 41, 42, 43, 47, 64, 300]
@@ -108,5 +127,7 @@ def test_similar_texts_miss_no_pair(spark):
         spark.createDataFrame(list(enumerate(map(edited, originals * 15))), [name, "text"])
         for name in ("a", "b")
     )
-    every_pair = left.crossJoin(right).select("a", "b", F.levenshtein(left.text, right.text).alias("distance"))
+    every_pair = left.crossJoin(right).select(
+        "a", "b", F.levenshtein(left.text, right.text).alias("distance")
+    )
     assert tuples(similar_texts(left, right)) == tuples(every_pair.where("distance <= 2"))

@@ -59,7 +59,9 @@ def test_yield_forecast(spark, data, tmp_path):
     assert np.allclose(rows.naive_yield, expected["last"])
     assert np.isfinite(np.log(rows.predicted_yield)).all()
     errors = report(spark, tmp_path, "yield_forecast").iloc[0]
-    assert errors.model_error == pytest.approx(np.log(rows.predicted_yield / rows.actual_yield).abs().mean())
+    assert errors.model_error == pytest.approx(
+        np.log(rows.predicted_yield / rows.actual_yield).abs().mean()
+    )
     assert len(rows) < 200 or errors.model_error < 0.8 * errors.naive_error
 
 
@@ -80,12 +82,16 @@ def test_failure_risk(spark, data, tmp_path):
     rows = training.rate_failure_risk(spark, data, str(tmp_path)).toPandas().sort_values(KEY)
     seasons = exact("state_season_rainfall", data).dropna(subset="rain_ratio")
     expected = exact("crop_failure_years", data).merge(seasons).sort_values(KEY)
-    assert rows[[*KEY, "is_failure"]].values.tolist() == expected[[*KEY, "is_failure"]].values.tolist()
+    assert rows[
+        [*KEY, "is_failure"]
+    ].values.tolist() == expected[[*KEY, "is_failure"]].values.tolist()
     assert rows.failure_probability.between(0, 1).all()
     for split in report(spark, tmp_path, "failure_risk").query("failures >= 30").itertuples():
         by_outcome = rows[rows.split == split.split].groupby("is_failure").failure_probability
         failed, good = (by_outcome.get_group(outcome).to_numpy() for outcome in (True, False))
-        assert split.auc == pytest.approx((np.sign(failed[:, None] - good).mean() + 1) / 2, abs=1e-3)
+        assert split.auc == pytest.approx(
+            (np.sign(failed[:, None] - good).mean() + 1) / 2, abs=1e-3
+        )
         assert split.auc > 0.7
 
 
@@ -93,7 +99,9 @@ def test_a_harvest_does_not_inform_its_own_risk(sample):
     seasons = materialize(sample.seasons)
 
     def features(fact):
-        return harvest_outlook.risk_examples(fact, seasons).where("year <= 2023").drop("is_failure").toArrow()
+        return harvest_outlook.risk_examples(fact, seasons).where(
+            "year <= 2023"
+        ).drop("is_failure").toArrow()
 
     halved = F.expr("if(year >= 2023, production_ton / 2, production_ton)")
     assert_same(features(sample.fact.withColumn("production_ton", halved)), features(sample.fact))
@@ -101,7 +109,9 @@ def test_a_harvest_does_not_inform_its_own_risk(sample):
 
 @pytest.mark.parametrize("outcomes, probability", [([], 0.5), ([True], 1.0), ([False, False], 0.0)])
 def test_risk_without_both_outcomes_is_their_rate(spark, outcomes, probability):
-    rows = spark.createDataFrame([(1.0, outcome) for outcome in outcomes], "x double, failed boolean")
+    rows = spark.createDataFrame(
+        [(1.0, outcome) for outcome in outcomes], "x double, failed boolean"
+    )
     model = fit_logistic(rows, ["x"], F.col("failed"))
     stored = model.from_rows(materialize(model.to_rows(spark)))
     assert tuples(spark.range(1).select(stored.probability())) == [(probability,)]
@@ -118,14 +128,23 @@ def test_imputation(spark, data, tmp_path):
     model_error = (known.estimated_ton / known.production_ton - 1).abs().median()
     if len(known) >= 1000:
         assert model_error < 0.8 * (typical / known.rate - 1).abs().median()
-        assert report(spark, tmp_path, "survey_completed").model_error[0] == pytest.approx(model_error, rel=0.01)
+        assert report(spark, tmp_path, "survey_completed").model_error[0] == pytest.approx(
+            model_error, rel=0.01
+        )
 
 
 def test_a_figure_does_not_inform_its_own_estimate(spark):
-    schema = "tabela string, produto_cod string, uf_cod string, year long, harvested_area_ha double, planted_area_ha double, production_ton double"
+    schema = (
+        "tabela string, produto_cod string, uf_cod string, year long,"
+        " harvested_area_ha double, planted_area_ha double, production_ton double"
+    )
 
     def estimate(own):
-        rows = [("t", product, "51", year, 10.0, None, 20.0 + year) for product in "ab" for year in (1, 2, 4)]
+        rows = [
+            ("t", product, "51", year, 10.0, None, 20.0 + year)
+            for product in "ab"
+            for year in (1, 2, 4)
+        ]
         rows += [("t", "b", "51", 3, 10.0, None, 15.0), ("t", "a", "51", 3, 10.0, None, own)]
         completed = imputation.impute_production(spark.createDataFrame(rows, schema))
         return completed.where("produto_cod = 'a' AND year = 3").first().estimated_ton
@@ -138,7 +157,11 @@ def test_next_day_rain(spark, data, tmp_path):
     days = exact("station_daily_rainfall", data).eval("is_wet = rain_mm >= 1")
     eves = days.assign(rain_date=days.rain_date + pd.Timedelta(days=1))
     expected = days.query("rain_date >= '2024'").merge(eves, on=["cd_estacao", "rain_date"])
-    assert (len(rows), rows.is_wet.sum(), rows.was_wet.sum()) == (len(expected), expected.is_wet_x.sum(), expected.is_wet_y.sum())
+    assert (len(rows), rows.is_wet.sum(), rows.was_wet.sum()) == (
+        len(expected),
+        expected.is_wet_x.sum(),
+        expected.is_wet_y.sum(),
+    )
     assert rows.wet_probability.between(0, 1).all()
     constant = days.query("rain_date < '2024'").is_wet.mean()
     errors = report(spark, tmp_path, "next_day_rain").iloc[0]
@@ -150,15 +173,21 @@ def test_next_day_rain(spark, data, tmp_path):
 def test_a_days_rain_does_not_inform_its_forecast(sample):
     def forecasts(daily):
         examples = next_day_rain.rain_examples(daily, sample.directory)
-        rows = next_day_rain.wet_probabilities(examples, materialize(next_day_rain.count_situations(examples)))
+        rows = next_day_rain.wet_probabilities(
+            examples, materialize(next_day_rain.count_situations(examples))
+        )
         return rows.where("rain_date <= '2024-03-01'").drop("is_wet").toArrow()
 
-    flooded = sample.daily.withColumn("rain_mm", F.expr("if(rain_date >= '2024-03-01', 99, rain_mm)"))
+    flooded = sample.daily.withColumn(
+        "rain_mm", F.expr("if(rain_date >= '2024-03-01', 99, rain_mm)")
+    )
     assert_same(forecasts(flooded), forecasts(sample.daily))
 
 
 def test_regimes(spark, data, tmp_path):
-    rows = training.find_rainfall_regimes(spark, data, str(tmp_path)).toPandas().set_index("cd_estacao").sort_index()
+    rows = training.find_rainfall_regimes(
+        spark, data, str(tmp_path)
+    ).toPandas().set_index("cd_estacao").sort_index()
     months = exact("station_monthly_rainfall", data)
     means = months.pivot_table("month_mm", "cd_estacao", months.month_start.dt.month).dropna()
     profiles = means.div(means.sum(axis=1), axis=0).dropna()
@@ -179,9 +208,13 @@ def test_regimes(spark, data, tmp_path):
 def test_regimes_do_not_depend_on_partitioning(spark, distinct):
     shapes = np.random.default_rng(distinct).dirichlet([50] * 3 + [1] * 9, distinct).tolist()
     rows = [(str(n), 1.0, shapes[min(n, distinct - 1)]) for n in range(60)]
-    profiles = spark.createDataFrame(rows, "cd_estacao string, annual_mm double, profile array<double>")
+    profiles = spark.createDataFrame(
+        rows, "cd_estacao string, annual_mm double, profile array<double>"
+    )
     first, second = (
-        tuples(regimes.cluster_profiles(materialize(profiles.repartition(n))), "cd_estacao", "regime") for n in (1, 7)
+        tuples(
+            regimes.cluster_profiles(materialize(profiles.repartition(n))), "cd_estacao", "regime"
+        ) for n in (1, 7)
     )
     assert first == second
     assert {regime for _, regime in first} == set(range(min(distinct, 5)))
@@ -189,20 +222,30 @@ def test_regimes_do_not_depend_on_partitioning(spark, distinct):
 
 def test_drought_index(spark, data):
     rows = models.standardized_precipitation_index(spark, data).toPandas()
-    months = exact("station_monthly_rainfall", data).dropna(subset="month_mm").merge(exact("station_directory", data))
+    months = exact("station_monthly_rainfall", data).dropna(subset="month_mm").merge(
+        exact("station_directory", data)
+    )
     fitted = 0
-    for (state, month), pool in months.groupby(["state_code", months.month_start.dt.month]).month_mm:
+    for (state, month), pool in months.groupby(
+        ["state_code", months.month_start.dt.month]
+    ).month_mm:
         positive = pool[pool > 0]
         gap = math.log(positive.mean()) - np.log(positive).mean() if len(positive) >= 5 else 0
         if gap <= 0.001:
             continue
         fitted += len(pool)
         shape = (1 + math.sqrt(1 + 4 * gap / 3)) / (4 * gap)
-        in_pool = rows[(rows.state_code == state) & (pd.to_datetime(rows.month_start).dt.month == month)]
+        in_pool = rows[
+            (rows.state_code == state) & (pd.to_datetime(rows.month_start).dt.month == month)
+        ]
         row = in_pool.iloc[0]
-        assert (row.gamma_shape, row.gamma_scale_mm) == pytest.approx((shape, positive.mean() / shape))
+        assert (row.gamma_shape, row.gamma_scale_mm) == pytest.approx(
+            (shape, positive.mean() / shape)
+        )
         x = row.month_mm / row.gamma_scale_mm + np.geomspace(1e-12, 2000, 100_000)
-        above = np.trapezoid(np.exp((shape - 1) * np.log(x) - x - math.lgamma(shape)), x) if row.month_mm else 1
+        above = np.trapezoid(
+            np.exp((shape - 1) * np.log(x) - x - math.lgamma(shape)), x
+        ) if row.month_mm else 1
         assert row.probability == pytest.approx(1 - above * len(positive) / len(pool), abs=1e-6)
     assert len(rows) == fitted
     quantiles = rows.probability.clip(1e-9, 1 - 1e-9).map(statistics.NormalDist().inv_cdf)
@@ -216,7 +259,9 @@ def test_kriging_recovers_a_made_up_field(spark):
         return 150 + 50 * np.sin(latitude / 2 + month) * np.cos(longitude / 2) + 0.04 * altitude_m
 
     places = chance.uniform((-20, -55, 0), (-12, -47, 1000), (300, 3))
-    stations = pd.DataFrame(places, columns=["latitude", "longitude", "altitude_m"]).reset_index(names="cd_estacao")
+    stations = pd.DataFrame(
+        places, columns=["latitude", "longitude", "altitude_m"]
+    ).reset_index(names="cd_estacao")
     months = pd.concat(
         stations[["cd_estacao"]].assign(
             month_start=pd.Timestamp(2024, month, 1).date(),
@@ -226,15 +271,19 @@ def test_kriging_recovers_a_made_up_field(spark):
     )
     directory = spark.createDataFrame(stations)
     observed = kriging.observe(spark.createDataFrame(months), directory)
-    model = kriging.fit_variogram(observed)
+    links = kriging.support_links(observed)
+    model = kriging.fit_variogram(observed, links)
     assert model.effect_per_km_altitude * months.month_mm.std() == pytest.approx(40, rel=0.25)
-    errors = kriging.validation_errors(kriging.cross_validate(observed, model)).first()
+    errors = kriging.validation_errors(kriging.cross_validate(observed, links, model)).first()
     assert errors.model_error < 0.25 * errors.month_mean_error
     assert errors.interval_coverage > 0.9
-    surface = kriging.rainfall_surface(observed, directory, model).toPandas()
+    grid = kriging.grid_links(observed, directory)
+    surface = kriging.rainfall_surface(observed, grid, model).toPandas()
     assert surface.groupby(["lat_index", "lon_index"]).size().eq(3).all()
     near, far = surface.query("nearest_km < 20"), surface.query("nearest_km > 200")
-    truth = field(near.lat_index / 2, near.lon_index / 2, 500, pd.to_datetime(near.month_start).dt.month)
+    truth = field(
+        near.lat_index / 2, near.lon_index / 2, 500, pd.to_datetime(near.month_start).dt.month
+    )
     assert near.rain_mm.corr(truth) > 0.85
     assert far.rain_sd_mm.mean() > 2 * near.rain_sd_mm.mean()
 

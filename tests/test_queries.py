@@ -1,38 +1,93 @@
 """Every query against its SQL statement: on sample data, on awkward data and on no data."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cropclimate.errors import EmptyCatalogError
 from cropclimate.queries.catalog import QUERIES
-from cropclimate.queries.duckdb_sql import has_statement
-from tests.support import assert_matches_sql, land_all
+from cropclimate.queries.duckdb_sql import has_statement, statement
+from tests.support import assert_same, duckdb_result, land_all, plan_of
 
 STATED = [name for name in QUERIES if has_statement(name)]
 NEED_A_CATALOG = ["ingest_weather_stations", "ingest_weather_readings", "downloads_to_gold"]
 
 
+def run_all(spark, data_dir, names, inspect=lambda rows: None):
+    """Each query's finished outcome by name. They are small, so several run at a time."""
+
+    def run(name):
+        rows = QUERIES[name](spark, data_dir)
+        inspect(rows)
+        return rows.toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return land_all(tmp_path_factory.mktemp("empty"))
+def on_sample(spark, sample_dir):
+    return run_all(spark, sample_dir, STATED)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def on_nothing(spark, tmp_path_factory):
+    return run_all(spark, land_all(tmp_path_factory.mktemp("empty")), QUERIES)
+
+
+@pytest.fixture(scope="module")
+def plans():
+    return []
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward_dir, plans):
+    """The outcomes on awkward data; the plan of every result and every write goes to ``plans``."""
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        return run_all(spark, awkward_dir, QUERIES, lambda rows: plans.append(plan_of(rows)))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_sample_data(on_sample, sample_dir, name):
+    assert_same(on_sample[name].result(), duckdb_result(statement(name), sample_dir))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_awkward_data(on_awkward, awkward_dir, name):
+    rows = on_awkward[name].result()
+    assert len(rows)
+    if name in STATED:
+        assert_same(rows, duckdb_result(statement(name), awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "unscalable",
+    [
+        pytest.param("CartesianProduct|NestedLoopJoin", id="all pairs"),
+        pytest.param(r"windowspecdefinition\((specified|\w+#\w+ (ASC|DESC))", id="global window"),
+        pytest.param("BatchEvalPython", id="row-wise Python"),
+    ],
+)
+def test_no_plan_has(on_awkward, plans, unscalable):
+    assert len(plans) > len(on_awkward)
+    assert not [plan for plan in plans if re.search(unscalable, plan)]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_CATALOG])
-def test_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    assert all(row.row_count == 0 for row in rows)
+def test_empty_tables(on_nothing, name):
+    assert all(row["row_count"] == 0 for row in on_nothing[name].result().to_pylist())
 
 
 @pytest.mark.parametrize("name", NEED_A_CATALOG)
-def test_empty_catalog_is_an_error(spark, empty_dir, name):
+def test_an_empty_catalog_is_an_error(on_nothing, name):
     with pytest.raises(EmptyCatalogError):
-        QUERIES[name](spark, empty_dir)
+        on_nothing[name].result()

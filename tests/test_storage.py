@@ -18,7 +18,9 @@ def ids(rows):
 
 
 def failing(spark):
-    return spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    return spark.range(100).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("boom")).alias("id")
+    )
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -43,14 +45,18 @@ def test_a_failed_first_write_leaves_no_table(spark, tmp_path):
 
 def test_readers_keep_their_version(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    versions = [table.append(spark.range(n, n + 1)) for n in range(9)]
+    versions = []
+    for n in range(9):
+        table.append(spark.range(n, n + 1))
+        versions.append(table.read())
     assert [rows.count() for rows in versions] == list(range(1, 10))
 
 
 def test_append_rewrites_nothing_and_checks_the_schema(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     files = table.replace(spark.range(2).selectExpr("id", "'a' AS tag")).inputFiles()
-    stored = table.append(spark.range(1).selectExpr("'b' AS tag", "id"))
+    table.append(spark.range(1).selectExpr("'b' AS tag", "id"))
+    stored = table.read()
     assert set(files) < set(stored.inputFiles())
     assert tuples(stored) == [(0, "a"), (0, "b"), (1, "a")]
     with pytest.raises(errors.SchemaMismatchError):
@@ -72,7 +78,8 @@ def test_marks_survive_compaction_but_not_replacement(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for n in range(3):
         table.append(spark.range(n, n + 1), {"batch": n})
-    assert len(table.compact().inputFiles()) == 1
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
     assert (ids(table.read()), table.mark("batch")) == ([0, 1, 2], 2)
     table.replace(spark.range(1))
     assert table.mark("batch") is None

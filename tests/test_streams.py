@@ -38,7 +38,11 @@ STREAMS = {
         READINGS,
         ["alert_readings", "heavy_rain_alerts"],
     ),
-    "stream_station_outages": (monitoring.detect_outages, READINGS, ["active_spans", "station_outages"]),
+    "stream_station_outages": (
+        monitoring.detect_outages,
+        READINGS,
+        ["active_spans", "station_outages"],
+    ),
     "stream_late_readings": (monitoring.monitor_lateness, READINGS, ["reading_lateness"] * 2),
 }
 
@@ -63,12 +67,17 @@ def test_shuffled_batches_with_stops(spark, tmp_path, name):
 
 def test_rows_are_set_aside_once(spark, tmp_path):
     data = land(tmp_path, "raw_weather_station", [("A", "name", "MT")])
-    land(tmp_path, READINGS, [("A", "2024-05-30", 1.0), ("A", "bad", 1.0), ("B", "2024-01-01", 1.0)])
+    land(
+        tmp_path, READINGS, [("A", "2024-05-30", 1.0), ("A", "bad", 1.0), ("B", "2024-01-01", 1.0)]
+    )
     for _ in range(2):
         rainfall.track_state_rainfall(spark, data, f"{tmp_path}/out")
         monitoring.monitor_lateness(spark, data, f"{tmp_path}/out")
     out = Folder(spark, tmp_path / "out")
-    assert tuples(out.quarantine("state_daily_rainfall").read(), "reason") == [("bad_date",), ("no_state",)]
+    assert tuples(out.quarantine("state_daily_rainfall").read(), "reason") == [
+        ("bad_date",),
+        ("no_state",),
+    ]
     assert tuples(out.read("late_readings"), "cd_estacao", "delay_days") == [("B", 152)]
 
 
@@ -86,7 +95,9 @@ def test_an_outage_opens_closes_and_is_withdrawn(spark, tmp_path):
 def test_a_late_catalog_moves_an_event(spark, tmp_path):
     def after_catalog(year, status):
         records = [{"CD_ESTACAO": "A", "CD_SITUACAO": status}]
-        land(tmp_path, "station_responses", [response(year, records, fetched_at=at(f"{year}-01-01"))])
+        land(
+            tmp_path, "station_responses", [response(year, records, fetched_at=at(f"{year}-01-01"))]
+        )
         events = responses.publish_station_changes(spark, str(tmp_path), f"{tmp_path}/out")
         return [(time.year, kind) for time, kind in tuples(events, "changed_at", "event_kind")]
 

@@ -4,7 +4,16 @@ import pytest
 
 from cropclimate.plans import upserts
 from cropclimate.sources.folders import Folder
-from tests.support import assert_matches_sql, at, land, land_all, response, stopped_before, tuples, workbook
+from tests.support import (
+    assert_matches_sql,
+    at,
+    land,
+    land_all,
+    response,
+    stopped_before,
+    tuples,
+    workbook,
+)
 
 
 @pytest.fixture
@@ -37,7 +46,10 @@ def test_a_late_workbook_with_an_old_id_is_appended(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job, table",
-    [(upserts.upsert_harvest, "raw_crop_harvest"), (upserts.upsert_stations, "raw_weather_station")],
+    [
+        (upserts.upsert_harvest, "raw_crop_harvest"),
+        (upserts.upsert_stations, "raw_weather_station"),
+    ],
 )
 def test_merging_again_changes_no_value(run, target, job, table):
     first = tuples(run(job).drop("action"))
@@ -50,7 +62,9 @@ def test_merging_again_changes_no_value(run, target, job, table):
 
 
 def test_a_repeated_backfill_rewrites_nothing(run):
-    assert set(run(upserts.backfill_readings).inputFiles()) == set(run(upserts.backfill_readings).inputFiles())
+    assert set(run(upserts.backfill_readings).inputFiles()) == set(
+        run(upserts.backfill_readings).inputFiles()
+    )
 
 
 def test_a_backfill_replaces_whole_days_in_their_months_only(spark, tmp_path):

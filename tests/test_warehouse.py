@@ -76,7 +76,9 @@ def test_full_refresh(spark, raw, layers):
         ("MT", 2000, 2, 1, 0, 1, 30.0),
     ]
     assert tuples(gold.read("fct_annual_climate")) == [(2000, 2000, *MATO_GROSSO, 2, 1, 0, 1, 30.0)]
-    assert tuples(staged.quarantine("raw_crop_harvest").read(), "safra", "reason") == [("s/d", "bad_season")]
+    assert tuples(staged.quarantine("raw_crop_harvest").read(), "safra", "reason") == [
+        ("s/d", "bad_season")
+    ]
 
 
 def test_station_labels_are_parameters(spark):
@@ -94,7 +96,9 @@ def test_nothing_is_written_from_unfit_input(spark, raw, layers, tmp_path):
 
 
 def late_harvest(tmp_path, season, loaded):
-    land(tmp_path / "raw", "raw_crop_harvest", [("Milho", season, "MT", 1.0, None, 5.0, at(loaded))])
+    land(
+        tmp_path / "raw", "raw_crop_harvest", [("Milho", season, "MT", 1.0, None, 5.0, at(loaded))]
+    )
 
 
 def test_production_refresh_tells_what_it_did(spark, raw, layers, tmp_path):

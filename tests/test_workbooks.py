@@ -21,9 +21,14 @@ def xlsx_file(*values: float) -> bytes:
     links = "".join(f'<Relationship Id="r{n}" Target="/xl/sheet{n}.xml"/>' for n in numbers)
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns:r="{relations}"><sheets>{listed}</sheets></workbook>')
+        archive.writestr(
+            "xl/workbook.xml",
+            f'<workbook xmlns:r="{relations}"><sheets>{listed}</sheets></workbook>',
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        archive.writestr("xl/sharedStrings.xml", "<sst><si><r><t>2023</t></r><r><t>/24</t></r></si></sst>")
+        archive.writestr(
+            "xl/sharedStrings.xml", "<sst><si><r><t>2023</t></r><r><t>/24</t></r></si></sst>"
+        )
         for n, value in enumerate(values):
             archive.writestr(
                 f"xl/sheet{n}.xml",
@@ -35,7 +40,12 @@ def xlsx_file(*values: float) -> bytes:
 
 
 def test_a_wide_sheet_becomes_long(spark):
-    rows = [("NORTE", "100", "120", "x"), ("SP", "50", "60", "x"), (" mg", "30", "-", "x"), (None,) * 4]
+    rows = [
+        ("NORTE", "100", "120", "x"),
+        ("SP", "50", "60", "x"),
+        (" mg", "30", "-", "x"),
+        (None,) * 4,
+    ]
     wide = spark.createDataFrame(rows, ["REGIAO/UF", "2022/23", "2023/24 Previsão (¹)", "Obs."])
     assert tuples(sheets.unpivot_sheet(wide, "area")) == [
         ("MG", "2022/23", 30.0),
