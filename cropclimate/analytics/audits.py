@@ -128,25 +128,25 @@ def harvest_fates(harvest: DataFrame) -> DataFrame:
     )
 
 
+def _state_years_kept(production: DataFrame, stations: DataFrame) -> DataFrame:
+    """The state-years of climate staging; ``in_fact`` is null for those that the fact loses."""
+    key = list(staging.CLIMATE_KEY)
+    staged = staging.station_start_counts(stations).select(*key)
+    in_fact = (
+        staged.join(gold.dim_state(production), "state_code", "semi")
+        .join(gold.dim_time(production), "year", "semi")
+        .withColumn("in_fact", F.lit(True))
+    )
+    return staged.withColumn("in_staging", F.lit(True)).join(in_fact, key, "left")
+
+
 def reading_fates(production: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
     """Per year, the readings that reach the climate fact, and the rule that loses each other one.
 
     Readings are counted per station and year before anything is joined to them.
     """
-    started = staging.station_start_counts(stations).withColumn("avg_precip_mm", F.lit(None))
-    in_fact = gold.fct_annual_climate(
-        started, gold.dim_state(production), gold.dim_time(production)
-    )
-    state_years = started.select("state_code", "year", F.lit(True).alias("in_staging")).join(
-        in_fact.select("state_code", "year", F.lit(True).alias("in_fact")),
-        ["state_code", "year"],
-        "left",
-    )
-    with_state = staging.listings_with_state(stations).select("cd_estacao", "state_code")
-    listings = (
-        with_state.unionByName(stations.select("cd_estacao"), allowMissingColumns=True)
-        .distinct()
-        .withColumn("is_listed", F.lit(True))
+    listings = stations.select(
+        "cd_estacao", staging.listed_state().alias("state_code"), F.lit(True).alias("is_listed")
     )
     fate = """CASE WHEN NOT has_value THEN 'no_value' WHEN year IS NULL THEN 'no_year'
         WHEN count(is_listed) = 0 THEN 'unknown_station' WHEN count(state_code) = 0 THEN 'no_state'
@@ -159,8 +159,8 @@ def reading_fates(production: DataFrame, stations: DataFrame, readings: DataFram
             finite("precip_mm").isNotNull().alias("has_value"),
         )
         .agg(F.count("*").alias("readings"))
-        .join(listings, "cd_estacao", "left")
-        .join(state_years, ["state_code", "year"], "left")
+        .join(listings.distinct(), "cd_estacao", "left")
+        .join(_state_years_kept(production, stations), list(staging.CLIMATE_KEY), "left")
         .groupBy("cd_estacao", "year", "has_value", "readings")
         .agg(F.expr(fate).alias("fate"))
         .groupBy("year", "fate")
@@ -189,6 +189,7 @@ def reading_quality(stations: DataFrame, readings: DataFrame) -> DataFrame:
         .withColumn("rain_date", F.when(~has_null("cd_estacao", "rain_mm"), F.col("date")))
     )
     day_before = F.lag("rain_date").over(Window.partitionBy("cd_estacao").orderBy("rain_date"))
+    # The fifth equal day in a row brings in the four before it.
     stuck = "CASE WHEN rain_mm > 0 AND run_length >= 5 THEN if(run_length = 5, 5, 1) ELSE 0 END"
     listed = stations.select("cd_estacao").distinct().withColumn("in_catalog", F.lit(True))
     return (

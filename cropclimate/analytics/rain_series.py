@@ -15,26 +15,28 @@ from cropclimate.functions.numbers import thousandths
 HEAVY_DAY_MM = 20
 
 
-def _record(*within: str) -> WindowSpec:
-    return Window.partitionBy("cd_estacao", *within).orderBy("rain_date")
+def _record() -> WindowSpec:
+    return Window.partitionBy("cd_estacao").orderBy("rain_date")
+
+
+def _days_to_next() -> Column:
+    return F.datediff(F.lead("rain_date").over(_record()), "rain_date")
 
 
 def _so_far(record: WindowSpec) -> WindowSpec:
     return record.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_run_length(daily: DataFrame, column: str, *within: str) -> DataFrame:
+def with_run_length(daily: DataFrame, column: str) -> DataFrame:
     """Add ``run_length``: on how many consecutive dates, up to this one, the column was equal."""
-    record = _record(*within)
-    continues = (F.datediff("rain_date", F.lag("rain_date").over(record)) == 1) & (
-        F.lag(column).over(record) == F.col(column)
-    )
+    record = _record()
+    is_next_day = F.datediff("rain_date", F.lag("rain_date").over(record)) == 1
+    continues = is_next_day & (F.lag(column).over(record) == F.col(column))
+    run_start = F.max("starts_run_on").over(_so_far(record))
     return (
-        daily.withColumn("run_start", F.when(continues, None).otherwise(F.col("rain_date")))
-        .withColumn(
-            "run_length", F.datediff("rain_date", F.max("run_start").over(_so_far(record))) + 1
-        )
-        .drop("run_start")
+        daily.withColumn("starts_run_on", F.when(continues, None).otherwise(F.col("rain_date")))
+        .withColumn("run_length", F.datediff("rain_date", run_start) + 1)
+        .drop("starts_run_on")
     )
 
 
@@ -45,14 +47,13 @@ def rolling_rainfall(daily: DataFrame, spans: tuple[int, ...] = (7, 30, 90)) ->
     difference of two running totals, with missing days filled in as far as the longest span.
     """
     record = _record()
-    until_next = F.datediff(F.lead("rain_date").over(record), "rain_date")
     running = daily.select(
         "cd_estacao",
         "rain_date",
         F.sum(thousandths(F.col("rain_mm"))).over(_so_far(record)).alias("rain"),
         F.count("*").over(_so_far(record)).alias("days"),
         F.max(F.when(is_wet(), F.col("rain_date"))).over(_so_far(record)).alias("last_wet"),
-        F.least(F.coalesce(until_next, F.lit(1)), F.lit(max(spans))).alias("stands_for"),
+        F.least(F.coalesce(_days_to_next(), F.lit(1)), F.lit(max(spans))).alias("stands_for"),
     )
     calendar = Window.partitionBy("cd_estacao").orderBy("rain_date", "days_later")
 
@@ -74,14 +75,38 @@ def rolling_rainfall(daily: DataFrame, spans: tuple[int, ...] = (7, 30, 90)) ->
     )
 
 
+def heavy_periods(daily: DataFrame, days: int, min_mm: float) -> DataFrame:
+    """Every period of a few calendar days in which a station's rain reaches ``min_mm``.
+
+    An observed day ends a period, and so do the unobserved days that closely follow it.
+    """
+    figures = F.struct("rain_date", "rain_mm", "readings")
+    earlier = {f"earlier_{n}": F.lag(figures, n).over(_record()) for n in range(1, days)}
+
+    def total(name: str) -> Column:
+        in_period = "if(datediff(end_date, {0}.rain_date) < {1}, {0}.{2}, 0)"
+        return F.expr(" + ".join([name, *(in_period.format(day, days, name) for day in earlier)]))
+
+    return (
+        daily.withColumns({**earlier, "periods_ended": F.least(_days_to_next(), F.lit(days))})
+        .selectExpr("*", "explode(sequence(0, periods_ended - 1)) AS days_later")
+        .withColumn("end_date", F.expr("rain_date + days_later"))
+        .select(
+            "cd_estacao",
+            "end_date",
+            F.round(total("rain_mm"), 3).alias("rain_mm"),
+            total("readings").alias("readings"),
+        )
+        .where(F.col("rain_mm") >= min_mm)
+    )
+
+
 def dry_spells(daily: DataFrame, min_days: int = 10) -> DataFrame:
     """Every run of at least ``min_days`` consecutive observed dry days at a station."""
-    record = _record()
-    next_day_observed = F.datediff(F.lead("rain_date").over(record), "rain_date") == 1
     # The date and the count of dry days advance together only within a spell.
-    spell = F.unix_date("rain_date") - F.count_if(~is_wet()).over(_so_far(record))
+    spell = F.unix_date("rain_date") - F.count_if(~is_wet()).over(_so_far(_record()))
     return (
-        daily.withColumns({"spell": spell, "is_followed": next_day_observed.eqNullSafe(True)})
+        daily.withColumns({"spell": spell, "is_followed": _days_to_next().eqNullSafe(1)})
         .where(~is_wet())
         .groupBy("cd_estacao", "spell")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cropclimate.functions.dates import leading_date
 from cropclimate.functions.states import known_state, normalize_state_code
 from cropclimate.functions.text import clean_code, lookup
-from cropclimate.operators import spatial
+from cropclimate.operators import proximity, spatial
 from cropclimate.operators.components import connected_components
 from cropclimate.operators.merges import newest_listings
 from cropclimate.sources.scratch import materialize
@@ -59,7 +59,7 @@ def operating_by_year(directory: DataFrame) -> DataFrame:
     Stations are reduced to openings and closings per state and year, and running totals over
     those few rows give the rest.
     """
-    events = (
+    events = materialize(
         directory.where("state_code IS NOT NULL AND start_date <= coalesce(end_date, start_date)")
         .selectExpr(
             "state_code",
@@ -75,7 +75,6 @@ def operating_by_year(directory: DataFrame) -> DataFrame:
             F.expr("count_if(NOT opens AND is_automatic) AS automatic_closed"),
         )
     )
-    events = materialize(events)
     in_state = Window.partitionBy("state_code").orderBy("event_year")
     last_year = events.agg(F.max("event_year")).scalar()
     return (
@@ -110,23 +109,21 @@ def nearest_stations(directory: DataFrame, k: int = 5, max_km: float = math.inf)
 def station_sites(directory: DataFrame, link_m: float = 300) -> DataFrame:
     """Each station's physical site: all stations reached by steps of at most ``link_m`` metres."""
     stations = materialize(
-        spatial.with_clique(directory.select("cd_estacao", "start_date", *spatial.SPOT), link_m)
+        proximity.with_clique(directory.select("cd_estacao", "start_date", *spatial.SPOT), link_m)
     )
     placed = stations.where("clique IS NOT NULL")
-    components = connected_components(spatial.clique_links(placed, link_m)).toDF("clique", "site")
-    members = placed.join(components, "clique", "left").withColumn(
-        "site", F.coalesce("site", "clique")
-    )
+    components = connected_components(proximity.clique_links(placed, link_m)).toDF("clique", "site")
+    site = F.coalesce("site", "clique")
+    members = placed.join(components, "clique", "left").withColumn("site", site)
     sites = members.groupBy("site").agg(
         F.min("cd_estacao").alias("site_code"),
         F.count("*").alias("site_stations"),
         F.min("start_date").alias("site_start_date"),
     )
     alone = stations.where("clique IS NULL").selectExpr(
-        "cd_estacao", "cd_estacao", "1L", "start_date"
-    )
-    return (
-        members.join(materialize(sites), "site")
-        .select("cd_estacao", "site_code", "site_stations", "site_start_date")
-        .union(alone)
+        "cd_estacao",
+        "cd_estacao AS site_code",
+        "1L AS site_stations",
+        "start_date AS site_start_date",
     )
+    return members.join(materialize(sites), "site").select(*alone.columns).union(alone)

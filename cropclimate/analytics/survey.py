@@ -117,19 +117,21 @@ def match_crop_names(names: DataFrame) -> DataFrame:
 
     ``names`` has one row per ``source`` ('survey' or 'harvest') and ``crop_name``.
     """
-    folded = names.where("crop_name != ''").withColumn(
-        "text", F.translate("crop_name", _ACCENTED, _PLAIN)
+    folded = F.translate("crop_name", _ACCENTED, _PLAIN).alias("text")
+    surveyed, harvested = (
+        names.where(f"source = '{source}' AND crop_name != ''").select(
+            F.expr("crop_name AS id"), folded
+        )
+        for source in ("survey", "harvest")
     )
-    surveyed = folded.where("source = 'survey'").selectExpr("crop_name AS survey_name", "text")
-    harvested = folded.where("source = 'harvest'").selectExpr("crop_name AS harvest_name", "text")
-    preference = "struct(distance, harvest_name != survey_name, harvest_name)"
     nearest = (
         similar_texts(surveyed, harvested)
-        .groupBy("survey_name")
+        .groupBy(F.col("left_id").alias("survey_name"))
         .agg(
-            F.expr(f"min_by(harvest_name, {preference}) AS harvest_name"),
+            F.expr("min_by(right_id, (distance, right_id != left_id, right_id)) AS harvest_name"),
             F.min("distance").alias("distance"),
             F.count("*").alias("candidates"),
         )
     )
-    return surveyed.drop("text").join(nearest, "survey_name", "left").fillna({"candidates": 0})
+    everyone = surveyed.selectExpr("id AS survey_name")
+    return everyone.join(nearest, "survey_name", "left").fillna({"candidates": 0})

@@ -139,8 +139,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger = logging.getLogger("cropclimate")
     logger.setLevel(logging.INFO)
+    # Spark's default timestamp encoding has no statistics, so loaded_at could not prune files.
+    builder = SparkSession.builder.config(
+        "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
+    )
     try:
-        job(SparkSession.builder.appName("cropclimate").getOrCreate(), **arguments).show()
+        job(builder.appName("cropclimate").getOrCreate(), **arguments).show()
     except CropClimateError as error:
         logger.error("%s", error)
         return 1

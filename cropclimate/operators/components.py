@@ -10,41 +10,42 @@ from pyspark.sql import functions as F
 from cropclimate.sources.scratch import materialize
 
 
-def _least_neighbors(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's ``least`` lower neighbour, and whether it is a star's centre or tip."""
+    return (
+        edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+        .groupBy("node")
+        .agg(
+            F.min("lower").alias("least"), F.expr("count(lower) = 0 OR count(*) = 1 AS is_settled")
+        )
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's least neighbour."""
-    onward = _least_neighbors(edges).withColumnRenamed("high", "low")
+    onward = nodes.withColumnRenamed("node", "low")
     return edges.join(onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the least of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     return (
-        edges.join(_least_neighbors(edges), "high")
+        edges.join(least, "high")
         .selectExpr("if(low = least, high, low) AS high", "least AS low")
         .distinct()
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether each node is either a centre, or has a single edge, to its centre."""
-    ends = edges.selectExpr(
-        "inline(array((high AS node, 1 AS is_high), (low AS node, 0 AS is_high)))"
-    )
-    roles = ends.groupBy("node").agg(F.expr("sum(is_high) > 0 AND count(*) > 1 AS is_unsettled"))
-    return roles.where("is_unsettled").isEmpty()
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` from links ``(a, b)``; a component is named after its least node.
 
     That least node itself, like a node without links, has no row.
     """
-    ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(_small_star(ordered))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "component")
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    while True:
+        edges = materialize(_small_star(edges))
+        nodes = materialize(_nodes(edges))
+        if nodes.where("NOT is_settled").isEmpty():
+            return edges.toDF("node", "component")
+        edges = _large_star(edges, nodes)

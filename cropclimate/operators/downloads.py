@@ -60,11 +60,11 @@ def newest_usable(judged: DataFrame, request_key: Sequence[str], id_column: str)
     return greatest_per_key(usable(judged), request_key, ["fetched_at", id_column])
 
 
-def verdicts(judged: DataFrame, feed: str, id_column: str, items: str) -> DataFrame:
-    """One row per download with its verdict and, if usable, its number of sheets or records."""
+def workbook_verdicts(judged: DataFrame) -> DataFrame:
+    """One row per workbook with its verdict and, if it is usable, its number of sheets."""
     return judged.select(
-        F.lit(feed).alias("feed"),
-        F.col(id_column).alias("download_id"),
+        F.lit("workbook").alias("feed"),
+        F.col("workbook_id").alias("download_id"),
         "verdict",
-        F.when(is_ok(), F.array_size(items)).cast("bigint").alias("item_count"),
+        F.when(is_ok(), F.array_size("sheets")).cast("bigint").alias("item_count"),
     )

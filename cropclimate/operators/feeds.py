@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cropclimate import schemas
 from cropclimate.functions.numbers import parse_comma_number
 from cropclimate.operators import downloads
-from cropclimate.operators.keyed import stack, with_computed_once
+from cropclimate.operators.keyed import with_computed_once
 from cropclimate.sources.requests import SURVEY_TABLES
 
 
@@ -70,7 +70,6 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # A key that no body can be expected to contain.
 _END_KEY = uuid.uuid4().hex
 
@@ -89,7 +88,7 @@ def _parse_enveloped(record_type: str) -> Column:
 
 
 def judge_responses(responses: DataFrame, feed: Feed, record_type: str | None = None) -> DataFrame:
-    """Add each response's ``verdict`` and, where that is 'ok', its parsed ``records``.
+    """Add each response's ``verdict`` and, where that is 'ok', ``records`` and ``item_count``.
 
     The verdict is the first that applies: 'http_error', 'unknown_table' (a farm-survey table
     that is not loaded), 'bad_json' (not one complete array of objects), 'ok'. Only rejected
@@ -114,13 +113,26 @@ def judge_responses(responses: DataFrame, feed: Feed, record_type: str | None =
                 "body": F.when(~downloads.is_ok(), F.col("body")),
             }
         )
+        .withColumn("item_count", F.array_size("records").cast("bigint"))
         .drop("envelope")
     )
 
 
 def rejected_responses(judged: DataFrame) -> DataFrame:
     """The responses that cannot be used, as landed, with their verdict."""
-    return downloads.rejected(judged).drop("records")
+    return downloads.rejected(judged).drop("records", "item_count")
+
+
+def response_verdicts(judged: DataFrame, feed: Feed) -> DataFrame:
+    """One row per response with its verdict and, if it is usable, its number of records."""
+    named = judged.withColumns({"feed": F.lit(feed.name), "download_id": F.col("response_id")})
+    return named.select("feed", "download_id", "verdict", "item_count")
+
+
+def elements(judged: DataFrame, feed: Feed) -> DataFrame:
+    """Each usable response once per ``record`` and its ``position``, header records left out."""
+    exploded = judged.select("*", F.posexplode("records").alias("position", "record"))
+    return exploded.where(F.col("position") >= feed.header_records)
 
 
 def feed_records(judged: DataFrame, feed: Feed) -> DataFrame:
@@ -137,7 +149,7 @@ def feed_records(judged: DataFrame, feed: Feed) -> DataFrame:
         sent = F.col(f"record.{feed.json_keys[column]}")
         return (parse_comma_number(sent) if column in measures else sent).alias(column)
 
-    return _elements(judged, feed).select(
+    return elements(judged, feed).select(
         "response_id",
         F.expr("position + 1 AS element_no"),
         "fetched_at",
@@ -151,9 +163,11 @@ def raw_rows(judged: DataFrame, feed: Feed) -> DataFrame:
     return feed_records(judged, feed).selectExpr(*columns, "fetched_at AS loaded_at", "response_id")
 
 
-def current_rows(judged: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's raw table: the records of each request's newest usable response."""
+def current_rows(judged: DataFrame, feed: Feed, requests: DataFrame | None = None) -> DataFrame:
+    """The feed's raw table: the newest usable response to any request, or to the given ones."""
     newest = downloads.newest_usable(judged, feed.request_key, "response_id")
+    if requests is not None:
+        newest = newest.join(requests, list(feed.request_key), "semi")
     return raw_rows(newest, feed).drop("response_id")
 
 
@@ -179,47 +193,3 @@ def request_progress(requests: DataFrame, responses: DataFrame, feed: Feed) -> D
     )
     joined = requests.join(attempts, list(feed.request_key), "left")
     return joined.fillna({"attempts": 0, "progress": "new"})
-
-
-def _elements(judged: DataFrame, feed: Feed) -> DataFrame:
-    exploded = judged.select("*", F.posexplode("records").alias("position", "record"))
-    return exploded.where(F.col("position") >= feed.header_records)
-
-
-def schema_drift(responses: Mapping[str, DataFrame]) -> DataFrame:
-    """Which keys and JSON types each feed has sent, how often and when, and if they are loaded.
-
-    ``responses`` maps feed names to their landing tables. A renamed or retyped field shows up
-    here as a new row instead of silently becoming null in the raw table.
-    """
-    return stack(
-        [_feed_drift(responses[feed.name], feed) for feed in FEEDS if feed.name in responses]
-    )
-
-
-def _feed_drift(responses: DataFrame, feed: Feed) -> DataFrame:
-    # With a letter put before every JSON string, a value's first character tells its type.
-    marked = responses.withColumn("body", F.regexp_replace("body", _JSON_STRING, '"s$1"'))
-    json_type = F.expr(
-        """CASE WHEN value IS NULL THEN 'null' WHEN value LIKE 's%' THEN 'string'
-            WHEN value LIKE '[%' THEN 'array' WHEN value LIKE '{%' THEN 'object'
-            WHEN value IN ('true', 'false') THEN 'boolean' ELSE 'number' END"""
-    )
-    last_of_its_key = "array_position(keys_from_end, key) = size(keys_from_end) - key_no"
-    return (
-        _elements(judge_responses(marked, feed, "map<string,string>"), feed)
-        .withColumn("keys_from_end", F.reverse(F.map_keys("record")))
-        .select("*", F.posexplode("record").alias("key_no", "key", "value"))
-        .where(last_of_its_key)
-        .groupBy("key", json_type.alias("json_type"), "response_id", "fetched_at")
-        .count()
-        .withColumns({"feed": F.lit(feed.name), "json_key": F.expr("substr(key, 2)")})
-        .groupBy("feed", "json_key", "json_type")
-        .agg(
-            F.sum("count").alias("record_count"),
-            F.count("*").alias("response_count"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
-        .withColumn("is_loaded", F.col("json_key").isin(*feed.json_keys.values()))
-    )

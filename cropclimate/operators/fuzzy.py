@@ -10,12 +10,15 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropclimate.sources.scratch import materialize
+
 MAX_EDITS = 2
 
 # A text of n characters has about n²/2 ways to lose two of them. Beyond this length, whole
 # pieces are cut instead, which gives the same number of signatures at any length.
 _LONGEST_SHORT_TEXT = 40
 _PIECES = 8
+_CROWD = 200
 
 
 def _rows(names: str, values: list[tuple[int, int]]) -> str:
@@ -53,26 +56,46 @@ def _piece_signatures(texts: DataFrame, length_changes: list[tuple[int, int]]) -
     )
 
 
-def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct pairs of rows whose ``text`` lies within two edits, with that ``distance``.
+def _signatures(texts: DataFrame) -> DataFrame:
+    """Signatures of the texts of both sides, such that every close pair shares one.
 
-    The result has the other columns of both sides, which must differ in name.
+    Long texts that differ only within a piece or two would all meet on one signature. Wherever
+    both sides crowd on one, it is given up and its texts are signed by character instead.
     """
-    length = F.length("text")
+    is_left, length = F.col("is_left"), F.length("text")
+    slack = F.when(is_left, 0).otherwise(MAX_EDITS)
     steps = range(-MAX_EDITS, MAX_EDITS + 1)
     changes = [pair for pair in product(steps, steps) if sum(map(abs, pair)) <= MAX_EDITS]
-    probes = _character_signatures(left.where(length <= _LONGEST_SHORT_TEXT)).union(
-        _piece_signatures(left.where(length > _LONGEST_SHORT_TEXT), changes)
+    long = texts.where(length > _LONGEST_SHORT_TEXT - slack)
+    short = texts.where(length <= _LONGEST_SHORT_TEXT + slack)
+    by_piece = materialize(
+        _piece_signatures(long.where(is_left), changes).union(
+            _piece_signatures(long.where(~is_left), [(0, 0)])
+        )
     )
-    index = _character_signatures(right.where(length <= _LONGEST_SHORT_TEXT + MAX_EDITS)).union(
-        _piece_signatures(right.where(length > _LONGEST_SHORT_TEXT - MAX_EDITS), [(0, 0)])
+    crowded = materialize(
+        by_piece.groupBy("signature")
+        .agg(F.least(F.count_if(is_left), F.count_if(~is_left)).alias("smaller_side"))
+        .where(F.col("smaller_side") > _CROWD)
     )
+    in_crowds = by_piece.join(crowded, "signature", "semi").select(*texts.columns).distinct()
+    by_character = _character_signatures(short.union(in_crowds))
+    return by_piece.join(crowded, "signature", "anti").unionByName(by_character)
+
+
+def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(left_id, right_id, distance)`` for all pairs of ``(id, text)`` within two edits."""
+    texts = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+    signed = _signatures(texts)
+    probes = signed.where("is_left").selectExpr("signature", "id AS left_id", "text AS left_text")
+    index = signed.where("NOT is_left").selectExpr("signature", "id AS right_id", "text")
     # Spark would size both sides by their texts, not their many signatures, and might broadcast.
     return (
-        probes.join(index.withColumnRenamed("text", "other_text").hint("merge"), "signature")
+        probes.join(index.hint("merge"), "signature")
         .drop("signature")
         .distinct()
-        .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))
+        .select(
+            "left_id", "right_id", F.levenshtein("left_text", "text", MAX_EDITS).alias("distance")
+        )
         .where("distance >= 0")
-        .drop("text", "other_text")
     )

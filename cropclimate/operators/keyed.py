@@ -12,14 +12,14 @@ from cropclimate.functions.numbers import finite
 def greatest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """One row per key: the greatest by the ``order`` columns in turn, null being least.
+    """One row per key: the greatest by the ``order`` columns, then by the rest; null is least.
 
     This is an aggregation rather than a ranking window, so each task sends on one row per key
     and a key with very many rows burdens no single task. Further named aggregates over all of
     the key's rows can be computed in the same pass.
     """
-    others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
+    rest = [name for name in rows.columns if name not in (*key, *order)]
+    winner = F.max(F.struct(*order, *rest)).alias("winner")
     extra = [value.alias(name) for name, value in aggregates.items()]
     columns = [name if name in key else f"winner.{name}" for name in rows.columns]
     return rows.groupBy(*key).agg(winner, *extra).select(*columns, *aggregates)

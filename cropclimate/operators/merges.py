@@ -69,8 +69,7 @@ def newest_listings(stations: DataFrame) -> DataFrame:
     listed = with_finite(
         stations.where(~has_null(*STATION_KEY)), schemas.measure_columns("raw_weather_station")
     )
-    order = ["loaded_at", *_STATION_VALUES]
-    return greatest_per_key(listed, STATION_KEY, order, listings=F.count("*"))
+    return greatest_per_key(listed, STATION_KEY, ["loaded_at"], listings=F.count("*"))
 
 
 def merge_stations(current: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -118,10 +117,8 @@ def superseding_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _survey_figures(survey: DataFrame, order: list[str]) -> DataFrame:
     keyed = with_finite(survey.where(~has_null(*SURVEY_KEY)), ["valor"])
-    labels = ["unidade", "uf_nome", "variavel_nome", "produto_nome"]
-    return greatest_per_key(keyed, SURVEY_KEY, [*order, *labels]).select(
-        *schemas.source_columns("raw_ibge_pam")
-    )
+    columns = schemas.source_columns("raw_ibge_pam")
+    return greatest_per_key(keyed, SURVEY_KEY, order).select(*columns)
 
 
 def current_survey(survey: DataFrame) -> DataFrame:

@@ -11,12 +11,16 @@ from cropclimate.functions.numbers import parse_number
 from cropclimate.functions.seasons import season_in_header
 from cropclimate.functions.states import STATES_BY_REGION, is_state, state_region
 from cropclimate.functions.text import clean_code
+from cropclimate.operators.keyed import with_computed_once
 
 # What the first three sheets measure, and how many rows stand above each sheet's header.
 SHEET_MEASURES = ("area_plantada_mil_ha", "produtividade_kg_ha", "producao_mil_ton")
 TITLE_ROWS = 5
 
 NATIONAL_LABEL = "TOTAL"
+
+_SHEETS = range(len(SHEET_MEASURES))
+# The numbers, from 1, of the sheets whose figures add up: area and production.
 _ADDITIVE_SHEETS = (1, 3)
 
 
@@ -44,14 +48,34 @@ def _state_rows(grid: Column) -> Column:
     return F.filter(_body_rows(grid), lambda row: is_state(row.label))
 
 
-def _index_by(field: str, lists: str, value: str) -> str:
-    """SQL that regroups the lists ``<lists>0..2`` by a field: per key, each sheet's values."""
-    sheets = range(len(SHEET_MEASURES))
-    keys = ", ".join(f"{lists}{n}.{field}" for n in sheets)
+def _index_by(field: str, lists: str, value: str) -> Column:
+    """Regroup the sheets' lists ``<lists>0..2`` into one of ``(<field>, <value>0..2)``.
+
+    Each ``<value>n`` lists that value of all of sheet n's items with the field's key.
+    """
+    keys = ", ".join(f"{lists}{n}.{field}" for n in _SHEETS)
     matches = ", ".join(
-        f"filter({lists}{n}, item -> item.{field} = key).{value} AS {value}{n}" for n in sheets
+        f"filter({lists}{n}, item -> item.{field} = key).{value} AS {value}{n}" for n in _SHEETS
+    )
+    entry = f"struct(key AS {field}, {matches})"
+    return F.expr(f"transform(array_distinct(concat({keys})), key -> {entry})").alias(lists)
+
+
+def _states_by_seasons(workbooks: DataFrame) -> DataFrame:
+    """One row per workbook, state and season, with each sheet's rows and columns for them."""
+    origin = ["produto", "fetched_at", "workbook_id"]
+    grids = [F.get("sheets", n).grid for n in _SHEETS]
+    states, seasons = _index_by("label", "states", "cells"), _index_by("safra", "seasons", "place")
+    return (
+        workbooks.select(
+            *origin,
+            *(_state_rows(grids[n]).alias(f"states{n}") for n in _SHEETS),
+            *(_season_columns(grids[n]).alias(f"seasons{n}") for n in _SHEETS),
+        )
+        .select(*origin, states, seasons)
+        .select(*origin, "seasons", F.inline_outer("states"))
+        .select("*", F.inline_outer("seasons"))
     )
-    return f"transform(array_distinct(concat({keys})), key -> struct(key AS {field}, {matches}))"
 
 
 def harvest_rows(workbooks: DataFrame) -> DataFrame:
@@ -62,53 +86,30 @@ def harvest_rows(workbooks: DataFrame) -> DataFrame:
     Rows have the raw harvest table's columns, ``fetched_at`` as ``loaded_at``, and
     ``workbook_id``.
     """
-    origin = ["produto", "fetched_at", "workbook_id"]
-    grids = [F.get("sheets", n).grid for n in range(len(SHEET_MEASURES))]
-    cells = (
-        workbooks.select(
-            *origin,
-            *(_state_rows(grid).alias(f"states{n}") for n, grid in enumerate(grids)),
-            *(_season_columns(grid).alias(f"seasons{n}") for n, grid in enumerate(grids)),
-        )
-        .selectExpr(
-            *origin,
-            f"{_index_by('label', 'states', 'cells')} AS states",
-            f"{_index_by('safra', 'seasons', 'place')} AS seasons",
-        )
-        .select(*origin, "seasons", F.inline_outer("states"))
-        .select("*", F.inline_outer("seasons"))
-    )
-    in_sheet = [f"size(cells{n}) > 0 AND size(place{n}) > 0" for n in range(len(grids))]
-    cells = cells.where(" OR ".join(in_sheet))
+    in_sheet = [f"size(cells{n}) > 0 AND size(place{n}) > 0" for n in _SHEETS]
+    pairs = _states_by_seasons(workbooks).where(" OR ".join(in_sheet))
+    measures = []
     for n, present in enumerate(in_sheet):
-        cells = cells.selectExpr("*", f"explode_outer(if({present}, cells{n}, NULL)) AS row{n}")
-        cells = cells.selectExpr("*", f"explode_outer(if({present}, place{n}, NULL)) AS column{n}")
-    return cells.select(
-        "produto",
-        "safra",
-        F.col("label").alias("uf"),
-        *(
-            parse_number(F.get(f"row{n}", f"column{n}")).alias(measure)
-            for n, measure in enumerate(SHEET_MEASURES)
-        ),
-        F.col("fetched_at").alias("loaded_at"),
-        "workbook_id",
+        pairs = pairs.selectExpr("*", f"explode_outer(if({present}, cells{n}, NULL)) AS row{n}")
+        pairs = pairs.selectExpr("*", f"explode_outer(if({present}, place{n}, NULL)) AS column{n}")
+        measures.append(parse_number(F.get(f"row{n}", f"column{n}")).alias(SHEET_MEASURES[n]))
+    return pairs.withColumnsRenamed({"label": "uf", "fetched_at": "loaded_at"}).select(
+        "produto", "safra", "uf", *measures, "loaded_at", "workbook_id"
     )
 
 
-def _measure_sheets(workbooks: DataFrame) -> DataFrame:
+def measure_sheets(workbooks: DataFrame) -> DataFrame:
     """One row per workbook and measure sheet: ``sheet_no`` from 1, and its ``grid``."""
-    grids = F.slice("sheets.grid", 1, len(SHEET_MEASURES))
-    return workbooks.select(
-        "workbook_id", "produto", F.posexplode(grids).alias("index", "grid")
-    ).withColumn("sheet_no", F.col("index") + 1)
+    grids = F.posexplode(F.slice("sheets.grid", 1, len(_SHEETS))).alias("index", "grid")
+    numbered = workbooks.select("workbook_id", "produto", grids)
+    return numbered.withColumn("sheet_no", F.col("index") + 1)
 
 
 def sheet_cells(workbooks: DataFrame) -> DataFrame:
     """Every state-by-season cell with its place, text and value, to trace a figure's origin."""
     grid = F.col("grid")
     return (
-        _measure_sheets(workbooks)
+        measure_sheets(workbooks)
         .withColumn("seasons", _season_columns(grid))
         .withColumn("state", F.explode(_state_rows(grid)))
         .withColumn("season", F.explode("seasons"))
@@ -158,36 +159,36 @@ def subtotal_mismatches(workbooks: DataFrame, tolerance: float = 0.5) -> DataFra
     grid = F.col("grid")
     labels = [region.upper() for region in STATES_BY_REGION] + [NATIONAL_LABEL]
     label = F.col("subtotal.label")
-    members = F.filter(
-        "states", lambda row: (label == NATIONAL_LABEL) | (
-            label == F.upper(state_region(row.label))
-        )
-    )
+
+    def belongs(row: Column) -> Column:
+        return label.isin(NATIONAL_LABEL, F.upper(state_region(row.label)))
+
+    stated = parse_number(F.get("subtotal.cells", "season.place"))
     summed = F.aggregate(
         "members.cells",
         F.lit(0.0),
         lambda total, cells: total + F.zeroifnull(parse_number(F.get(cells, "season.place"))),
     )
-    compared = F.struct(
-        parse_number(F.get("subtotal.cells", "season.place")).alias("stated"),
-        summed.alias("summed"),
-    )
-    return (
-        _measure_sheets(workbooks)
+    subtotals = (
+        measure_sheets(workbooks)
         .where(F.col("sheet_no").isin(*_ADDITIVE_SHEETS))
         .withColumns({"seasons": _season_columns(grid), "states": _state_rows(grid)})
         .withColumn("subtotal", F.explode(_body_rows(grid)))
         .where(label.isin(*labels))
-        .withColumn("members", members)
+        .withColumn("members", F.filter("states", belongs))
         .withColumn("season", F.explode("seasons"))
-        .select(
+    )
+    return (
+        with_computed_once(subtotals, stated=stated, summed=summed)
+        .where(F.expr("round(abs(stated - summed), 3)") > tolerance)
+        .selectExpr(
             "workbook_id",
             "sheet_no",
-            F.expr("subtotal.place + 1 AS row_no"),
-            F.expr("season.place + 1 AS column_no"),
-            label,
+            "subtotal.place + 1 AS row_no",
+            "season.place + 1 AS column_no",
+            "subtotal.label",
             "season.safra",
-            F.inline(F.array(compared)),
+            "stated",
+            "summed",
         )
-        .where(F.expr("round(abs(stated - summed), 3)") > tolerance)
     )

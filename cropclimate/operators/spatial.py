@@ -1,12 +1,8 @@
-"""Exact spatial joins as equi-joins on grid cells. Points have ``latitude`` and ``longitude``.
-
-Where points are copied to many cells, the join is hinted to shuffle: Spark does not count those
-copies when it judges a side small enough to broadcast.
-"""
+"""Exact nearest-neighbour and grid joins for points with ``latitude`` and ``longitude``."""
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropclimate.functions.geo import (
@@ -17,38 +13,19 @@ from cropclimate.functions.geo import (
     distance_km,
     vector_length,
 )
-from cropclimate.operators.keyed import stack
+from cropclimate.operators.cubes import CUBE, bounding_box, in_cube, in_cubes_within
 from cropclimate.sources.scratch import materialize
 
 SPOT = ["latitude", "longitude"]
 GRID_STEPS_PER_DEGREE = 2
 
-_CUBE = [f"cube_{axis}" for axis in AXES]
 # Cubes of 2**24 m are wider than the Earth.
 _TOP_LEVEL = 24
-_MAX_DIRECT_COMPARISONS = 1024
-
-
-def _in_cube(points: DataFrame, side: str) -> DataFrame:
-    """Add the index of the cube of this side that holds each point."""
-    return points.selectExpr("*", *(f"floor({axis} / {side}) AS cube_{axis}" for axis in AXES))
-
-
-def _in_cubes_within(points: DataFrame, reach: str, side: str) -> DataFrame:
-    """One row per point and cube of this side that may hold something within reach of it."""
-    for axis in AXES:
-        first, last = (f"floor(({axis} {sign} {reach}) / {side})" for sign in "-+")
-        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
-    return points
-
-
-def _bounding_box() -> list[Column]:
-    return [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES]
 
 
 def _at_every_level(points: DataFrame) -> DataFrame:
     sides = ", ".join(str(2**level) for level in range(1, _TOP_LEVEL + 1))
-    return _in_cube(points.selectExpr("*", f"explode(array({sides})) AS side"), "side")
+    return in_cube(points.selectExpr("*", f"explode(array({sides})) AS side"), "side")
 
 
 def _with_search_radius(spots: DataFrame, indexed: DataFrame, k: int, limit_m: float) -> DataFrame:
@@ -58,14 +35,14 @@ def _with_search_radius(spots: DataFrame, indexed: DataFrame, k: int, limit_m: f
     bounding box. Two metres are added for candidates that tie once distances are rounded.
     """
     full_cubes = (
-        indexed.groupBy("side", *_CUBE)
-        .agg(F.count("*").alias("candidates"), *_bounding_box())
+        indexed.groupBy("side", *CUBE)
+        .agg(F.count("*").alias("candidates"), *bounding_box())
         .where(F.col("candidates") >= k)
     )
     far_corner = vector_length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
     return (
         _at_every_level(spots)
-        .join(materialize(full_cubes), ["side", *_CUBE], "left")
+        .join(materialize(full_cubes), ["side", *CUBE], "left")
         .groupBy(*spots.columns)
         .agg((F.least(F.min(far_corner), F.lit(limit_m)) + 2).alias("radius"))
     )
@@ -86,18 +63,18 @@ def nearest_to_spots(
     contenders = candidates.select("id", *SPOT, F.row_number().over(by_id).alias("place"))
     indexed = _at_every_level(contenders.where(F.col("place") <= k).withColumns(cartesian()))
     spots = _with_search_radius(
-        points.select(*SPOT).withColumns(cartesian()),
+        points.select(*SPOT).distinct().withColumns(cartesian()),
         indexed,
         k,
         min(max_km * 1000, 2 * EARTH_RADIUS_M),
     )
-    probes = _in_cubes_within(
+    probes = in_cubes_within(
         spots.selectExpr("*", "int(pow(2, ceil(log2(radius)))) AS side"), "radius", "side"
     )
-    others = indexed.select("side", *_CUBE, F.struct("id", *SPOT, *AXES).alias("other"))
+    others = indexed.select("side", *CUBE, F.struct("id", *SPOT, *AXES).alias("other"))
     by_distance = Window.partitionBy(*SPOT).orderBy("metres", "id")
     return (
-        probes.join(others.hint("merge"), ["side", *_CUBE])
+        probes.join(others.hint("merge"), ["side", *CUBE])
         .where(vector_length("{axis} - other.{axis}") <= F.col("radius"))
         .select(
             *SPOT,
@@ -153,79 +130,3 @@ def grid_points_within(points: DataFrame, radius_km: float) -> DataFrame:
         )
         .where(F.col("distance_km") <= radius_km)
     )
-
-
-def _chord_m(arc_m: float) -> float:
-    return 2 * EARTH_RADIUS_M * math.sin(arc_m / (2 * EARTH_RADIUS_M))
-
-
-def _clique_side_m(link_m: float) -> float:
-    return _chord_m(link_m) / math.sqrt(3)
-
-
-def with_clique(points: DataFrame, link_m: float) -> DataFrame:
-    """Add ``clique``: the number of a cube so small that all points in it are within ``link_m``."""
-    side = _clique_side_m(link_m)
-    cubes = math.ceil(2 * EARTH_RADIUS_M / side) + 1
-    if cubes**3 >= 2**63:
-        raise ValueError(f"a link distance of {link_m} m is too short to number its cubes")
-    return (
-        _in_cube(points.withColumns(cartesian()), f"{side}D")
-        .withColumn("clique", F.expr(f"(cube_x * {cubes} + cube_y) * {cubes} + cube_z"))
-        .drop(*_CUBE)
-    )
-
-
-def _boxes(spots: DataFrame, parent: Column, box: Column) -> DataFrame:
-    """Per part of a clique: its number of spots, their bounding box and one of them."""
-    return spots.groupBy("clique", parent.alias("parent"), box.alias("box")).agg(
-        F.count("*").alias("spots"), F.min(F.struct(*AXES)).alias("sample"), *_bounding_box()
-    )
-
-
-def clique_links(points: DataFrame, link_m: float) -> DataFrame:
-    """The pairs ``(a, b)`` of cliques that have points within ``link_m`` of each other.
-
-    ``points`` come from :func:`with_clique`. Two cliques are linked if a sample of each is close
-    enough, and not linked if their bounding boxes are too far apart. Undecided pairs are cut
-    into smaller boxes and judged again, so two crowds are never compared point by point.
-    """
-    reach, side = _chord_m(link_m), _clique_side_m(link_m)
-    spots = points.select("clique", *AXES).distinct()
-    box = F.col("clique")
-    cliques = _boxes(spots, box, box).select("sample.*", F.struct("*").alias("a"))
-    block = f"{8 * side}D"
-    pairs = (
-        _in_cubes_within(cliques, f"{reach + 2 * side}D", block)
-        .join(_in_cube(cliques, block).select(*_CUBE, F.col("a").alias("b")).hint("merge"), _CUBE)
-        .where("a.clique < b.clique")
-    )
-    gap = vector_length("greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0)")
-    samples_touch = vector_length("a.sample.{axis} - b.sample.{axis}") <= reach
-    links = []
-    while True:
-        judged = materialize(
-            pairs.where(gap <= reach).select(
-                *(
-                    F.expr(f"{end}.{part} AS {part}_{end}")
-                    for end in "ab"
-                    for part in ("clique", "box")
-                ),
-                F.expr("double(a.spots) * b.spots AS comparisons"),
-                samples_touch.alias("is_linked"),
-            )
-        )
-        links.append(judged.where("is_linked").select("clique_a", "clique_b"))
-        pairs = judged.join(links[-1], ["clique_a", "clique_b"], "anti")
-        comparisons = pairs.agg(F.max("comparisons")).first()[0]
-        if comparisons is None:
-            return stack(links).toDF("a", "b")
-        side /= 4
-        finer = [F.floor(F.col(axis) / side) for axis in AXES]
-        parent, box = box, F.xxhash64(*(AXES if comparisons <= _MAX_DIRECT_COMPARISONS else finer))
-        parts = _boxes(spots, parent, box)
-        for end in "ab":
-            named = parts.selectExpr(
-                f"clique AS clique_{end}", f"parent AS box_{end}", f"struct(*) AS {end}"
-            )
-            pairs = pairs.join(named, [f"clique_{end}", f"box_{end}"])

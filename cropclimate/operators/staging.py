@@ -80,9 +80,13 @@ def stg_production(harvest: DataFrame) -> DataFrame:
     return total_production(staged_harvest(harvest))
 
 
-def listings_with_state(stations: DataFrame) -> DataFrame:
-    """The catalog rows that name a state, with it as ``state_code``."""
-    return stations.where("sg_estado != ''").withColumn("state_code", clean_code("sg_estado"))
+def listed_state() -> Column:
+    """A catalog row's state code: null if it names none, but '' if it names only blanks."""
+    return F.when(F.col("sg_estado") != "", clean_code("sg_estado"))
+
+
+def _listings_with_state(stations: DataFrame) -> DataFrame:
+    return stations.where("sg_estado != ''").withColumn("state_code", listed_state())
 
 
 def station_start_counts(
@@ -90,7 +94,7 @@ def station_start_counts(
 ) -> DataFrame:
     """Catalog rows counted per state and the year they started, by exact type and status."""
     return (
-        listings_with_state(stations)
+        _listings_with_state(stations)
         .withColumn("year", leading_year("dt_inicio_operacao"))
         .where("year IS NOT NULL")
         .groupBy(*CLIMATE_KEY)
@@ -112,12 +116,14 @@ def total_rain(totals: DataFrame) -> DataFrame:
 
 def station_year_totals(readings: DataFrame) -> DataFrame:
     """Sum and number of the finite readings per station and year, negative ones included."""
-    valued = readings.where("cd_estacao IS NOT NULL AND abs(precip_mm) < double('inf')")
-    return total_rain(
-        with_computed_once(valued, year=leading_year("measurement_date"))
-        .where("year IS NOT NULL")
-        .selectExpr("cd_estacao", "year", "precip_mm AS rain_mm", "1 AS readings")
+    # Grouping by the text and reading the year afterwards spares a parse of every reading's date.
+    totals = (
+        readings.where("cd_estacao IS NOT NULL AND abs(precip_mm) < double('inf')")
+        .groupBy("cd_estacao", F.substring("measurement_date", 1, 4).alias("year_text"))
+        .agg(F.sum("precip_mm").alias("rain_mm"), F.count("*").alias("readings"))
     )
+    dated = with_computed_once(totals, year=leading_year("year_text")).where("year IS NOT NULL")
+    return dated.select("cd_estacao", "year", "rain_mm", "readings")
 
 
 def state_mean_rain(stations: DataFrame, totals: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ def state_mean_rain(stations: DataFrame, totals: DataFrame) -> DataFrame:
     Both sides are reduced to totals per station before they meet, so neither a prolific gauge
     nor a much repeated listing enlarges the join.
     """
-    listings = listings_with_state(stations).groupBy("cd_estacao", "state_code").count()
+    listings = _listings_with_state(stations).groupBy("cd_estacao", "state_code").count()
     return (
         totals.join(listings, "cd_estacao")
         .groupBy(*CLIMATE_KEY)

@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate import schemas
@@ -19,7 +19,8 @@ from cropclimate.plans.steps import publish_report, run_together
 from cropclimate.sources import requests as request_tables
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.requests import HISTORY_END, HISTORY_START
-from cropclimate.sources.scratch import materialize
+from cropclimate.sources.scratch import materialize, scratch_folder
+from cropclimate.sources.tables import Table, hash_bucket
 from cropclimate.sources.web import Service, send
 from cropclimate.sources.workbooks import (
     Decoder,
@@ -39,11 +40,6 @@ def _landed(landing: Folder, name: str, since: datetime | None = None) -> DataFr
     return rows if since is None else rows.where(F.col("fetched_at") >= since)
 
 
-def _new_ids(landing: Folder, name: str, id_column: str) -> Column:
-    last = _landed(landing, name).agg(F.max(id_column)).first()[0] or 0
-    return F.monotonically_increasing_id() + last + 1
-
-
 def _land(landing: Folder, name: str, rows: DataFrame) -> None:
     rows.select(*schemas.TABLES[name]).write.parquet(f"{landing.path}/{name}", mode="append")
 
@@ -56,14 +52,16 @@ def _send_and_land(
     landing: Folder, feed: feeds.Feed, requests: DataFrame, service: Service
 ) -> None:
     """Send stored requests in waves, each landed on its own, so that a stop loses one at most."""
+    spark, name = landing.spark, feed.landing_table
     waves = math.ceil(requests.count() / REQUESTS_PER_WAVE)
+    if not waves:
+        return
+    last_id = _landed(landing, name).agg(F.max("response_id")).first()[0] or 0
+    queue = Table(spark, scratch_folder(spark, "requests"), hash_bucket("request_path", waves))
+    queue.replace(requests.withColumn("response_id", F.monotonically_increasing_id() + last_id + 1))
+    body = F.make_valid_utf8(F.col("content").cast("string"))
     for wave in range(waves):
-        due = requests.where(F.pmod(F.xxhash64("request_path"), waves) == wave)
-        added = {
-            "response_id": _new_ids(landing, feed.landing_table, "response_id"),
-            "body": F.make_valid_utf8(F.col("content").cast("string")),
-        }
-        _land(landing, feed.landing_table, send(due, service).withColumns(added))
+        _land(landing, name, send(queue.read({str(wave)}), service).withColumn("body", body))
 
 
 def fetch_feed(
@@ -170,7 +168,7 @@ def fetch_workbooks(
     files = send(wanted.join(downloads.usable(judged()), "produto", "anti"), publisher)
     numbered = files.withColumn("workbook_id", F.xxhash64("produto", "request_path", "fetched_at"))
     _land(landing, WORKBOOKS, decode_workbooks(numbered, decoder))
-    return downloads.verdicts(judged(), "workbook", "workbook_id", "sheets")
+    return downloads.workbook_verdicts(judged())
 
 
 def land_workbook_files(
@@ -184,4 +182,4 @@ def land_workbook_files(
     scanned = scan_workbooks(spark, files_dir, decoder=decoder)
     _land(landing, WORKBOOKS, scanned.join(_landed(landing, WORKBOOKS), "workbook_id", "anti"))
     judged = downloads.judge_workbooks(landing.read(WORKBOOKS))
-    return downloads.verdicts(judged, "workbook", "workbook_id", "sheets")
+    return downloads.workbook_verdicts(judged)

@@ -38,6 +38,14 @@ def _newest_load(rows: DataFrame, after: int | None, before: datetime | None) ->
     return rows.selectExpr(f"coalesce(unix_micros(max(loaded_at)), {after})").first()[0]
 
 
+def _append_unread(table: Table, rows: DataFrame, through: int) -> None:
+    """Append the rows loaded after the table's mark; without a mark the table starts anew."""
+    done = table.mark(_THROUGH)
+    if done is None or through > done:
+        write = table.replace if done is None else table.append
+        write(_loaded_between(rows, done, through), marks={_THROUGH: through})
+
+
 class _ProductionTables:
     """Production staging and its fact, partitioned by crop so that a series stays together."""
 
@@ -48,8 +56,21 @@ class _ProductionTables:
         self.fact = self.gold.table("fct_annual_production", hash_bucket("crop_name"))
         self.increment = self.staging.table("production_increment")
 
-    def build(self, harvest: DataFrame, through: int) -> None:
-        """Build all tables anew from the rows loaded up to ``through``."""
+    def loaded_through(self) -> int | None:
+        """How far the fact has got; None if the tables were not built incrementally."""
+        return None if self.production.mark(_THROUGH) is None else self.fact.mark(_THROUGH)
+
+    def take_in(self, harvest: DataFrame, through: int) -> None:
+        """Bring the tables up to ``through``. The increment is stored first, for a restart."""
+        after = self.loaded_through()
+        if after is None:
+            self._build(harvest, through)
+        elif through > after:
+            staged = stage.stg_production(_loaded_between(harvest, after, through))
+            self.increment.replace(staged, marks={_AFTER: after, _THROUGH: through})
+            self.finish_increment()
+
+    def _build(self, harvest: DataFrame, through: int) -> None:
         marks = {_THROUGH: through}
         staged = stage.stg_production(_loaded_between(harvest, None, through))
         production = self.production.replace(staged, marks=marks)
@@ -58,10 +79,10 @@ class _ProductionTables:
         refreshed = {"refresh_action": F.lit("inserted"), _THROUGH: F.lit(through).cast("bigint")}
         self.fact.replace(fact.withColumns(refreshed), marks=marks)
 
-    def apply_increment(self) -> None:
+    def finish_increment(self) -> None:
         """Bring the stored increment into each table that lacks it; the fact comes last."""
         after, through = self.increment.mark(_AFTER), self.increment.mark(_THROUGH)
-        if self.fact.mark(_THROUGH) != after:
+        if after is None or after != self.loaded_through():
             return
         increment = self.increment.read()
 
@@ -100,24 +121,14 @@ def refresh_production(
     """
     harvest = Folder(spark, raw_dir).read("raw_crop_harvest")
     tables = _ProductionTables(spark, staging_dir, gold_dir)
-    started_at = done = None
-    if None not in (tables.production.mark(_THROUGH), tables.fact.mark(_THROUGH)):
-        started_at = tables.fact.mark(_THROUGH)
-        tables.apply_increment()
-        done = tables.fact.mark(_THROUGH)
-    through = _newest_load(harvest, done, loaded_before)
-
-    def take_in() -> None:
-        if done is None:
-            tables.build(harvest, through)
-        elif through > done:
-            staged = stage.stg_production(_loaded_between(harvest, done, through))
-            tables.increment.replace(staged, marks={_AFTER: done, _THROUGH: through})
-            tables.apply_increment()
-
+    started_at = tables.loaded_through()
+    tables.finish_increment()
+    through = _newest_load(harvest, tables.loaded_through(), loaded_before)
     quarantine = tables.staging.quarantine("raw_crop_harvest")
     run_together(
-        spark, take_in, lambda: _append_unread(quarantine, stage.rejected_harvest(harvest), through)
+        spark,
+        lambda: tables.take_in(harvest, through),
+        lambda: _append_unread(quarantine, stage.rejected_harvest(harvest), through),
     )
     fact = tables.fact.read()
     if started_at is not None:
@@ -126,14 +137,6 @@ def refresh_production(
     return fact.drop(_THROUGH)
 
 
-def _append_unread(table: Table, rows: DataFrame, through: int) -> None:
-    """Append the rows loaded after the table's mark; without a mark the table starts anew."""
-    done = table.mark(_THROUGH)
-    if done is None or through > done:
-        write = table.replace if done is None else table.append
-        write(_loaded_between(rows, done, through), marks={_THROUGH: through})
-
-
 def refresh_climate(
     spark: SparkSession, raw_dir: str, staging_dir: str, loaded_before: datetime | None = None
 ) -> DataFrame:
@@ -161,9 +164,8 @@ def refresh_climate(
             totals.merge(unread, stage.total_rain, {_THROUGH: through})
         return through
 
-    marks = dict(
-        zip(("stations", "readings"), run_together(spark, take_in_stations, take_in_readings))
-    )
+    stations_through, readings_through = run_together(spark, take_in_stations, take_in_readings)
+    marks = {"stations": stations_through, "readings": readings_through}
     table = staging.table("stg_climate_by_state")
     climate = stage.climate_from_totals(listings.read(), totals.read())
     before = table.read() if table.exists() else climate.limit(0)

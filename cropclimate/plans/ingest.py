@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from cropclimate.errors import EmptyCatalogError
 from cropclimate.operators import downloads, feeds, sheets
 from cropclimate.operators.keyed import stack
-from cropclimate.plans.steps import logger, publish_report, run_together, stop_on_rejected
+from cropclimate.plans.steps import logger, publish_report, quarantining, run_together
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.requests import HISTORY_END, HISTORY_START, history_requests
-from cropclimate.sources.scratch import cached
+from cropclimate.sources.scratch import cached, materialize
 
 WORKBOOKS = "crop_workbooks"
 
@@ -37,29 +37,21 @@ def validate_downloads(spark: SparkSession, landing_dir: str, raw_dir: str) -> D
     """Judge every download of all four feeds; store and return the verdicts."""
     landing, raw = Folder(spark, landing_dir), Folder(spark, raw_dir)
 
-    def judged_feed(feed: feeds.Feed) -> DataFrame:
-        judged = feeds.judge_responses(landing.read(feed.landing_table), feed, feeds.NO_FIELDS)
-        return downloads.verdicts(judged, feed.name, "response_id", "records")
+    def validate_workbooks() -> DataFrame:
+        judged = downloads.judge_workbooks(landing.read(WORKBOOKS))
+        raw.quarantine(WORKBOOKS).replace(downloads.rejected(judged))
+        return downloads.workbook_verdicts(judged)
 
-    workbooks = downloads.judge_workbooks(landing.read(WORKBOOKS))
-    judged = [downloads.verdicts(workbooks, "workbook", "workbook_id", "sheets")]
-    verdicts = raw.table("download_verdicts").replace(
-        stack([*judged, *map(judged_feed, feeds.FEEDS)])
-    )
-
-    def quarantine(feed: feeds.Feed) -> None:
-        rejected = downloads.rejected(verdicts).where(F.col("feed") == feed.name)
-        reasons = rejected.selectExpr("download_id AS response_id", "verdict")
-        landed = landing.read(feed.landing_table)
-        raw.quarantine(feed.landing_table).replace(landed.join(reasons, "response_id"))
+    def validate_responses(feed: feeds.Feed) -> DataFrame:
+        parsed = feeds.judge_responses(landing.read(feed.landing_table), feed, feeds.NO_FIELDS)
+        judged = materialize(parsed.drop("records"))
+        raw.quarantine(feed.landing_table).replace(feeds.rejected_responses(judged))
+        return feeds.response_verdicts(judged, feed)
 
+    steps = [validate_workbooks, *(partial(validate_responses, feed) for feed in feeds.FEEDS)]
+    verdicts = raw.table("download_verdicts").replace(stack(run_together(spark, *steps)))
     counts = verdicts.groupBy("feed", "verdict").agg(F.count("*").alias("downloads"))
-    run_together(
-        spark,
-        lambda: raw.quarantine(WORKBOOKS).replace(downloads.rejected(workbooks)),
-        lambda: publish_report(raw, "download_verdicts", counts),
-        *(partial(quarantine, feed) for feed in feeds.FEEDS),
-    )
+    publish_report(raw, "download_verdicts", counts)
     return verdicts
 
 
@@ -73,17 +65,10 @@ def load_crop_workbooks(
     """
     raw = Folder(spark, raw_dir)
     judged = downloads.judge_workbooks(Folder(spark, landing_dir).read(WORKBOOKS))
-    if strict:
-        stop_on_rejected(
-            downloads.rejected(judged), "workbook", "workbook_id", "produto", "verdict"
-        )
     table = raw.table("raw_crop_harvest")
     write = table.append if append else table.replace
-    run_together(
-        spark,
-        lambda: write(current_workbook_rows(judged)),
-        lambda: raw.quarantine(WORKBOOKS).replace(downloads.rejected(judged)),
-    )
+    with quarantining(raw, WORKBOOKS, downloads.rejected(judged), strict):
+        write(current_workbook_rows(judged))
     stored = table.read()
     publish_report(raw, "raw_crop_harvest", _row_counts(stored, "produto"))
     return stored
@@ -93,12 +78,10 @@ def load_crop_workbooks(
 def parsed_responses(
     landing: Folder, target: Folder, feed: feeds.Feed, strict: bool = False
 ) -> Iterator[DataFrame]:
-    """The feed's usable responses, parsed once, after the others have been quarantined."""
-    with cached(feeds.judge_responses(landing.read_downloads(feed.landing_table), feed)) as judged:
-        rejected = feeds.rejected_responses(judged)
-        if strict:
-            stop_on_rejected(rejected, f"{feed.name} response", "response_id", "verdict")
-        target.quarantine(feed.landing_table).replace(rejected)
+    """The feed's usable responses, parsed once; the others go to the quarantine."""
+    judged = feeds.judge_responses(landing.read_downloads(feed.landing_table), feed)
+    rejected = feeds.rejected_responses(judged)
+    with cached(judged), quarantining(target, feed.landing_table, rejected, strict):
         yield downloads.usable(judged)
 
 
@@ -133,8 +116,8 @@ def load_weather(
     stations = load_weather_stations(spark, landing_dir, raw_dir, strict)
     requests, key = history_requests(stations, start, end), list(feed.request_key)
     with parsed_responses(Folder(spark, landing_dir), raw, feed, strict) as responses:
-        readings = feeds.current_rows(responses.join(requests, key, "semi"), feed)
-        unanswered = requests.join(responses, key, "anti")
+        readings = feeds.current_rows(responses, feed, requests)
+        unanswered = requests.join(responses.select(*key).distinct(), key, "anti")
         replaced, _ = run_together(
             spark,
             lambda: raw.table(feed.raw_table).replace_unless_empty(readings),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cropclimate.analytics import audits, crop_weather, rainfall, sketches, survey
 from cropclimate.errors import ReconciliationError
 from cropclimate.operators import feeds, gold, history, staging
-from cropclimate.plans.steps import run_together
+from cropclimate.plans.steps import quarantining, run_together
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import materialize
@@ -16,9 +16,8 @@ from cropclimate.sources.scratch import materialize
 
 def build_station_directory(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:
     """Store and return one clean row per weather station."""
-    return Folder(spark, target_dir).table("station_directory").replace(
-        RawViews(spark, raw_dir).directory
-    )
+    directory = RawViews(spark, raw_dir).directory
+    return Folder(spark, target_dir).table("station_directory").replace(directory)
 
 
 def build_station_history(spark: SparkSession, landing_dir: str, target_dir: str) -> DataFrame:
@@ -32,25 +31,15 @@ def build_station_history(spark: SparkSession, landing_dir: str, target_dir: str
 def build_daily_rainfall(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:
     """Store and return rain per station and day; invalid readings go to the quarantine."""
     raw, target = RawViews(spark, raw_dir), Folder(spark, target_dir)
-    invalid = rainfall.invalid_readings(raw.readings)
-    stored, _ = run_together(
-        spark,
-        lambda: target.table("station_daily_rainfall").replace(raw.daily),
-        lambda: target.quarantine("raw_weather_measurement").replace(invalid),
-    )
-    return stored
+    with quarantining(target, "raw_weather_measurement", rainfall.invalid_readings(raw.readings)):
+        return target.table("station_daily_rainfall").replace(raw.daily)
 
 
 def stage_survey(spark: SparkSession, raw_dir: str, staging_dir: str) -> DataFrame:
-    """Store and return the farm survey per product, state and year; quarantine what misfits."""
+    """Store and return the farm survey per product, state and year; quarantine the rest."""
     raw, target = RawViews(spark, raw_dir), Folder(spark, staging_dir)
-    rejected = survey.rejected_figures(raw.survey)
-    stored, _ = run_together(
-        spark,
-        lambda: target.table("survey_annual_production").replace(raw.survey_annual),
-        lambda: target.quarantine("raw_ibge_pam").replace(rejected),
-    )
-    return stored
+    with quarantining(target, "raw_ibge_pam", survey.rejected_figures(raw.survey)):
+        return target.table("survey_annual_production").replace(raw.survey_annual)
 
 
 def build_climate_panel(spark: SparkSession, raw_dir: str, gold_dir: str) -> DataFrame:
@@ -94,6 +83,5 @@ def audit_harvest(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFra
 def build_reporting_coverage(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:
     """Store one mergeable coverage sketch per month, and return the estimates made from them."""
     monthly = sketches.monthly_coverage_sketches(RawViews(spark, raw_dir).readings)
-    return sketches.reporting_coverage(
-        Folder(spark, target_dir).table("coverage_sketches").replace(monthly)
-    )
+    stored = Folder(spark, target_dir).table("coverage_sketches").replace(monthly)
+    return sketches.reporting_coverage(stored)

@@ -1,8 +1,9 @@
 """Steps that many jobs share."""
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,24 +14,41 @@ from cropclimate.sources.folders import Folder
 
 logger = logging.getLogger("cropclimate")
 
+_BULKY_COLUMNS = ("body", "sheets")
 _LOGGED_REPORT_ROWS = 20
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps as concurrent Spark jobs and return their results in order.
+@contextmanager
+def meanwhile(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run independent steps as concurrent Spark jobs while the block runs, then wait for them.
 
-    If one fails, the others still finish before its error is raised, so no write is left running.
+    Whatever fails, all steps finish before the error is raised, so no write is left running.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield running
+    for step in running:
+        step.result()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs and return their results in order."""
+    with meanwhile(spark, *steps) as running:
+        return [step.result() for step in running]
+
 
+@contextmanager
+def quarantining(
+    folder: Folder, name: str, rejected: DataFrame, strict: bool = False
+) -> Iterator[None]:
+    """Replace the folder's quarantine of this name while the block does the job's main write.
 
-def stop_on_rejected(rejected: DataFrame, what: str, *details: str) -> None:
-    """Strict mode: fail if there is any rejected row, and quote these columns of one."""
-    example = rejected.select(*details).first()
-    if example is not None:
-        raise RejectedInputError(f"rejected {what}: {example.asDict()}")
+    With ``strict``, a rejected row stops the job instead, before anything is written.
+    """
+    if strict and (example := rejected.drop(*_BULKY_COLUMNS).first()):
+        raise RejectedInputError(f"rejected in {name}: {example.asDict()}")
+    with meanwhile(folder.spark, lambda: folder.quarantine(name).replace(rejected)):
+        yield
 
 
 def publish_report(folder: Folder, name: str, rows: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from cropclimate.sources.scratch import materialize
 
 
 def _store(target: Folder, name: str, model: LinearModel) -> LinearModel:
-    return LinearModel.from_rows(
-        target.table(f"models/{name}").replace(model.to_rows(target.spark))
-    )
+    """Store the model and return it as read back."""
+    stored = target.table(f"models/{name}").replace(model.to_rows(target.spark))
+    return LinearModel.from_rows(stored)
 
 
 def forecast_yields(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:

@@ -1,118 +1,123 @@
 """Loads that add to or merge into what is stored. Running any of them again is harmless.
 
-Each keeps its table under ``target_dir``. On the first run that table starts as the raw table of
-the same name in ``raw_dir``, which is not read again afterwards.
+Each keeps its table under ``target_dir``, which may be the raw layer itself. On the first run that
+table starts from the raw table in ``raw_dir``, which is not read again afterwards. Workbooks,
+catalogs and survey releases restate nearly all of their table, so those merges rewrite it whole.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropclimate import schemas
 from cropclimate.functions.dates import leading_date, month_key
 from cropclimate.operators import downloads, feeds, merges, sheets
 from cropclimate.plans.ingest import WORKBOOKS, current_workbook_rows, parsed_responses
-from cropclimate.plans.steps import run_together
+from cropclimate.plans.steps import quarantining, run_together
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.scratch import cached, materialize
+from cropclimate.sources.scratch import materialize
+from cropclimate.sources.tables import Table
 
+_LOAD = "load"
 _RELEASE = "release"
 
 
+@dataclass(frozen=True)
+class _KeyedTable:
+    """A table with one current row per key of an append-only raw table."""
+
+    name: str
+    raw_name: str
+    key: tuple[str, ...]
+    from_raw: Callable[[DataFrame], DataFrame]
+
+    def current_rows(self, raw: Folder, target: Folder) -> DataFrame:
+        """Its rows. A first run makes them from the raw table, and quarantines keyless ones."""
+        table = target.table(self.name)
+        if table.exists():
+            return table.read()
+        stored = raw.read(self.raw_name)
+        target.quarantine(f"stored_{self.raw_name}").replace(merges.without_key(stored, self.key))
+        return table.replace(self.from_raw(stored))
+
+
+_HARVEST = _KeyedTable(
+    "current_harvest", "raw_crop_harvest", merges.HARVEST_KEY, merges.current_harvest
+)
+_STATIONS = _KeyedTable(
+    "current_stations", "raw_weather_station", merges.STATION_KEY, merges.newest_listings
+)
+_SURVEY = _KeyedTable("current_survey", "raw_ibge_pam", merges.SURVEY_KEY, merges.current_survey)
+
+
 def _with_origin(rows: DataFrame, column: str) -> DataFrame:
     """The rows with the id of the download they came from; null where that was not recorded."""
     return rows if column in rows.columns else rows.withColumn(column, F.lit(None).cast("bigint"))
 
 
-def _start_keyed_table(
-    raw: Folder,
-    target: Folder,
-    name: str,
-    key: tuple[str, ...],
-    one_per_key: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """The target table, which a first run fills with one raw row per key."""
-    table = target.table(name)
-    if table.exists():
-        return table.read()
-    stored = raw.read(name)
-    target.quarantine(f"stored_{name}").replace(merges.without_key(stored, key))
-    return table.replace(one_per_key(stored))
-
-
 def _incoming_rows(landing: Folder, target: Folder, feed: feeds.Feed) -> DataFrame:
     with parsed_responses(landing, target, feed) as responses:
         return materialize(feeds.current_rows(responses, feed))
 
 
+def _append_once(workbooks: DataFrame, table: Table, ledger: Table) -> None:
+    """Append the workbooks that the ledger lacks, then record them in it.
+
+    Unless both carry the same load number, the ledger may lag behind the table, so the table's
+    own ``workbook_id`` is consulted too.
+    """
+    if ledger.exists():
+        workbooks = workbooks.join(ledger.read(), "workbook_id", "anti")
+    loads, missing = table.mark(_LOAD) or 0, workbooks
+    if loads != ledger.mark(_LOAD):
+        present = table.read().select("workbook_id").distinct()
+        missing = workbooks.join(present, "workbook_id", "anti")
+    table.append(sheets.harvest_rows(missing), {_LOAD: loads + 1})
+    ledger.append(workbooks.select("workbook_id", "produto", "fetched_at"), {_LOAD: loads + 1})
+
+
 def append_new_workbooks(
     spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str
 ) -> DataFrame:
     """Append the rows of every usable workbook exactly once, and return the harvest table.
 
-    A workbook counts as loaded once the ledger ``loaded_workbooks`` has it. The ledger follows
-    the rows, so after a stop between the two, the table's own ``workbook_id`` is consulted too.
+    The table ``loaded_workbooks`` records which those are.
     """
     target, name = Folder(spark, target_dir), "raw_crop_harvest"
-    table, ledger = target.table(name), target.table("loaded_workbooks")
+    table = target.table(name)
     judged = downloads.judge_workbooks(Folder(spark, landing_dir).read_downloads(WORKBOOKS))
-
-    def append() -> None:
+    with quarantining(target, WORKBOOKS, downloads.rejected(judged)):
         if not table.exists():
             table.replace(_with_origin(Folder(spark, raw_dir).read(name), "workbook_id"))
-        unrecorded = fresh = downloads.usable(judged)
-        if ledger.exists():
-            unrecorded = fresh = unrecorded.join(ledger.read(), "workbook_id", "anti")
-        loads = table.mark("load")
-        if loads is None or loads != ledger.mark("load"):
-            present = table.read().select("workbook_id").distinct()
-            fresh = unrecorded.join(present, "workbook_id", "anti")
-        marks = {"load": (loads or 0) + 1}
-        table.append(sheets.harvest_rows(fresh), marks)
-        ledger.append(unrecorded.select("workbook_id", "produto", "fetched_at"), marks)
-
-    run_together(
-        spark, append, lambda: target.quarantine(WORKBOOKS).replace(downloads.rejected(judged))
-    )
+        _append_once(downloads.usable(judged), table, target.table("loaded_workbooks"))
     return table.read()
 
 
 def upsert_harvest(
     spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str
 ) -> DataFrame:
-    """Merge each crop's newest workbook into one current row per crop, season and state."""
-    raw, target, name = Folder(spark, raw_dir), Folder(spark, target_dir), "raw_crop_harvest"
+    """Merge each crop's newest workbook into ``current_harvest``, with one row per figure."""
+    target = Folder(spark, target_dir)
     judged = downloads.judge_workbooks(Folder(spark, landing_dir).read(WORKBOOKS))
-    current, _ = run_together(
-        spark,
-        lambda: _start_keyed_table(raw, target, name, merges.HARVEST_KEY, merges.current_harvest),
-        lambda: target.quarantine(WORKBOOKS).replace(downloads.rejected(judged)),
-    )
-    return target.table(name).replace(merges.merge_harvest(current, current_workbook_rows(judged)))
+    with quarantining(target, WORKBOOKS, downloads.rejected(judged)):
+        current = _HARVEST.current_rows(Folder(spark, raw_dir), target)
+        merged = merges.merge_harvest(current, current_workbook_rows(judged))
+        return target.table(_HARVEST.name).replace(merged)
 
 
 def upsert_stations(
     spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str
 ) -> DataFrame:
-    """Merge the current catalog into one row per station, marking what became of each."""
-    raw, target, name = Folder(spark, raw_dir), Folder(spark, target_dir), "raw_weather_station"
-    key = merges.STATION_KEY
-
-    def one_per_station(stored: DataFrame) -> DataFrame:
-        return merges.newest_listings(stored).select(*schemas.source_columns(name))
-
+    """Merge the newest catalog into ``current_stations``, marking what became of each station."""
+    target = Folder(spark, target_dir)
     current, catalog = run_together(
         spark,
-        lambda: _start_keyed_table(raw, target, name, key, one_per_station),
+        lambda: _STATIONS.current_rows(Folder(spark, raw_dir), target),
         lambda: _incoming_rows(Folder(spark, landing_dir), target, feeds.STATIONS),
     )
-    merged, _ = run_together(
-        spark,
-        lambda: target.table(name).replace(merges.merge_stations(current, catalog)),
-        lambda: target.quarantine(f"incoming_{name}").replace(merges.without_key(catalog, key)),
-    )
-    return merged
+    with quarantining(target, "incoming_stations", merges.without_key(catalog, _STATIONS.key)):
+        return target.table(_STATIONS.name).replace(merges.merge_stations(current, catalog))
 
 
 def backfill_readings(
@@ -127,50 +132,43 @@ def backfill_readings(
     table = target.table(feed.raw_table, month_key(leading_date("measurement_date")))
 
     def start() -> None:
-        if not table.exists():
-            table.replace(_with_origin(Folder(spark, raw_dir).read(feed.raw_table), "response_id"))
+        stored = table.read() if table.exists() else Folder(spark, raw_dir).read(feed.raw_table)
+        if not table.exists() or "response_id" not in stored.columns:
+            table.replace(_with_origin(stored, "response_id"))
 
     def parse() -> DataFrame:
         with parsed_responses(Folder(spark, landing_dir), target, feed) as responses:
             return materialize(feeds.raw_rows(responses, feed))
 
-    def merge() -> None:
-        stored = table.read(table.partitions_of(incoming))
-        superseding = materialize(merges.superseding_readings(stored, incoming))
-        if not superseding.isEmpty():
-            table.replace_keys(superseding.select(*merges.STATION_DAY), superseding)
-
     _, incoming = run_together(spark, start, parse)
     keyless = merges.without_key(incoming, merges.STATION_DAY)
-    run_together(
-        spark, merge, lambda: target.quarantine(f"incoming_{feed.raw_table}").replace(keyless)
-    )
+    with quarantining(target, "incoming_readings", keyless):
+        mentioned = table.read(table.partitions_of(incoming))
+        superseding = materialize(merges.superseding_readings(mentioned, incoming))
+        if not superseding.isEmpty():
+            table.replace_keys(superseding.select(*merges.STATION_DAY), superseding)
     return table.read()
 
 
 def upsert_survey(
     spark: SparkSession, landing_dir: str, raw_dir: str, target_dir: str
 ) -> DataFrame:
-    """Merge a farm-survey release into one row per figure, and return what it changed.
+    """Merge a farm-survey release into ``current_survey``, and return what it changed.
 
     The log ``survey_changes`` has a partition per merge. It is written before the figures, so a
     run that stops in between is repeated under the same number and loses or doubles no entry.
     """
-    raw, target, name = Folder(spark, raw_dir), Folder(spark, target_dir), "raw_ibge_pam"
+    target = Folder(spark, target_dir)
     current, release = run_together(
         spark,
-        lambda: _start_keyed_table(raw, target, name, merges.SURVEY_KEY, merges.current_survey),
+        lambda: _SURVEY.current_rows(Folder(spark, raw_dir), target),
         lambda: _incoming_rows(Folder(spark, landing_dir), target, feeds.SURVEY),
     )
-    table, log = target.table(name), target.table("survey_changes", F.col(_RELEASE))
+    table, log = target.table(_SURVEY.name), target.table("survey_changes", F.col(_RELEASE))
     number = (table.mark(_RELEASE) or 0) + 1
-    keyless = merges.without_key(release, merges.SURVEY_KEY)
-    with cached(merges.merge_survey(current, release)) as merged:
-        changes = merges.survey_changes(merged).withColumn(_RELEASE, F.lit(number))
-        run_together(
-            spark,
-            lambda: log.replace_partitions({str(number)}, changes),
-            lambda: target.quarantine(f"incoming_{name}").replace(keyless),
-        )
-        table.replace(merged.select(*current.columns), marks={_RELEASE: number})
+    with quarantining(target, "incoming_survey", merges.without_key(release, _SURVEY.key)):
+        merged = materialize(merges.merge_survey(current, release))
+    changes = merges.survey_changes(merged).withColumn(_RELEASE, F.lit(number))
+    log.replace_partitions({str(number)}, changes)
+    table.replace(merged.select(*current.columns), marks={_RELEASE: number})
     return log.read({str(number)}).drop(_RELEASE)

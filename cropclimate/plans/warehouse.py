@@ -1,6 +1,7 @@
 """Full builds of the staging and gold layers. Each table is built from the stored earlier ones."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cropclimate.operators import gold as star
 from cropclimate.operators import staging as stage
 from cropclimate.operators.keyed import stack
 from cropclimate.plans import ingest
-from cropclimate.plans.steps import publish_report, run_together, stop_on_rejected
+from cropclimate.plans.steps import meanwhile, publish_report, quarantining, run_together
 from cropclimate.sources.folders import Folder
 
 DIMENSIONS = {"dim_state": star.dim_state, "dim_crop": star.dim_crop, "dim_time": star.dim_time}
@@ -29,14 +30,8 @@ def stage_production(
     Rows with an unreadable season are quarantined, or with ``strict`` stop the job unwritten.
     """
     harvest, staging = Folder(spark, raw_dir).read("raw_crop_harvest"), Folder(spark, staging_dir)
-    if strict:
-        stop_on_rejected(stage.rejected_harvest(harvest), "harvest row", "produto", "safra", "uf")
-    stored, _ = run_together(
-        spark,
-        lambda: staging.table("stg_production").replace(stage.stg_production(harvest)),
-        lambda: staging.quarantine("raw_crop_harvest").replace(stage.rejected_harvest(harvest)),
-    )
-    return stored
+    with quarantining(staging, "raw_crop_harvest", stage.rejected_harvest(harvest), strict):
+        return staging.table("stg_production").replace(stage.stg_production(harvest))
 
 
 def stage_climate(spark: SparkSession, raw_dir: str, staging_dir: str) -> DataFrame:
@@ -53,13 +48,11 @@ def build_dimensions(
 ) -> list[DataFrame]:
     """Replace the named dimensions from stored production staging, and return them."""
     production, gold = Folder(spark, staging_dir).read("stg_production"), Folder(spark, gold_dir)
-    return run_together(
-        spark,
-        *(
-            lambda name=name: gold.table(name).replace(DIMENSIONS[name](production))
-            for name in names
-        ),
-    )
+
+    def build(name: str) -> DataFrame:
+        return gold.table(name).replace(DIMENSIONS[name](production))
+
+    return run_together(spark, *(partial(build, name) for name in names))
 
 
 def build_production_fact(spark: SparkSession, staging_dir: str, gold_dir: str) -> DataFrame:
@@ -77,13 +70,9 @@ def build_climate_fact(spark: SparkSession, staging_dir: str, gold_dir: str) ->
 
 
 def _rebuild(spark: SparkSession, raw_dir: str, staging_dir: str, gold_dir: str) -> None:
-    def production_and_dimensions() -> None:
+    with meanwhile(spark, lambda: stage_climate(spark, raw_dir, staging_dir)):
         stage_production(spark, raw_dir, staging_dir)
         build_dimensions(spark, staging_dir, gold_dir)
-
-    run_together(
-        spark, production_and_dimensions, lambda: stage_climate(spark, raw_dir, staging_dir)
-    )
     run_together(
         spark,
         lambda: build_production_fact(spark, staging_dir, gold_dir),
@@ -135,16 +124,11 @@ def build_from_downloads(spark: SparkSession, landing_dir: str, warehouse_dir: s
     """
     dirs = {layer: f"{warehouse_dir}/{layer}" for layer in LAYER_TABLES}
     raw_dir = dirs["raw"]
-
-    def load_and_rebuild() -> None:
+    with meanwhile(spark, lambda: ingest.load_farm_survey(spark, landing_dir, raw_dir)):
         run_together(
             spark,
             lambda: ingest.load_crop_workbooks(spark, landing_dir, raw_dir),
             lambda: ingest.load_weather(spark, landing_dir, raw_dir),
         )
-        _rebuild(spark, *dirs.values())
-
-    run_together(
-        spark, load_and_rebuild, lambda: ingest.load_farm_survey(spark, landing_dir, raw_dir)
-    )
+        _rebuild(spark, raw_dir, dirs["staging"], dirs["gold"])
     return _report_tables(spark, dirs)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropclimate.analytics import feed_audits
 from cropclimate.operators import downloads, feeds, sheets
 from cropclimate.plans import fetch, ingest, marts, upserts
 from cropclimate.schemas import source_columns
@@ -11,9 +12,13 @@ from cropclimate.sources.scratch import scratch_folder
 
 
 def _usable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return downloads.usable(
-        downloads.judge_workbooks(Folder(spark, data_dir).read_downloads(ingest.WORKBOOKS))
-    )
+    workbooks = Folder(spark, data_dir).read_downloads(ingest.WORKBOOKS)
+    return downloads.usable(downloads.judge_workbooks(workbooks))
+
+
+def _responses(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    landing = Folder(spark, data_dir)
+    return {feed.name: landing.read_downloads(feed.landing_table) for feed in feeds.FEEDS}
 
 
 def download_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +62,18 @@ def sheet_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and value types that each feed has sent."""
-    landing = Folder(spark, data_dir)
-    return feeds.schema_drift(
-        {feed.name: landing.read_downloads(feed.landing_table) for feed in feeds.FEEDS}
-    )
+    return feed_audits.schema_drift(_responses(spark, data_dir))
+
+
+def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts sent in place of numbers, which the loads turn into nulls."""
+    workbooks = _usable_workbooks(spark, data_dir)
+    return feed_audits.unreadable_numbers(workbooks, _responses(spark, data_dir))
+
+
+def season_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook column header with the season and year it is loaded under, if any."""
+    return feed_audits.season_headers(_usable_workbooks(spark, data_dir))
 
 
 def station_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from cropclimate.analytics.crop_weather import with_climate_fact
 from cropclimate.operators import staging
 from cropclimate.operators.gold import FACT_KEY
 from cropclimate.plans import incremental, warehouse
-from cropclimate.plans.steps import run_together
+from cropclimate.plans.steps import meanwhile
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import scratch_folder
@@ -82,12 +82,9 @@ def fct_annual_production(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_annual_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station counts and mean rain per year and state."""
     staging_dir, gold_dir = _new_layers(spark)
-
-    def dimensions() -> None:
+    with meanwhile(spark, lambda: warehouse.stage_climate(spark, data_dir, staging_dir)):
         warehouse.stage_production(spark, data_dir, staging_dir)
         warehouse.build_dimensions(spark, staging_dir, gold_dir, ["dim_state", "dim_time"])
-
-    run_together(spark, dimensions, lambda: warehouse.stage_climate(spark, data_dir, staging_dir))
     return warehouse.build_climate_fact(spark, staging_dir, gold_dir).orderBy("year", "state_code")
 
 

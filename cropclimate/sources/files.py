@@ -12,11 +12,6 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def is_machine_local(self) -> bool:
-        """Whether paths refer to the disk of the machine that opens them."""
-        return self._fs.getUri().getScheme() == "file"
-
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))

@@ -28,9 +28,9 @@ WHOLE = "all"
 
 def catalog_requests(spark: SparkSession, types: Sequence[str] = STATION_TYPES) -> DataFrame:
     """One request per station catalog."""
-    return spark.range(1).select(
-        F.explode(F.lit(list(types))).alias("station_type"), F.lit(WHOLE).alias("page_token")
-    ).withColumn("request_path", F.format_string("/estacoes/%s", "station_type"))
+    catalogs = spark.range(1).select(F.explode(F.lit(list(types))).alias("station_type"))
+    path = F.format_string("/estacoes/%s", "station_type")
+    return catalogs.withColumns({"page_token": F.lit(WHOLE), "request_path": path})
 
 
 def history_requests(

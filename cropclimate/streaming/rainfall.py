@@ -1,15 +1,14 @@
 """Streams that total rain as readings arrive, however late and however often."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate.analytics import rainfall
+from cropclimate.analytics.rain_series import heavy_periods
 from cropclimate.analytics.stations import station_states
 from cropclimate.functions.dates import month_key
 from cropclimate.operators.keyed import greatest_per_key
-from cropclimate.plans.steps import run_together
+from cropclimate.plans.steps import meanwhile, run_together
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import materialize
@@ -27,12 +26,11 @@ class _ReadingLog:
     def __init__(self, target: Folder, name: str):
         self._table = target.table(f"state/{name}", month_key("rain_date"))
 
-    def adding(self, batch: Batch) -> Callable[[], None]:
-        """The step that logs the batch."""
-        logged = rainfall.valid_readings(batch.rows).withColumn(
-            "batch", F.lit(batch.number).cast("bigint")
-        )
-        return lambda: batch.append_once(self._table, logged)
+    def add(self, batch: Batch) -> None:
+        """Log the batch's valid readings."""
+        number = F.lit(batch.number).cast("bigint")
+        logged = rainfall.valid_readings(batch.rows).withColumn("batch", number)
+        batch.append_once(self._table, logged)
 
     def around(self, batch: Batch, days: int) -> DataFrame:
         """The batch's readings and earlier ones of their stations up to so many days from them.
@@ -42,12 +40,11 @@ class _ReadingLog:
         arrived = batch.rows.withColumn("is_new", F.lit(True))
         if not self._table.exists():
             return arrived
-        touched = (
+        touched = materialize(
             rainfall.valid_readings(batch.rows)
-            .select(*_STATION_DAY)
-            .distinct()
             .selectExpr("*", f"explode(sequence({-days}, {days})) AS shift")
             .selectExpr("cd_estacao", "rain_date + shift AS rain_date")
+            .distinct()
         )
         earlier = (
             self._table.read(self._table.partitions_of(touched))
@@ -66,12 +63,12 @@ def _add_state_days(parts: DataFrame) -> DataFrame:
     )
 
 
-def _state_day_increments(readings: DataFrame, states: DataFrame) -> DataFrame:
+def _state_day_increments(readings: DataFrame) -> DataFrame:
     """What the readings never seen before add to each state and day."""
-    distinct = readings.groupBy(*rainfall.READING_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+    copies = readings.groupBy("state_code", *rainfall.READING_COLUMNS)
     return _add_state_days(
-        rainfall.valid_readings(distinct)
-        .groupBy(*_STATION_DAY)
+        rainfall.valid_readings(copies.agg(F.bool_and("is_new").alias("is_new")))
+        .groupBy("state_code", *_STATION_DAY)
         .agg(
             F.count_if("is_new").alias("readings"),
             F.bool_and("is_new").cast("bigint").alias("stations"),
@@ -79,7 +76,6 @@ def _state_day_increments(readings: DataFrame, states: DataFrame) -> DataFrame:
             F.max("precip_mm").alias("max_reading_mm"),
         )
         .where("readings > 0")
-        .join(states, "cd_estacao")
     )
 
 
@@ -88,29 +84,26 @@ def track_state_rainfall(
 ) -> DataFrame:
     """Keep ``state_daily_rainfall`` current; a late reading corrects its own day.
 
-    The station directory is read once, at the start. Invalid readings and those of stations
+    The station directory is read at each start. Invalid readings and those of stations
     without a state are set aside in the quarantine.
     """
     raw, target = RawViews(spark, raw_dir), Folder(spark, target_dir)
     states = materialize(station_states(raw.directory))
     state_days = target.table("state_daily_rainfall", F.year("rain_date"))
-    log, quarantine = _ReadingLog(target, "state_readings"), target.quarantine(
-        "state_daily_rainfall"
-    )
+    quarantine = target.quarantine("state_daily_rainfall")
+    log = _ReadingLog(target, "state_readings")
+    reason = F.coalesce(rainfall.invalid_reason(), F.when(F.isnull("state_code"), "no_state"))
 
     def apply(batch: Batch) -> None:
-        increments = _state_day_increments(log.around(batch, 0), states)
-        reason = F.coalesce(rainfall.invalid_reason(), F.when(F.isnull("state_code"), "no_state"))
-        set_aside = (
-            batch.rows.join(states, "cd_estacao", "left")
-            .select(*batch.rows.columns, reason.alias("reason"))
-            .where("reason IS NOT NULL")
-        )
+        readings = batch.rows.join(states, "cd_estacao", "left")
+        set_aside = readings.withColumn("reason", reason).where("reason IS NOT NULL")
+        located = Batch(readings.where("state_code IS NOT NULL"), batch.number)
+        increments = _state_day_increments(log.around(located, 0))
         run_together(
             spark,
             lambda: batch.merge_once(state_days, increments, _add_state_days),
             lambda: batch.append_once(quarantine, set_aside),
-            log.adding(batch),
+            lambda: log.add(located),
         )
 
     stream = raw.read_stream("raw_weather_measurement", pace.files_per_batch)
@@ -124,40 +117,6 @@ def track_state_rainfall(
     )
 
 
-def heavy_periods(readings: DataFrame) -> DataFrame:
-    """Every period of three calendar days in which a station's readings reach the alert level."""
-    record = Window.partitionBy("cd_estacao").orderBy("rain_date")
-    columns = ("rain_date", "rain_mm", "readings")
-    recent = {
-        f"{name}_{n}": F.lag(name, n).over(record) for name in columns for n in range(1, ALERT_DAYS)
-    }
-    # An observed day ends a period, and so do the unobserved days that closely follow it.
-    periods_ended = F.least(
-        F.datediff(F.lead("rain_date").over(record), "rain_date"), F.lit(ALERT_DAYS)
-    )
-
-    def total(name: str) -> Column:
-        earlier = (
-            f"if(datediff(end_date, rain_date_{n}) < {ALERT_DAYS}, {name}_{n}, 0)"
-            for n in range(1, ALERT_DAYS)
-        )
-        return F.expr(" + ".join([name, *earlier]))
-
-    return (
-        rainfall.daily_totals(readings)
-        .withColumns({**recent, "periods_ended": periods_ended})
-        .selectExpr("*", "explode(sequence(0, periods_ended - 1)) AS days_later")
-        .withColumn("end_date", F.expr("rain_date + days_later"))
-        .select(
-            "cd_estacao",
-            "end_date",
-            F.round(total("rain_mm"), 3).alias("rain_mm"),
-            total("readings").alias("readings"),
-        )
-        .where(F.col("rain_mm") >= ALERT_MM)
-    )
-
-
 def raise_heavy_rain_alerts(
     spark: SparkSession, raw_dir: str, target_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
@@ -166,16 +125,17 @@ def raise_heavy_rain_alerts(
     A period only ever gains readings, so of two counts for it the one with more is current.
     """
     target = Folder(spark, target_dir)
-    alerts, log = target.table("heavy_rain_alerts", F.year("end_date")), _ReadingLog(
-        target, "alert_readings"
-    )
+    alerts = target.table("heavy_rain_alerts", F.year("end_date"))
+    log = _ReadingLog(target, "alert_readings")
 
     def fullest(periods: DataFrame) -> DataFrame:
         return greatest_per_key(periods, ["cd_estacao", "end_date"], ["readings"])
 
     def apply(batch: Batch) -> None:
-        periods = heavy_periods(log.around(batch, ALERT_DAYS - 1))
-        run_together(spark, lambda: batch.merge_once(alerts, periods, fullest), log.adding(batch))
+        nearby = log.around(batch, ALERT_DAYS - 1)
+        periods = heavy_periods(rainfall.daily_totals(nearby), ALERT_DAYS, ALERT_MM)
+        with meanwhile(spark, lambda: log.add(batch)):
+            batch.merge_once(alerts, periods, fullest)
 
     stream = Folder(spark, raw_dir).read_stream("raw_weather_measurement", pace.files_per_batch)
     return maintain(alerts, stream, apply, pace)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from cropclimate.sources.scratch import materialize
 from cropclimate.sources.tables import Table
 
 _LAST_BATCH = "stream_batch"
@@ -54,6 +55,8 @@ class Batch:
     ) -> None:
         """:meth:`Table.merge`, unless the table already has this batch."""
         if self._is_new_to(table):
+            # A merge into stored rows reads its changes twice: for their partitions, then in full.
+            changes = materialize(changes) if table.exists() else changes
             table.merge(changes, combine, {_LAST_BATCH: self.number})
 
     def _is_new_to(self, table: Table) -> bool:

@@ -3,6 +3,7 @@
 import json
 import random
 
+from cropclimate.analytics.feed_audits import schema_drift
 from cropclimate.operators import feeds
 from tests.support import frame, response, tuples
 
@@ -85,7 +86,7 @@ def test_the_first_survey_record_is_dropped_whatever_it_holds(spark):
 
 def test_schema_drift_counts_the_last_of_a_repeated_key(spark):
     body = '[{"CHUVA": 1, "CHUVA": "1", "x": {"a": 1, "a": 2}}, {"CHUVA": 1e400, "x": [false]}]'
-    drift = feeds.schema_drift({"reading": frame(spark, "reading_responses", [response(1, body)])})
+    drift = schema_drift({"reading": frame(spark, "reading_responses", [response(1, body)])})
     assert tuples(drift, "json_key", "json_type", "record_count", "is_loaded") == [
         ("CHUVA", "number", 1, True),
         ("CHUVA", "string", 1, True),

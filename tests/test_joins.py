@@ -123,11 +123,13 @@ def test_similar_texts_miss_no_pair(spark):
 
     lengths = [1, 2, 3, 9, 20, 38, 39, 40, 41, 42, 43, 47, 64, 300]
     originals = ["".join(chance.choices("abç ", k=length)) for length in lengths]
+    lookalikes = ["variedade tradicional do vale do rio, lote " + f"{n:04d}" for n in range(400)]
     left, right = (
-        spark.createDataFrame(list(enumerate(map(edited, originals * 15))), [name, "text"])
-        for name in ("a", "b")
-    )
-    every_pair = left.crossJoin(right).select(
-        "a", "b", F.levenshtein(left.text, right.text).alias("distance")
+        spark.createDataFrame(
+            list(enumerate(map(edited, originals * 15 + lookalikes * 3))), ["id", "text"]
+        )
+        for _ in range(2)
     )
+    distance = F.levenshtein(left.text, right.text).alias("distance")
+    every_pair = left.crossJoin(right).select(left.id.alias("a"), right.id.alias("b"), distance)
     assert tuples(similar_texts(left, right)) == tuples(every_pair.where("distance <= 2"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cropclimate.plans import upserts
+from cropclimate.plans import ingest, upserts
 from cropclimate.sources.folders import Folder
 from tests.support import (
     assert_matches_sql,
@@ -45,20 +45,41 @@ def test_a_late_workbook_with_an_old_id_is_appended(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, table",
+    "job, table, source",
     [
-        (upserts.upsert_harvest, "raw_crop_harvest"),
-        (upserts.upsert_stations, "raw_weather_station"),
+        (upserts.upsert_harvest, "current_harvest", "raw_crop_harvest"),
+        (upserts.upsert_stations, "current_stations", "raw_weather_station"),
     ],
 )
-def test_merging_again_changes_no_value(run, target, job, table):
+def test_merging_again_changes_no_value(run, target, job, table, source):
     first = tuples(run(job).drop("action"))
-    with stopped_before(f"target/{table}"):
+    with stopped_before(table):
         run(job)
     second = run(job)
     assert tuples(second.drop("action")) == first
     assert second.where("action = 'inserted'").isEmpty()
-    assert not target.quarantine(f"stored_{table}").read().isEmpty()
+    assert not target.quarantine(f"stored_{source}").read().isEmpty()
+
+
+def test_a_loaded_raw_layer_can_be_its_own_target(spark, tmp_path):
+    sheets = [[["UF", "2023/24"], ["MT", "2"]]] * 3
+    record = {"CD_ESTACAO": "A", "DT_MEDICAO": "2024-01-01", "CHUVA": 1}
+    refetch = {"cd_estacao": "A", "data_fim": "2024-01-07", "fetched_at": at("2025-02-01")}
+    landing = land_all(
+        tmp_path / "landing",
+        crop_workbooks=[workbook(1, "Soja", *sheets), workbook(2, "Soja", *sheets)],
+        station_responses=[response(1, [record])],
+        reading_responses=[
+            response(1, [record], cd_estacao="A"),
+            response(2, [record | {"CHUVA": 2}], **refetch),
+        ],
+    )
+    raw = f"{tmp_path}/raw"
+    ingest.load_crop_workbooks(spark, landing, raw)
+    ingest.load_weather(spark, landing, raw)
+    harvest = upserts.append_new_workbooks(spark, landing, raw, raw)
+    assert tuples(harvest, "workbook_id") == [(1,), (2,)]
+    assert tuples(upserts.backfill_readings(spark, landing, raw, raw), "precip_mm") == [(2.0,)]
 
 
 def test_a_repeated_backfill_rewrites_nothing(run):
@@ -97,9 +118,9 @@ def test_a_release_is_logged_exactly_once(spark, tmp_path):
 
     assert merge() == []
     land(tmp_path, "survey_responses", [response(1, [{}, record])])
-    with stopped_before("target/raw_ibge_pam"):
+    with stopped_before("current_survey"):
         merge()
     assert [merge(), merge()] == [[(5.0, None, "withdrawn")], []]
     target = Folder(spark, tmp_path / "target")
     assert target.read("survey_changes").count() == 1
-    assert tuples(target.read("raw_ibge_pam"), "valor") == [(None,)]
+    assert tuples(target.read("current_survey"), "valor") == [(None,)]
