@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropclimate.functions.crops import planting_number, unrounded_yield
-from cropclimate.functions.dates import MICROS_PER_HOUR, time_slice
 from cropclimate.functions.numbers import snap_to_zero
 from cropclimate.functions.seasons import decade
 from cropclimate.functions.states import is_state, state_region
-from cropclimate.functions.text import clean_code
 from cropclimate.operators.gold import FACT_KEY, series_by_year
 from cropclimate.operators.keyed import has_null
 from cropclimate.operators.merges import HARVEST_KEY
-from cropclimate.operators.staging import has_production, staged_harvest
+from cropclimate.operators.staging import staged_harvest
 
 FAILURE_RATIO = 0.8
 TONNE_NOISE = 1e-6
@@ -230,48 +228,3 @@ def yield_gap(fact: DataFrame, frontier: float = 0.9, min_states: int = 5) -> Da
             "greatest(production_ton, harvested_area_ha * frontier_yield) AS potential_ton",
         )
     )
-
-
-def harvest_revisions(harvest: DataFrame) -> DataFrame:
-    """How far each production figure moved between its first and its latest load.
-
-    One figure may be reloaded without limit, so its estimates are chained within each hour
-    first, and only the hours' summaries across the figure.
-    """
-    estimates = (
-        harvest.where(has_production() & ~has_null(*HARVEST_KEY))
-        .groupBy("produto", "safra", clean_code("uf").alias("uf"), "loaded_at")
-        .agg(F.max("producao_mil_ton").alias("estimate"))
-        .selectExpr(
-            *HARVEST_KEY,
-            "1 AS estimates",
-            "estimate AS first_mil_ton",
-            "estimate AS latest_mil_ton",
-            "loaded_at AS first_loaded_at",
-            "loaded_at AS latest_loaded_at",
-            "double(NULL) AS largest_step_mil_ton",
-        )
-        .withColumn("hour", time_slice("first_loaded_at", MICROS_PER_HOUR))
-    )
-    hours = _chain_estimates(estimates, [*HARVEST_KEY, "hour"])
-    return _chain_estimates(hours, list(HARVEST_KEY)).where("estimates > 1")
-
-
-def _chain_estimates(stretches: DataFrame, key: list[str]) -> DataFrame:
-    """Join each key's successive stretches of estimates into one."""
-    before = F.lag("latest_mil_ton").over(Window.partitionBy(*key).orderBy("first_loaded_at"))
-    first = F.min_by("first_mil_ton", "first_loaded_at")
-    latest = F.max_by("latest_mil_ton", "first_loaded_at")
-    return (
-        stretches.withColumn("step", F.abs(F.col("first_mil_ton") - before))
-        .groupBy(*key)
-        .agg(
-            F.sum("estimates").alias("estimates"),
-            first.alias("first_mil_ton"),
-            latest.alias("latest_mil_ton"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("latest_loaded_at").alias("latest_loaded_at"),
-            (latest / first).alias("revision_ratio"),
-            F.max(F.greatest("largest_step_mil_ton", "step")).alias("largest_step_mil_ton"),
-        )
-    )

@@ -1,14 +1,10 @@
-"""A bucket model of soil water, carried through each station's whole record.
+"""A bucket model of soil water. Amounts are whole thousandths of a millimetre, so none drift."""
 
-Each day depends on the one before, but a whole month acts on the storage like a single day: it
-adds its net rain, within the limits of where an empty and a full soil would end up. So months are
-summarized independently, chained along the station (2,400 at most), and then replayed from their
-true start. Amounts are whole thousandths of a millimetre, so nothing drifts.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropclimate.analytics.stations import station_states
+from cropclimate.functions.dates import dekad
 from cropclimate.functions.numbers import thousandths
 
 
@@ -54,7 +50,7 @@ def _starting_storages(full: Column) -> Column:
 
 
 def _replay(changes: Column, start: Column, full: Column) -> Column:
-    """A month's final ``storage``, summed ``deficit`` and number of ``stress_days``."""
+    """After the changes: the final ``storage``, summed ``deficit`` and its ``stress_days``."""
 
     def soil(storage: Column, deficit: Column, stress_days: Column) -> Column:
         return F.struct(
@@ -75,7 +71,13 @@ def _replay(changes: Column, start: Column, full: Column) -> Column:
 def soil_water_balance(
     daily: DataFrame, capacity_mm: float = 100, daily_use_mm: float = 4
 ) -> DataFrame:
-    """Monthly water deficit and surplus of a soil that starts full and dries each observed day."""
+    """Monthly water deficit and surplus of a soil that starts full and dries each observed day.
+
+    Each day depends on the one before, but a whole month acts on the storage like a single day: it
+    adds its net rain, within the limits of where an empty and a full soil would end up. So months
+    are summarized independently, chained along the station (2,400 at most), and then replayed from
+    their true start.
+    """
     full = _whole(round(capacity_mm * 1000))
     change = thousandths(F.col("rain_mm")) - round(daily_use_mm * 1000)
     start = F.get("starts", "position")
@@ -94,3 +96,39 @@ def soil_water_balance(
             "soil.storage / 1000 AS end_storage_mm",
         )
     )
+
+
+def sowing_risk(
+    daily: DataFrame,
+    directory: DataFrame,
+    cycle_dekads: int = 12,
+    capacity_mm: float = 50,
+    dekad_use_mm: float = 40,
+    needed_share: float = 0.65,
+) -> DataFrame:
+    """Per state and sowing dekad, how often a crop got less than ``needed_share`` of its water.
+
+    A dekad is a third of a month, numbered 1 to 36. Every station and year is a trial that starts
+    with a half-full soil, if each dekad of the crop's cycle has at least eight observed days.
+    """
+    full, use = round(capacity_mm * 1000), round(dekad_use_mm * 1000)
+    cycle = Window.partitionBy("cd_estacao").orderBy("dekad").rangeBetween(0, cycle_dekads - 1)
+    deficit = _replay(F.col("changes"), _whole(full // 2), _whole(full)).deficit
+    return (
+        daily.repartition("cd_estacao")
+        .groupBy("cd_estacao", dekad("rain_date").alias("dekad"))
+        .agg(
+            F.count("*").alias("days"), (F.sum(thousandths(F.col("rain_mm"))) - use).alias("change")
+        )
+        .where("days >= 8")
+        .withColumn("changes", F.collect_list("change").over(cycle))
+        .where(F.size("changes") == cycle_dekads)
+        .withColumn("supplied", (use * cycle_dekads - deficit) / (use * cycle_dekads))
+        .join(station_states(directory), "cd_estacao")
+        .groupBy("state_code", F.expr("int(dekad % 36 + 1) AS sowing_dekad"))
+        .agg(
+            F.count("*").alias("trials"),
+            F.avg("supplied").alias("mean_supplied"),
+            F.avg((F.col("supplied") < needed_share).cast("int")).alias("failure_risk"),
+        )
+    )

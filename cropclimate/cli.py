@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,7 @@ JOBS = (
     warehouse.stage_climate,
     warehouse.full_refresh,
     warehouse.build_from_downloads,
+    warehouse.check_warehouse,
     incremental.refresh_production,
     incremental.refresh_climate,
     upserts.append_new_workbooks,
@@ -61,25 +63,34 @@ JOBS = (
 )
 
 
-def _instant(text: str) -> datetime:
+def timestamp(text: str) -> datetime:
+    """An ISO date or time; UTC unless it names an offset."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _crop_paths(text: str) -> dict[str, str]:
+def url(text: str) -> Service:
+    """A service at an absolute URL."""
+    if not urlsplit(text).scheme:
+        raise ValueError(text)
+    return Service(text)
+
+
+def crop_paths(text: str) -> dict[str, str]:
+    """Entries ``CROP=PATH``, separated by commas."""
     return dict(entry.split("=", 1) for entry in text.split(","))
 
 
 # How the job parameters that are not plain text are read.
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "strict": {"action": "store_true", "help": "stop on rejected input instead of quarantining"},
+    "strict": {"action": "store_true", "help": "fail on bad data instead of reporting it"},
     "append": {"action": "store_true", "help": "add to the table instead of replacing it"},
-    "since": {"type": _instant, "help": "ignore downloads fetched before this time (UTC)"},
-    "loaded_before": {"type": _instant, "help": "hold back rows loaded from this time on (UTC)"},
-    "weather": {"type": Service, "metavar": "URL"},
-    "survey": {"type": Service, "metavar": "URL"},
-    "publisher": {"type": Service, "metavar": "URL"},
-    "crop_paths": {"type": _crop_paths, "metavar": "CROP=PATH,..."},
+    "since": {"type": timestamp, "help": "ignore downloads fetched before this time (UTC)"},
+    "loaded_before": {"type": timestamp, "help": "hold back rows loaded from this time on (UTC)"},
+    "weather": {"type": url, "metavar": "URL"},
+    "survey": {"type": url, "metavar": "URL"},
+    "publisher": {"type": url, "metavar": "URL"},
+    "crop_paths": {"type": crop_paths, "metavar": "CROP=PATH,..."},
 }
 _NOT_OPTIONS = ("spark", "decoder", "pace")
 
@@ -144,7 +155,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
     )
     try:
-        job(builder.appName("cropclimate").getOrCreate(), **arguments).show()
+        job(builder.appName("cropclimate").getOrCreate(), **arguments).show(truncate=40)
     except CropClimateError as error:
         logger.error("%s", error)
         return 1

@@ -26,4 +26,4 @@ class ConcurrentWriteError(CropClimateError):
 
 
 class ReconciliationError(CropClimateError):
-    """Two totals that must agree do not."""
+    """Tables or totals that must agree do not."""

@@ -27,6 +27,12 @@ def month_key(date: Column | str) -> Column:
     return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
 
 
+def dekad(date: Column | str) -> Column:
+    """The running number of the date's third of a month; there are 36 in a year."""
+    third = F.least(F.floor((F.day(date) - 1) / 10), F.lit(2))
+    return F.year(date) * 36 + (F.month(date) - 1) * 3 + third
+
+
 def in_growing_season(date: Column | str) -> Column:
     """Whether the date lies in October to March."""
     return ~F.month(date).between(4, 9)

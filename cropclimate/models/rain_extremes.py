@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropclimate.analytics.stations import station_states
@@ -85,3 +85,28 @@ def standardized_precipitation_index(months: DataFrame, directory: DataFrame) ->
         )
         .withColumn("spi", clamp(normal_quantile(F.col("probability")), -3, 3))
     )
+
+
+def drought_events(index: DataFrame, threshold: float = -1) -> DataFrame:
+    """Each station's droughts: runs of months with a negative SPI that reach the threshold.
+
+    This is the definition of McKee et al. (1993); ``magnitude`` is the run's summed shortfall. A
+    month without an index ends a run.
+    """
+    in_time = Window.partitionBy("cd_estacao").orderBy("month_start")
+    # The month's number and the count of dry months advance together only within a run.
+    run = F.year("month_start") * 12 + F.month("month_start") - F.row_number().over(in_time)
+    return (
+        index.where("spi < 0")
+        .withColumn("run", run)
+        .groupBy("cd_estacao", "state_code", "run")
+        .agg(
+            F.min("month_start").alias("first_month"),
+            F.max("month_start").alias("last_month"),
+            F.count("*").alias("months"),
+            F.min("spi").alias("lowest_spi"),
+            (-F.sum("spi")).alias("magnitude"),
+        )
+        .where(F.col("lowest_spi") <= threshold)
+        .drop("run")
+    )

@@ -25,7 +25,8 @@ WORKBOOKS = "crop_workbooks"
 def _row_counts(rows: DataFrame, column: str) -> DataFrame:
     """Rows per value of the column, and under null their total, which is there even if 0."""
     count = F.count("*").alias("row_count")
-    return rows.groupBy(column).agg(count).unionByName(rows.agg(count), allowMissingColumns=True)
+    total = rows.agg(F.lit(None).cast("string").alias(column), count)
+    return total.union(rows.groupBy(column).agg(count))
 
 
 def current_workbook_rows(judged: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate import schemas
+from cropclimate.errors import ReconciliationError
 from cropclimate.operators import gold as star
+from cropclimate.operators import integrity
 from cropclimate.operators import staging as stage
 from cropclimate.operators.keyed import stack
 from cropclimate.plans import ingest
@@ -132,3 +134,15 @@ def build_from_downloads(spark: SparkSession, landing_dir: str, warehouse_dir: s
         )
         _rebuild(spark, raw_dir, dirs["staging"], dirs["gold"])
     return _report_tables(spark, dirs)
+
+
+def check_warehouse(
+    spark: SparkSession, staging_dir: str, gold_dir: str, strict: bool = False
+) -> DataFrame:
+    """Report whether the stored staging and gold tables fit together; if ``strict``, insist."""
+    folders = {"staging": Folder(spark, staging_dir), "gold": Folder(spark, gold_dir)}
+    tables = {name: folders[layer].read(name) for layer in folders for name in LAYER_TABLES[layer]}
+    report = publish_report(folders["gold"], "integrity", integrity.check_tables(tables))
+    if strict and (failed := report.where("violations > 0").first()):
+        raise ReconciliationError(f"the warehouse fails a check: {failed.asDict()}")
+    return report

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropclimate.analytics import audits, crop_weather, harvests, survey
+from cropclimate.analytics import audits, crop_weather, harvests, revisions, survey
 from cropclimate.plans import marts
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.scratch import materialize, scratch_folder
@@ -45,7 +45,12 @@ def yield_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far production figures move between their first and latest load."""
-    return harvests.harvest_revisions(RawViews(spark, data_dir).harvest)
+    return revisions.harvest_revisions(RawViews(spark, data_dir).harvest)
+
+
+def production_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National production per crop and year as it was known after each quarter's loads."""
+    return revisions.production_vintages(RawViews(spark, data_dir).harvest)
 
 
 def survey_annual_production(spark: SparkSession, data_dir: str) -> DataFrame:

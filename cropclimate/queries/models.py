@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropclimate.models import rain_extremes, yield_structure
+from cropclimate.models import homogeneity, rain_extremes, yield_structure
 from cropclimate.plans import training
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.scratch import scratch_folder
@@ -55,6 +55,17 @@ def standardized_precipitation_index(spark: SparkSession, data_dir: str) -> Data
     return rain_extremes.standardized_precipitation_index(raw.months, raw.directory)
 
 
+def drought_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's droughts by the drought index, with their length, depth and magnitude."""
+    return rain_extremes.drought_events(standardized_precipitation_index(spark, data_dir))
+
+
+def gauge_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each gauge most likely shifted against the others of its state."""
+    raw = RawViews(spark, data_dir)
+    return homogeneity.break_points(raw.months, raw.directory)
+
+
 def rainfall_surface_kriging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rain and its uncertainty on a half-degree grid, also far from any gauge."""
     return training.map_rainfall(spark, data_dir, scratch_folder(spark, "models"))

@@ -93,6 +93,13 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.full_refresh(spark, data_dir, *_new_layers(spark))
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, dimension and staging checks on a freshly built warehouse."""
+    layers = _new_layers(spark)
+    warehouse.full_refresh(spark, data_dir, *layers)
+    return warehouse.check_warehouse(spark, *layers)
+
+
 def downloads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production fact with its climate, after building everything from the downloads."""
     root = scratch_folder(spark, "warehouse")

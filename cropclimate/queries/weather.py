@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropclimate.analytics import analogs, rain_neighbors, rain_series, rainfall, soil, stations
+from cropclimate.analytics import (
+    analogs,
+    rain_neighbors,
+    rain_series,
+    rainfall,
+    soil,
+    stations,
+    storms,
+)
 from cropclimate.operators import feeds, history
 from cropclimate.plans import marts
 from cropclimate.plans.views import RawViews
@@ -103,3 +111,15 @@ def gridded_monthly_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rainfall_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station and year, the three most alike years at other stations."""
     return analogs.nearest_profiles(analogs.year_profiles(RawViews(spark, data_dir).months))
+
+
+def storm_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-rain days joined into storms across neighbouring places and days."""
+    raw = RawViews(spark, data_dir)
+    return storms.storm_footprints(raw.daily, raw.directory)
+
+
+def sowing_date_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of water shortage for a four-month crop, per state and sowing date."""
+    raw = RawViews(spark, data_dir)
+    return soil.sowing_risk(raw.daily, raw.directory)

@@ -59,8 +59,8 @@ class Folder:
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A landing or raw table of plain Parquet files as a stream of the files that arrive."""
-        if self.table(name).exists():
-            raise MissingTableError(f"{name} in {self.path} is not a folder of arriving files")
+        if not self._plain_locations(name):
+            raise MissingTableError(f"no plain Parquet table {name} to follow in {self.path}")
         reader = self.spark.readStream.schema(schemas.ddl(name))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

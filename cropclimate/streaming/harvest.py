@@ -3,30 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropclimate.analytics import revisions
 from cropclimate.functions.seasons import decade
-from cropclimate.operators.keyed import greatest_per_key, has_null
-from cropclimate.operators.staging import PRODUCTION_KEY, with_staging_columns
 from cropclimate.sources.folders import Folder
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
-_FIGURE_KEY = (*PRODUCTION_KEY, "produto", "safra")
-
-
-def _newest_figures(figures: DataFrame) -> DataFrame:
-    return greatest_per_key(figures, _FIGURE_KEY, ["loaded_at", "production_ton"])
-
-
-def _national_totals(figures: DataFrame) -> DataFrame:
-    return (
-        figures.where("production_ton > 0")
-        .groupBy("year", "crop_name")
-        .agg(
-            F.count("*").alias("figures"),
-            F.count_distinct("state_code").alias("states"),
-            F.sum("production_ton").alias("production_ton"),
-        )
-    )
-
 
 def track_national_estimates(
     spark: SparkSession, raw_dir: str, target_dir: str, pace: Pace = Pace()
@@ -41,14 +22,9 @@ def track_national_estimates(
     totals = target.table("national_estimates", decade(F.col("year")))
 
     def apply(batch: Batch) -> None:
-        batch.merge_once(figures, batch.rows, _newest_figures)
+        batch.merge_once(figures, batch.rows, revisions.newest_figures)
         decades = totals.partitions_of(batch.rows)
-        totals.replace_partitions(decades, _national_totals(figures.read(decades)))
+        totals.replace_partitions(decades, revisions.national_totals(figures.read(decades)))
 
     harvest = Folder(spark, raw_dir).read_stream("raw_crop_harvest", pace.files_per_batch)
-    stream = (
-        with_staging_columns(harvest)
-        .where(~has_null("produto", "uf", "year"))
-        .select(*_FIGURE_KEY, "loaded_at", "production_ton")
-    )
-    return maintain(totals, stream, apply, pace)
+    return maintain(totals, revisions.loaded_figures(harvest), apply, pace)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cropclimate.analytics.rainfall import with_rain_date
 from cropclimate.functions.dates import MICROS_PER_HOUR, month_key, time_slice, utc_date
-from cropclimate.plans.steps import run_together
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import cached
 from cropclimate.streaming.runner import Batch, Pace, maintain
@@ -105,10 +104,6 @@ def monitor_lateness(
             lateness.replace_keys(changed.select("load_date"), changed)
 
     late_dir = f"{target.path}/late_readings"
-    late_rows = delays.where(is_late).writeStream.format("parquet").option("path", late_dir)
-    stored, _ = run_together(
-        spark,
-        lambda: maintain(lateness, counts, apply, pace),
-        lambda: pace.run(late_rows, f"{late_dir}/_checkpoint"),
-    )
-    return stored
+    late_rows = delays.where(is_late).writeStream.format("parquet")
+    late_rows = late_rows.options(path=late_dir, checkpointLocation=f"{late_dir}/_checkpoint")
+    return maintain(lateness, counts, apply, pace, late_rows)

@@ -25,17 +25,21 @@ class Pace:
     files_per_batch: int | None = None
     every_seconds: int | None = None
 
-    def run(self, writer: DataStreamWriter, checkpoint_dir: str) -> None:
-        """Start the stream, or resume it from its checkpoint, and wait until it ends."""
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Start or resume the streams and wait for them. If one fails, all are stopped."""
         if self.every_seconds is None:
-            writer = writer.trigger(availableNow=True)
+            trigger = {"availableNow": True}
         else:
-            writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
-        query = writer.start(checkpointLocation=checkpoint_dir)
+            trigger = {"processingTime": f"{self.every_seconds} seconds"}
+        running = []
         try:
-            query.awaitTermination()
+            for writer in writers:
+                running.append(writer.trigger(**trigger).start())
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            query.stop()
+            for query in running:
+                query.stop()
 
 
 @dataclass(frozen=True)
@@ -65,16 +69,23 @@ class Batch:
 
 
 def maintain(
-    table: Table, stream: DataFrame, apply: Callable[[Batch], None], pace: Pace
+    table: Table,
+    stream: DataFrame,
+    apply: Callable[[Batch], None],
+    pace: Pace,
+    *companions: DataStreamWriter,
 ) -> DataFrame:
     """Feed the stream's batches to ``apply``, which keeps the table current; return the table.
 
-    The checkpoint lies inside the table's folder, so the two cannot get out of step.
+    The checkpoint lies inside the table's folder, so the two cannot get out of step. Any
+    ``companions`` run alongside.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda rows, number: apply(Batch(rows, number))
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .foreachBatch(lambda rows, number: apply(Batch(rows, number)))
     )
-    pace.run(writer, f"{table.path}/_checkpoint")
+    pace.run(writer, *companions)
     if not table.exists():
         apply(Batch(table.spark.createDataFrame([], stream.schema), -1))
     return table.read()

@@ -9,7 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cropclimate.models import harvest_outlook, imputation, kriging, next_day_rain, regimes
+from cropclimate.models import (
+    harvest_outlook,
+    homogeneity,
+    imputation,
+    kriging,
+    next_day_rain,
+    rain_extremes,
+    regimes,
+)
 from cropclimate.models.linear import fit_logistic
 from cropclimate.plans import training
 from cropclimate.plans.views import RawViews
@@ -252,6 +260,34 @@ def test_drought_index(spark, data):
     assert np.allclose(rows.spi, quantiles.clip(-3, 3), atol=0.001)
 
 
+def month_starts(count):
+    return pd.date_range("2020-01-01", periods=count, freq="MS").date
+
+
+def test_droughts_end_with_a_wet_or_missing_month(spark):
+    values = [-0.5, -1.5, 0.0, -0.9, -0.9, None, -1.0, 0.5, 0.5, 0.5, 0.5, -2.0, -0.25]
+    months = month_starts(len(values))
+    rows = [("A", "MT", month, spi) for month, spi in zip(months, values) if spi is not None]
+    index = spark.createDataFrame(rows, ["cd_estacao", "state_code", "month_start", "spi"])
+    assert tuples(rain_extremes.drought_events(index).drop("cd_estacao", "state_code")) == [
+        (months[0], months[1], 2, -1.5, 2.0),
+        (months[6], months[6], 1, -1.0, 1.0),
+        (months[11], months[12], 2, -2.0, 2.25),
+    ]
+
+
+def test_a_gauge_that_starts_to_leak_has_a_break(spark):
+    chance, months = np.random.default_rng(8), month_starts(60)
+    amounts = chance.uniform(60, 300, 60) + chance.normal(0, 8, (30, 60))
+    amounts[0, 36:] -= 40
+    rows = [(gauge, months[n], float(amount)) for (gauge, n), amount in np.ndenumerate(amounts)]
+    directory = spark.range(30).selectExpr("id AS cd_estacao", "'MT' AS state_code")
+    record = spark.createDataFrame(rows, ["cd_estacao", "month_start", "month_mm"])
+    leaking, *sound = sorted(homogeneity.break_points(record, directory).collect())
+    assert (leaking.break_month, leaking.shift_mm) == (months[36], pytest.approx(-40, abs=5))
+    assert leaking.p_value < 1e-6 < min(gauge.p_value for gauge in sound)
+
+
 def test_kriging_recovers_a_made_up_field(spark):
     chance = np.random.default_rng(6)
 

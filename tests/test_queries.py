@@ -14,6 +14,12 @@ from tests.support import assert_same, duckdb_result, land_all, plan_of
 
 STATED = [name for name in QUERIES if has_statement(name)]
 NEED_A_CATALOG = ["ingest_weather_stations", "ingest_weather_readings", "downloads_to_gold"]
+# The queries that describe tables, and so have rows even if those are empty.
+COUNT_COLUMNS = {
+    "warehouse_full_refresh": "row_count",
+    "warehouse_integrity": "checked",
+    "approx_raw_profile": "row_count",
+}
 
 
 def run_all(spark, data_dir, names, inspect=lambda rows: None):
@@ -84,7 +90,11 @@ def test_no_plan_has(on_awkward, plans, unscalable):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_CATALOG])
 def test_empty_tables(on_nothing, name):
-    assert all(row["row_count"] == 0 for row in on_nothing[name].result().to_pylist())
+    rows = on_nothing[name].result()
+    if name in COUNT_COLUMNS:
+        assert set(rows[COUNT_COLUMNS[name]].to_pylist()) == {0}
+    else:
+        assert not len(rows)
 
 
 @pytest.mark.parametrize("name", NEED_A_CATALOG)

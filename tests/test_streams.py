@@ -2,6 +2,7 @@
 
 import pytest
 
+from cropclimate.errors import MissingTableError
 from cropclimate.sources.folders import Folder
 from cropclimate.streaming import harvest, monitoring, rainfall, responses
 from cropclimate.streaming.runner import Pace
@@ -65,6 +66,18 @@ def test_shuffled_batches_with_stops(spark, tmp_path, name):
     assert_matches_sql(run(), name, data)
 
 
+def test_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(MissingTableError):
+        monitoring.detect_outages(spark, f"{tmp_path}/mistyped", f"{tmp_path}/out")
+
+
+def test_a_failure_ends_all_streams_of_a_running_job(spark, tmp_path):
+    data = land(tmp_path, READINGS, [("A", "2024-01-01", 1.0)])
+    with stopped_before("reading_lateness"):
+        monitoring.monitor_lateness(spark, data, f"{tmp_path}/out", Pace(every_seconds=1))
+    assert not spark.streams.active
+
+
 def test_rows_are_set_aside_once(spark, tmp_path):
     data = land(tmp_path, "raw_weather_station", [("A", "name", "MT")])
     land(

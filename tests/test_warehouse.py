@@ -2,7 +2,7 @@
 
 import pytest
 
-from cropclimate.errors import MissingTableError, RejectedInputError
+from cropclimate.errors import MissingTableError, ReconciliationError, RejectedInputError
 from cropclimate.operators import staging
 from cropclimate.plans import incremental, warehouse
 from cropclimate.sources.folders import Folder
@@ -101,6 +101,21 @@ def late_harvest(tmp_path, season, loaded):
     )
 
 
+def test_the_integrity_check_finds_damage(spark, raw, layers, tmp_path):
+    warehouse.full_refresh(spark, raw, *layers)
+    late_harvest(tmp_path, "2000/01", "2025-01-01")
+    warehouse.stage_production(spark, raw, layers[0])
+    gold = Folder(spark, layers[1])
+    gold.table("dim_crop").replace(gold.read("dim_crop").replace("milho", "café"))
+    with pytest.raises(ReconciliationError):
+        warehouse.check_warehouse(spark, *layers, strict=True)
+    assert tuples(gold.report("integrity").read().where("violations > 0")) == [
+        ("dim_crop", "unique_key", 2, 1),
+        ("fct_annual_production", "in_dim_crop", 3, 2),
+        ("fct_annual_production", "matches_staging", 3, 1),
+    ]
+
+
 def test_production_refresh_tells_what_it_did(spark, raw, layers, tmp_path):
     def refresh():
         fact = incremental.refresh_production(spark, raw, *layers)
