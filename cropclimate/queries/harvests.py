@@ -1,6 +1,7 @@
 """Queries on harvests and the farm survey."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropclimate.analytics import audits, crop_weather, harvests, revisions, survey
 from cropclimate.plans import marts
@@ -72,7 +73,8 @@ def survey_harvest_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def crop_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each farm-survey crop's nearest harvest crop by spelling."""
     raw = RawViews(spark, data_dir)
-    names = audits.crop_names(raw.harvest, raw.survey).select("source", "crop_name").distinct()
+    labels = audits.crop_names(raw.harvest, raw.survey)
+    names = labels.groupBy("source", "crop_name").agg(F.sum("row_count").alias("row_count"))
     return survey.match_crop_names(materialize(names))
 
 

@@ -1,6 +1,8 @@
 """Small operations on whichever Hadoop file system a location names (local, HDFS, S3, ...)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,13 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def short_lived_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a new folder under ``parent`` that is removed when the block ends."""
+        folder = self.make_temporary_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+            self._fs.cancelDeleteOnExit(self._path(folder))

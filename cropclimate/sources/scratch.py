@@ -1,8 +1,9 @@
 """Intermediate results, kept where every executor can reach them and none can lose them."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,15 +28,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return FileSystem(spark, parent).make_temporary_folder(parent, f"cropclimate-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+def short_lived_scratch(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """The same for one block only, for applications that never end."""
+    parent = _shared_folder(spark)
+    return FileSystem(spark, parent).short_lived_folder(parent, f"cropclimate-{purpose}")
+
+
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Write the rows to a new or a given scratch folder and read them back.
 
     This cuts their lineage in a way that survives lost executors. It also gives the planner
     their real size, so a later join broadcasts them only if they are small, and otherwise is a
     plain shuffle join whose hot keys adaptive execution can split.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
+    path = f"{scratch or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -142,10 +142,13 @@ class Table:
         self._publish(self._write(base.without(touched), rows, marks))
 
     def compact(self) -> None:
-        """Rewrite the table into few, evenly sized files after many small appends."""
+        """Rewrite the table into few, even files after many small appends; partitions stay."""
         base = self._current()
-        rows = self._rows(base).hint("rebalance")
-        self._publish(self._write(base.without(None), rows, base.marks))
+        if _UNPARTITIONED in base.folders:
+            self.replace(self._rows(base).hint("rebalance"), base.marks)
+        elif base.folders:
+            stored_in = F.regexp_extract("_metadata.file_path", rf"/{_PART}=(-?\d+)/[^/]*$", 1)
+            Table(self.spark, self.path, stored_in).replace(self._rows(base), base.marks)
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy."""

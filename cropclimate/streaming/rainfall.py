@@ -1,5 +1,7 @@
 """Streams that total rain as readings arrive, however late and however often."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ class _ReadingLog:
         arrived = batch.rows.withColumn("is_new", F.lit(True))
         if not self._table.exists():
             return arrived
-        touched = materialize(
+        touched = batch.materialize(
             rainfall.valid_readings(batch.rows)
             .selectExpr("*", f"explode(sequence({-days}, {days})) AS shift")
             .selectExpr("cd_estacao", "rain_date + shift AS rain_date")
@@ -97,7 +99,7 @@ def track_state_rainfall(
     def apply(batch: Batch) -> None:
         readings = batch.rows.join(states, "cd_estacao", "left")
         set_aside = readings.withColumn("reason", reason).where("reason IS NOT NULL")
-        located = Batch(readings.where("state_code IS NOT NULL"), batch.number)
+        located = replace(batch, rows=readings.where("state_code IS NOT NULL"))
         increments = _state_day_increments(log.around(located, 0))
         run_together(
             spark,

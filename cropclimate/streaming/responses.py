@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cropclimate.operators import feeds, history
 from cropclimate.plans.steps import run_together
 from cropclimate.sources.folders import Folder, spread_downloads
-from cropclimate.sources.scratch import cached, materialize
+from cropclimate.sources.scratch import cached
 from cropclimate.sources.tables import hash_bucket
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
@@ -54,7 +54,7 @@ def publish_station_changes(
                 lambda: batch.append_once(sightings, seen),
                 lambda: batch.append_once(quarantine, feeds.rejected_responses(judged)),
             )
-            stations = materialize(seen.select("cd_estacao").distinct())
+            stations = batch.materialize(seen.select("cd_estacao").distinct())
         known = sightings.read(sightings.partitions_of(stations)).join(stations, "cd_estacao")
         events.replace_keys(stations, history.status_events(known))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cropclimate.sources.scratch import materialize
+from cropclimate.sources.scratch import materialize, short_lived_scratch
 from cropclimate.sources.tables import Table
 
 _LAST_BATCH = "stream_batch"
@@ -48,6 +48,11 @@ class Batch:
 
     rows: DataFrame
     number: int
+    scratch: str
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """The rows, stored until the batch is done."""
+        return materialize(rows, self.scratch)
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
         """:meth:`Table.append`, unless the table already has this batch."""
@@ -60,7 +65,7 @@ class Batch:
         """:meth:`Table.merge`, unless the table already has this batch."""
         if self._is_new_to(table):
             # A merge into stored rows reads its changes twice: for their partitions, then in full.
-            changes = materialize(changes) if table.exists() else changes
+            changes = self.materialize(changes) if table.exists() else changes
             table.merge(changes, combine, {_LAST_BATCH: self.number})
 
     def _is_new_to(self, table: Table) -> bool:
@@ -80,12 +85,17 @@ def maintain(
     The checkpoint lies inside the table's folder, so the two cannot get out of step. Any
     ``companions`` run alongside.
     """
+
+    def process(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch(table.spark, "batch") as scratch:
+            apply(Batch(rows, number, scratch))
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/_checkpoint")
-        .foreachBatch(lambda rows, number: apply(Batch(rows, number)))
+        .foreachBatch(process)
     )
     pace.run(writer, *companions)
     if not table.exists():
-        apply(Batch(table.spark.createDataFrame([], stream.schema), -1))
+        process(table.spark.createDataFrame([], stream.schema), -1)
     return table.read()

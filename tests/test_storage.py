@@ -72,6 +72,8 @@ def test_merges_rewrite_only_the_partitions_they_touch(spark, tmp_path):
     assert ids(table.read()) == [0, 5, 10, 15, 16, 30]
     assert table.read({"0"}).inputFiles() == untouched
     assert ids(table.read({"2"})) == []
+    Table(spark, str(tmp_path)).compact()
+    assert ids(table.read({"1"})) == [10, 15, 16]
 
 
 def test_marks_survive_compaction_but_not_replacement(spark, tmp_path):

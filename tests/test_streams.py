@@ -1,5 +1,7 @@
 """Streams reach the same tables whatever the order of arrival, the batches and the stops."""
 
+from pathlib import Path
+
 import pytest
 
 from cropclimate.errors import MissingTableError
@@ -71,6 +73,12 @@ def test_a_missing_source_is_an_error(spark, tmp_path):
         monitoring.detect_outages(spark, f"{tmp_path}/mistyped", f"{tmp_path}/out")
 
 
+def test_a_source_without_files_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / READINGS).mkdir()
+    assert monitoring.detect_outages(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("cropclimate-batch-*"))
+
+
 def test_a_failure_ends_all_streams_of_a_running_job(spark, tmp_path):
     data = land(tmp_path, READINGS, [("A", "2024-01-01", 1.0)])
     with stopped_before("reading_lateness"):
