@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cropclimate.analytics.harvests import TONNE_NOISE, crop_failure_years, with_baselines
 from cropclimate.functions.numbers import correlation, snap_to_zero
+from cropclimate.functions.states import state_region
 from cropclimate.operators.gold import FACT_KEY
 
 STATE_YEAR = ["year", "state_code"]
@@ -38,7 +39,7 @@ def climate_panel(fact: DataFrame, climate_fact: DataFrame, seasons: DataFrame)
         .join(F.broadcast(following), STATE_YEAR, "left")
         .select(
             *FACT_KEY,
-            "region",
+            state_region("state_code").alias("region"),
             "production_ton",
             "yield_ton_per_ha",
             "yoy_change",

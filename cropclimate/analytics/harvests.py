@@ -89,11 +89,9 @@ def growth_decomposition(fact: DataFrame) -> DataFrame:
     """Each change in production from the calendar year before, split into area and yield parts."""
     tonnes, area, rate = map(F.col, ("production_ton", "harvested_area_ha", "yield_ton_per_ha"))
     before = F.col("before")
-
-    def amount(value: Column) -> Column:
-        return snap_to_zero(value, TONNE_NOISE)
-
-    change = amount(tonnes - before.production_ton)
+    change = snap_to_zero(tonnes - before.production_ton, TONNE_NOISE)
+    by_area = snap_to_zero((area - before.harvested_area_ha) * before.yield_ton_per_ha, TONNE_NOISE)
+    by_yield = snap_to_zero((rate - before.yield_ton_per_ha) * area, TONNE_NOISE)
     return (
         with_yields(fact)
         .withColumn("before", F.lag(F.struct("year", tonnes, area, rate)).over(series_by_year()))
@@ -102,10 +100,8 @@ def growth_decomposition(fact: DataFrame) -> DataFrame:
             *FACT_KEY,
             change.alias("change_ton"),
             (change / before.production_ton).alias("growth_rate"),
-            amount((area - before.harvested_area_ha) * before.yield_ton_per_ha).alias(
-                "area_effect_ton"
-            ),
-            amount((rate - before.yield_ton_per_ha) * area).alias("yield_effect_ton"),
+            by_area.alias("area_effect_ton"),
+            by_yield.alias("yield_effect_ton"),
         )
     )
 
@@ -161,17 +157,17 @@ def planting_shares(harvest: DataFrame) -> DataFrame:
 
     Covers the crops for which any label names a planting; planting 0 is the unnamed rest.
     """
-    plantings = (
-        staged_harvest(harvest.where(~has_null(*HARVEST_KEY)))
-        .groupBy(*FACT_KEY, planting_number("produto").alias("planting"))
+    keyed = harvest.where(~has_null(*HARVEST_KEY))
+    numbered = keyed.withColumn("planting", planting_number("produto"))
+    crops = staged_harvest(numbered.where("planting > 0")).select("crop_name").distinct()
+    all_plantings = F.sum("production_ton").over(Window.partitionBy(*FACT_KEY))
+    return (
+        staged_harvest(numbered)
+        .groupBy(*FACT_KEY, "planting")
         .agg(F.sum("production_ton").alias("production_ton"))
-    )
-    named = staged_harvest(
-        harvest.where(~has_null(*HARVEST_KEY) & (planting_number("produto") > 0))
-    )
-    share = F.col("production_ton") / F.sum("production_ton").over(Window.partitionBy(*FACT_KEY))
-    return plantings.join(named.select("crop_name").distinct(), "crop_name").select(
-        *plantings.columns, share.alias("share")
+        .join(crops, "crop_name")
+        .select(*FACT_KEY, "planting", "production_ton")
+        .withColumn("share", F.col("production_ton") / all_plantings)
     )
 
 

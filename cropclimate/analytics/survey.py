@@ -118,12 +118,9 @@ def match_crop_names(names: DataFrame) -> DataFrame:
     ``names`` has one row per ``source`` ('survey' or 'harvest') and ``crop_name``.
     """
     folded = F.translate("crop_name", _ACCENTED, _PLAIN).alias("text")
-    surveyed, harvested = (
-        names.where(f"source = '{source}' AND crop_name != ''").select(
-            F.expr("crop_name AS id"), folded
-        )
-        for source in ("survey", "harvest")
-    )
+    texts = names.where("crop_name != ''").select("source", F.expr("crop_name AS id"), folded)
+    surveyed = texts.where("source = 'survey'").drop("source")
+    harvested = texts.where("source = 'harvest'").drop("source")
     nearest = (
         similar_texts(surveyed, harvested)
         .groupBy(F.col("left_id").alias("survey_name"))

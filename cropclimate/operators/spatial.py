@@ -19,12 +19,12 @@ from cropclimate.sources.scratch import materialize
 SPOT = ["latitude", "longitude"]
 GRID_STEPS_PER_DEGREE = 2
 
-# Cubes of 2**24 m are wider than the Earth.
-_TOP_LEVEL = 24
+# The sides of the nested grids, in metres; the largest is wider than the Earth.
+_CUBE_SIDES = [2.0**level for level in range(-2, 25)]
 
 
 def _at_every_level(points: DataFrame) -> DataFrame:
-    sides = ", ".join(str(2**level) for level in range(1, _TOP_LEVEL + 1))
+    sides = ", ".join(f"{side}D" for side in _CUBE_SIDES)
     return in_cube(points.selectExpr("*", f"explode(array({sides})) AS side"), "side")
 
 
@@ -32,7 +32,7 @@ def _with_search_radius(spots: DataFrame, indexed: DataFrame, k: int, limit_m: f
     """Add a ``radius`` that surely holds each spot's k nearest candidates.
 
     Any cube around the spot with k candidates proves one: the way to the far corner of their
-    bounding box. Two metres are added for candidates that tie once distances are rounded.
+    bounding box. It is widened to take in all candidates that tie once rounded to whole metres.
     """
     full_cubes = (
         indexed.groupBy("side", *CUBE)
@@ -40,11 +40,12 @@ def _with_search_radius(spots: DataFrame, indexed: DataFrame, k: int, limit_m: f
         .where(F.col("candidates") >= k)
     )
     far_corner = vector_length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
+    proven = F.least(F.min(far_corner), F.lit(limit_m))
     return (
         _at_every_level(spots)
         .join(materialize(full_cubes), ["side", *CUBE], "left")
         .groupBy(*spots.columns)
-        .agg((F.least(F.min(far_corner), F.lit(limit_m)) + 2).alias("radius"))
+        .agg(F.when(proven < 0.499, 0.501).otherwise(proven + 1.001).alias("radius"))
     )
 
 
@@ -69,7 +70,7 @@ def nearest_to_spots(
         min(max_km * 1000, 2 * EARTH_RADIUS_M),
     )
     probes = in_cubes_within(
-        spots.selectExpr("*", "int(pow(2, ceil(log2(radius)))) AS side"), "radius", "side"
+        spots.selectExpr("*", "pow(2, ceil(log2(radius))) AS side"), "radius", "side"
     )
     others = indexed.select("side", *CUBE, F.struct("id", *SPOT, *AXES).alias("other"))
     by_distance = Window.partitionBy(*SPOT).orderBy("metres", "id")

@@ -52,11 +52,8 @@ def build_climate_panel(spark: SparkSession, raw_dir: str, gold_dir: str) -> Dat
         lambda: materialize(raw.seasons),
     )
     states, years = gold.dim_state(production), gold.dim_time(production)
-    panel = crop_weather.climate_panel(
-        gold.fct_annual_production(production, states, gold.dim_crop(production), years),
-        gold.fct_annual_climate(climate, states, years),
-        seasons,
-    )
+    climate_fact = materialize(gold.fct_annual_climate(climate, states, years))
+    panel = crop_weather.climate_panel(gold.production_measures(production), climate_fact, seasons)
     return Folder(spark, gold_dir).table("production_climate_panel").replace(panel)
 
 

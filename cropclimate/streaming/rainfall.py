@@ -1,7 +1,5 @@
 """Streams that total rain as readings arrive, however late and however often."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +8,11 @@ from cropclimate.analytics.rain_series import heavy_periods
 from cropclimate.analytics.stations import station_states
 from cropclimate.functions.dates import month_key
 from cropclimate.operators.keyed import greatest_per_key
-from cropclimate.plans.steps import meanwhile, run_together
+from cropclimate.plans.steps import meanwhile
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import materialize
+from cropclimate.sources.tables import Table
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
 ALERT_MM = 100
@@ -22,38 +21,28 @@ ALERT_DAYS = 3
 _STATION_DAY = ["cd_estacao", "rain_date"]
 
 
-class _ReadingLog:
-    """The valid readings of all earlier batches, by month: what tells a copy from a new reading."""
-
-    def __init__(self, target: Folder, name: str):
-        self._table = target.table(f"state/{name}", month_key("rain_date"))
+def _reading_log(target: Folder, name: str) -> Table:
+    """The valid readings of all batches, by month: what tells a copy from a new reading."""
+    return target.table(f"state/{name}", month_key("rain_date"))
 
-    def add(self, batch: Batch) -> None:
-        """Log the batch's valid readings."""
-        number = F.lit(batch.number).cast("bigint")
-        logged = rainfall.valid_readings(batch.rows).withColumn("batch", number)
-        batch.append_once(self._table, logged)
 
-    def around(self, batch: Batch, days: int) -> DataFrame:
-        """The batch's readings and earlier ones of their stations up to so many days from them.
+def _log_and_recall(log: Table, batch: Batch, readings: DataFrame, days: int) -> DataFrame:
+    """Log a batch's valid readings, and return them with the earlier ones that they bear on.
 
-        ``is_new`` marks those of the batch.
-        """
-        arrived = batch.rows.withColumn("is_new", F.lit(True))
-        if not self._table.exists():
-            return arrived
-        touched = batch.materialize(
-            rainfall.valid_readings(batch.rows)
-            .selectExpr("*", f"explode(sequence({-days}, {days})) AS shift")
-            .selectExpr("cd_estacao", "rain_date + shift AS rain_date")
-            .distinct()
-        )
-        earlier = (
-            self._table.read(self._table.partitions_of(touched))
-            .where(F.col("batch") < batch.number)
-            .join(touched, _STATION_DAY, "semi")
-        )
-        return arrived.union(earlier.select(*batch.rows.columns, F.lit(False)))
+    Those are the same stations' readings up to ``days`` away. ``is_new`` marks the batch's own.
+    """
+    valid, number = rainfall.valid_readings(readings), F.col("batch")
+    batch.append_once(log, valid.withColumn("batch", F.lit(batch.number).cast("bigint")))
+    if batch.number <= 0:
+        return log.read().select(*readings.columns, F.lit(True).alias("is_new"))
+    touched = batch.materialize(
+        valid.selectExpr("*", f"explode(sequence({-days}, {days})) AS shift")
+        .selectExpr("cd_estacao", "rain_date + shift AS rain_date")
+        .distinct()
+    )
+    months = log.read(log.partitions_of(touched)).withColumn("is_new", number == batch.number)
+    earlier = months.where(number < batch.number).join(touched, _STATION_DAY, "semi")
+    return months.where("is_new").unionByName(earlier).select(*readings.columns, "is_new")
 
 
 def _add_state_days(parts: DataFrame) -> DataFrame:
@@ -93,20 +82,15 @@ def track_state_rainfall(
     states = materialize(station_states(raw.directory))
     state_days = target.table("state_daily_rainfall", F.year("rain_date"))
     quarantine = target.quarantine("state_daily_rainfall")
-    log = _ReadingLog(target, "state_readings")
+    log = _reading_log(target, "state_readings")
     reason = F.coalesce(rainfall.invalid_reason(), F.when(F.isnull("state_code"), "no_state"))
 
     def apply(batch: Batch) -> None:
         readings = batch.rows.join(states, "cd_estacao", "left")
         set_aside = readings.withColumn("reason", reason).where("reason IS NOT NULL")
-        located = replace(batch, rows=readings.where("state_code IS NOT NULL"))
-        increments = _state_day_increments(log.around(located, 0))
-        run_together(
-            spark,
-            lambda: batch.merge_once(state_days, increments, _add_state_days),
-            lambda: batch.append_once(quarantine, set_aside),
-            lambda: log.add(located),
-        )
+        with meanwhile(spark, lambda: batch.append_once(quarantine, set_aside)):
+            same_days = _log_and_recall(log, batch, readings.where("state_code IS NOT NULL"), 0)
+            batch.merge_once(state_days, _state_day_increments(same_days), _add_state_days)
 
     stream = raw.read_stream("raw_weather_measurement", pace.files_per_batch)
     return maintain(state_days, stream, apply, pace).selectExpr(
@@ -128,16 +112,15 @@ def raise_heavy_rain_alerts(
     """
     target = Folder(spark, target_dir)
     alerts = target.table("heavy_rain_alerts", F.year("end_date"))
-    log = _ReadingLog(target, "alert_readings")
+    log = _reading_log(target, "alert_readings")
 
     def fullest(periods: DataFrame) -> DataFrame:
         return greatest_per_key(periods, ["cd_estacao", "end_date"], ["readings"])
 
     def apply(batch: Batch) -> None:
-        nearby = log.around(batch, ALERT_DAYS - 1)
+        nearby = _log_and_recall(log, batch, batch.rows, ALERT_DAYS - 1)
         periods = heavy_periods(rainfall.daily_totals(nearby), ALERT_DAYS, ALERT_MM)
-        with meanwhile(spark, lambda: log.add(batch)):
-            batch.merge_once(alerts, periods, fullest)
+        batch.merge_once(alerts, periods, fullest)
 
     stream = Folder(spark, raw_dir).read_stream("raw_weather_measurement", pace.files_per_batch)
     return maintain(alerts, stream, apply, pace)

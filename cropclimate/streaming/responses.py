@@ -56,7 +56,7 @@ def publish_station_changes(
             )
             stations = batch.materialize(seen.select("cd_estacao").distinct())
         known = sightings.read(sightings.partitions_of(stations)).join(stations, "cd_estacao")
-        events.replace_keys(stations, history.status_events(known))
+        events.replace_keys(stations, history.status_events(batch.materialize(known)))
 
     stream = Folder(spark, landing_dir).read_stream(feed.landing_table, pace.files_per_batch)
     return maintain(events, stream, apply, pace)

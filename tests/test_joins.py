@@ -42,7 +42,7 @@ def uneven_places():
     """A heap on one spot, crowds of several sizes, poles, date line and scattered points."""
     chance = np.random.default_rng(3)
     crowds = [
-        (-15, -50) + chance.normal(size=(60, 2)) * m * DEGREES_PER_METRE for m in (1, 400, 9e3)
+        (-15, -50) + chance.normal(size=(60, 2)) * m * DEGREES_PER_METRE for m in (0.1, 1, 400, 9e3)
     ]
     edges = [(90, 0), (90, 77), (89.999, -120), (-90, 0), (5, 180), (5, -180), (5.001, -179.999)]
     scattered = chance.uniform((-80, -180), (80, 180), (40, 2))

@@ -25,7 +25,7 @@ from cropclimate.queries import models
 from cropclimate.queries.duckdb_sql import statement
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import materialize
-from tests.support import assert_same, duckdb_result, tuples
+from tests.support import assert_same, duckdb_result, land_all, tuples
 
 KEY = ["year", "state_code", "crop_name"]
 
@@ -125,6 +125,17 @@ def test_risk_without_both_outcomes_is_their_rate(spark, outcomes, probability):
     assert tuples(spark.range(1).select(stored.probability())) == [(probability,)]
 
 
+@pytest.mark.parametrize("first_year", [2018, 2017, 2000])
+def test_a_single_series_without_rain_is_forecast(spark, tmp_path, first_year):
+    harvest = [
+        ("Soja", f"{year}/{year % 100:02d}", "MT", 1.0, None, 3.0 + year % 3 / 10)
+        for year in range(first_year, 2025)
+    ]
+    data = land_all(tmp_path / "raw", raw_crop_harvest=harvest)
+    forecasts = training.forecast_yields(spark, data, str(tmp_path))
+    assert tuples(forecasts, "predicted_yield") == [(pytest.approx(3.1, abs=0.25),)] * 2
+
+
 def test_imputation(spark, data, tmp_path):
     rows = training.complete_survey(spark, data, str(tmp_path)).toPandas()
     staged = exact("survey_annual_production", data)
