@@ -79,6 +79,7 @@ def yield_sensitivity(fact: DataFrame, seasons: DataFrame, min_pairs: int = 3) -
 def drought_exposure(fact: DataFrame, seasons: DataFrame, dry_ratio: float = 0.8) -> DataFrame:
     """How much of each crop grew in states with a dry season, and the tonnes that it cost."""
     shortfall = "greatest(baseline_yield * harvested_area_ha - production_ton, 0)"
+    dry_shortfall = F.expr(f"sum(if(is_dry, {shortfall}, 0))")
     return (
         with_rain_ratio(with_baselines(fact), seasons)
         .withColumn("is_dry", F.round("rain_ratio", 6) < dry_ratio)
@@ -88,8 +89,6 @@ def drought_exposure(fact: DataFrame, seasons: DataFrame, dry_ratio: float = 0.8
             F.count_if("is_dry").alias("dry_states"),
             F.expr("sum(if(is_dry, production_ton, 0)) AS exposed_ton"),
             F.expr("sum(if(is_dry, production_ton, 0)) / sum(production_ton) AS exposed_share"),
-            snap_to_zero(
-                F.expr(f"sum(if(is_dry, {shortfall}, 0))"), TONNE_NOISE
-            ).alias("shortfall_ton"),
+            snap_to_zero(dry_shortfall, TONNE_NOISE).alias("shortfall_ton"),
         )
     )

@@ -136,9 +136,11 @@ def extreme_indices(daily: DataFrame) -> DataFrame:
     by_amount = Window.partitionBy("cd_estacao", "is_wet").orderBy("rain_mm")
     all_alike = by_amount.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_very_wet = 100 * (F.rank().over(by_amount) - 1) >= 95 * F.count("*").over(all_alike)
-    days = daily.withColumns(
-        {"year": F.year("rain_date").cast("bigint"), "is_wet": is_wet(), "five_day_mm": five_day_mm}
-    ).withColumn("wet_in_year", F.when(is_wet(), F.col("year")))
+    days = (
+        daily.withColumns({"year": F.year("rain_date").cast("bigint"), "is_wet": is_wet()})
+        .withColumn("wet_in_year", F.when(is_wet(), F.col("year")))
+        .withColumn("five_day_mm", five_day_mm)
+    )
     return (
         with_run_length(days, "wet_in_year")
         .withColumn("is_very_wet", is_wet() & is_very_wet)

@@ -45,9 +45,10 @@ class LinearModel:
 
 
 def _fit(
-    estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[
-        str
-    ], label: Column
+    estimator: LinearRegression | LogisticRegression,
+    rows: DataFrame,
+    features: Sequence[str],
+    label: Column,
 ) -> LinearModel:
     examples = rows.select(
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),

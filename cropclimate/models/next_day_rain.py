@@ -71,9 +71,8 @@ def wet_probabilities(examples: DataFrame, model: DataFrame) -> DataFrame:
     )
     probability = _overall_rate(model).scalar()
     for wet_days, days in (("wet_days_anywhere", "days_anywhere"), ("wet_days", "days")):
-        probability = (F.zeroifnull(wet_days) + _PRIOR_DAYS * probability) / (
-            F.zeroifnull(days) + _PRIOR_DAYS
-        )
+        expected_wet = F.zeroifnull(wet_days) + _PRIOR_DAYS * probability
+        probability = expected_wet / (F.zeroifnull(days) + _PRIOR_DAYS)
     return (
         examples.where("is_test AND was_wet IS NOT NULL")
         .join(F.broadcast(by_weather), _WEATHER, "left")

@@ -31,6 +31,7 @@ def yield_trends(fact: DataFrame, min_years: int = 10) -> DataFrame:
     A series has one point per year, so it is small enough to be worked out within one row.
     """
     slope = F.regr_slope("yield_ton_per_ha", "year")
+    at_last_year = F.avg("yield_ton_per_ha") + slope * F.expr("max(year) - avg(year)")
     robust_slope = F.pandas_udf(_theil_sen_slopes, "double")(
         "points.year", "points.yield_ton_per_ha"
     )
@@ -43,9 +44,7 @@ def yield_trends(fact: DataFrame, min_years: int = 10) -> DataFrame:
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
             snap_to_zero(slope, _SLOPE_NOISE).alias("slope"),
-            (
-                F.avg("yield_ton_per_ha") + slope * F.expr("max(year) - avg(year)")
-            ).alias("trend_yield"),
+            at_last_year.alias("trend_yield"),
             F.collect_list(F.struct("year", "yield_ton_per_ha")).alias("points"),
         )
         .where(F.col("years") >= min_years)

@@ -29,9 +29,8 @@ def judge_workbooks(workbooks: DataFrame) -> DataFrame:
 
     The layout is bad unless each of the three measure sheets reaches down to its header row.
     """
-    is_html = F.col("content_type").contains("html") | F.startswith(
-        "leading_bytes", F.lit(_HTML_START)
-    )
+    starts_as_html = F.startswith("leading_bytes", F.lit(_HTML_START))
+    is_html = F.col("content_type").contains("html") | starts_as_html
     has_headers = " AND ".join(
         f"array_size(get(sheets, {index}).grid) > {TITLE_ROWS}"
         for index in range(len(SHEET_MEASURES))

@@ -18,7 +18,6 @@ MAX_EDITS = 2
 # pieces are cut instead, which gives the same number of signatures at any length.
 _LONGEST_SHORT_TEXT = 40
 _PIECES = 8
-_CROWD = 200
 
 
 def _rows(names: str, values: list[tuple[int, int]]) -> str:
@@ -60,7 +59,7 @@ def _signatures(texts: DataFrame) -> DataFrame:
     """Signatures of the texts of both sides, such that every close pair shares one.
 
     Long texts that differ only within a piece or two would all meet on one signature. Wherever
-    both sides crowd on one, it is given up and its texts are signed by character instead.
+    that would cost more than signing them by character, it is given up and they are signed so.
     """
     is_left, length = F.col("is_left"), F.length("text")
     slack = F.when(is_left, 0).otherwise(MAX_EDITS)
@@ -73,10 +72,11 @@ def _signatures(texts: DataFrame) -> DataFrame:
             _piece_signatures(long.where(~is_left), [(0, 0)])
         )
     )
+    partners = "least(count_if(is_left), count_if(NOT is_left))"
     crowded = materialize(
         by_piece.groupBy("signature")
-        .agg(F.least(F.count_if(is_left), F.count_if(~is_left)).alias("smaller_side"))
-        .where(F.col("smaller_side") > _CROWD)
+        .agg(F.expr(f"{partners} > pow(max(length(text)), 2) / {_PIECES} AS is_crowded"))
+        .where("is_crowded")
     )
     in_crowds = by_piece.join(crowded, "signature", "semi").select(*texts.columns).distinct()
     by_character = _character_signatures(short.union(in_crowds))

@@ -13,14 +13,10 @@ TRACKED = ("sg_estado", "tp_estacao", "cd_situacao", "vl_latitude", "vl_longitud
 
 def _hourly_runs(listings: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """Runs of equal observations within each station and hour, numbered by ``run_no``."""
+    moment, landing_order = ["cd_estacao", "fetched_at"], ["response_id", "element_no"]
+    sightings = listings.select(*moment, *landing_order, F.struct(*tracked).alias("seen"))
     observations = greatest_per_key(
-        listings.where("cd_estacao IS NOT NULL").select(
-            "cd_estacao", "fetched_at", "response_id", "element_no", F.struct(
-                *tracked
-            ).alias("seen")
-        ),
-        ["cd_estacao", "fetched_at"],
-        ["response_id", "element_no"],
+        sightings.where("cd_estacao IS NOT NULL"), moment, landing_order
     )
     in_hour = Window.partitionBy("cd_estacao", "hour").orderBy("fetched_at")
     return (

@@ -16,9 +16,9 @@ def spread_downloads(scan: DataFrame) -> DataFrame:
     Downloads compress so well that a scan of a few megabytes can hold gigabytes to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(
-        cores, scan.columns[0]
-    ) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    if scan.rdd.getNumPartitions() >= cores / 2:
+        return scan
+    return scan.repartition(cores, scan.columns[0])
 
 
 class Folder:

@@ -87,6 +87,7 @@ def monitor_lateness(
     )
     delay = F.col("delay_days")
     is_late = delay > ON_TIME_DAYS
+    late_months = F.collect_set(F.when(is_late, month_key("rain_date")))
     counts = delays.groupBy("load_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(delay.isNull()).alias("undated"),
@@ -94,9 +95,7 @@ def monitor_lateness(
         F.count_if(delay.between(0, ON_TIME_DAYS)).alias("on_time"),
         F.count_if(is_late).alias("late"),
         F.max(delay).alias("max_delay_days"),
-        F.size(
-            F.collect_set(F.when(is_late, month_key("rain_date")))
-        ).cast("bigint").alias("reopened_months"),
+        F.size(late_months).cast("bigint").alias("reopened_months"),
     )
 
     def apply(batch: Batch) -> None:

@@ -62,9 +62,8 @@ def test_raw_profile(spark, data):
     rows = quality.approx_raw_profile(spark, data).collect()
     assert len(rows) == 38
     for row in rows:
-        column = duckdb_result(
-            f"SELECT {row.column_name} FROM {row.table_name}", data
-        )[0].to_pandas()
+        selected = duckdb_result(f"SELECT {row.column_name} FROM {row.table_name}", data)
+        column = selected[0].to_pandas()
         values = column[np.isfinite(column)] if column.dtype == float else column.dropna()
         assert (row.row_count, row.null_count) == (len(column), len(column) - len(values))
         assert row.distinct_values == pytest.approx(values.nunique(), rel=0.05, abs=2)

@@ -37,9 +37,8 @@ def landing(tmp_path_factory):
 def test_validation_quarantines_content_and_counts_verdicts(spark, landing, tmp_path):
     ingest.validate_downloads(spark, landing, str(tmp_path))
     raw = Folder(spark, tmp_path)
-    assert tuples(
-        raw.quarantine("station_responses").read(), "body", "verdict"
-    ) == [("[{", "bad_json")]
+    rejected = raw.quarantine("station_responses").read()
+    assert tuples(rejected, "body", "verdict") == [("[{", "bad_json")]
     assert tuples(raw.report("download_verdicts").read().where("verdict != 'ok'")) == [
         ("reading", "http_error", 1),
         ("station", "bad_json", 1),
@@ -56,9 +55,8 @@ def test_the_workbook_load_replaces_or_appends(spark, landing, tmp_path):
     raw = Folder(spark, tmp_path)
     assert counts == [3, 6, 3]
     assert tuples(raw.report("raw_crop_harvest").read()) == [("Milho", 1), ("Soja", 2), (None, 3)]
-    assert tuples(
-        raw.quarantine("crop_workbooks").read(), "workbook_id", "verdict"
-    ) == [(2, "html")]
+    rejected = raw.quarantine("crop_workbooks").read()
+    assert tuples(rejected, "workbook_id", "verdict") == [(2, "html")]
 
 
 def test_the_weather_load_reports_stations_without_history(spark, landing, tmp_path):

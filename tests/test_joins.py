@@ -116,9 +116,8 @@ def test_similar_texts_miss_no_pair(spark):
             place = chance.choice(
                 [0, len(text), chance.randrange(len(text) + 1)] + [len(text) // 2]
             )
-            text = text[:place] + chance.choice(["", "a", "ç", "🌽"]) + text[
-                place + chance.randrange(2) :
-            ]
+            inserted, removed = chance.choice(["", "a", "ç", "🌽"]), chance.randrange(2)
+            text = text[:place] + inserted + text[place + removed :]
         return text
 
     lengths = [1, 2, 3, 9, 20, 38, 39, 40, 41, 42, 43, 47, 64, 300]

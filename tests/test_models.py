@@ -90,9 +90,8 @@ def test_failure_risk(spark, data, tmp_path):
     rows = training.rate_failure_risk(spark, data, str(tmp_path)).toPandas().sort_values(KEY)
     seasons = exact("state_season_rainfall", data).dropna(subset="rain_ratio")
     expected = exact("crop_failure_years", data).merge(seasons).sort_values(KEY)
-    assert rows[
-        [*KEY, "is_failure"]
-    ].values.tolist() == expected[[*KEY, "is_failure"]].values.tolist()
+    labelled = [*KEY, "is_failure"]
+    assert rows[labelled].values.tolist() == expected[labelled].values.tolist()
     assert rows.failure_probability.between(0, 1).all()
     for split in report(spark, tmp_path, "failure_risk").query("failures >= 30").itertuples():
         by_outcome = rows[rows.split == split.split].groupby("is_failure").failure_probability
@@ -107,9 +106,8 @@ def test_a_harvest_does_not_inform_its_own_risk(sample):
     seasons = materialize(sample.seasons)
 
     def features(fact):
-        return harvest_outlook.risk_examples(fact, seasons).where(
-            "year <= 2023"
-        ).drop("is_failure").toArrow()
+        examples = harvest_outlook.risk_examples(fact, seasons)
+        return examples.where("year <= 2023").drop("is_failure").toArrow()
 
     halved = F.expr("if(year >= 2023, production_ton / 2, production_ton)")
     assert_same(features(sample.fact.withColumn("production_ton", halved)), features(sample.fact))
@@ -204,9 +202,8 @@ def test_a_days_rain_does_not_inform_its_forecast(sample):
 
 
 def test_regimes(spark, data, tmp_path):
-    rows = training.find_rainfall_regimes(
-        spark, data, str(tmp_path)
-    ).toPandas().set_index("cd_estacao").sort_index()
+    members = training.find_rainfall_regimes(spark, data, str(tmp_path))
+    rows = members.toPandas().set_index("cd_estacao").sort_index()
     months = exact("station_monthly_rainfall", data)
     means = months.pivot_table("month_mm", "cd_estacao", months.month_start.dt.month).dropna()
     profiles = means.div(means.sum(axis=1), axis=0).dropna()
@@ -230,11 +227,8 @@ def test_regimes_do_not_depend_on_partitioning(spark, distinct):
     profiles = spark.createDataFrame(
         rows, "cd_estacao string, annual_mm double, profile array<double>"
     )
-    first, second = (
-        tuples(
-            regimes.cluster_profiles(materialize(profiles.repartition(n))), "cd_estacao", "regime"
-        ) for n in (1, 7)
-    )
+    stored = [materialize(profiles.repartition(n)) for n in (1, 7)]
+    first, second = (tuples(regimes.cluster_profiles(s), "cd_estacao", "regime") for s in stored)
     assert first == second
     assert {regime for _, regime in first} == set(range(min(distinct, 5)))
 
@@ -245,9 +239,8 @@ def test_drought_index(spark, data):
         exact("station_directory", data)
     )
     fitted = 0
-    for (state, month), pool in months.groupby(
-        ["state_code", months.month_start.dt.month]
-    ).month_mm:
+    pools = months.groupby(["state_code", months.month_start.dt.month]).month_mm
+    for (state, month), pool in pools:
         positive = pool[pool > 0]
         gap = math.log(positive.mean()) - np.log(positive).mean() if len(positive) >= 5 else 0
         if gap <= 0.001:
@@ -262,9 +255,8 @@ def test_drought_index(spark, data):
             (shape, positive.mean() / shape)
         )
         x = row.month_mm / row.gamma_scale_mm + np.geomspace(1e-12, 2000, 100_000)
-        above = np.trapezoid(
-            np.exp((shape - 1) * np.log(x) - x - math.lgamma(shape)), x
-        ) if row.month_mm else 1
+        density = np.exp((shape - 1) * np.log(x) - x - math.lgamma(shape))
+        above = np.trapezoid(density, x) if row.month_mm else 1
         assert row.probability == pytest.approx(1 - above * len(positive) / len(pool), abs=1e-6)
     assert len(rows) == fitted
     quantiles = rows.probability.clip(1e-9, 1 - 1e-9).map(statistics.NormalDist().inv_cdf)
@@ -306,9 +298,8 @@ def test_kriging_recovers_a_made_up_field(spark):
         return 150 + 50 * np.sin(latitude / 2 + month) * np.cos(longitude / 2) + 0.04 * altitude_m
 
     places = chance.uniform((-20, -55, 0), (-12, -47, 1000), (300, 3))
-    stations = pd.DataFrame(
-        places, columns=["latitude", "longitude", "altitude_m"]
-    ).reset_index(names="cd_estacao")
+    stations = pd.DataFrame(places, columns=["latitude", "longitude", "altitude_m"])
+    stations["cd_estacao"] = stations.index
     months = pd.concat(
         stations[["cd_estacao"]].assign(
             month_start=pd.Timestamp(2024, month, 1).date(),
