@@ -81,24 +81,24 @@ def fct_annual_production(
     return _with_labels(production_measures(production), states, crops, years)
 
 
-def refreshed_series(
+def changed_facts(
     production: DataFrame, increment: DataFrame, fact: DataFrame, *dimensions: DataFrame
 ) -> DataFrame:
-    """The new fact rows of the series that a staged increment touches.
+    """The rows that a staged increment adds to or changes in the production fact.
 
     ``production`` and the state, crop and time dimensions already include the increment;
-    ``fact`` does not. ``refresh_action`` is 'inserted', 'updated', 'shifted' where only the
-    earlier year behind ``yoy_change`` changed, or 'untouched'.
+    ``fact`` does not. Only the series it touches are recomputed. ``refresh_action`` is
+    'inserted', 'updated', or 'shifted' where only the earlier year behind ``yoy_change`` changed.
     """
     key = list(FACT_KEY)
     changes = increment.join(fact.selectExpr(*key, "'updated' AS change"), key, "left").selectExpr(
         *key, "coalesce(change, 'inserted') AS change"
     )
     follows_change = F.lag("change").over(series_by_year()).isNotNull()
-    action = F.coalesce("change", F.when(follows_change, "shifted").otherwise("untouched"))
+    action = F.coalesce("change", F.when(follows_change, "shifted"))
     measures = production_measures(production.join(increment, list(SERIES_KEY), "semi"))
     marked = measures.join(changes, key, "left").withColumn("refresh_action", action)
-    return _with_labels(marked.drop("change"), *dimensions)
+    return _with_labels(marked.where("refresh_action IS NOT NULL").drop("change"), *dimensions)
 
 
 def fct_annual_climate(climate: DataFrame, states: DataFrame, years: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from cropclimate.sources import requests as request_tables
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.requests import HISTORY_END, HISTORY_START
 from cropclimate.sources.scratch import materialize, scratch_folder
-from cropclimate.sources.tables import Table, hash_bucket
+from cropclimate.sources.tables import Table
 from cropclimate.sources.web import Service, send
 from cropclimate.sources.workbooks import (
     Decoder,
@@ -57,7 +57,8 @@ def _send_and_land(
     if not waves:
         return
     last_id = _landed(landing, name).agg(F.max("response_id")).first()[0] or 0
-    queue = Table(spark, scratch_folder(spark, "requests"), hash_bucket("request_path", waves))
+    wave_of_request = F.pmod(F.xxhash64("request_path"), waves)
+    queue = Table(spark, scratch_folder(spark, "requests"), wave_of_request)
     queue.replace(requests.withColumn("response_id", F.monotonically_increasing_id() + last_id + 1))
     body = F.make_valid_utf8(F.col("content").cast("string"))
     for wave in range(waves):

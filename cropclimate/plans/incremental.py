@@ -11,12 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropclimate.functions.seasons import decade
 from cropclimate.operators import gold as star
 from cropclimate.operators import staging as stage
 from cropclimate.plans.steps import run_together
 from cropclimate.plans.warehouse import DIMENSIONS, build_dimensions
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.tables import Table, hash_bucket
+from cropclimate.sources.scratch import materialize
+from cropclimate.sources.tables import Table
 
 _THROUGH = "loaded_through"
 _AFTER = "loaded_after"
@@ -47,13 +49,14 @@ def _append_unread(table: Table, rows: DataFrame, through: int) -> None:
 
 
 class _ProductionTables:
-    """Production staging and its fact, partitioned by crop so that a series stays together."""
+    """Production staging and its fact, by decade: increments mostly concern recent seasons."""
 
     def __init__(self, spark: SparkSession, staging_dir: str, gold_dir: str):
         self.spark = spark
         self.staging, self.gold = Folder(spark, staging_dir), Folder(spark, gold_dir)
-        self.production = self.staging.table("stg_production", hash_bucket("crop_name"))
-        self.fact = self.gold.table("fct_annual_production", hash_bucket("crop_name"))
+        by_decade = F.zeroifnull(decade(F.col("year")))
+        self.production = self.staging.table("stg_production", by_decade)
+        self.fact = self.gold.table("fct_annual_production", by_decade)
         self.increment = self.staging.table("production_increment")
 
     def loaded_through(self) -> int | None:
@@ -96,14 +99,11 @@ class _ProductionTables:
         run_together(
             self.spark, add_to_staging, *(partial(add_members, name) for name in DIMENSIONS)
         )
-        touched = self.fact.partitions_of(increment)
-        series = star.refreshed_series(
-            self.production.read(touched),
-            increment,
-            self.fact.read(touched),
-            *map(self.gold.read, DIMENSIONS),
-        ).withColumn(_THROUGH, F.lit(through).cast("bigint"))
-        self.fact.replace_keys(increment.select(*star.SERIES_KEY), series, {_THROUGH: through})
+        stored = self.fact.read(self.fact.partitions_of(increment))
+        dimensions = map(self.gold.read, DIMENSIONS)
+        changed = star.changed_facts(self.production.read(), increment, stored, *dimensions)
+        changed = materialize(changed.withColumn(_THROUGH, F.lit(through).cast("bigint")))
+        self.fact.replace_keys(changed.select(*star.FACT_KEY), changed, {_THROUGH: through})
 
 
 def refresh_production(

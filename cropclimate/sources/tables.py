@@ -35,11 +35,6 @@ _PART = "part"
 _UNPARTITIONED = "all"
 
 
-def hash_bucket(column: str, buckets: int = 16) -> Column:
-    """A partitioning for keys that have no natural ranges, such as crops or station codes."""
-    return F.pmod(F.xxhash64(column), buckets)
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -58,7 +53,7 @@ class Table:
     """A table at a path.
 
     ``partition_by`` is a non-null whole-number expression with few distinct values, such as a
-    month or a hash bucket. It lets a merge read and rewrite only the partitions it touches. All
+    month or a decade. It lets a merge read and rewrite only the partitions it touches. All
     writers of a table must use the same expression; readers need none.
     """
 

@@ -6,7 +6,6 @@ from cropclimate.operators import feeds, history
 from cropclimate.plans.steps import run_together
 from cropclimate.sources.folders import Folder, spread_downloads
 from cropclimate.sources.scratch import cached
-from cropclimate.sources.tables import hash_bucket
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
 
@@ -38,8 +37,8 @@ def publish_station_changes(
     derived again from its stored sightings.
     """
     target, feed = Folder(spark, target_dir), feeds.STATIONS
-    events = target.table("station_events", hash_bucket("cd_estacao"))
-    sightings = target.table("state/station_sightings", hash_bucket("cd_estacao"))
+    events = target.table("station_events")
+    sightings = target.table("state/station_sightings")
     quarantine = target.quarantine("station_events")
 
     def apply(batch: Batch) -> None:
@@ -55,8 +54,8 @@ def publish_station_changes(
                 lambda: batch.append_once(quarantine, feeds.rejected_responses(judged)),
             )
             stations = batch.materialize(seen.select("cd_estacao").distinct())
-        known = sightings.read(sightings.partitions_of(stations)).join(stations, "cd_estacao")
-        events.replace_keys(stations, history.status_events(batch.materialize(known)))
+        known = batch.materialize(sightings.read().join(stations, "cd_estacao"))
+        events.replace_keys(stations, history.status_events(known))
 
     stream = Folder(spark, landing_dir).read_stream(feed.landing_table, pace.files_per_batch)
     return maintain(events, stream, apply, pace)

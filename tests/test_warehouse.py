@@ -1,5 +1,7 @@
 """Staging and gold against results worked out by hand, and their refreshes."""
 
+from pathlib import Path
+
 import pytest
 
 from cropclimate.errors import MissingTableError, ReconciliationError, RejectedInputError
@@ -130,6 +132,17 @@ def test_production_refresh_tells_what_it_did(spark, raw, layers, tmp_path):
     assert set(refresh().values()) == {"untouched"}
 
 
+def test_production_refresh_rewrites_only_the_decades_that_change(spark, raw, layers, tmp_path):
+    def files():
+        return set(incremental.refresh_production(spark, raw, *layers).inputFiles())
+
+    late_harvest(tmp_path, "1984/85", "2024-06-01")
+    before = files()
+    late_harvest(tmp_path, "1994/95", "2024-07-01")
+    kept = {Path(file).parent.name for file in before & files()}
+    assert kept == {"part=1980", "part=2120"}
+
+
 def test_production_refresh_survives_a_stop_at_every_step(spark, raw, layers, tmp_path):
     with stopped_before("fct_annual_production"):
         incremental.refresh_production(spark, raw, *layers)
