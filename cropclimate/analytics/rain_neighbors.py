@@ -51,10 +51,12 @@ def _neighbor_days(
     """
     gauges = station_places(directory).join(months.select("cd_estacao").distinct(), "cd_estacao")
     of_rank = [f"FILTER (WHERE neighbor_rank = {n + 1})" for n in range(k)]
+    # Mostly dry months are tiny on disk, so Spark would broadcast far more than it reckons.
+    their_months = months.withColumnRenamed("cd_estacao", "neighbor_code").hint("merge")
     around = (
         nearest_stations(gauges, k, max_km)
         .withColumn("weight", inverse_distance_weight("distance_km"))
-        .join(months.withColumnRenamed("cd_estacao", "neighbor_code"), "neighbor_code")
+        .join(their_months, "neighbor_code")
         .groupBy(*_STATION_MONTH)
         .agg(
             *(F.expr(f"first(rain) {rank} AS month_{n}") for n, rank in enumerate(of_rank)),

@@ -1,5 +1,7 @@
 """From raw readings to rain per station and day, month, year and growing season."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,8 +71,14 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_rainfall(readings: DataFrame) -> DataFrame:
-    """Rain per station and observed day, to three decimals: the base of all rainfall analyses."""
+def daily_rainfall(readings: DataFrame, months: Sequence[int] | None = None) -> DataFrame:
+    """Rain per station and observed day, to three decimals: the base of all rainfall analyses.
+
+    A seasonal analysis can name its calendar ``months``, so that the others are never shuffled.
+    """
+    if months is not None:
+        month_text = F.substring("measurement_date", 6, 2)
+        readings = readings.where(month_text.isin([f"{month:02d}" for month in months]))
     return daily_totals(readings).withColumn("rain_mm", F.round("rain_mm", 3))
 
 

@@ -11,7 +11,16 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from cropclimate.errors import CropClimateError
-from cropclimate.plans import fetch, incremental, ingest, marts, training, upserts, warehouse
+from cropclimate.plans import (
+    fetch,
+    housekeeping,
+    incremental,
+    ingest,
+    marts,
+    training,
+    upserts,
+    warehouse,
+)
 from cropclimate.queries.catalog import QUERIES
 from cropclimate.sources.tables import Table
 from cropclimate.sources.web import Service
@@ -60,6 +69,7 @@ JOBS = (
     rainfall.raise_heavy_rain_alerts,
     monitoring.detect_outages,
     monitoring.monitor_lateness,
+    housekeeping.compact_table,
 )
 
 
@@ -155,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
     )
     try:
-        job(builder.appName("cropclimate").getOrCreate(), **arguments).show(truncate=40)
+        job(builder.appName("cropclimate").getOrCreate(), **arguments).show(truncate=False)
     except CropClimateError as error:
         logger.error("%s", error)
         return 1

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+GROWING_MONTHS = (10, 11, 12, 1, 2, 3)
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -35,7 +36,7 @@ def dekad(date: Column | str) -> Column:
 
 def in_growing_season(date: Column | str) -> Column:
     """Whether the date lies in October to March."""
-    return ~F.month(date).between(4, 9)
+    return F.month(date).isin(*GROWING_MONTHS)
 
 
 def season_year(date: Column | str) -> Column:

@@ -65,8 +65,10 @@ def _versions(listings: DataFrame, tracked: Sequence[str]) -> DataFrame:
     runs are found hour by hour, and only one summary row per hour is chained along the station.
     """
     runs = _hourly_runs(listings, tracked)
+    # Every run has its hour. An inner join would add a null filter to one side only, and so keep
+    # Spark from computing the runs once for both.
     return (
-        runs.join(_hour_links(runs), ["cd_estacao", "hour"])
+        runs.join(_hour_links(runs), ["cd_estacao", "hour"], "left")
         .groupBy("cd_estacao", F.expr("int(earlier_versions + run_no) AS version_no"), "seen")
         .agg(
             F.min("valid_from").alias("valid_from"),

@@ -21,6 +21,11 @@ def without_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return rows.where(has_null(*key)).withColumn("reason", F.lit("null_key"))
 
 
+def with_origin(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with the id of the download they came from; null where that was not recorded."""
+    return rows if column in rows.columns else rows.withColumn(column, F.lit(None).cast("bigint"))
+
+
 def _both_sides(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored and incoming rows in one frame, told apart by ``is_incoming``."""
     return stored.withColumn("is_incoming", F.lit(False)).unionByName(

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate.errors import EmptyCatalogError
-from cropclimate.operators import downloads, feeds, sheets
+from cropclimate.operators import downloads, feeds, merges, sheets
 from cropclimate.operators.keyed import stack
 from cropclimate.plans.steps import logger, publish_report, quarantining, run_together
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.requests import HISTORY_END, HISTORY_START, history_requests
 from cropclimate.sources.scratch import cached, materialize
+from cropclimate.sources.tables import Table
 
 WORKBOOKS = "crop_workbooks"
+HARVEST = "raw_crop_harvest"
 
 
 def _row_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -34,6 +36,14 @@ def current_workbook_rows(judged: DataFrame) -> DataFrame:
     return sheets.harvest_rows(downloads.newest_usable(judged, ["produto"], "workbook_id"))
 
 
+def appendable_harvest(raw: Folder, target: Folder) -> Table:
+    """The target's harvest table; if it is new, it starts with the rows stored in ``raw``."""
+    table = target.table(HARVEST)
+    if not table.exists():
+        table.replace(merges.with_origin(raw.read(HARVEST), "workbook_id"))
+    return table
+
+
 def validate_downloads(spark: SparkSession, landing_dir: str, raw_dir: str) -> DataFrame:
     """Judge every download of all four feeds; store and return the verdicts."""
     landing, raw = Folder(spark, landing_dir), Folder(spark, raw_dir)
@@ -66,12 +76,13 @@ def load_crop_workbooks(
     """
     raw = Folder(spark, raw_dir)
     judged = downloads.judge_workbooks(Folder(spark, landing_dir).read(WORKBOOKS))
-    table = raw.table("raw_crop_harvest")
-    write = table.append if append else table.replace
     with quarantining(raw, WORKBOOKS, downloads.rejected(judged), strict):
-        write(current_workbook_rows(judged))
-    stored = table.read()
-    publish_report(raw, "raw_crop_harvest", _row_counts(stored, "produto"))
+        if append and raw.has(HARVEST):
+            appendable_harvest(raw, raw).append(current_workbook_rows(judged))
+        else:
+            raw.table(HARVEST).replace(current_workbook_rows(judged))
+    stored = raw.read(HARVEST)
+    publish_report(raw, HARVEST, _row_counts(stored, "produto"))
     return stored
 
 

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from cropclimate.functions.dates import leading_date, month_key
 from cropclimate.operators import downloads, feeds, merges, sheets
-from cropclimate.plans.ingest import WORKBOOKS, current_workbook_rows, parsed_responses
+from cropclimate.plans.ingest import (
+    WORKBOOKS,
+    appendable_harvest,
+    current_workbook_rows,
+    parsed_responses,
+)
 from cropclimate.plans.steps import quarantining, run_together
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import materialize
@@ -51,11 +56,6 @@ _STATIONS = _KeyedTable(
 _SURVEY = _KeyedTable("current_survey", "raw_ibge_pam", merges.SURVEY_KEY, merges.current_survey)
 
 
-def _with_origin(rows: DataFrame, column: str) -> DataFrame:
-    """The rows with the id of the download they came from; null where that was not recorded."""
-    return rows if column in rows.columns else rows.withColumn(column, F.lit(None).cast("bigint"))
-
-
 def _incoming_rows(landing: Folder, target: Folder, feed: feeds.Feed) -> DataFrame:
     with parsed_responses(landing, target, feed) as responses:
         return materialize(feeds.current_rows(responses, feed))
@@ -84,12 +84,10 @@ def append_new_workbooks(
 
     The table ``loaded_workbooks`` records which those are.
     """
-    target, name = Folder(spark, target_dir), "raw_crop_harvest"
-    table = target.table(name)
+    target = Folder(spark, target_dir)
     judged = downloads.judge_workbooks(Folder(spark, landing_dir).read_downloads(WORKBOOKS))
     with quarantining(target, WORKBOOKS, downloads.rejected(judged)):
-        if not table.exists():
-            table.replace(_with_origin(Folder(spark, raw_dir).read(name), "workbook_id"))
+        table = appendable_harvest(Folder(spark, raw_dir), target)
         _append_once(downloads.usable(judged), table, target.table("loaded_workbooks"))
     return table.read()
 
@@ -134,7 +132,7 @@ def backfill_readings(
     def start() -> None:
         stored = table.read() if table.exists() else Folder(spark, raw_dir).read(feed.raw_table)
         if not table.exists() or "response_id" not in stored.columns:
-            table.replace(_with_origin(stored, "response_id"))
+            table.replace(merges.with_origin(stored, "response_id"))
 
     def parse() -> DataFrame:
         with parsed_responses(Folder(spark, landing_dir), target, feed) as responses:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cropclimate.analytics import rainfall
 from cropclimate.analytics.stations import station_directory
 from cropclimate.analytics.survey import annual_production
+from cropclimate.functions.dates import GROWING_MONTHS
 from cropclimate.operators.gold import production_measures
 from cropclimate.operators.staging import stg_production
 from cropclimate.sources.folders import Folder
@@ -68,4 +69,5 @@ class RawViews(Folder):
     @cached_property
     def seasons(self) -> DataFrame:
         """Growing-season rain per state and harvest year."""
-        return rainfall.state_season_rainfall(self.daily, self.directory)
+        growing = rainfall.daily_rainfall(self.readings, GROWING_MONTHS)
+        return rainfall.state_season_rainfall(growing, self.directory)

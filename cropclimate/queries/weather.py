@@ -75,7 +75,9 @@ def rainfall_extreme_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rainy_season_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start of the rains per station and year, and the false starts before it."""
-    return rain_series.rainy_season_onset(RawViews(spark, data_dir).daily)
+    september_to_january = (9, 10, 11, 12, 1)
+    daily = rainfall.daily_rainfall(RawViews(spark, data_dir).readings, september_to_january)
+    return rain_series.rainy_season_onset(daily)
 
 
 def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:

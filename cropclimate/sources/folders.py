@@ -25,8 +25,8 @@ class Folder:
     """Finds tables by name under one location.
 
     A table is either one that this library wrote, or plain Parquet (a file or a folder) called
-    ``<name>`` or ``<name>.parquet``. Rows that a job sets aside go to ``quarantine/<name>``, and
-    its summaries to ``reports/<name>``.
+    ``<name>`` or ``<name>.parquet``; the former takes precedence. Rows that a job sets aside go to
+    ``quarantine/<name>``, and its summaries to ``reports/<name>``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -75,10 +75,17 @@ class Folder:
             raise SchemaMismatchError(f"{name} in {self.path} lacks {', '.join(wrong)}")
 
     def _plain_locations(self, name: str) -> list[str]:
-        """Where plain Parquet of this name lies; the remains of a failed first write are none."""
+        """Where plain Parquet of this name lies, unless a versioned table has taken its place."""
         files = FileSystem(self.spark, self.path)
+
+        def is_plain(path: str) -> bool:
+            if files.exists(f"{path}/{DATA_FOLDER}"):
+                # A first versioned write failed here; what was there before still counts.
+                return any(name[0] not in "._" for name in files.names(path))
+            return files.exists(path)
+
         candidates = [f"{self.path}/{name}", f"{self.path}/{name}.parquet"]
-        return [p for p in candidates if files.exists(p) and not files.exists(f"{p}/{DATA_FOLDER}")]
+        return [] if self.table(name).exists() else list(filter(is_plain, candidates))
 
     def _read(self, name: str, schema: str | None) -> DataFrame:
         table = self.table(name)

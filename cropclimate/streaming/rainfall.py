@@ -33,7 +33,7 @@ def _log_and_recall(log: Table, batch: Batch, readings: DataFrame, days: int) ->
     """
     valid, number = rainfall.valid_readings(readings), F.col("batch")
     batch.append_once(log, valid.withColumn("batch", F.lit(batch.number).cast("bigint")))
-    if batch.number <= 0:
+    if batch.is_first:
         return log.read().select(*readings.columns, F.lit(True).alias("is_new"))
     touched = batch.materialize(
         valid.selectExpr("*", f"explode(sequence({-days}, {days})) AS shift")

@@ -50,6 +50,11 @@ class Batch:
     number: int
     scratch: str
 
+    @property
+    def is_first(self) -> bool:
+        """Whether no rows came before this batch."""
+        return self.number <= 0
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """The rows, stored until the batch is done."""
         return materialize(rows, self.scratch)
@@ -97,5 +102,6 @@ def maintain(
     )
     pace.run(writer, *companions)
     if not table.exists():
+        # Nothing has arrived yet; an empty batch ahead of Spark's first creates the tables.
         process(table.spark.createDataFrame([], stream.schema), -1)
     return table.read()

@@ -24,6 +24,16 @@ def test_a_job_that_stops_reports_why(raw, tmp_path, caplog):
     assert cli.main(command) == 0
 
 
+def test_compaction_lists_what_may_be_removed(spark, tmp_path, capsys):
+    table = Folder(spark, tmp_path).table("numbers")
+    command = ["compact-table", "--table-dir", table.path]
+    assert cli.main(command) == 1
+    table.append(spark.range(3))
+    assert cli.main(command) == 0
+    (unused,) = table.unused_folders()
+    assert unused in capsys.readouterr().out
+
+
 def test_a_stream_takes_its_pace(spark, raw, tmp_path):
     locations = ["--raw-dir", raw, "--target-dir", str(tmp_path)]
     assert cli.main(["track-national-estimates", *locations, "--files-per-batch", "1"]) == 0

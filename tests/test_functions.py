@@ -114,6 +114,19 @@ def test_strict_functions_fail(spark, function, given):
         evaluate(spark, lambda column: function(column, strict=True), [(given,)], "given string")
 
 
+def test_both_readings_of_every_regular_season_agree(spark):
+    labels = spark.range(1_000_000).selectExpr(
+        "id DIV 100 AS start",
+        "id % 100 AS ending",
+        "format_string('%04d/%02d', start, ending) AS label",
+    )
+    years = labels.withColumns(
+        {"strict": seasons.harvest_year("label"), "staged": seasons.staged_year("label")}
+    )
+    is_right = "strict = staged AND staged % 100 = ending AND staged - start BETWEEN 0 AND 99"
+    assert years.where(is_right).count() == 1_000_000
+
+
 def test_white_space_is_unicodes():
     separators = set("\x1c\x1d\x1e\x1f")
     spaces = {chr(point) for point in range(sys.maxunicode) if chr(point).isspace()}

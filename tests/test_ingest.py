@@ -59,6 +59,12 @@ def test_the_workbook_load_replaces_or_appends(spark, landing, tmp_path):
     assert tuples(rejected, "workbook_id", "verdict") == [(2, "html")]
 
 
+def test_appending_to_plain_parquet_keeps_its_rows(spark, landing, tmp_path):
+    raw = land_all(tmp_path, raw_crop_harvest=[("Trigo", "2020/21", "RS")])
+    stored = ingest.load_crop_workbooks(spark, landing, raw, append=True)
+    assert tuples(stored, "workbook_id") == [(1,), (1,), (3,), (None,)]
+
+
 def test_the_weather_load_reports_stations_without_history(spark, landing, tmp_path):
     readings = ingest.load_weather(spark, landing, str(tmp_path))
     raw = Folder(spark, tmp_path)

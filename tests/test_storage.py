@@ -43,6 +43,16 @@ def test_a_failed_first_write_leaves_no_table(spark, tmp_path):
         folder.read("numbers")
 
 
+def test_plain_parquet_stays_readable_until_it_is_replaced(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    spark.range(2).write.parquet(f"{tmp_path}/numbers")
+    with stopped_before("numbers"):
+        folder.table("numbers").replace(spark.range(5, 6))
+    assert ids(folder.read("numbers")) == [0, 1]
+    folder.table("numbers").replace(spark.range(5, 6))
+    assert ids(folder.read("numbers")) == [5]
+
+
 def test_readers_keep_their_version(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     versions = []

@@ -7,6 +7,7 @@ import pytest
 from cropclimate.errors import MissingTableError, ReconciliationError, RejectedInputError
 from cropclimate.operators import staging
 from cropclimate.plans import incremental, warehouse
+from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
 from tests.support import (
     arrow_table,
@@ -83,6 +84,16 @@ def test_full_refresh(spark, raw, layers):
     ]
 
 
+def test_the_changes_of_a_series_add_up_to_last_minus_first(spark, sample_dir):
+    series = RawViews(spark, sample_dir).fact.toPandas().sort_values("year")
+    totals = series.groupby(["state_code", "crop_name"]).agg(
+        changes=("yoy_change", "sum"),
+        first_ton=("production_ton", "first"),
+        last_ton=("production_ton", "last"),
+    )
+    assert list(totals.changes) == pytest.approx(list(totals.last_ton - totals.first_ton))
+
+
 def test_station_labels_are_parameters(spark):
     stations = frame(spark, "raw_weather_station", STATIONS[1:2])
     counts = staging.station_start_counts(stations, automatic="Automatica", active="Operante")
