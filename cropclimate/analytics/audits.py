@@ -12,7 +12,7 @@ from cropclimate.functions.numbers import finite
 from cropclimate.functions.seasons import harvest_year, staged_year
 from cropclimate.functions.states import code_of_state_name, is_state, normalize_state_code
 from cropclimate.operators import gold, staging
-from cropclimate.operators.keyed import has_null, stack, with_finite
+from cropclimate.operators.common import has_null, stack, with_finite
 
 
 def _value_counts(name: str, **sources: DataFrame) -> DataFrame:

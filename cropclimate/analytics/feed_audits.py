@@ -12,7 +12,7 @@ from cropclimate import schemas
 from cropclimate.functions.numbers import parse_comma_number
 from cropclimate.functions.seasons import season_in_header, staged_year
 from cropclimate.operators import feeds, sheets
-from cropclimate.operators.keyed import stack
+from cropclimate.operators.common import stack
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 

@@ -11,8 +11,8 @@ from cropclimate.functions.crops import planting_number, unrounded_yield
 from cropclimate.functions.numbers import snap_to_zero
 from cropclimate.functions.seasons import decade
 from cropclimate.functions.states import is_state, state_region
+from cropclimate.operators.common import has_null
 from cropclimate.operators.gold import FACT_KEY, series_by_year
-from cropclimate.operators.keyed import has_null
 from cropclimate.operators.merges import HARVEST_KEY
 from cropclimate.operators.staging import staged_harvest
 

@@ -11,7 +11,7 @@ from cropclimate.analytics.rainfall import WET_DAY_MM
 from cropclimate.analytics.stations import nearest_stations, station_places
 from cropclimate.functions.geo import inverse_distance_weight
 from cropclimate.functions.numbers import correlation, thousandths
-from cropclimate.operators.keyed import with_computed_once
+from cropclimate.operators.common import with_computed_once
 from cropclimate.operators.spatial import grid_points_within
 from cropclimate.sources.scratch import materialize
 

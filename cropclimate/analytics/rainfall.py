@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cropclimate import schemas
 from cropclimate.analytics.stations import station_states
 from cropclimate.functions.dates import in_growing_season, leading_date, season_year
-from cropclimate.operators.keyed import with_computed_once
+from cropclimate.operators.common import with_computed_once
 
 READING_COLUMNS = tuple(schemas.RAW_TABLES["raw_weather_measurement"])
 MAX_READING_MM = 500

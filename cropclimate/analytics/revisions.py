@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cropclimate.functions.dates import MICROS_PER_HOUR, time_slice, utc_date
 from cropclimate.functions.text import clean_code
-from cropclimate.operators.keyed import greatest_per_key, has_null
+from cropclimate.operators.common import greatest_per_key, has_null
 from cropclimate.operators.merges import HARVEST_KEY
 from cropclimate.operators.staging import PRODUCTION_KEY, has_production, with_staging_columns
 

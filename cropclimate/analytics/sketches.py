@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cropclimate.analytics.rainfall import valid_readings
 from cropclimate.analytics.stations import station_states
-from cropclimate.operators.keyed import stack, with_finite
+from cropclimate.operators.common import stack, with_finite
 from cropclimate.operators.staging import station_year_totals
 from cropclimate.sources.scratch import materialize
 

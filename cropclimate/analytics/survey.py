@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cropclimate.functions.crops import normalize_crop_name
 from cropclimate.functions.numbers import finite
 from cropclimate.functions.states import known_state, normalize_state_code
+from cropclimate.operators.common import has_null
 from cropclimate.operators.fuzzy import similar_texts
 from cropclimate.operators.gold import FACT_KEY
-from cropclimate.operators.keyed import has_null
 
 SURVEY_SERIES = ("tabela", "produto_cod", "uf_cod")
 

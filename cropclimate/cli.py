@@ -79,11 +79,17 @@ def timestamp(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def url(text: str) -> Service:
-    """A service at an absolute URL."""
+def url(text: str) -> str:
+    """An absolute URL."""
     if not urlsplit(text).scheme:
         raise ValueError(text)
-    return Service(text)
+    return text
+
+
+def header(text: str) -> tuple[str, str]:
+    """An HTTP header, ``NAME: VALUE``."""
+    name, value = text.split(":", 1)
+    return name, value.strip()
 
 
 def crop_paths(text: str) -> dict[str, str]:
@@ -91,15 +97,14 @@ def crop_paths(text: str) -> dict[str, str]:
     return dict(entry.split("=", 1) for entry in text.split(","))
 
 
+_SERVICES = ("weather", "survey", "publisher")
 # How the job parameters that are not plain text are read.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "strict": {"action": "store_true", "help": "fail on bad data instead of reporting it"},
     "append": {"action": "store_true", "help": "add to the table instead of replacing it"},
     "since": {"type": timestamp, "help": "ignore downloads fetched before this time (UTC)"},
     "loaded_before": {"type": timestamp, "help": "hold back rows loaded from this time on (UTC)"},
-    "weather": {"type": url, "metavar": "URL"},
-    "survey": {"type": url, "metavar": "URL"},
-    "publisher": {"type": url, "metavar": "URL"},
+    **dict.fromkeys(_SERVICES, {"type": url, "metavar": "URL"}),
     "crop_paths": {"type": crop_paths, "metavar": "CROP=PATH,..."},
 }
 _NOT_OPTIONS = ("spark", "decoder", "pace")
@@ -126,6 +131,22 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every-seconds", type=int, help="keep running at this interval")
+    if parameters.keys() & _SERVICES:
+        command.add_argument("--max-concurrency", type=int, default=Service.max_concurrency)
+        command.add_argument("--timeout-seconds", type=float, default=Service.timeout_seconds)
+        command.add_argument("--header", type=header, action="append", default=[])
+
+
+def _job_arguments(options: dict[str, Any]) -> dict[str, Any]:
+    """The options, with those for streams and for services gathered into their objects."""
+    if "every_seconds" in options:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every_seconds"))
+    if "header" in options:
+        limits = {name: options.pop(name) for name in ("max_concurrency", "timeout_seconds")}
+        headers = dict(options.pop("header"))
+        for name in options.keys() & _SERVICES:
+            options[name] = Service(options[name], headers=headers, **limits)
+    return options
 
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, out: str | None) -> DataFrame:
@@ -153,10 +174,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show the first rows of its result, and return the exit status."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = _job_arguments(vars(_parser().parse_args(argv)))
     job = arguments.pop("job")
-    if "every_seconds" in arguments:
-        arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("every_seconds"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger = logging.getLogger("cropclimate")
     logger.setLevel(logging.INFO)

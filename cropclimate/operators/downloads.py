@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropclimate.operators.keyed import greatest_per_key
+from cropclimate.operators.common import greatest_per_key
 from cropclimate.operators.sheets import SHEET_MEASURES, TITLE_ROWS
 
 OK = "ok"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cropclimate import schemas
 from cropclimate.functions.numbers import parse_comma_number
 from cropclimate.operators import downloads
-from cropclimate.operators.keyed import with_computed_once
+from cropclimate.operators.common import with_computed_once
 from cropclimate.sources.requests import SURVEY_TABLES
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cropclimate.functions.crops import crop_label, published_yield
 from cropclimate.functions.seasons import decade
 from cropclimate.functions.states import state_name, state_region
-from cropclimate.operators.keyed import has_null
+from cropclimate.operators.common import has_null
 
 SERIES_KEY = ("state_code", "crop_name")
 FACT_KEY = ("year", *SERIES_KEY)

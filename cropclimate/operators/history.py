@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropclimate.functions.dates import MICROS_PER_HOUR, time_slice
-from cropclimate.operators.keyed import greatest_per_key
+from cropclimate.operators.common import greatest_per_key
 
 TRACKED = ("sg_estado", "tp_estacao", "cd_situacao", "vl_latitude", "vl_longitude")
 

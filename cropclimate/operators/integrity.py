@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropclimate.operators import gold
-from cropclimate.operators.keyed import has_null, stack
+from cropclimate.operators.common import has_null, stack
 from cropclimate.operators.staging import CLIMATE_KEY, PRODUCTION_KEY
 
 TABLE_KEYS = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cropclimate import schemas
 from cropclimate.functions.text import clean_code
-from cropclimate.operators.keyed import greatest_per_key, has_null, with_finite
+from cropclimate.operators.common import greatest_per_key, has_null, with_finite
 
 HARVEST_KEY = ("produto", "safra", "uf")
 STATION_KEY = ("cd_estacao",)

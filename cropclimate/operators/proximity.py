@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropclimate.functions.geo import AXES, EARTH_RADIUS_M, cartesian, vector_length
+from cropclimate.operators.common import stack
 from cropclimate.operators.cubes import CUBE, bounding_box, in_cube, in_cubes_within
-from cropclimate.operators.keyed import stack
 from cropclimate.sources.scratch import materialize
 
 _CLIQUES = ["clique_a", "clique_b"]

@@ -11,7 +11,7 @@ from cropclimate.functions.numbers import parse_number
 from cropclimate.functions.seasons import season_in_header
 from cropclimate.functions.states import STATES_BY_REGION, is_state, state_region
 from cropclimate.functions.text import clean_code
-from cropclimate.operators.keyed import with_computed_once
+from cropclimate.operators.common import with_computed_once
 
 # What the first three sheets measure, and how many rows stand above each sheet's header.
 SHEET_MEASURES = ("area_plantada_mil_ha", "produtividade_kg_ha", "producao_mil_ton")

@@ -8,7 +8,7 @@ from cropclimate.functions.dates import leading_year
 from cropclimate.functions.numbers import finite
 from cropclimate.functions.seasons import staged_year
 from cropclimate.functions.text import clean_code
-from cropclimate.operators.keyed import with_computed_once
+from cropclimate.operators.common import with_computed_once
 
 PRODUCTION_KEY = ("year", "crop_name", "state_code")
 CLIMATE_KEY = ("state_code", "year")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cropclimate import schemas
 from cropclimate.operators import downloads, feeds
-from cropclimate.operators.keyed import stack
+from cropclimate.operators.common import stack
 from cropclimate.plans.ingest import WORKBOOKS
 from cropclimate.plans.steps import publish_report, run_together
 from cropclimate.sources import requests as request_tables

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cropclimate.errors import EmptyCatalogError
 from cropclimate.operators import downloads, feeds, merges, sheets
-from cropclimate.operators.keyed import stack
+from cropclimate.operators.common import stack
 from cropclimate.plans.steps import logger, publish_report, quarantining, run_together
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.requests import HISTORY_END, HISTORY_START, history_requests

@@ -11,7 +11,7 @@ from cropclimate.errors import ReconciliationError
 from cropclimate.operators import gold as star
 from cropclimate.operators import integrity
 from cropclimate.operators import staging as stage
-from cropclimate.operators.keyed import stack
+from cropclimate.operators.common import stack
 from cropclimate.plans import ingest
 from cropclimate.plans.steps import meanwhile, publish_report, quarantining, run_together
 from cropclimate.sources.folders import Folder

@@ -7,7 +7,7 @@ from cropclimate.analytics import rainfall
 from cropclimate.analytics.rain_series import heavy_periods
 from cropclimate.analytics.stations import station_states
 from cropclimate.functions.dates import month_key
-from cropclimate.operators.keyed import greatest_per_key
+from cropclimate.operators.common import greatest_per_key
 from cropclimate.plans.steps import meanwhile
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder

@@ -1,7 +1,11 @@
+from unittest import mock
+
 import pytest
 
 from cropclimate import cli
+from cropclimate.plans import fetch
 from cropclimate.sources.folders import Folder
+from cropclimate.sources.web import Service
 from tests.support import land_all, tuples
 
 
@@ -34,6 +38,14 @@ def test_compaction_lists_what_may_be_removed(spark, tmp_path, capsys):
     assert unused in capsys.readouterr().out
 
 
+def test_services_take_their_options(spark, tmp_path):
+    command = ["fetch-workbooks", "--landing-dir", str(tmp_path), "--crop-paths", "Soja=/soja"]
+    options = ["--publisher", "file:///none", "--max-concurrency", "2", "--header", "Accept: */*"]
+    with mock.patch.object(fetch, "send", wraps=fetch.send) as send:
+        assert cli.main(command + options) == 0
+    assert send.call_args.args[1] == Service("file:///none", 2, headers={"Accept": "*/*"})
+
+
 def test_a_stream_takes_its_pace(spark, raw, tmp_path):
     locations = ["--raw-dir", raw, "--target-dir", str(tmp_path)]
     assert cli.main(["track-national-estimates", *locations, "--files-per-batch", "1"]) == 0
