@@ -17,7 +17,7 @@ from cropclimate.operators import staging as stage
 from cropclimate.plans.steps import run_together
 from cropclimate.plans.warehouse import DIMENSIONS, build_dimensions
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.scratch import materialize
+from cropclimate.sources.scratch import as_join_keys, materialize
 from cropclimate.sources.tables import Table
 
 _THROUGH = "loaded_through"
@@ -103,7 +103,8 @@ class _ProductionTables:
         dimensions = map(self.gold.read, DIMENSIONS)
         changed = star.changed_facts(self.production.read(), increment, stored, *dimensions)
         changed = materialize(changed.withColumn(_THROUGH, F.lit(through).cast("bigint")))
-        self.fact.replace_keys(changed.select(*star.FACT_KEY), changed, {_THROUGH: through})
+        keys = as_join_keys(changed.select(*star.FACT_KEY))
+        self.fact.replace_keys(keys, changed, {_THROUGH: through})
 
 
 def refresh_production(

@@ -21,7 +21,7 @@ from cropclimate.plans.ingest import (
 )
 from cropclimate.plans.steps import quarantining, run_together
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.scratch import materialize
+from cropclimate.sources.scratch import as_join_keys, materialize
 from cropclimate.sources.tables import Table
 
 _LOAD = "load"
@@ -144,7 +144,7 @@ def backfill_readings(
         mentioned = table.read(table.partitions_of(incoming))
         superseding = materialize(merges.superseding_readings(mentioned, incoming))
         if not superseding.isEmpty():
-            table.replace_keys(superseding.select(*merges.STATION_DAY), superseding)
+            table.replace_keys(as_join_keys(superseding.select(*merges.STATION_DAY)), superseding)
     return table.read()
 
 

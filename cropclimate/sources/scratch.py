@@ -11,6 +11,7 @@ from cropclimate.errors import CropClimateError
 from cropclimate.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,14 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def as_join_keys(stored: DataFrame) -> DataFrame:
+    """Stored keys, kept from being broadcast if there are many.
+
+    Spark judges a side by its file size, but millions of codes and dates fit in a few megabytes.
+    """
+    return stored if stored.count() <= MAX_BROADCAST_KEYS else stored.hint("merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions use them; lineage stays intact."""

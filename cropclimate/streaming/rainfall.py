@@ -11,7 +11,7 @@ from cropclimate.operators.common import greatest_per_key
 from cropclimate.plans.steps import meanwhile
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.scratch import materialize
+from cropclimate.sources.scratch import as_join_keys, materialize
 from cropclimate.sources.tables import Table
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
@@ -41,7 +41,7 @@ def _log_and_recall(log: Table, batch: Batch, readings: DataFrame, days: int) ->
         .distinct()
     )
     months = log.read(log.partitions_of(touched)).withColumn("is_new", number == batch.number)
-    earlier = months.where(number < batch.number).join(touched, _STATION_DAY, "semi")
+    earlier = months.where(number < batch.number).join(as_join_keys(touched), _STATION_DAY, "semi")
     return months.where("is_new").unionByName(earlier).select(*readings.columns, "is_new")
 
 

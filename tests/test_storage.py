@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cropclimate import errors
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.scratch import materialize, scratch_folder
+from cropclimate.sources.scratch import as_join_keys, materialize, scratch_folder
 from cropclimate.sources.tables import Table
-from tests.support import land, stopped_before, tuples
+from tests.support import land, plan_of, stopped_before, tuples
 
 
 def ids(rows):
@@ -131,6 +131,14 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in rows.inputFiles())
 
 
+@pytest.mark.parametrize(
+    "keys, strategy", [(10, "BroadcastHashJoin"), (2_000_000, "SortMergeJoin")]
+)
+def test_many_keys_are_not_broadcast_however_small_their_file(spark, keys, strategy):
+    stored = materialize(spark.range(keys).selectExpr("id % 10 AS id"))
+    assert strategy in plan_of(spark.range(10**9).join(as_join_keys(stored), "id", "anti"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf=mock.Mock(**{"get.return_value": None}), sparkContext=context)
