@@ -1,10 +1,10 @@
 """Byte-level BPE in which each distinct word of the corpus is merged once.
 
-Encoding splits the texts into pre-tokens, here called words, and shuffles the distinct ones into a
-*lexicon* that holds their ids. The ids are joined back to every word's position, and each text is
-reassembled by position. A few words make up most of any corpus, so the join has two halves: the
-most frequent words, of bounded number and length, are broadcast; all others are exploded with
-their positions and meet the lexicon in a shuffle, which is then free of hot keys.
+Encoding splits the texts into pre-tokens, here called words. They are shuffled by word, each
+distinct one is encoded, the ids are joined back to their positions, and each text is reassembled
+by position. A few words make up most of any corpus, so this has two halves. The most frequent
+words, of bounded number and length, travel as counts and their ids come back by broadcast. All
+others are exploded with their positions, in a shuffle that is then free of hot keys.
 """
 
 import base64
@@ -12,7 +12,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import repeat
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,12 +32,12 @@ from cropclimate.llm.frames import each_text, stored, text_blocks, text_function
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MAX_FREQUENT_WORD_BYTES = 32
-_MAX_COUNTED_WORDS = 1_000_000
+_MAX_COUNTED_WORDS = 500_000
 _WORDS_AT_ONCE = 200_000
 _RARE = 0
 # A row is known by its id, with 0 for null, and a hash of its text; equal rows get equal ids.
 _ROW_KEY = ["id_key", "text_key"]
-_RARE_WORDS_DDL = "id_key long, text_key long, position int, word string"
+_POSITION_DDL = "id_key long, text_key long, position int"
 _LAYOUT_DDL = """doc_id long, id_key long, text_key long,
     n_words int, slots binary, rare_words array<string>"""
 
@@ -85,8 +85,8 @@ class Vocabulary:
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
 
-def build_lexicon(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(word, uses, ids)`` for every distinct word; tasks count their words before the shuffle."""
+def word_uses(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(word, uses)`` for every distinct word; tasks count their words before the shuffle."""
     split = regex.compile(vocabulary.pattern)
 
     def as_batch(uses: Counter) -> pa.RecordBatch:
@@ -108,19 +108,34 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .mapInArrow(count_words, "word string, uses long")
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
-        .withColumn("ids", text_function(vocabulary.encode_word, "array<int>")("word"))
     )
 
 
-def _is_frequent(lexicon: DataFrame, max_words: int) -> Column:
-    """The condition that at most ``max_words`` short, repeated and most used words meet."""
+def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.RecordBatch:
+    """``word`` and ``ids`` of at most ``max_words`` short, repeated words, the most used first."""
     is_short = F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES
-    words_by_uses = lexicon.where(is_short & (F.col("uses") > 1)).groupBy("uses").count()
-    for uses, words in sorted(words_by_uses.collect(), reverse=True):
+    repeated = stored(word_uses(docs, vocabulary).where(is_short & (F.col("uses") > 1)))
+    for uses, words in sorted(repeated.groupBy("uses").count().collect(), reverse=True):
         max_words -= words
         if max_words < 0:
-            return is_short & (F.col("uses") > uses)
-    return is_short & (F.col("uses") > 1)
+            repeated = repeated.where(F.col("uses") > uses)
+            break
+    ids = text_function(vocabulary.encode_word, "array<int>")("word")
+    table = repeated.withColumn("ids", ids).toArrow().sort_by([("uses", "descending")])
+    return pa.record_batch({name: table[name].combine_chunks() for name in ("word", "ids")})
+
+
+def _lay_out(texts: pa.Array, frequent_words: pa.Array) -> list:
+    """The columns ``n_words``, ``slots`` and ``rare_words`` of texts given as lists of words."""
+    words, n_words = texts.flatten(), texts.value_lengths()
+    bounds, coded = offsets(n_words.to_numpy()), words.dictionary_encode()
+    # Looking the many frequent words up among the block's few needs only a small hash table.
+    found = pc.index_in(frequent_words, coded.dictionary)
+    slot_of = np.full(len(coded.dictionary), _RARE, np.uint32)
+    slot_of[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy() + 1
+    slots = slot_of[coded.indices.to_numpy()]
+    rare_words = as_lists(words.filter(slots == _RARE), offsets(slots == _RARE)[bounds])
+    return [n_words, list(map(varint.encode, np.split(slots, bounds[1:-1]))), rare_words]
 
 
 def _layouts(docs: DataFrame, pattern: str, frequent_words: pa.Array) -> DataFrame:
@@ -128,19 +143,12 @@ def _layouts(docs: DataFrame, pattern: str, frequent_words: pa.Array) -> DataFra
     split, schema = regex.compile(pattern), to_arrow_schema(StructType.fromDDL(_LAYOUT_DDL))
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = frequent_words.to_numpy(zero_copy_only=False)
-        slot_of = dict(zip(listed, range(_RARE + 1, len(listed) + 1))).get
-
-        def layout(text: str) -> tuple[int, bytes, list[str]]:
-            words = split.findall(text, concurrent=False)
-            slots = np.fromiter(map(slot_of, words, repeat(_RARE)), np.uint32, len(words))
-            rare = [words[position] for position in np.flatnonzero(slots == _RARE).tolist()]
-            return len(words), varint.encode(slots), rare
-
         for batch in batches:
             for rows, texts in text_blocks(batch["text"]):
                 keys = batch[rows].select(["doc_id", *_ROW_KEY]).columns
-                yield pa.record_batch([*keys, *zip(*map(layout, texts))], schema=schema)
+                words = [split.findall(text, concurrent=False) for text in texts]
+                layout = _lay_out(pa.array(words, pa.list_(pa.string())), frequent_words)
+                yield pa.record_batch([*keys, *layout], schema=schema)
 
     keys = {"id_key": F.coalesce("doc_id", F.lit(0)), "text_key": F.xxhash64("text")}
     keyed = docs.select(F.col("doc_id").cast("long"), "text").withColumns(keys)
@@ -170,39 +178,64 @@ def _reassemble(rows: pa.RecordBatch, frequent_ids: pa.Array) -> pa.Array:
     return as_lists(ids, offsets(per_word)[offsets(n_words)])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, max_frequent_words: int = 1_000_000):
-    """``(doc_id, ids)`` for every row, with no special tokens.
+def _rare_ids(layouts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each row key, the ids of its rare words in the order of their positions."""
 
-    Null and empty texts have no ids. Repeated rows, and rows with a null or shared id, each get
-    their own text's ids. ``max_frequent_words`` bounds the broadcast and never changes the result.
-    """
-    lexicon = stored(build_lexicon(docs, vocabulary))
-    is_frequent = _is_frequent(lexicon, max_frequent_words)
-    frequent = lexicon.where(is_frequent).toArrow()
-    frequent = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
-    frequent_words, frequent_ids = (frequent[name].combine_chunks() for name in ("word", "ids"))
+    def encode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_once = lru_cache(1)(vocabulary.encode_word)
+        for batch in batches:
+            ids = pa.array(map(encode_once, each_text(batch["word"])), pa.list_(pa.int32()))
+            yield batch.drop_columns("word").append_column("ids", ids)
 
-    # Both readers of the layouts take all their columns, so Spark shuffles them once for both.
-    layouts = _layouts(docs, vocabulary.pattern, frequent_words).repartition(*_ROW_KEY)
-    rare_ids = (
-        layouts.mapInArrow(_explode_rare_words, _RARE_WORDS_DDL)
-        .join(lexicon.where(~is_frequent).select("word", "ids").hint("merge"), "word")
+    # Rebalancing splits a word that is hot although it is too long to be broadcast.
+    return (
+        layouts.mapInArrow(_explode_rare_words, f"{_POSITION_DDL}, word string")
+        .hint("rebalance", "word")
+        .sortWithinPartitions("word")
+        .mapInArrow(encode_runs, f"{_POSITION_DDL}, ids array<int>")
         .groupBy(*_ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
 
+
+def _join_token_bytes(arrays: pa.Array, table: pa.Array) -> pa.Array:
+    lengths, parts = arrays.value_lengths().fill_null(0).to_numpy(), []
+    for rows in slices_by_weight(lengths, _WORDS_AT_ONCE):
+        flat = arrays[rows].flatten()
+        is_token = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
+        tokens = table.take(pc.if_else(is_token, flat, None))
+        joined = pc.binary_join(as_lists(tokens, offsets(lengths[rows])), b"")
+        parts.append(pc.if_else(arrays[rows].is_valid(), joined, None))
+    return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    max_frequent_words: int = 1_000_000,
+    with_decoded: bool = False,
+) -> DataFrame:
+    """``(doc_id, ids)`` for every row, with no special tokens.
+
+    Null and empty texts have no ids. Repeated rows, and rows with a null or shared id, each get
+    their own text's ids. ``max_frequent_words`` bounds the broadcast and never changes the result.
+    ``with_decoded`` adds ``decoded``, which is :func:`decode` of the ids, in the same worker.
+    """
+    frequent_words, frequent_ids = _frequent_words(docs, vocabulary, max_frequent_words).columns
+    table = vocabulary.token_bytes()
+
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_by_weight(batch["n_words"].to_numpy(), _WORDS_AT_ONCE):
                 ids = _reassemble(batch[rows], frequent_ids)
-                yield pa.record_batch([batch["doc_id"][rows], ids], ["doc_id", "ids"])
+                decoded = {"decoded": _join_token_bytes(ids, table)} if with_decoded else {}
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
 
-    joined = layouts.join(rare_ids.hint("merge"), _ROW_KEY, "left")
-    is_complete = F.size("rare_words") == F.zeroifnull(F.array_size("rare_ids"))
-    changed = F.raise_error(F.lit("a word is not in the lexicon: the documents changed meanwhile"))
-    checked = F.when(is_complete, F.col("rare_ids")).otherwise(changed).alias("rare_ids")
-    pieces = joined.select("doc_id", "n_words", "slots", checked)
-    return pieces.mapInArrow(reassemble, "doc_id long, ids array<int>")
+    # Both readers of the layouts take all their columns, so Spark shuffles them once for both.
+    layouts = _layouts(docs, vocabulary.pattern, frequent_words).repartition(*_ROW_KEY)
+    joined = layouts.join(_rare_ids(layouts, vocabulary).hint("merge"), _ROW_KEY, "left")
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if with_decoded else "")
+    return joined.mapInArrow(reassemble, schema)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -213,14 +246,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
     table = vocabulary.token_bytes()
 
-    def join_token_bytes(arrays: pa.Array) -> pa.Array:
-        lengths, parts = arrays.value_lengths().fill_null(0).to_numpy(), []
-        for rows in slices_by_weight(lengths, _WORDS_AT_ONCE):
-            flat = arrays[rows].flatten()
-            is_token = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
-            tokens = table.take(pc.if_else(is_token, flat, None))
-            joined = pc.binary_join(as_lists(tokens, offsets(lengths[rows])), b"")
-            parts.append(pc.if_else(arrays[rows].is_valid(), joined, None))
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
-
-    return F.arrow_udf(join_token_bytes, "binary")(ids)
+    def decode_ids(arrays: pa.Array) -> pa.Array:
+        return _join_token_bytes(arrays, table)
+
+    return F.arrow_udf(decode_ids, "binary")(ids)

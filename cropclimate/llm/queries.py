@@ -63,12 +63,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.encode(Folder(spark, data_dir).read("documents"), vocabulary).select(
+    docs = Folder(spark, data_dir).read("documents")
+    return bpe.encode(docs, multilingual_vocabulary(), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -41,9 +41,9 @@ def test_odd_rows_round_trip(spark, vocabulary, expected_ids, max_frequent_words
     )
 
 
-def test_the_lexicon_has_each_word_once(spark, vocabulary):
-    lexicon = bpe.build_lexicon(documents(spark, [(1, "a b b"), (2, "a b")]), vocabulary)
-    assert tuples(lexicon, "word", "uses") == [(" b", 3), ("a", 2)]
+def test_words_are_counted_over_all_documents(spark, vocabulary):
+    counted = bpe.word_uses(documents(spark, [(1, "a b b"), (2, "a b")]), vocabulary)
+    assert tuples(counted) == [(" b", 3), ("a", 2)]
 
 
 def test_texts_are_laid_out_and_shuffled_once(sample_docs, vocabulary):
