@@ -17,6 +17,22 @@ class RejectedInputError(CropClimateError):
     """A job in strict mode met input that it would otherwise quarantine."""
 
 
+class FaultyRunError(RejectedInputError):
+    """A strict run stopped before replacing any table; its ``faults`` are listed in a report."""
+
+    def __init__(self, faults: int, report_path: str):
+        super().__init__(f"{faults} faults stop the run; they are listed in {report_path}")
+        self.faults = faults
+
+
+class RewrittenSourceError(CropClimateError):
+    """Rows that a stream has already counted were replaced in its source."""
+
+
+class UnsettledModelError(CropClimateError):
+    """An iterative fit was still moving when its passes ran out."""
+
+
 class EmptyCatalogError(CropClimateError):
     """The station downloads list no station at all."""
 

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,21 @@ class FileSystem:
         """The names of a folder's entries."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def identify(self, address: str) -> tuple[str, str]:
+        """The path of a file that Spark lists as input, and a stamp that changes with the file."""
+        status = self._fs.getFileStatus(self._path(path := unquote(address)))
+        return path, f"{status.getLen()}@{status.getModificationTime()}"
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

@@ -33,9 +33,11 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def table(self, name: str, partition_by: Column | None = None) -> Table:
+    def table(
+        self, name: str, partition_by: Column | None = None, cluster_by: Sequence[str] = ()
+    ) -> Table:
         """The table of this name, to write to."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by)
+        return Table(self.spark, f"{self.path}/{name}", partition_by, cluster_by)
 
     def quarantine(self, name: str) -> Table:
         """The table of rejected input of this name."""

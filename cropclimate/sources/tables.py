@@ -15,14 +15,19 @@ exactly what is done. Nothing is ever deleted. A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cropclimate.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
+from cropclimate.errors import (
+    ConcurrentWriteError,
+    MissingTableError,
+    RewrittenSourceError,
+    SchemaMismatchError,
+)
 from cropclimate.sources.files import FileSystem
 
 Marks = Mapping[str, int]
@@ -30,6 +35,8 @@ Marks = Mapping[str, int]
 Partitions = Collection[str] | None
 
 DATA_FOLDER = "_data"
+VERSIONS_FOLDER = "_versions"
+PARTITION_IN_PATH = r"/part=(-?\d+)/[^/]*$"
 
 _PART = "part"
 _UNPARTITIONED = "all"
@@ -41,6 +48,11 @@ class _Version:
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    is_compaction: bool = False
+
+    def folders_of(self, partitions: Partitions = None) -> list[str]:
+        chosen = self.folders if partitions is None else partitions
+        return [folder for name in chosen for folder in self.folders.get(name, [])]
 
     def without(self, partitions: Partitions) -> "_Version":
         if partitions is None:
@@ -54,13 +66,21 @@ class Table:
 
     ``partition_by`` is a non-null whole-number expression with few distinct values, such as a
     month or a decade. It lets a merge read and rewrite only the partitions it touches. All
-    writers of a table must use the same expression; readers need none.
+    writers of a table must use the same expression; readers need none. Within its files a
+    partition is sorted by ``cluster_by``, so that filters on those columns skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Column | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = partition_by
+        self._cluster_by = cluster_by
         self._files = FileSystem(spark, path)
 
     def exists(self) -> bool:
@@ -75,6 +95,26 @@ class Table:
         """The current rows. Later writes do not change the frame that is returned."""
         return self._rows(self._current(), partitions)
 
+    def read_version(self, number: int) -> DataFrame:
+        """The rows as of a version."""
+        return self._rows(self._version(number))
+
+    def read_appended(self, numbers: Collection[int]) -> DataFrame:
+        """The rows that these versions appended; an error if one of them replaced rows."""
+        added = []
+        for number in numbers:
+            before, after = self._version(number - 1), self._version(number)
+            old, new = set(before.folders_of()), set(after.folders_of())
+            if not after.is_compaction:
+                if old - new or number == 1:
+                    raise RewrittenSourceError(f"{self.path} was replaced; stream to a new target")
+                added += new - old
+        return self._scan(self._current().schema, added)
+
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return list(self._current().folders)
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that the rows fall in."""
         folders = self._current().folders
@@ -96,9 +136,11 @@ class Table:
             self._publish(version)
         return has_rows
 
-    def replace_partitions(self, partitions: Partitions, rows: DataFrame) -> None:
+    def replace_partitions(
+        self, partitions: Partitions, rows: DataFrame, marks: Marks | None = None
+    ) -> None:
         """Make the rows the whole of the given partitions."""
-        self._publish(self._write(self._current().without(partitions), rows, None))
+        self._publish(self._write(self._current().without(partitions), rows, marks))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows that have the table's columns and types, rewriting nothing."""
@@ -139,21 +181,30 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table into few, even files after many small appends; partitions stay."""
         base = self._current()
-        if _UNPARTITIONED in base.folders:
-            self.replace(self._rows(base).hint("rebalance"), base.marks)
-        elif base.folders:
-            stored_in = F.regexp_extract("_metadata.file_path", rf"/{_PART}=(-?\d+)/[^/]*$", 1)
-            Table(self.spark, self.path, stored_in).replace(self._rows(base), base.marks)
+        self._rewrite(base, set(base.folders_of()))
+
+    def compact_newest(self, max_folders: int) -> None:
+        """Merge the newest folders of each partition that has too many.
+
+        Older folders that outweigh all later ones stay, so a row is rewritten only a logarithmic
+        number of times however long the table is appended to.
+        """
+        base, chosen = self._current(), set()
+        for folders in base.folders.values():
+            if len(folders) > max_folders:
+                sizes = [self._files.size(f"{self.path}/{folder}") for folder in folders]
+                outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+                chosen.update(folders[next(outweighed, -2) :])
+        self._rewrite(base, chosen)
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy."""
-        folders = self._current().folders.values()
-        used = {folder.split("/")[1] for group in folders for folder in group}
+        used = {folder.split("/")[1] for folder in self._current().folders_of()}
         root = f"{self.path}/{DATA_FOLDER}"
         return [f"{root}/{name}" for name in sorted(set(self._files.names(root)) - used)]
 
     def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"
+        return f"{self.path}/{VERSIONS_FOLDER}/{number:08d}.json"
 
     def _current(self) -> _Version:
         """The newest version. Numbers have no gaps, so a long history need not be listed."""
@@ -164,23 +215,35 @@ class Table:
         beyond = 1
         while not missing(beyond):
             beyond *= 2
-        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
-        if not last:
+        return self._version(bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing))
+
+    def _version(self, number: int) -> _Version:
+        if not number:
             return _Version()
-        return _Version(**json.loads(self._files.read_text(self._version_file(last))))
+        return _Version(**json.loads(self._files.read_text(self._version_file(number))))
 
     def _rows(self, version: _Version, partitions: Partitions = None) -> DataFrame:
         if not version.number:
             raise MissingTableError(f"no table at {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in version.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self._scan(version.schema, version.folders_of(partitions))
+
+    def _scan(self, schema: dict, folders: Collection[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
         return rows if paths else rows.limit(0)
 
+    def _rewrite(self, base: _Version, chosen: set[str]) -> None:
+        """Put the rows of the chosen folders into one new folder; partitions and marks stay."""
+        if chosen:
+            stored_in = F.regexp_extract("_metadata.file_path", PARTITION_IN_PATH, 1)
+            partition_by = None if _UNPARTITIONED in base.folders else stored_in
+            writer = Table(self.spark, self.path, partition_by, self._cluster_by)
+            kept = {name: [f for f in old if f not in chosen] for name, old in base.folders.items()}
+            rows = self._scan(base.schema, chosen)
+            rows = rows.hint("rebalance") if partition_by is None else rows
+            version = writer._write(replace(base, folders=kept), rows, None)
+            self._publish(replace(version, is_compaction=True))
+
     def _write(self, base: _Version, rows: DataFrame, marks: Marks | None) -> _Version:
         """Write the rows where no reader looks yet; return ``base`` with them and the marks."""
         folder = f"{DATA_FOLDER}/{uuid.uuid4().hex}"
@@ -191,6 +254,7 @@ class Table:
         else:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
             parted = rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
+            parted = parted.sortWithinPartitions(_PART, *self._cluster_by)
             parted.write.partitionBy(_PART).parquet(target)
             names = [name for name in self._files.names(target) if name.startswith(f"{_PART}=")]
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
