@@ -54,9 +54,10 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(~is_ok())
 
 
-def newest_usable(judged: DataFrame, request_key: Sequence[str], id_column: str) -> DataFrame:
-    """Each request's newest usable download; a later failure does not supersede it."""
-    return greatest_per_key(usable(judged), request_key, ["fetched_at", id_column])
+def newest_ids(judged: DataFrame, request_key: Sequence[str], id_column: str) -> DataFrame:
+    """The id of each request's newest usable download; a later failure does not supersede it."""
+    narrow = usable(judged).select(*request_key, "fetched_at", id_column)
+    return greatest_per_key(narrow, request_key, ["fetched_at", id_column]).select(id_column)
 
 
 def workbook_verdicts(judged: DataFrame) -> DataFrame:

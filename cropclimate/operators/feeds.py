@@ -163,12 +163,14 @@ def raw_rows(judged: DataFrame, feed: Feed) -> DataFrame:
     return feed_records(judged, feed).selectExpr(*columns, "fetched_at AS loaded_at", "response_id")
 
 
-def current_rows(judged: DataFrame, feed: Feed, requests: DataFrame | None = None) -> DataFrame:
-    """The feed's raw table: the newest usable response to any request, or to the given ones."""
-    newest = downloads.newest_usable(judged, feed.request_key, "response_id")
-    if requests is not None:
-        newest = newest.join(requests, list(feed.request_key), "semi")
-    return raw_rows(newest, feed).drop("response_id")
+def current_rows(responses: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's raw table, from the newest usable response to each request among ``verdicts``.
+
+    The winners are chosen by key, time and id alone, and only their bodies become records.
+    """
+    newest = downloads.newest_ids(verdicts, feed.request_key, "response_id")
+    winners = judge_responses(responses.join(newest, "response_id", "semi"), feed)
+    return raw_rows(winners, feed).drop("response_id")
 
 
 def for_period(responses: DataFrame, start: str, end: str) -> DataFrame:

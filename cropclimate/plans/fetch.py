@@ -102,8 +102,9 @@ def fetch_sources(
     def fetch_weather() -> DataFrame:
         catalogs = request_tables.catalog_requests(spark)
         catalog_progress = fetch_feed(landing, feeds.STATIONS, catalogs, weather, since)
-        judged = feeds.judge_responses(_landed(landing, "station_responses"), feeds.STATIONS)
-        stations = feeds.current_rows(judged, feeds.STATIONS).select("cd_estacao")
+        responses = _landed(landing, "station_responses")
+        verdicts = feeds.judge_responses(responses, feeds.STATIONS, feeds.NO_FIELDS)
+        stations = feeds.current_rows(responses, verdicts, feeds.STATIONS).select("cd_estacao")
         if raw_dir is not None:
             stored = Folder(spark, raw_dir).read("raw_weather_station")
             stations = stations.union(stored.select("cd_estacao"))

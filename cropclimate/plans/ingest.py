@@ -1,11 +1,10 @@
 """Loads: from landed downloads to the four raw tables.
 
 Every load quarantines the downloads it cannot use, with their verdict. With ``strict`` it stops
-on the first of them instead, before it writes anything.
+on the first of them instead, before it writes anything. Downloads without any row are taken for an
+outage, not for news, so they never empty a stored table.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from cropclimate.errors import EmptyCatalogError
 from cropclimate.operators import downloads, feeds, merges, sheets
 from cropclimate.operators.common import stack
-from cropclimate.plans.steps import logger, publish_report, quarantining, run_together
+from cropclimate.plans.steps import logger, publish_report, quarantining, refuse, run_together
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.requests import HISTORY_END, HISTORY_START, history_requests
-from cropclimate.sources.scratch import cached, materialize
+from cropclimate.sources.scratch import materialize
 from cropclimate.sources.tables import Table
 
 WORKBOOKS = "crop_workbooks"
@@ -33,14 +32,34 @@ def _row_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def current_workbook_rows(judged: DataFrame) -> DataFrame:
     """The raw harvest rows of each crop's newest usable workbook."""
-    return sheets.harvest_rows(downloads.newest_usable(judged, ["produto"], "workbook_id"))
+    newest = downloads.newest_ids(judged, ["produto"], "workbook_id")
+    return sheets.harvest_rows(judged.join(newest, "workbook_id", "semi"))
+
+
+def judge_feed(landing: Folder, feed: feeds.Feed) -> DataFrame:
+    """The stored verdicts on a feed's responses; only the rejected ones keep their body."""
+    responses = landing.read_downloads(feed.landing_table)
+    return materialize(feeds.judge_responses(responses, feed, feeds.NO_FIELDS).drop("records"))
+
+
+def current_feed_rows(landing: Folder, verdicts: DataFrame, feed: feeds.Feed) -> DataFrame:
+    """The raw rows of each request's newest usable response among these verdicts."""
+    return feeds.current_rows(landing.read_downloads(feed.landing_table), verdicts, feed)
+
+
+def _replace_or_keep(raw: Folder, name: str, rows: DataFrame, what: str) -> None:
+    if not raw.table(name).replace_unless_empty(rows):
+        logger.warning("no %s in the downloads: %s stays as it is", what, name)
+        if not raw.has(name):
+            raw.table(name).replace(rows.limit(0))
 
 
 def appendable_harvest(raw: Folder, target: Folder) -> Table:
-    """The target's harvest table; if it is new, it starts with the rows stored in ``raw``."""
+    """The target's harvest table with ``workbook_id``; a new one starts from ``raw``'s rows."""
     table = target.table(HARVEST)
-    if not table.exists():
-        table.replace(merges.with_origin(raw.read(HARVEST), "workbook_id"))
+    stored = table.read() if table.exists() else raw.read(HARVEST)
+    if not table.exists() or "workbook_id" not in stored.columns:
+        table.replace(merges.with_origin(stored, "workbook_id"))
     return table
 
 
@@ -54,8 +73,7 @@ def validate_downloads(spark: SparkSession, landing_dir: str, raw_dir: str) -> D
         return downloads.workbook_verdicts(judged)
 
     def validate_responses(feed: feeds.Feed) -> DataFrame:
-        parsed = feeds.judge_responses(landing.read(feed.landing_table), feed, feeds.NO_FIELDS)
-        judged = materialize(parsed.drop("records"))
+        judged = judge_feed(landing, feed)
         raw.quarantine(feed.landing_table).replace(feeds.rejected_responses(judged))
         return feeds.response_verdicts(judged, feed)
 
@@ -66,6 +84,45 @@ def validate_downloads(spark: SparkSession, landing_dir: str, raw_dir: str) -> D
     return verdicts
 
 
+def _judge_feeds(landing: Folder) -> list[DataFrame]:
+    return run_together(landing.spark, *(partial(judge_feed, landing, f) for f in feeds.FEEDS))
+
+
+def download_faults(landing: Folder) -> DataFrame:
+    """``(feed, download_id, reason)`` of every rejected download, and of an empty catalog."""
+    judged = _judge_feeds(landing)
+    verdicts = [
+        downloads.workbook_verdicts(downloads.judge_workbooks(landing.read(WORKBOOKS))),
+        *map(feeds.response_verdicts, judged, feeds.FEEDS),
+    ]
+    stations = current_feed_rows(landing, judged[feeds.FEEDS.index(feeds.STATIONS)], feeds.STATIONS)
+    no_catalog = stations.groupBy().count().where("count = 0")
+    return (
+        downloads.rejected(stack(verdicts))
+        .selectExpr("feed", "download_id", "verdict AS reason")
+        .union(no_catalog.selectExpr("'station'", "NULL", "'empty_catalog'"))
+    )
+
+
+def copy_usable_downloads(spark: SparkSession, landing_dir: str, target_dir: str) -> DataFrame:
+    """Make a landing folder without the rejected downloads, and return what it holds.
+
+    This lets a strict build go on once its faults have been looked at. The original stays.
+    """
+    landing, target = Folder(spark, landing_dir), Folder(spark, target_dir)
+    workbooks = downloads.usable(downloads.judge_workbooks(landing.read(WORKBOOKS)))
+    kept = {WORKBOOKS: workbooks.drop("verdict")}
+    for feed, judged in zip(feeds.FEEDS, _judge_feeds(landing)):
+        responses = landing.read(feed.landing_table)
+        kept[feed.landing_table] = responses.join(downloads.usable(judged), "response_id", "semi")
+
+    def copy(name: str) -> DataFrame:
+        stored = target.table(name).replace(kept[name])
+        return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+
+    return stack(run_together(spark, *(partial(copy, name) for name in kept)))
+
+
 def load_crop_workbooks(
     spark: SparkSession, landing_dir: str, raw_dir: str, append: bool = False, strict: bool = False
 ) -> DataFrame:
@@ -80,21 +137,19 @@ def load_crop_workbooks(
         if append and raw.has(HARVEST):
             appendable_harvest(raw, raw).append(current_workbook_rows(judged))
         else:
-            raw.table(HARVEST).replace(current_workbook_rows(judged))
+            _replace_or_keep(raw, HARVEST, current_workbook_rows(judged), "harvest figures")
     stored = raw.read(HARVEST)
     publish_report(raw, HARVEST, _row_counts(stored, "produto"))
     return stored
 
 
-@contextmanager
-def parsed_responses(
-    landing: Folder, target: Folder, feed: feeds.Feed, strict: bool = False
-) -> Iterator[DataFrame]:
-    """The feed's usable responses, parsed once; the others go to the quarantine."""
-    judged = feeds.judge_responses(landing.read_downloads(feed.landing_table), feed)
-    rejected = feeds.rejected_responses(judged)
-    with cached(judged), quarantining(target, feed.landing_table, rejected, strict):
-        yield downloads.usable(judged)
+def _load_stations(landing: Folder, raw: Folder, verdicts: DataFrame, strict: bool) -> DataFrame:
+    feed = feeds.STATIONS
+    stations = current_feed_rows(landing, verdicts, feed)
+    with quarantining(raw, feed.landing_table, feeds.rejected_responses(verdicts), strict):
+        if not raw.table(feed.raw_table).replace_unless_empty(stations):
+            raise EmptyCatalogError(f"no usable response in {landing.path} lists a station")
+    return raw.read(feed.raw_table)
 
 
 def load_weather_stations(
@@ -104,11 +159,9 @@ def load_weather_stations(
 
     A catalog without any station is an outage, not news: the job fails and the table stays.
     """
-    raw, feed = Folder(spark, raw_dir), feeds.STATIONS
-    with parsed_responses(Folder(spark, landing_dir), raw, feed, strict) as responses:
-        if not raw.table(feed.raw_table).replace_unless_empty(feeds.current_rows(responses, feed)):
-            raise EmptyCatalogError(f"no usable response in {landing_dir} lists a station")
-    return raw.read(feed.raw_table)
+    landing = Folder(spark, landing_dir)
+    verdicts = judge_feed(landing, feeds.STATIONS)
+    return _load_stations(landing, Folder(spark, raw_dir), verdicts, strict)
 
 
 def load_weather(
@@ -124,21 +177,23 @@ def load_weather(
     Stations without a usable response are reported as ``stations_without_history``. If there
     are no readings at all, the job warns and keeps the readings it had.
     """
-    raw, feed = Folder(spark, raw_dir), feeds.READINGS
-    stations = load_weather_stations(spark, landing_dir, raw_dir, strict)
+    landing, raw, feed = Folder(spark, landing_dir), Folder(spark, raw_dir), feeds.READINGS
+    catalog, verdicts = run_together(
+        spark, lambda: judge_feed(landing, feeds.STATIONS), lambda: judge_feed(landing, feed)
+    )
+    rejected = feeds.rejected_responses(verdicts)
+    if strict:
+        refuse(feed.landing_table, rejected)
+    stations = _load_stations(landing, raw, catalog, strict)
     requests, key = history_requests(stations, start, end), list(feed.request_key)
-    with parsed_responses(Folder(spark, landing_dir), raw, feed, strict) as responses:
-        readings = feeds.current_rows(responses, feed, requests)
-        unanswered = requests.join(responses.select(*key).distinct(), key, "anti")
-        replaced, _ = run_together(
+    readings = current_feed_rows(landing, verdicts.join(requests, key, "semi"), feed)
+    unanswered = requests.join(downloads.usable(verdicts).select(*key).distinct(), key, "anti")
+    with quarantining(raw, feed.landing_table, rejected):
+        run_together(
             spark,
-            lambda: raw.table(feed.raw_table).replace_unless_empty(readings),
+            lambda: _replace_or_keep(raw, feed.raw_table, readings, "readings"),
             lambda: publish_report(raw, "stations_without_history", unanswered),
         )
-    if not replaced:
-        logger.warning("no readings in %s: %s stays as it is", landing_dir, feed.raw_table)
-        if not raw.has(feed.raw_table):
-            raw.table(feed.raw_table).replace(readings.limit(0))
     return raw.read(feed.raw_table)
 
 
@@ -146,8 +201,11 @@ def load_farm_survey(
     spark: SparkSession, landing_dir: str, raw_dir: str, strict: bool = False
 ) -> DataFrame:
     """Replace the raw farm-survey table by the newest usable pages, and return it."""
-    raw, feed = Folder(spark, raw_dir), feeds.SURVEY
-    with parsed_responses(Folder(spark, landing_dir), raw, feed, strict) as responses:
-        stored = raw.table(feed.raw_table).replace(feeds.current_rows(responses, feed))
+    landing, raw, feed = Folder(spark, landing_dir), Folder(spark, raw_dir), feeds.SURVEY
+    verdicts = judge_feed(landing, feed)
+    figures = current_feed_rows(landing, verdicts, feed)
+    with quarantining(raw, feed.landing_table, feeds.rejected_responses(verdicts), strict):
+        _replace_or_keep(raw, feed.raw_table, figures, "farm figures")
+    stored = raw.read(feed.raw_table)
     publish_report(raw, feed.raw_table, _row_counts(stored, "tabela"))
     return stored

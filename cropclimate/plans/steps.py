@@ -37,6 +37,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def refuse(name: str, rejected: DataFrame) -> None:
+    """Stop the job if any row of this input was rejected."""
+    if example := rejected.drop(*_BULKY_COLUMNS).first():
+        raise RejectedInputError(f"rejected in {name}: {example.asDict()}")
+
+
 @contextmanager
 def quarantining(
     folder: Folder, name: str, rejected: DataFrame, strict: bool = False
@@ -45,8 +51,8 @@ def quarantining(
 
     With ``strict``, a rejected row stops the job instead, before anything is written.
     """
-    if strict and (example := rejected.drop(*_BULKY_COLUMNS).first()):
-        raise RejectedInputError(f"rejected in {name}: {example.asDict()}")
+    if strict:
+        refuse(name, rejected)
     with meanwhile(folder.spark, lambda: folder.quarantine(name).replace(rejected)):
         yield
 

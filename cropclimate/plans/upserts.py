@@ -16,8 +16,9 @@ from cropclimate.operators import downloads, feeds, merges, sheets
 from cropclimate.plans.ingest import (
     WORKBOOKS,
     appendable_harvest,
+    current_feed_rows,
     current_workbook_rows,
-    parsed_responses,
+    judge_feed,
 )
 from cropclimate.plans.steps import quarantining, run_together
 from cropclimate.sources.folders import Folder
@@ -57,8 +58,9 @@ _SURVEY = _KeyedTable("current_survey", "raw_ibge_pam", merges.SURVEY_KEY, merge
 
 
 def _incoming_rows(landing: Folder, target: Folder, feed: feeds.Feed) -> DataFrame:
-    with parsed_responses(landing, target, feed) as responses:
-        return materialize(feeds.current_rows(responses, feed))
+    verdicts = judge_feed(landing, feed)
+    with quarantining(target, feed.landing_table, feeds.rejected_responses(verdicts)):
+        return materialize(current_feed_rows(landing, verdicts, feed))
 
 
 def _append_once(workbooks: DataFrame, table: Table, ledger: Table) -> None:
@@ -135,8 +137,10 @@ def backfill_readings(
             table.replace(merges.with_origin(stored, "response_id"))
 
     def parse() -> DataFrame:
-        with parsed_responses(Folder(spark, landing_dir), target, feed) as responses:
-            return materialize(feeds.raw_rows(responses, feed))
+        responses = Folder(spark, landing_dir).read_downloads(feed.landing_table)
+        rejected = feeds.rejected_responses(feeds.judge_responses(responses, feed, feeds.NO_FIELDS))
+        with quarantining(target, feed.landing_table, rejected):
+            return materialize(feeds.raw_rows(feeds.judge_responses(responses, feed), feed))
 
     _, incoming = run_together(spark, start, parse)
     keyless = merges.without_key(incoming, merges.STATION_DAY)

@@ -68,8 +68,8 @@ def test_readings_keep_missing_rain(spark):
         {"CD_ESTACAO": "A001", "DT_MEDICAO": "2022-07-10", "CHUVA": "12.4"},
         {"CD_ESTACAO": "A001", "DT_MEDICAO": "2022-07-11", "CHUVA": None},
     ]
-    rows = feeds.current_rows(judged(spark, feeds.READINGS, records), feeds.READINGS)
-    assert tuples(rows.drop("loaded_at")) == [
+    rows = feeds.raw_rows(judged(spark, feeds.READINGS, records), feeds.READINGS)
+    assert tuples(rows.drop("loaded_at", "response_id")) == [
         ("A001", "2022-07-10", 12.4),
         ("A001", "2022-07-11", None),
     ]
@@ -77,7 +77,7 @@ def test_readings_keep_missing_rain(spark):
 
 def test_the_first_survey_record_is_dropped_whatever_it_holds(spark):
     records = [{"V": "1", "D1C": "11"}, {"V": "523000", "D1C": "35"}, {"V": "-", "D1C": "51"}]
-    rows = feeds.current_rows(judged(spark, feeds.SURVEY, records), feeds.SURVEY)
+    rows = feeds.raw_rows(judged(spark, feeds.SURVEY, records), feeds.SURVEY)
     assert tuples(rows, "tabela", "uf_cod", "valor") == [
         ("1612", "35", 523000.0),
         ("1612", "51", None),

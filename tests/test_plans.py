@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from cropclimate.operators import sheets, staging
+from cropclimate.operators import downloads, feeds, sheets, staging
+from cropclimate.plans import ingest
 from cropclimate.plans.views import RawViews
 from cropclimate.queries.catalog import QUERIES
 from tests.support import plan_of
@@ -51,3 +52,16 @@ def test_filters_and_columns_reach_the_scans(spark, small_dir):
 
 def test_each_body_is_parsed_once(spark, small_dir):
     assert plan_of(QUERIES["feed_schema_drift"](spark, small_dir)).count("from_json") == 3
+
+
+def test_the_newest_downloads_are_chosen_without_their_payloads(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    landing = RawViews(session, small_dir)
+    verdicts = ingest.judge_feed(landing, feeds.READINGS)
+    for rows in (
+        ingest.current_feed_rows(landing, verdicts, feeds.READINGS),
+        ingest.current_workbook_rows(downloads.judge_workbooks(landing.read("crop_workbooks"))),
+    ):
+        bulky = re.findall(r"\) (\w+)\nInput .*\b(?:body|records|sheets)#", plan_of(rows))
+        assert bulky.count("Exchange") == 1 and not any("Aggregate" in node for node in bulky)
