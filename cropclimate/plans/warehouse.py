@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate import schemas
-from cropclimate.errors import ReconciliationError
+from cropclimate.errors import FaultyRunError, ReconciliationError
 from cropclimate.operators import gold as star
 from cropclimate.operators import integrity
 from cropclimate.operators import staging as stage
@@ -16,6 +16,9 @@ from cropclimate.plans import ingest
 from cropclimate.plans.steps import meanwhile, publish_report, quarantining, run_together
 from cropclimate.sources.folders import Folder
 
+# The catalog's texts for ``automatic``, ``manual`` and ``active``, where they are not the usual.
+Labels = Mapping[str, str] | None
+
 DIMENSIONS = {"dim_state": star.dim_state, "dim_crop": star.dim_crop, "dim_time": star.dim_time}
 LAYER_TABLES = {
     "raw": tuple(schemas.RAW_TABLES),
@@ -24,6 +27,17 @@ LAYER_TABLES = {
 }
 
 
+def layer_dirs(warehouse_dir: str) -> dict[str, str]:
+    """The folders ``raw``, ``staging`` and ``gold`` of a warehouse, by name."""
+    return {layer: f"{warehouse_dir}/{layer}" for layer in LAYER_TABLES}
+
+
+def staging_input(raw: Folder, name: str) -> DataFrame:
+    """A raw table, which must have the columns that staging reads; absent ones would be null."""
+    raw.require(name, stage.REQUIRED_COLUMNS[name])
+    return raw.read(name)
+
+
 def stage_production(
     spark: SparkSession, raw_dir: str, staging_dir: str, strict: bool = False
 ) -> DataFrame:
@@ -31,16 +45,21 @@ def stage_production(
 
     Rows with an unreadable season are quarantined, or with ``strict`` stop the job unwritten.
     """
-    harvest, staging = Folder(spark, raw_dir).read("raw_crop_harvest"), Folder(spark, staging_dir)
+    harvest = staging_input(Folder(spark, raw_dir), "raw_crop_harvest")
+    staging = Folder(spark, staging_dir)
     with quarantining(staging, "raw_crop_harvest", stage.rejected_harvest(harvest), strict):
         return staging.table("stg_production").replace(stage.stg_production(harvest))
 
 
-def stage_climate(spark: SparkSession, raw_dir: str, staging_dir: str) -> DataFrame:
+def stage_climate(
+    spark: SparkSession, raw_dir: str, staging_dir: str, labels: Labels = None
+) -> DataFrame:
     """Replace ``stg_climate_by_state`` and return it."""
     raw = Folder(spark, raw_dir)
     climate = stage.stg_climate_by_state(
-        raw.read("raw_weather_station"), raw.read("raw_weather_measurement")
+        staging_input(raw, "raw_weather_station"),
+        staging_input(raw, "raw_weather_measurement"),
+        **(labels or {}),
     )
     return Folder(spark, staging_dir).table("stg_climate_by_state").replace(climate)
 
@@ -71,8 +90,10 @@ def build_climate_fact(spark: SparkSession, staging_dir: str, gold_dir: str) ->
     return gold.table("fct_annual_climate").replace(fact)
 
 
-def _rebuild(spark: SparkSession, raw_dir: str, staging_dir: str, gold_dir: str) -> None:
-    with meanwhile(spark, lambda: stage_climate(spark, raw_dir, staging_dir)):
+def _rebuild(
+    spark: SparkSession, raw_dir: str, staging_dir: str, gold_dir: str, labels: Labels
+) -> None:
+    with meanwhile(spark, lambda: stage_climate(spark, raw_dir, staging_dir, labels)):
         stage_production(spark, raw_dir, staging_dir)
         build_dimensions(spark, staging_dir, gold_dir)
     run_together(
@@ -97,42 +118,85 @@ def _summary(name: str, layer: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _report_tables(spark: SparkSession, layer_dirs: Mapping[str, str]) -> DataFrame:
+def summarize_tables(spark: SparkSession, dirs: Mapping[str, str]) -> DataFrame:
+    """One summary row for each table that is now stored in these layers."""
     summaries = [
         _summary(name, layer, Folder(spark, path).read(name))
-        for layer, path in layer_dirs.items()
+        for layer, path in dirs.items()
         for name in LAYER_TABLES[layer]
     ]
-    return publish_report(Folder(spark, layer_dirs["gold"]), "stored_tables", stack(summaries))
+    return stack(summaries)
+
+
+def _report_tables(spark: SparkSession, dirs: Mapping[str, str]) -> DataFrame:
+    gold = Folder(spark, dirs["gold"])
+    return publish_report(gold, "stored_tables", summarize_tables(spark, dirs))
+
 
+def _stop_on(faults: DataFrame, folder: Folder) -> None:
+    if count := publish_report(folder, "faults", faults).count():
+        raise FaultyRunError(count, folder.report("faults").path)
 
-def full_refresh(spark: SparkSession, raw_dir: str, staging_dir: str, gold_dir: str) -> DataFrame:
+
+def full_refresh(
+    spark: SparkSession,
+    raw_dir: str,
+    staging_dir: str,
+    gold_dir: str,
+    strict: bool = False,
+    labels: Labels = None,
+) -> DataFrame:
     """Rebuild the seven staging and gold tables, and return one summary row for each.
 
     The raw tables are checked first. Each table is replaced whole, so after a stop the job is
-    simply run again.
+    simply run again. With ``strict``, unreadable seasons stop it before any table is replaced,
+    and are listed in the staging report ``faults``.
     """
     raw = Folder(spark, raw_dir)
-    for name, columns in stage.REQUIRED_COLUMNS.items():
-        raw.require(name, columns)
-    _rebuild(spark, raw_dir, staging_dir, gold_dir)
+    inputs = {name: staging_input(raw, name) for name in stage.REQUIRED_COLUMNS}
+    if strict:
+        _stop_on(stage.rejected_harvest(inputs["raw_crop_harvest"]), Folder(spark, staging_dir))
+    _rebuild(spark, raw_dir, staging_dir, gold_dir, labels)
     return _report_tables(spark, {"staging": staging_dir, "gold": gold_dir})
 
 
-def build_from_downloads(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
+def build_from_raw(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, labels: Labels = None
+) -> DataFrame:
+    """Start a warehouse from copies of four existing raw tables, and build the rest on them."""
+    source, dirs = Folder(spark, raw_dir), layer_dirs(warehouse_dir)
+    raw = Folder(spark, dirs["raw"])
+    for name, columns in stage.REQUIRED_COLUMNS.items():
+        source.require(name, columns)
+    copies = (partial(raw.table(name).replace, source.read(name)) for name in LAYER_TABLES["raw"])
+    run_together(spark, *copies)
+    _rebuild(spark, *dirs.values(), labels)
+    return _report_tables(spark, dirs)
+
+
+def build_from_downloads(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    strict: bool = False,
+    labels: Labels = None,
+) -> DataFrame:
     """Run all loads and rebuild everything under ``raw``, ``staging`` and ``gold``.
 
-    Returns one summary row for each of the eleven tables.
+    Returns one summary row for each of the eleven tables. With ``strict``, rejected downloads or
+    an empty catalog stop it before any table is replaced, and are in the raw report ``faults``.
     """
-    dirs = {layer: f"{warehouse_dir}/{layer}" for layer in LAYER_TABLES}
+    dirs = layer_dirs(warehouse_dir)
     raw_dir = dirs["raw"]
+    if strict:
+        _stop_on(ingest.download_faults(Folder(spark, landing_dir)), Folder(spark, raw_dir))
     with meanwhile(spark, lambda: ingest.load_farm_survey(spark, landing_dir, raw_dir)):
         run_together(
             spark,
             lambda: ingest.load_crop_workbooks(spark, landing_dir, raw_dir),
             lambda: ingest.load_weather(spark, landing_dir, raw_dir),
         )
-        _rebuild(spark, raw_dir, dirs["staging"], dirs["gold"])
+        _rebuild(spark, *dirs.values(), labels)
     return _report_tables(spark, dirs)
 
 
