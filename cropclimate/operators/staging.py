@@ -107,23 +107,23 @@ def station_start_counts(
     )
 
 
-def total_rain(totals: DataFrame) -> DataFrame:
-    """Partial rain totals added up per station and year."""
-    return totals.groupBy("cd_estacao", "year").agg(
+def total_rain(totals: DataFrame, *by: str) -> DataFrame:
+    """Partial rain totals added up per station, year and any further columns."""
+    return totals.groupBy(*by, "cd_estacao", "year").agg(
         F.sum("rain_mm").alias("rain_mm"), F.sum("readings").alias("readings")
     )
 
 
-def station_year_totals(readings: DataFrame) -> DataFrame:
+def station_year_totals(readings: DataFrame, *by: str) -> DataFrame:
     """Sum and number of the finite readings per station and year, negative ones included."""
     # Grouping by the text and reading the year afterwards spares a parse of every reading's date.
     totals = (
         readings.where("cd_estacao IS NOT NULL AND abs(precip_mm) < double('inf')")
-        .groupBy("cd_estacao", F.substring("measurement_date", 1, 4).alias("year_text"))
+        .groupBy(*by, "cd_estacao", F.substring("measurement_date", 1, 4).alias("year_text"))
         .agg(F.sum("precip_mm").alias("rain_mm"), F.count("*").alias("readings"))
     )
     dated = with_computed_once(totals, year=leading_year("year_text")).where("year IS NOT NULL")
-    return dated.select("cd_estacao", "year", "rain_mm", "readings")
+    return dated.select(*by, "cd_estacao", "year", "rain_mm", "readings")
 
 
 def state_mean_rain(stations: DataFrame, totals: DataFrame) -> DataFrame:

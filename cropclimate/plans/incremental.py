@@ -1,8 +1,8 @@
-"""Refreshes that read only the raw rows loaded since the previous one.
+"""Refreshes that read only the raw files that are new since the previous one.
 
-Each table records, in the same version as its rows, the newest ``loaded_at`` it has taken in. A
-step whose table is already that far is skipped, so reruns and restarts count nothing twice. The
-raw tables must be appended to in order of ``loaded_at``.
+:mod:`cropclimate.sources.progress` finds those, whatever the load times of their rows. Each table
+records, in the same version as its rows, the last run it has taken in. A step whose table is
+already that far is skipped, so reruns and restarts count nothing twice.
 """
 
 from datetime import datetime
@@ -15,37 +15,12 @@ from cropclimate.functions.seasons import decade
 from cropclimate.operators import gold as star
 from cropclimate.operators import staging as stage
 from cropclimate.plans.steps import run_together
-from cropclimate.plans.warehouse import DIMENSIONS, build_dimensions
+from cropclimate.plans.warehouse import DIMENSIONS, Labels, build_dimensions, staging_input
 from cropclimate.sources.folders import Folder
+from cropclimate.sources.progress import RUN, SOURCE_PARTITION, unread_rows
 from cropclimate.sources.scratch import as_join_keys, materialize
-from cropclimate.sources.tables import Table
 
-_THROUGH = "loaded_through"
-_AFTER = "loaded_after"
-# The mark of a table that has taken in nothing: the start of the year 1, in microseconds.
-_NOTHING_READ = -62_135_596_800_000_000
-
-
-def _loaded_between(rows: DataFrame, after: int | None, through: int) -> DataFrame:
-    rows = rows.where(f"loaded_at <= timestamp_micros({through})")
-    return rows if after is None else rows.where(f"loaded_at > timestamp_micros({after})")
-
-
-def _newest_load(rows: DataFrame, after: int | None, before: datetime | None) -> int:
-    """The newest ``loaded_at`` ahead of ``before``, in microseconds, but at least ``after``."""
-    after = _NOTHING_READ if after is None else after
-    rows = rows.where(f"loaded_at > timestamp_micros({after})")
-    if before is not None:
-        rows = rows.where(F.col("loaded_at") < before)
-    return rows.selectExpr(f"coalesce(unix_micros(max(loaded_at)), {after})").first()[0]
-
-
-def _append_unread(table: Table, rows: DataFrame, through: int) -> None:
-    """Append the rows loaded after the table's mark; without a mark the table starts anew."""
-    done = table.mark(_THROUGH)
-    if done is None or through > done:
-        write = table.replace if done is None else table.append
-        write(_loaded_between(rows, done, through), marks={_THROUGH: through})
+_AFTER = "after_run"
 
 
 class _ProductionTables:
@@ -58,53 +33,67 @@ class _ProductionTables:
         self.production = self.staging.table("stg_production", by_decade)
         self.fact = self.gold.table("fct_annual_production", by_decade)
         self.increment = self.staging.table("production_increment")
-
-    def loaded_through(self) -> int | None:
-        """How far the fact has got; None if the tables were not built incrementally."""
-        return None if self.production.mark(_THROUGH) is None else self.fact.mark(_THROUGH)
-
-    def take_in(self, harvest: DataFrame, through: int) -> None:
-        """Bring the tables up to ``through``. The increment is stored first, for a restart."""
-        after = self.loaded_through()
+        self.rejects = self.staging.table("production_increment_rejects")
+        self.quarantine = self.staging.quarantine("raw_crop_harvest")
+        self.ledger = self.staging.table("read_files/raw_crop_harvest")
+
+    def last_run(self) -> int | None:
+        """The last run that the fact took in; None if the tables were not built incrementally."""
+        staged, done = self.production.mark(RUN), self.fact.mark(RUN)
+        is_midway = (self.increment.mark(_AFTER), self.increment.mark(RUN)) == (done, staged)
+        return done if staged == done or is_midway else None
+
+    def take_in(self, harvest: DataFrame, loaded_before: datetime | None) -> None:
+        """Take in the unread rows. The increment is stored first, for a restart."""
+        after = self.last_run()
+        unread = unread_rows(harvest, self.ledger, after, loaded_before)
+        if unread is None:
+            return
+        if unread.stale_partitions:
+            after, unread = None, unread_rows(harvest, self.ledger, None, loaded_before)
+        rows = unread.rows.drop(SOURCE_PARTITION)
         if after is None:
-            self._build(harvest, through)
-        elif through > after:
-            staged = stage.stg_production(_loaded_between(harvest, after, through))
-            self.increment.replace(staged, marks={_AFTER: after, _THROUGH: through})
+            self._build(rows, unread.run)
+        else:
+            self.rejects.replace(stage.rejected_harvest(rows))
+            self.increment.replace(stage.stg_production(rows), {_AFTER: after, RUN: unread.run})
             self.finish_increment()
 
-    def _build(self, harvest: DataFrame, through: int) -> None:
-        marks = {_THROUGH: through}
-        staged = stage.stg_production(_loaded_between(harvest, None, through))
-        production = self.production.replace(staged, marks=marks)
+    def _build(self, harvest: DataFrame, run: int) -> None:
+        marks = {RUN: run}
+        production = self.production.replace(stage.stg_production(harvest), marks)
+        self.quarantine.replace(stage.rejected_harvest(harvest), marks)
         dimensions = build_dimensions(self.spark, self.staging.path, self.gold.path)
         fact = star.fct_annual_production(production, *dimensions)
-        refreshed = {"refresh_action": F.lit("inserted"), _THROUGH: F.lit(through).cast("bigint")}
+        refreshed = {"refresh_action": F.lit("inserted"), RUN: F.lit(run).cast("bigint")}
         self.fact.replace(fact.withColumns(refreshed), marks=marks)
 
     def finish_increment(self) -> None:
         """Bring the stored increment into each table that lacks it; the fact comes last."""
-        after, through = self.increment.mark(_AFTER), self.increment.mark(_THROUGH)
-        if after is None or after != self.loaded_through():
+        after, run = self.increment.mark(_AFTER), self.increment.mark(RUN)
+        if after is None or after != self.last_run():
             return
         increment = self.increment.read()
 
         def add_to_staging() -> None:
-            if self.production.mark(_THROUGH) == after:
-                self.production.merge(increment, stage.total_production, {_THROUGH: through})
+            if self.production.mark(RUN) == after:
+                self.production.merge(increment, stage.total_production, {RUN: run})
 
         def add_members(name: str) -> None:
             self.gold.table(name).merge(DIMENSIONS[name](increment), lambda rows: rows.distinct())
 
-        run_together(
-            self.spark, add_to_staging, *(partial(add_members, name) for name in DIMENSIONS)
-        )
+        def add_to_quarantine() -> None:
+            if self.quarantine.mark(RUN) == after:
+                self.quarantine.append(self.rejects.read(), {RUN: run})
+
+        members = (partial(add_members, name) for name in DIMENSIONS)
+        run_together(self.spark, add_to_staging, add_to_quarantine, *members)
         stored = self.fact.read(self.fact.partitions_of(increment))
         dimensions = map(self.gold.read, DIMENSIONS)
         changed = star.changed_facts(self.production.read(), increment, stored, *dimensions)
-        changed = materialize(changed.withColumn(_THROUGH, F.lit(through).cast("bigint")))
+        changed = materialize(changed.withColumn(RUN, F.lit(run).cast("bigint")))
         keys = as_join_keys(changed.select(*star.FACT_KEY))
-        self.fact.replace_keys(keys, changed, {_THROUGH: through})
+        self.fact.replace_keys(keys, changed, {RUN: run})
 
 
 def refresh_production(
@@ -117,61 +106,61 @@ def refresh_production(
     """Bring production staging, the dimensions and the fact up to date, and return the fact.
 
     ``refresh_action`` tells what this run did to each row: 'inserted', 'updated', 'shifted' (the
-    year it is compared with changed) or 'untouched'. The first run, and the first after a full
-    refresh, builds everything. ``loaded_before`` holds back newer rows for a later run.
+    year it is compared with changed) or 'untouched'. The first run builds everything, as does the
+    first after a full refresh or after raw rows were replaced. ``loaded_before`` holds back newer
+    rows for a later run.
     """
-    harvest = Folder(spark, raw_dir).read("raw_crop_harvest")
+    harvest = staging_input(Folder(spark, raw_dir), "raw_crop_harvest")
     tables = _ProductionTables(spark, staging_dir, gold_dir)
-    started_at = tables.loaded_through()
+    started_at = tables.last_run()
     tables.finish_increment()
-    through = _newest_load(harvest, tables.loaded_through(), loaded_before)
-    quarantine = tables.staging.quarantine("raw_crop_harvest")
-    run_together(
-        spark,
-        lambda: tables.take_in(harvest, through),
-        lambda: _append_unread(quarantine, stage.rejected_harvest(harvest), through),
-    )
+    tables.take_in(harvest, loaded_before)
     fact = tables.fact.read()
     if started_at is not None:
-        action = f"if({_THROUGH} > {started_at}, refresh_action, 'untouched')"
+        action = f"if({RUN} > {started_at}, refresh_action, 'untouched')"
         fact = fact.withColumn("refresh_action", F.expr(action))
-    return fact.drop(_THROUGH)
+    return fact.drop(RUN)
+
+
+def _refresh_rain_totals(
+    readings: DataFrame, staging: Folder, loaded_before: datetime | None
+) -> DataFrame:
+    """Rain per station and year, kept apart for each partition of the raw table."""
+    totals = staging.table("station_year_totals")
+    ledger, done = staging.table("read_files/raw_weather_measurement"), totals.mark(RUN)
+    if unread := unread_rows(readings, ledger, done, loaded_before):
+        parts = stage.station_year_totals(unread.rows, SOURCE_PARTITION)
+        if done is not None:
+            is_stale = F.col(SOURCE_PARTITION).isin(unread.stale_partitions)
+            parts = parts.unionByName(totals.read().where(~is_stale))
+        totals.replace(stage.total_rain(parts, SOURCE_PARTITION), {RUN: unread.run})
+    return totals.read()
 
 
 def refresh_climate(
-    spark: SparkSession, raw_dir: str, staging_dir: str, loaded_before: datetime | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    staging_dir: str,
+    loaded_before: datetime | None = None,
+    labels: Labels = None,
 ) -> DataFrame:
     """Bring ``stg_climate_by_state`` up to date, and return it.
 
     Rain is kept as totals per station and year, for unlisted stations too, so a station that is
-    listed late brings in its old readings without their being read again. The ``previous_``
-    columns hold each row's values before this run, and are null where it is new.
+    listed late brings in its old readings without their being read again. After a backfill, only
+    the months that it rewrote are read again. The ``previous_`` columns hold each row's values
+    before this run, and are null where it is new.
     """
     raw, staging = Folder(spark, raw_dir), Folder(spark, staging_dir)
-    listings, totals = staging.table("station_listings"), staging.table("station_year_totals")
-
-    def take_in_stations() -> int:
-        columns = [*stage.REQUIRED_COLUMNS["raw_weather_station"], "loaded_at"]
-        stations = raw.read("raw_weather_station").select(*columns)
-        through = _newest_load(stations, listings.mark(_THROUGH), loaded_before)
-        _append_unread(listings, stations, through)
-        return through
-
-    def take_in_readings() -> int:
-        readings, done = raw.read("raw_weather_measurement"), totals.mark(_THROUGH)
-        through = _newest_load(readings, done, loaded_before)
-        if through != done:
-            unread = stage.station_year_totals(_loaded_between(readings, done, through))
-            totals.merge(unread, stage.total_rain, {_THROUGH: through})
-        return through
-
-    stations_through, readings_through = run_together(spark, take_in_stations, take_in_readings)
-    marks = {"stations": stations_through, "readings": readings_through}
+    stations = staging_input(raw, "raw_weather_station")
+    if loaded_before is not None:
+        stations = stations.where(F.col("loaded_at") < loaded_before)
+    readings = staging_input(raw, "raw_weather_measurement")
+    totals = _refresh_rain_totals(readings, staging, loaded_before)
     table = staging.table("stg_climate_by_state")
-    climate = stage.climate_from_totals(listings.read(), totals.read())
+    climate = stage.climate_from_totals(stations, totals, **(labels or {}))
     before = table.read() if table.exists() else climate.limit(0)
-    if any(table.mark(name) != through for name, through in marks.items()):
-        table.replace(climate, marks=marks)
+    table.replace(climate)
     previous = before.selectExpr(
         *stage.CLIMATE_KEY,
         "station_count AS previous_station_count",

@@ -1,5 +1,6 @@
 """Staging and gold against results worked out by hand, and their refreshes."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -180,13 +181,18 @@ def test_incremental_and_full_refreshes_can_alternate(spark, raw, layers, tmp_pa
 def test_a_late_listing_brings_in_old_readings_without_rereading_them(spark, raw, layers, tmp_path):
     incremental.refresh_climate(spark, raw, layers[0])
     late = at("2025-01-01")
-    only_new_rows = land_all(
-        tmp_path / "new",
+    # The old readings are made unreadable on purpose; their file keeps its size, time and footer.
+    (old,) = (tmp_path / "raw/raw_weather_measurement.parquet").iterdir()
+    status, content = old.stat(), old.read_bytes()
+    old.write_bytes(content[:4] + bytes(60) + content[64:])
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    land_all(
+        tmp_path / "raw",
         raw_weather_station=[STATIONS[0] | {"cd_estacao": "A9", "loaded_at": late}],
         raw_weather_measurement=[("A1", "2000-01-01", 0.0, late)],
     )
     with stopped_before("stg_climate_by_state"):
-        incremental.refresh_climate(spark, only_new_rows, layers[0])
+        incremental.refresh_climate(spark, raw, layers[0])
     for previous in [(2, 30.0), (3, 40.0)]:
-        refreshed = incremental.refresh_climate(spark, only_new_rows, layers[0])
+        refreshed = incremental.refresh_climate(spark, raw, layers[0])
         assert tuples(refreshed)[-1] == ("MT", 2000, 3, 2, 0, 2, 40.0, *previous)
