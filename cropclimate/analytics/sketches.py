@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cropclimate.analytics.rainfall import valid_readings
 from cropclimate.analytics.stations import station_states
-from cropclimate.operators.common import stack, with_finite
+from cropclimate.operators.common import salted_join, stack, with_finite
 from cropclimate.operators.staging import station_year_totals
 from cropclimate.sources.scratch import materialize
 
@@ -25,9 +25,9 @@ def _distinct_sketch(*columns: str) -> str:
 def reading_quantiles(readings: DataFrame, directory: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of non-zero readings per state and calendar month."""
     quantiles = F.percentile_approx("precip_mm", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    wet = valid_readings(readings.where("precip_mm > 0"))
     return (
-        valid_readings(readings.where("precip_mm > 0"))
-        .join(materialize(station_states(directory)), "cd_estacao")
+        salted_join(wet.drop("loaded_at"), station_states(directory), "cd_estacao")
         .groupBy("state_code", F.month("rain_date").alias("month_no"))
         .agg(
             F.count("*").alias("readings"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cropclimate.functions.numbers import finite
 
+_HOT_SHARE = 0.001
+
 
 def greatest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -25,6 +27,22 @@ def greatest_per_key(
     return rows.groupBy(*key).agg(winner, *extra).select(*columns, *aggregates)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which the rows of every hot key are spread over all partitions.
+
+    One pass over the key finds all keys with a thousandth of the rows or more, and at most a
+    thousand in all. Only their ``lookup`` rows are copied.
+    """
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (hot,) = rows.select(F.hash(key).alias("code")).freqItems(["code"], _HOT_SHARE).first()
+    is_hot = F.expr(f"hash({key}) IN ({', '.join(map(str, hot or [0]))})")
+    pieces = F.when(is_hot, salts).otherwise(1)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), pieces))
+    # Spark does not count the copies when it judges a side small, so let it measure them first.
+    return salted.join(copies.hint("rebalance"), [key, "salt"], how).drop("salt")
+
+
 def has_null(*columns: str) -> Column:
     """Whether any of the columns is null."""
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))

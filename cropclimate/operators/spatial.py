@@ -1,8 +1,9 @@
 """Exact nearest-neighbour and grid joins for points with ``latitude`` and ``longitude``."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropclimate.functions.geo import (
@@ -21,63 +22,110 @@ GRID_STEPS_PER_DEGREE = 2
 
 # The sides of the nested grids, in metres; the largest is wider than the Earth.
 _CUBE_SIDES = [2.0**level for level in range(-2, 25)]
+# Candidates nearer than this are all 0 m away once rounded, and so are ranked by id alone.
+_TIED_M = 0.499
+_BOXES_PER_METRE = 8
 
 
-def _at_every_level(points: DataFrame) -> DataFrame:
-    sides = ", ".join(f"{side}D" for side in _CUBE_SIDES)
-    return in_cube(points.selectExpr("*", f"explode(array({sides})) AS side"), "side")
+def _at_levels(points: DataFrame, sides: Sequence[float] = _CUBE_SIDES) -> DataFrame:
+    listed = F.expr("array(" + ", ".join(f"{side}D" for side in sides) + ")")
+    return in_cube(points.withColumn("side", F.explode(listed.cast("array<double>"))), "side")
 
 
-def _with_search_radius(spots: DataFrame, indexed: DataFrame, k: int, limit_m: float) -> DataFrame:
-    """Add a ``radius`` that surely holds each spot's k nearest candidates.
+def _to_far_corner() -> Column:
+    return vector_length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
+
+
+def _with_search_radius(
+    spots: DataFrame, contenders: DataFrame, k: int, limit_m: float, by: Sequence[str]
+) -> DataFrame:
+    """Add a ``radius`` that surely holds each spot's k nearest, and the cube ``side`` to search.
 
     Any cube around the spot with k candidates proves one: the way to the far corner of their
     bounding box. It is widened to take in all candidates that tie once rounded to whole metres.
     """
+    cube = [*by, "side", *CUBE]
     full_cubes = (
-        indexed.groupBy("side", *CUBE)
+        _at_levels(contenders)
+        .groupBy(*cube)
         .agg(F.count("*").alias("candidates"), *bounding_box())
         .where(F.col("candidates") >= k)
     )
-    far_corner = vector_length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
-    proven = F.least(F.min(far_corner), F.lit(limit_m))
+    proven = F.least(F.min(_to_far_corner()), F.lit(limit_m))
     return (
-        _at_every_level(spots)
-        .join(materialize(full_cubes), ["side", *CUBE], "left")
+        _at_levels(spots)
+        .join(materialize(full_cubes), cube, "left")
         .groupBy(*spots.columns)
-        .agg(F.when(proven < 0.499, 0.501).otherwise(proven + 1.001).alias("radius"))
+        .agg(F.when(proven < _TIED_M, 0.501).otherwise(proven + 1.001).alias("radius"))
+        .withColumn("side", F.expr("pow(2, ceil(log2(radius)))"))
     )
 
 
+def _split_crowds(probes: DataFrame, indexed: DataFrame, k: int, cube: list[str]):
+    """Both sides with the further join keys ``box`` and ``is_tied``.
+
+    The smallest cubes are cut into boxes. A spot to which a whole box is tied meets only the
+    box's first k candidates by id, however many crowd in it.
+    """
+    corner = F.xxhash64(*(F.floor(F.col(axis) * _BOXES_PER_METRE) for axis in AXES))
+    boxed = indexed.withColumn("box", F.when(F.col("side") == 1, corner).otherwise(0))
+    boxes = boxed.groupBy(*cube, "box").agg(*bounding_box())
+    is_tied = (F.col("side") == 1) & (_to_far_corner() < _TIED_M)
+    visits = probes.join(boxes.hint("merge"), cube).withColumn("is_tied", is_tied)
+    place = F.row_number().over(Window.partitionBy(*cube, "box").orderBy("id"))
+    leaders = boxed.where("side = 1").withColumn("place", place).where(F.col("place") <= k)
+    everyone = boxed.withColumn("is_tied", F.lit(False))
+    return visits, everyone.unionByName(leaders.withColumn("is_tied", F.lit(True)))
+
+
+def candidate_pairs(
+    points: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    max_km: float = math.inf,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Each distinct spot with every ``other`` candidate that may be among its k nearest.
+
+    Each spot searches cubes about as wide as its own search radius, so it meets a similar number
+    of candidates in a crowd and in the wilderness, and a crowded cube is searched only by the few
+    spots in the empty space around it. Candidates are indexed only at the sides that some spot
+    uses. Of those on one very spot, only the first k by id can be anyone's nearest.
+    """
+    place = F.row_number().over(Window.partitionBy(*by, *SPOT).orderBy("id")).alias("place")
+    contenders = candidates.select("id", *by, *SPOT, place).where(F.col("place") <= k)
+    contenders = contenders.withColumns(cartesian())
+    spots = points.select(*by, *SPOT).distinct().withColumns(cartesian())
+    limit_m = min(max_km * 1000, 2 * EARTH_RADIUS_M)
+    spots = materialize(_with_search_radius(spots, contenders, k, limit_m, by))
+    sides = [row.side for row in spots.select("side").distinct().collect()]
+    probes, indexed = in_cubes_within(spots, "radius", "side"), _at_levels(contenders, sides)
+    key = [*by, "side", *CUBE]
+    if 1 in sides:
+        probes, indexed = _split_crowds(probes, indexed, k, key)
+        key += ["box", "is_tied"]
+    others = indexed.select(*key, F.struct("id", *SPOT, *AXES).alias("other"))
+    return probes.join(others.hint("merge"), key)
+
+
 def nearest_to_spots(
-    points: DataFrame, candidates: DataFrame, k: int, max_km: float = math.inf
+    points: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    max_km: float = math.inf,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The k nearest candidates of each distinct spot among the points, however far away.
 
-    Candidates have an ``id``. ``nearest`` lists ``(metres, id, distance_km)`` by distance in
-    whole metres, then id. Each spot searches cubes about as wide as its own search radius, so it
-    meets a similar number of candidates in a crowd and in the wilderness, and a crowded cube is
-    searched only by the few spots in the empty space around it. Of the candidates on one very
-    spot, only the first k by id can be anyone's nearest.
+    Candidates have an ``id``, and must agree with the spot in the columns ``by``. ``nearest``
+    lists ``(metres, id, distance_km)`` by distance in whole metres, then id.
     """
-    by_id = Window.partitionBy(*SPOT).orderBy("id")
-    contenders = candidates.select("id", *SPOT, F.row_number().over(by_id).alias("place"))
-    indexed = _at_every_level(contenders.where(F.col("place") <= k).withColumns(cartesian()))
-    spots = _with_search_radius(
-        points.select(*SPOT).distinct().withColumns(cartesian()),
-        indexed,
-        k,
-        min(max_km * 1000, 2 * EARTH_RADIUS_M),
-    )
-    probes = in_cubes_within(
-        spots.selectExpr("*", "pow(2, ceil(log2(radius))) AS side"), "radius", "side"
-    )
-    others = indexed.select("side", *CUBE, F.struct("id", *SPOT, *AXES).alias("other"))
-    by_distance = Window.partitionBy(*SPOT).orderBy("metres", "id")
+    by_distance = Window.partitionBy(*by, *SPOT).orderBy("metres", "id")
     return (
-        probes.join(others.hint("merge"), ["side", *CUBE])
+        candidate_pairs(points, candidates, k, max_km, by)
         .where(vector_length("{axis} - other.{axis}") <= F.col("radius"))
         .select(
+            *by,
             *SPOT,
             "other.id",
             distance_km(*SPOT, "other.latitude", "other.longitude").alias("distance_km"),
@@ -86,20 +134,22 @@ def nearest_to_spots(
         .withColumn("metres", F.expr("floor(distance_km * 1000 + 0.5)"))
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= k)
-        .groupBy(*SPOT)
+        .groupBy(*by, *SPOT)
         .agg(F.expr("sort_array(collect_list(struct(metres, id, distance_km))) AS nearest"))
     )
 
 
-def nearest_neighbors(points: DataFrame, k: int, max_km: float = math.inf) -> DataFrame:
-    """``(id, neighbor_rank, neighbor_id, distance_km)`` for each point's k nearest others."""
-    nearest = materialize(nearest_to_spots(points, points, k + 1, max_km))
+def nearest_neighbors(
+    points: DataFrame, k: int, max_km: float = math.inf, by: Sequence[str] = ()
+) -> DataFrame:
+    """``(*by, id, neighbor_rank, neighbor_id, distance_km)`` for each point's k nearest others."""
+    nearest = materialize(nearest_to_spots(points, points, k + 1, max_km, by))
     others = F.expr(f"slice(filter(nearest, other -> other.id != id), 1, {k})")
     return (
-        points.join(nearest, SPOT)
-        .select("id", F.posexplode(others).alias("place", "other"))
+        points.join(nearest, [*by, *SPOT])
+        .select(*by, "id", F.posexplode(others).alias("place", "other"))
         .selectExpr(
-            "id", "place + 1 AS neighbor_rank", "other.id AS neighbor_id", "other.distance_km"
+            *by, "id", "place + 1 AS neighbor_rank", "other.id AS neighbor_id", "other.distance_km"
         )
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cropclimate.analytics.stations import station_sites
 from cropclimate.operators import spatial
+from cropclimate.operators.common import salted_join
 from cropclimate.operators.components import connected_components
 from cropclimate.operators.fuzzy import similar_texts
 from tests.support import tuples
@@ -70,6 +71,27 @@ def test_nearest_neighbors(spark, places, max_km):
     assert tuples(found, "id", "neighbor_rank", "neighbor_id") == expected
 
 
+def test_a_crowd_within_a_few_centimetres_is_not_compared_pair_by_pair(spark):
+    def crowd(size):
+        offsets = np.random.default_rng(size).uniform(0, 0.14, (size, 2)) * DEGREES_PER_METRE
+        return points_frame(spark, offsets + (-15, -50))
+
+    small, large = (spatial.candidate_pairs(c, c, 6).count() for c in map(crowd, (5_000, 20_000)))
+    assert large < 5 * small and large < 100 * 20_000
+
+
+def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffle_join(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(30_000).selectExpr("if(id < 20000, 'logger', string(id)) AS code", "id")
+    states = session.createDataFrame([("logger", "MT"), ("20000", "GO")], ["code", "state"])
+    joined = salted_join(rows, states, "code", "left").withColumn("task", F.spark_partition_id())
+    found = joined.toPandas()
+    assert found.state.fillna("").value_counts().to_dict() == {"MT": 20_000, "GO": 1, "": 9_999}
+    assert found.task.value_counts().max() < 10_000
+
+
 def test_grid_points_reach_over_poles_and_date_line(spark):
     places = [(89.8, 10), (-89.3, 0), (70, 179.9), (0.25, -180), (-15.3, -50.1)]
     grid = np.array(list(itertools.product(range(-180, 181), range(-360, 360))))
