@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate.analytics import revisions
-from cropclimate.functions.seasons import decade
 from cropclimate.sources.folders import Folder
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
@@ -15,16 +14,16 @@ def track_national_estimates(
     """Keep ``national_estimates``: production per year and crop, by each figure's newest value.
 
     Withdrawn figures stay in ``current_figures``, so an older row that arrives later cannot
-    revive them. Only the decades that a batch mentions are read and rewritten.
+    revive them. Only the years that a batch mentions are read and rewritten.
     """
     target = Folder(spark, target_dir)
-    figures = target.table("current_figures", decade(F.col("year")))
-    totals = target.table("national_estimates", decade(F.col("year")))
+    figures = target.table("current_figures", F.col("year"))
+    totals = target.table("national_estimates", F.col("year"))
 
     def apply(batch: Batch) -> None:
-        batch.merge_once(figures, batch.rows, revisions.newest_figures)
-        decades = totals.partitions_of(batch.rows)
-        totals.replace_partitions(decades, revisions.national_totals(figures.read(decades)))
+        loaded = revisions.loaded_figures(batch.rows)
+        batch.merge_once(figures, loaded, revisions.newest_figures)
+        years = totals.partitions_of(loaded)
+        totals.replace_partitions(years, revisions.national_totals(figures.read(years)))
 
-    harvest = Folder(spark, raw_dir).read_stream("raw_crop_harvest", pace.files_per_batch)
-    return maintain(totals, revisions.loaded_figures(harvest), apply, pace)
+    return maintain(totals, Folder(spark, raw_dir), "raw_crop_harvest", apply, pace)

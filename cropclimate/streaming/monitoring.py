@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from cropclimate.analytics.rainfall import with_rain_date
 from cropclimate.functions.dates import MICROS_PER_HOUR, month_key, time_slice, utc_date
+from cropclimate.plans.steps import run_together
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.scratch import cached
+from cropclimate.sources.tables import Table
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
 SILENCE_HOURS = 192
 ON_TIME_DAYS = 7
 
 _SILENCE_MICROS = SILENCE_HOURS * MICROS_PER_HOUR
+_PERIOD_MICROS = 90 * 24 * MICROS_PER_HOUR
+_STILL_OPEN = 2**31 - 1
 
 
 def _active_spans(signs: DataFrame) -> DataFrame:
@@ -25,27 +28,27 @@ def _active_spans(signs: DataFrame) -> DataFrame:
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
-    """Merge each station's spans that overlap or have no outage between them."""
+    """Merge each station's spans that have no outage between them; add when the next begins."""
     in_order = Window.partitionBy("cd_estacao").orderBy("first_at", "last_at")
     heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_outage = F.unix_micros("first_at") - F.unix_micros(heard_until) > _SILENCE_MICROS
+    resumed_at = F.lead("first_at").over(Window.partitionBy("cd_estacao").orderBy("first_at"))
     return (
         spans.withColumn("follows_outage", follows_outage)
         .withColumn("span", F.count_if("follows_outage").over(in_order))
         .groupBy("cd_estacao", "span")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .drop("span")
+        .select("cd_estacao", "first_at", "last_at", resumed_at.alias("resumed_at"))
     )
 
 
 def _outages(spans: DataFrame) -> DataFrame:
     """The silences between spans, and after the last up to the newest load of any row."""
     now = spans.agg(F.max("last_at")).scalar()
-    resumed_at = F.lead("first_at").over(Window.partitionBy("cd_estacao").orderBy("first_at"))
     silence = F.unix_micros(F.coalesce("resumed_at", now)) - F.unix_micros("silent_from")
     return (
         spans.where("cd_estacao IS NOT NULL")
-        .select("cd_estacao", F.col("last_at").alias("silent_from"), resumed_at.alias("resumed_at"))
+        .select("cd_estacao", F.col("last_at").alias("silent_from"), "resumed_at")
         .withColumn("silent_hours", silence / MICROS_PER_HOUR)
         .where(F.col("silent_hours") > SILENCE_HOURS)
     )
@@ -57,52 +60,72 @@ def detect_outages(
     """Keep ``station_outages``: silences of more than eight days, open or closed.
 
     The only history kept is each station's unbroken spans of activity. They can take in signs of
-    life in any order, so a late file shortens, splits or removes an outage as it should.
+    life in any order, so a late file shortens, splits or removes an outage as it should. Spans
+    and outages are partitioned by when the station resumed: a batch cannot change those that were
+    closed before its earliest sign, and so neither reads nor rewrites them.
     """
     target = Folder(spark, target_dir)
-    outages, spans = target.table("station_outages"), target.table("state/active_spans")
+    period = F.coalesce(time_slice("resumed_at", _PERIOD_MICROS), F.lit(_STILL_OPEN))
+    outages = target.table("station_outages", period)
+    spans = target.table("state/active_spans", period)
 
     def apply(batch: Batch) -> None:
-        batch.merge_once(spans, _active_spans(batch.rows), _join_spans)
-        outages.replace(_outages(spans.read()))
+        signs = batch.materialize(_active_spans(batch.rows))
+        earliest = F.min(time_slice("first_at", _PERIOD_MICROS))
+        (first_period,) = signs.select(F.coalesce(earliest, F.lit(_STILL_OPEN))).first()
 
-    readings = Folder(spark, raw_dir).read_stream("raw_weather_measurement", pace.files_per_batch)
-    return maintain(outages, readings.select("cd_estacao", "loaded_at"), apply, pace)
+        def affected(table: Table) -> list[str]:
+            return [name for name in table.partitions() if int(name) >= first_period]
 
+        if spans.exists():
+            signs = signs.unionByName(spans.read(affected(spans)).drop("resumed_at"))
+        batch.replace_once(spans, affected(spans), _join_spans(signs))
+        outages.replace_partitions(affected(outages), _outages(spans.read(affected(spans))))
 
-def monitor_lateness(
-    spark: SparkSession, raw_dir: str, target_dir: str, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep ``reading_lateness`` per load day, and append late rows to ``late_readings``.
+    return maintain(outages, Folder(spark, raw_dir), "raw_weather_measurement", apply, pace)
 
-    With one small row per day, these counts can stay in Spark's own streaming state.
-    """
-    target = Folder(spark, target_dir)
-    lateness = target.table("reading_lateness")
-    readings = Folder(spark, raw_dir).read_stream("raw_weather_measurement", pace.files_per_batch)
-    delays = (
-        with_rain_date(readings)
-        .withColumn("load_date", utc_date("loaded_at"))
-        .withColumn("delay_days", F.datediff("load_date", "rain_date").cast("bigint"))
-    )
+
+def _count_delays(delays: DataFrame) -> DataFrame:
     delay = F.col("delay_days")
-    is_late = delay > ON_TIME_DAYS
-    late_months = F.collect_set(F.when(is_late, month_key("rain_date")))
-    counts = delays.groupBy("load_date").agg(
+    return delays.groupBy("load_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(delay.isNull()).alias("undated"),
         F.count_if(delay < 0).alias("early"),
         F.count_if(delay.between(0, ON_TIME_DAYS)).alias("on_time"),
-        F.count_if(is_late).alias("late"),
+        F.count_if(delay > ON_TIME_DAYS).alias("late"),
         F.max(delay).alias("max_delay_days"),
-        F.size(late_months).cast("bigint").alias("reopened_months"),
+        F.collect_set(F.when(delay > ON_TIME_DAYS, month_key("rain_date"))).alias("late_months"),
     )
 
-    def apply(batch: Batch) -> None:
-        with cached(batch.rows) as changed:
-            lateness.replace_keys(changed.select("load_date"), changed)
 
-    late_dir = f"{target.path}/late_readings"
-    late_rows = delays.where(is_late).writeStream.format("parquet")
-    late_rows = late_rows.options(path=late_dir, checkpointLocation=f"{late_dir}/_checkpoint")
-    return maintain(lateness, counts, apply, pace, late_rows)
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("load_date").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "undated", "early", "on_time", "late")),
+        F.max("max_delay_days").alias("max_delay_days"),
+        F.array_distinct(F.flatten(F.collect_list("late_months"))).alias("late_months"),
+    )
+
+
+def monitor_lateness(
+    spark: SparkSession, raw_dir: str, target_dir: str, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep ``reading_lateness`` per load day, and append late rows to ``late_readings``."""
+    target = Folder(spark, target_dir)
+    lateness, late_readings = target.table("reading_lateness"), target.table("late_readings")
+
+    def apply(batch: Batch) -> None:
+        delays = (
+            with_rain_date(batch.rows)
+            .withColumn("load_date", utc_date("loaded_at"))
+            .withColumn("delay_days", F.datediff("load_date", "rain_date").cast("bigint"))
+        )
+        late = delays.where(F.col("delay_days") > ON_TIME_DAYS)
+        run_together(
+            spark,
+            lambda: batch.append_once(late_readings, late),
+            lambda: batch.merge_once(lateness, _count_delays(delays), _add_counts),
+        )
+
+    counts = maintain(lateness, Folder(spark, raw_dir), "raw_weather_measurement", apply, pace)
+    reopened = F.size("late_months").cast("bigint")
+    return counts.withColumn("reopened_months", reopened).drop("late_months")

@@ -1,13 +1,13 @@
 """Streams that total rain as readings arrive, however late and however often."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate.analytics import rainfall
 from cropclimate.analytics.rain_series import heavy_periods
 from cropclimate.analytics.stations import station_states
 from cropclimate.functions.dates import month_key
-from cropclimate.operators.common import greatest_per_key
+from cropclimate.operators.common import greatest_per_key, salted_join
 from cropclimate.plans.steps import meanwhile
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
@@ -23,7 +23,22 @@ _STATION_DAY = ["cd_estacao", "rain_date"]
 
 def _reading_log(target: Folder, name: str) -> Table:
     """The valid readings of all batches, by month: what tells a copy from a new reading."""
-    return target.table(f"state/{name}", month_key("rain_date"))
+    return target.table(f"state/{name}", month_key("rain_date"), ["rain_date", "cd_estacao"])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """The conditions joined as a balanced tree, which stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
+def _could_be_among(station_days: DataFrame) -> Column:
+    """Per month, a range of days and one of stations, by which Parquet skips pages of the log."""
+    ends = [end(name) for name in _STATION_DAY for end in (F.min, F.max)]
+    months = station_days.groupBy(month_key("rain_date")).agg(*ends).collect()
+    station, day = map(F.col, _STATION_DAY)
+    return _any_of([station.between(*row[1:3]) & day.between(*row[3:5]) for row in months])
 
 
 def _log_and_recall(log: Table, batch: Batch, readings: DataFrame, days: int) -> DataFrame:
@@ -40,9 +55,10 @@ def _log_and_recall(log: Table, batch: Batch, readings: DataFrame, days: int) ->
         .selectExpr("cd_estacao", "rain_date + shift AS rain_date")
         .distinct()
     )
-    months = log.read(log.partitions_of(touched)).withColumn("is_new", number == batch.number)
-    earlier = months.where(number < batch.number).join(as_join_keys(touched), _STATION_DAY, "semi")
-    return months.where("is_new").unionByName(earlier).select(*readings.columns, "is_new")
+    logged = log.read(log.partitions_of(touched)).where(_could_be_among(touched))
+    logged = logged.withColumn("is_new", number == batch.number)
+    earlier = logged.where(number < batch.number).join(as_join_keys(touched), _STATION_DAY, "semi")
+    return logged.where("is_new").unionByName(earlier).select(*readings.columns, "is_new")
 
 
 def _add_state_days(parts: DataFrame) -> DataFrame:
@@ -86,14 +102,13 @@ def track_state_rainfall(
     reason = F.coalesce(rainfall.invalid_reason(), F.when(F.isnull("state_code"), "no_state"))
 
     def apply(batch: Batch) -> None:
-        readings = batch.rows.join(states, "cd_estacao", "left")
+        readings = salted_join(batch.rows, states, "cd_estacao", "left")
         set_aside = readings.withColumn("reason", reason).where("reason IS NOT NULL")
         with meanwhile(spark, lambda: batch.append_once(quarantine, set_aside)):
             same_days = _log_and_recall(log, batch, readings.where("state_code IS NOT NULL"), 0)
             batch.merge_once(state_days, _state_day_increments(same_days), _add_state_days)
 
-    stream = raw.read_stream("raw_weather_measurement", pace.files_per_batch)
-    return maintain(state_days, stream, apply, pace).selectExpr(
+    return maintain(state_days, raw, "raw_weather_measurement", apply, pace).selectExpr(
         "state_code",
         "rain_date",
         "readings",
@@ -122,5 +137,4 @@ def raise_heavy_rain_alerts(
         periods = heavy_periods(rainfall.daily_totals(nearby), ALERT_DAYS, ALERT_MM)
         batch.merge_once(alerts, periods, fullest)
 
-    stream = Folder(spark, raw_dir).read_stream("raw_weather_measurement", pace.files_per_batch)
-    return maintain(alerts, stream, apply, pace)
+    return maintain(alerts, Folder(spark, raw_dir), "raw_weather_measurement", apply, pace)

@@ -1,13 +1,17 @@
 """Streams over landed responses. Rejected ones are quarantined and never stop a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropclimate.operators import feeds, history
+from cropclimate.operators.common import salted_join
 from cropclimate.plans.steps import run_together
 from cropclimate.sources.folders import Folder, spread_downloads
 from cropclimate.sources.scratch import cached
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
+_STATION_BUCKETS = 32
+
 
 def ingest_readings(
     spark: SparkSession, landing_dir: str, target_dir: str, pace: Pace = Pace()
@@ -24,8 +28,7 @@ def ingest_readings(
                 lambda: batch.append_once(quarantine, feeds.rejected_responses(judged)),
             )
 
-    stream = Folder(spark, landing_dir).read_stream(feed.landing_table, pace.files_per_batch)
-    return maintain(readings, stream, apply, pace)
+    return maintain(readings, Folder(spark, landing_dir), feed.landing_table, apply, pace)
 
 
 def publish_station_changes(
@@ -34,11 +37,13 @@ def publish_station_changes(
     """Keep ``station_events``: every newly listed station and every change of status.
 
     A late response can add, move or cancel events, so those of each station in a batch are
-    derived again from its stored sightings.
+    derived again from its stored sightings. Both tables are bucketed by station, and only the
+    buckets of the batch's stations are read and rewritten.
     """
     target, feed = Folder(spark, target_dir), feeds.STATIONS
-    events = target.table("station_events")
-    sightings = target.table("state/station_sightings")
+    bucket = F.pmod(F.xxhash64("cd_estacao"), _STATION_BUCKETS)
+    events = target.table("station_events", bucket)
+    sightings = target.table("state/station_sightings", bucket)
     quarantine = target.quarantine("station_events")
 
     def apply(batch: Batch) -> None:
@@ -54,8 +59,8 @@ def publish_station_changes(
                 lambda: batch.append_once(quarantine, feeds.rejected_responses(judged)),
             )
             stations = batch.materialize(seen.select("cd_estacao").distinct())
-        known = batch.materialize(sightings.read().join(stations, "cd_estacao"))
+        nearby = sightings.read(sightings.partitions_of(stations))
+        known = batch.materialize(salted_join(nearby, stations, "cd_estacao"))
         events.replace_keys(stations, history.status_events(known))
 
-    stream = Folder(spark, landing_dir).read_stream(feed.landing_table, pace.files_per_batch)
-    return maintain(events, stream, apply, pace)
+    return maintain(events, Folder(spark, landing_dir), feed.landing_table, apply, pace)

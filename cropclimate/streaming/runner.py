@@ -4,6 +4,9 @@ Readings may arrive years late and must still count, so no watermark could ever
 state for them. The streams therefore keep their history in partitioned tables, of which a batch
 reads only the part it touches. After a stop Spark delivers the unfinished batch again; each table
 records the last batch it took in, and so skips it or not on its own.
+
+A source of plain Parquet is followed by its files. One that this library writes is followed by its
+version files, so a batch holds whole appends and never sees a write that failed.
 """
 
 from collections.abc import Callable
@@ -12,8 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from cropclimate import schemas
+from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import materialize, short_lived_scratch
-from cropclimate.sources.tables import Table
+from cropclimate.sources.tables import VERSIONS_FOLDER, Partitions, Table
+
+MAX_FOLDERS_PER_PARTITION = 16
 
 _LAST_BATCH = "stream_batch"
 
@@ -25,21 +32,17 @@ class Pace:
     files_per_batch: int | None = None
     every_seconds: int | None = None
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Start or resume the streams and wait for them. If one fails, all are stopped."""
+    def run(self, writer: DataStreamWriter) -> None:
+        """Start or resume the stream and wait for it."""
         if self.every_seconds is None:
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{self.every_seconds} seconds"}
-        running = []
+        query = writer.trigger(**trigger).start()
         try:
-            for writer in writers:
-                running.append(writer.trigger(**trigger).start())
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,15 @@ class Batch:
         return materialize(rows, self.scratch)
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
-        """:meth:`Table.append`, unless the table already has this batch."""
+        """:meth:`Table.append`, unless the table already has this batch; small folders merge."""
         if self._is_new_to(table):
             table.append(rows, {_LAST_BATCH: self.number})
+        table.compact_newest(MAX_FOLDERS_PER_PARTITION)
+
+    def replace_once(self, table: Table, partitions: Partitions, rows: DataFrame) -> None:
+        """:meth:`Table.replace_partitions`, unless the table already has this batch."""
+        if self._is_new_to(table):
+            table.replace_partitions(partitions, rows, {_LAST_BATCH: self.number})
 
     def merge_once(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -79,29 +88,31 @@ class Batch:
 
 
 def maintain(
-    table: Table,
-    stream: DataFrame,
-    apply: Callable[[Batch], None],
-    pace: Pace,
-    *companions: DataStreamWriter,
+    table: Table, source: Folder, name: str, apply: Callable[[Batch], None], pace: Pace
 ) -> DataFrame:
-    """Feed the stream's batches to ``apply``, which keeps the table current; return the table.
+    """Feed batches of the source's table ``name`` to ``apply``, and return the table it keeps.
 
-    The checkpoint lies inside the table's folder, so the two cannot get out of step. Any
-    ``companions`` run alongside.
+    The checkpoint lies inside the table's folder, so the two cannot get out of step.
     """
+    spark, versioned = table.spark, source.table(name)
 
     def process(rows: DataFrame, number: int) -> None:
-        with short_lived_scratch(table.spark, "batch") as scratch:
-            apply(Batch(rows, number, scratch))
-
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
-        .foreachBatch(process)
-    )
-    pace.run(writer, *companions)
+        with short_lived_scratch(spark, "batch") as scratch:
+            apply(Batch(rows.select(*schemas.TABLES[name]), number, scratch))
+
+    def process_versions(versions: DataFrame, number: int) -> None:
+        new = [version.number for version in versions.collect()]
+        rows = versioned.read_appended(new) if number else versioned.read_version(max(new))
+        process(rows, number)
+
+    if versioned.exists():
+        reader = spark.readStream.schema("number long").option("pathGlobFilter", "*.json")
+        versions = reader.json(f"{versioned.path}/{VERSIONS_FOLDER}")
+        writer = versions.writeStream.foreachBatch(process_versions)
+    else:
+        writer = source.read_stream(name, pace.files_per_batch).writeStream.foreachBatch(process)
+    pace.run(writer.option("checkpointLocation", f"{table.path}/_checkpoint"))
     if not table.exists():
         # Nothing has arrived yet; an empty batch ahead of Spark's first creates the tables.
-        process(table.spark.createDataFrame([], stream.schema), -1)
+        process(spark.createDataFrame([], schemas.ddl(name)), -1)
     return table.read()
