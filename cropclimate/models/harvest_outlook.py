@@ -40,14 +40,15 @@ def forecast_examples(
     seasons: DataFrame,
     last_training_year: int = LAST_TRAINING_YEAR,
     horizon_years: int = 2,
+    history_rows: int = _HISTORY_ROWS,
 ) -> DataFrame:
     """Harvests with at least five earlier training harvests, and what was known before them.
 
     All test harvests of a series share one place, just after its last training harvest, so none
-    of them sees another.
+    of them sees another. Features look back over ``history_rows`` harvests.
     """
     is_test = F.col("year") > last_training_year
-    history = Window.partitionBy(*SERIES_KEY).orderBy("place").rangeBetween(-_HISTORY_ROWS, -1)
+    history = Window.partitionBy(*SERIES_KEY).orderBy("place").rangeBetween(-history_rows, -1)
     examples = (
         with_yields(fact)
         .where(F.col("year") <= last_training_year + horizon_years)
@@ -95,14 +96,17 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def risk_examples(
-    fact: DataFrame, seasons: DataFrame, last_training_year: int = LAST_TRAINING_YEAR
+    fact: DataFrame,
+    seasons: DataFrame,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    history_years: int = _HISTORY_ROWS,
 ) -> DataFrame:
     """Harvests that have a baseline and known rain, whether they failed, and the warning signs.
 
     Besides a dry season, these are a volatile past and a baseline that a few good years have
-    lifted above the usual yield.
+    lifted above the usual yield of the last ``history_years``.
     """
-    history = series_by_year().rangeBetween(-_HISTORY_ROWS, -1)
+    history = series_by_year().rangeBetween(-history_years, -1)
     usual = F.percentile("yield_ton_per_ha", 0.5).over(history)
     harvests = (
         with_baselines(fact)

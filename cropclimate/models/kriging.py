@@ -5,12 +5,14 @@
 2. Each month's support values become *anomalies*, standardized by that month's mean and spread.
 3. Differences between neighbouring supports give the effect of altitude, and an exponential
    variogram: how quickly rain stops being alike with distance.
-4. Each target is estimated from its nearest supports. Far from all of them the estimate returns
-   to the month's mean, and its uncertainty to the month's whole spread.
+4. Each target is estimated from the nearest supports that report in that year. Far from all of
+   them the estimate returns to the month's mean, and its uncertainty to the month's whole spread.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -95,33 +97,58 @@ def observe(months: DataFrame, directory: DataFrame) -> Observations:
     return Observations(supports, anomalies, month_levels)
 
 
+def _reporting_supports(observed: Observations) -> DataFrame:
+    return observed.anomalies.select("id", "year").join(observed.supports, "id")
+
+
 def support_links(observed: Observations) -> DataFrame:
-    """Each support once per ``neighbor_id`` among its nearest others, with ``distance_km``."""
-    nearest = spatial.nearest_neighbors(observed.supports, NEIGHBORS)
+    """Each support and year once per ``neighbor_id`` among its nearest, with ``distance_km``."""
+    nearest = spatial.nearest_neighbors(_reporting_supports(observed), NEIGHBORS, by=["year"])
     return materialize(nearest.join(observed.supports, "id"))
 
 
-def grid_links(observed: Observations, directory: DataFrame, reach_km: float = 300) -> DataFrame:
-    """Each half-degree grid point around the listed stations, once per nearest support.
+class Extent(NamedTuple):
+    """The edges of a map, in degrees."""
+
+    south: float
+    west: float
+    north: float
+    east: float
+
+
+def _grid_points(spark: SparkSession, extent: Extent) -> DataFrame:
+    """The half-degree grid points that cover the extent: 260,281 for the whole Earth."""
+    south, west = (math.floor(edge * GRID_STEPS_PER_DEGREE) for edge in extent[:2])
+    north, east = (math.ceil(edge * GRID_STEPS_PER_DEGREE) for edge in extent[2:])
+    columns = f"explode(sequence({west}, {east})) AS lon_index"
+    return spark.range(south, north + 1).selectExpr("int(id) AS lat_index", columns)
 
-    A grid point's altitude is the mean of the stations nearest to it, reporting or not. Where
-    there are none it is null, and the point is taken to lie as high as its supports.
+
+def grid_links(
+    observed: Observations, directory: DataFrame, extent: Extent | None = None
+) -> DataFrame:
+    """Each half-degree grid point of the extent and each year, once per nearest support.
+
+    The extent is by default the bounding box of the listed stations. A grid point's altitude is
+    the mean of the stations nearest to it, reporting or not. Where there are none it is null, and
+    the point is taken to lie as high as its supports.
     """
     steps = GRID_STEPS_PER_DEGREE
     to_grid = {i: F.rint(F.col(name) * steps).cast("int") for i, name in zip(_GRID_POINT, SPOT)}
     from_grid = {name: F.col(i) / steps for i, name in zip(_GRID_POINT, SPOT)}
-    listed = (
-        directory.where("latitude IS NOT NULL")
-        .withColumns(to_grid)
-        .groupBy(*_GRID_POINT)
-        .agg(*_means("altitude_m"))
+    located = directory.where("latitude IS NOT NULL")
+    edges = (F.zeroifnull(edge(name)) for edge in (F.min, F.max) for name in SPOT)
+    points = _grid_points(directory.sparkSession, extent or Extent(*located.select(*edges).first()))
+    listed = located.withColumns(to_grid).groupBy(*_GRID_POINT).agg(*_means("altitude_m"))
+    years = observed.months.agg(F.collect_set(F.year("month_start"))).scalar()
+    grid = materialize(
+        points.join(listed, _GRID_POINT, "left")
+        .withColumns({**from_grid, "year": years})
+        .withColumn("year", F.explode("year"))
     )
-    reached = spatial.grid_points_within(listed.withColumns(from_grid).select(*SPOT), reach_km)
-    points = reached.select(*_GRID_POINT).distinct().join(listed, _GRID_POINT, "left")
-    grid = materialize(points.withColumns(from_grid))
-    nearest = spatial.nearest_to_spots(grid, observed.supports, NEIGHBORS)
+    nearest = spatial.nearest_to_spots(grid, _reporting_supports(observed), NEIGHBORS, by=["year"])
     return materialize(
-        grid.join(nearest, SPOT).selectExpr(
+        grid.join(nearest, ["year", *SPOT]).selectExpr(
             *grid.columns,
             "nearest[0].distance_km AS nearest_km",
             "explode(nearest.id) AS neighbor_id",
@@ -136,7 +163,7 @@ def _lag_sums(observed: Observations, links: DataFrame) -> DataFrame:
     )
     return (
         links.drop("altitude_m")
-        .join(observed.anomalies, "id")
+        .join(observed.anomalies, ["id", "year"])
         .join(others, ["neighbor_id", "year"])
         .selectExpr(
             "distance_km",
@@ -225,12 +252,9 @@ def _krige(links: DataFrame, key: list[str], observed: Observations, model: Vari
     supports = observed.anomalies.selectExpr(
         "id AS neighbor_id", "year", "struct(x, y, z, altitude_m, anomalies) AS support"
     )
-    years = observed.months.agg(F.collect_set(F.year("month_start"))).scalar()
     solved = "year int, month_no int, anomaly double, variance double, supports_used bigint"
     return (
-        links.withColumn("years", years)
-        .withColumn("year", F.explode_outer("years"))
-        .join(supports, ["neighbor_id", "year"], "left")
+        links.join(supports, ["neighbor_id", "year"])
         .groupBy(*dict.fromkeys([*key, *SPOT, "altitude_m", "year"]))
         .agg(F.collect_list("support").alias("supports"))
         .withColumns(cartesian())

@@ -5,7 +5,6 @@ Spark ML's k-means it uses no random numbers and sums in decimals, so the same s
 same regimes however they are partitioned. Each pass is one aggregation with a row per regime.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cropclimate.analytics.rainfall import by_calendar_month
-
-logger = logging.getLogger(__name__)
+from cropclimate.errors import UnsettledModelError
 
 _MONTHS = range(12)
-_MAX_PASSES = 100
+_MAX_PASSES = 1_000
 _SETTLED_SHARE = 0.005
 
 
@@ -109,8 +107,7 @@ def _settle(profiles: DataFrame, grouping: _Grouping, regimes: int) -> _Grouping
         if not added and improved.total("moved") <= _SETTLED_SHARE * improved.total("stations"):
             return grouping
         grouping = improved
-    logger.warning("the rainfall regimes still move after %d passes", _MAX_PASSES)
-    return grouping
+    raise UnsettledModelError(f"the rainfall regimes still move after {_MAX_PASSES} passes")
 
 
 def cluster_profiles(profiles: DataFrame, regimes: int = 5) -> DataFrame:

@@ -68,8 +68,13 @@ def find_rainfall_regimes(spark: SparkSession, raw_dir: str, target_dir: str) ->
     return members.drop("centre")
 
 
-def map_rainfall(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFrame:
-    """Map monthly rain with its uncertainty, and report how well held-out gauges are predicted."""
+def map_rainfall(
+    spark: SparkSession, raw_dir: str, target_dir: str, extent: kriging.Extent | None = None
+) -> DataFrame:
+    """Map monthly rain with its uncertainty, and report how well held-out gauges are predicted.
+
+    The map fills ``extent``, by default the bounding box of all listed stations.
+    """
     raw, target = RawViews(spark, raw_dir), Folder(spark, target_dir)
     directory = station_directory(raw.stations, with_altitude=True)
     observed = kriging.observe(raw.months, directory)
@@ -80,7 +85,9 @@ def map_rainfall(spark: SparkSession, raw_dir: str, target_dir: str) -> DataFram
         stored = target.table("models/variogram").replace(fitted.to_rows(spark))
         return links, kriging.Variogram(**stored.first().asDict())
 
-    (links, model), grid = run_together(spark, fit, lambda: kriging.grid_links(observed, directory))
+    (links, model), grid = run_together(
+        spark, fit, lambda: kriging.grid_links(observed, directory, extent)
+    )
     surface = kriging.rainfall_surface(observed, grid, model)
     errors = kriging.validation_errors(kriging.cross_validate(observed, links, model))
     stored, _ = run_together(

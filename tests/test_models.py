@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cropclimate.errors import UnsettledModelError
 from cropclimate.models import (
     harvest_outlook,
     homogeneity,
@@ -315,7 +316,7 @@ def test_kriging_recovers_a_made_up_field(spark):
     errors = kriging.validation_errors(kriging.cross_validate(observed, links, model)).first()
     assert errors.model_error < 0.25 * errors.month_mean_error
     assert errors.interval_coverage > 0.9
-    grid = kriging.grid_links(observed, directory)
+    grid = kriging.grid_links(observed, directory, kriging.Extent(-23, -58, -9, -44))
     surface = kriging.rainfall_surface(observed, grid, model).toPandas()
     assert surface.groupby(["lat_index", "lon_index"]).size().eq(3).all()
     near, far = surface.query("nearest_km < 20"), surface.query("nearest_km > 200")
@@ -332,3 +333,28 @@ def test_the_rainfall_map_is_complete(spark, data, tmp_path):
     assert (surface[["rain_mm", "rain_sd_mm"]] >= 0).all(axis=None)
     errors = report(spark, tmp_path, "rainfall_surface").iloc[0]
     assert errors.held_out_rows < 1000 or errors.model_error < errors.month_mean_error
+
+
+def test_the_map_has_no_hole_and_keeps_its_supports_when_stations_close(spark):
+    # Two groups of 14 stations, 1,600 km apart; the western one closes after 2023.
+    directory = spark.range(28).selectExpr(
+        "id AS cd_estacao",
+        "-15D + id % 2 AS latitude",
+        "if(id < 14, -60, -48) + id DIV 2 * 0.5D AS longitude",
+        "100D AS altitude_m",
+    )
+    months = directory.selectExpr("cd_estacao", "explode(array(2023, 2024)) AS year").selectExpr(
+        "cd_estacao", "make_date(year, 1, 1) AS month_start", "100D + cd_estacao AS month_mm"
+    )
+    observed = kriging.observe(months.where("cd_estacao >= 14 OR month_start < '2024'"), directory)
+    grid = kriging.grid_links(observed, directory)
+    surface = kriging.rainfall_surface(observed, grid, kriging.Variogram()).toPandas()
+    assert len(surface) == 2 * 3 * 38 and surface.nearest_km.max() > 1_500
+    assert set(surface.supports_used) == {kriging.NEIGHBORS}
+
+
+def test_regimes_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "_MAX_PASSES", 1)
+    shares = np.random.default_rng(1).dirichlet(np.ones(12), 50).tolist()
+    with pytest.raises(UnsettledModelError):
+        regimes.cluster_profiles(spark.createDataFrame(zip(shares), "profile array<double>"))
