@@ -110,16 +110,17 @@ def sowing_risk(
 
     A dekad is a third of a month, numbered 1 to 36. Every station and year is a trial that starts
     with a half-full soil, if each dekad of the crop's cycle has at least eight observed days.
+    Its unobserved days are taken to be as rainy as the observed ones.
     """
     full, use = round(capacity_mm * 1000), round(dekad_use_mm * 1000)
     cycle = Window.partitionBy("cd_estacao").orderBy("dekad").rangeBetween(0, cycle_dekads - 1)
     deficit = _replay(F.col("changes"), _whole(full // 2), _whole(full)).deficit
+    length = F.max(F.expr("if(day(rain_date) > 20, day(last_day(rain_date)) - 20, 10)"))
+    rain = F.call_function("div", F.sum(thousandths(F.col("rain_mm"))) * length, F.count("*"))
     return (
         daily.repartition("cd_estacao")
         .groupBy("cd_estacao", dekad("rain_date").alias("dekad"))
-        .agg(
-            F.count("*").alias("days"), (F.sum(thousandths(F.col("rain_mm"))) - use).alias("change")
-        )
+        .agg(F.count("*").alias("days"), (rain - use).alias("change"))
         .where("days >= 8")
         .withColumn("changes", F.collect_list("change").over(cycle))
         .where(F.size("changes") == cycle_dekads)

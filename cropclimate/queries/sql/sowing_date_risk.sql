@@ -4,7 +4,9 @@ WITH dekads AS (
     SELECT state_code, cd_estacao,
         36 * year(rain_date) + 3 * (month(rain_date) - 1) + (day(rain_date) > 10)::INTEGER
             + (day(rain_date) > 20)::INTEGER AS dekad,
-        sum(rain_mm) - 40 AS change
+        sum(round(rain_mm * 1000)::BIGINT)
+            * max(if(day(rain_date) > 20, day(last_day(rain_date)) - 20, 10))
+            // count(*) / 1000 - 40 AS change
     FROM located_days
     GROUP BY ALL
     HAVING count(*) >= 8
