@@ -1,10 +1,7 @@
 """Spreadsheet files as rows of the ``crop_workbooks`` landing table."""
 
 import io
-import re
-import zipfile
 from collections.abc import Callable
-from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,77 +12,16 @@ from cropclimate import schemas
 Grid = list[list[str | None]]
 Decoder = Callable[[bytes], list[tuple[str, Grid]]]
 
-# The first bytes of the two spreadsheet formats.
-_XLS_SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
-_XLSX_SIGNATURE = b"PK\x03\x04"
-
-_RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-
 
 def decode_spreadsheet(content: bytes) -> list[tuple[str, Grid]]:
-    """The default decoder: each sheet's name and cells as text. ``.xls`` files need ``xlrd``."""
-    if content.startswith(_XLS_SIGNATURE):
-        return _decode_xls(content)
-    if content.startswith(_XLSX_SIGNATURE):
-        return _decode_xlsx(content)
-    raise ValueError("not a spreadsheet")
-
-
-def _decode_xls(content: bytes) -> list[tuple[str, Grid]]:
-    import xlrd
-
-    def text(value: str | float) -> str | None:
-        return str(value).removesuffix(".0") if isinstance(value, float) else str(value) or None
-
+    """The default decoder: pandas, with ``xlrd`` for .xls files or ``openpyxl`` for .xlsx."""
+    sheets = pd.read_excel(io.BytesIO(content), None, header=None, dtype=str, na_filter=False)
     return [
-        (
-            sheet.name,
-            [
-                [None if cell.ctype == xlrd.XL_CELL_ERROR else text(cell.value) for cell in row]
-                for row in sheet.get_rows()
-            ],
-        )
-        for sheet in xlrd.open_workbook(file_contents=content).sheets()
+        (name, [[cell or None for cell in row] for row in sheet.fillna("").to_numpy().tolist()])
+        for name, sheet in sheets.items()
     ]
 
 
-def _decode_xlsx(content: bytes) -> list[tuple[str, Grid]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-
-        def part(target: str) -> ElementTree.Element:
-            name = target[1:] if target.startswith("/") else f"xl/{target}"
-            return ElementTree.fromstring(archive.read(name))
-
-        has_strings = "xl/sharedStrings.xml" in archive.namelist()
-        strings = [_rich_text(item) for item in part("sharedStrings.xml")] if has_strings else []
-        targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
-        return [
-            (sheet.get("name"), _xlsx_grid(part(targets[sheet.get(_RELATION_ID)]), strings))
-            for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet")
-        ]
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in item.iterfind(".//{*}t"))
-
-
-def _xlsx_grid(sheet: ElementTree.Element, strings: list[str]) -> Grid:
-    """The format leaves out empty rows and cells; their addresses ('C7') put the rest in place."""
-    grid: Grid = []
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
-        grid.extend([] for _ in range(len(grid) + 1, int(row.get("r", 0))))
-        cells: list[str | None] = []
-        for cell in row.iterfind("{*}c"):
-            column = 0
-            for letter in re.match("[A-Z]*", cell.get("r", ""))[0]:
-                column = column * 26 + ord(letter) - ord("A") + 1
-            cells.extend([None] * (column - 1 - len(cells)))
-            value = _rich_text(cell) if cell.get("t") == "inlineStr" else cell.findtext("{*}v")
-            cells.append(strings[int(value)] if cell.get("t") == "s" else value)
-        grid.append(cells)
-    return grid
-
-
 def decode_workbooks(files: DataFrame, decoder: Decoder = decode_spreadsheet) -> DataFrame:
     """Landing rows from downloads that have the file's bytes in ``content``.
 

@@ -13,7 +13,7 @@ from cropclimate.sources import requests
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.web import Response, Service, http_get, send
 from tests.support import land_all, response, tuples
-from tests.test_workbooks import xlsx_file
+from tests.test_workbooks import workbook_file
 
 HISTORY = "/estacao/historico/2020-01-01/2024-12-31/"
 
@@ -97,10 +97,11 @@ def test_resuming_leaves_landed_responses_alone(spark, tmp_path, service, serve,
 
 
 def test_usable_workbooks_are_not_downloaded_again(spark, tmp_path, service, serve):
-    serve("/soja", xlsx_file(1, 2, 3))
+    serve("/soja", workbook_file(1, 2, 3))
     serve("/milho", b"<!DOCTYPE html>")
     for _ in range(2):
+        paths = {"Soja": "/soja", "Milho": "/milho"}
         verdicts = fetch.fetch_workbooks(
-            spark, f"{tmp_path}/landing", service, {"Soja": "/soja", "Milho": "/milho"}
+            spark, f"{tmp_path}/landing", service, paths, decoder=json.loads
         )
     assert tuples(verdicts, "verdict") == [("html",), ("html",), ("ok",)]

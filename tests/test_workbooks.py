@@ -1,8 +1,7 @@
-import io
-import sys
-import zipfile
-from types import SimpleNamespace
+import json
+from unittest import mock
 
+import pandas as pd
 import pytest
 
 from cropclimate.operators import sheets
@@ -10,33 +9,11 @@ from cropclimate.plans import fetch, ingest
 from cropclimate.sources.workbooks import decode_spreadsheet, scan_workbooks
 from tests.support import frame, tuples, workbook
 
-XLS_START = bytes.fromhex("d0cf11e0a1b11ae1")
-
-
-def xlsx_file(*values: float) -> bytes:
-    """A spreadsheet with one sheet per value: Mato Grosso's figure for 2023/24, in cell AA8."""
-    relations = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    numbers = range(len(values))
-    listed = "".join(f'<sheet name="Sheet {n}" r:id="r{n}"/>' for n in numbers)
-    links = "".join(f'<Relationship Id="r{n}" Target="/xl/sheet{n}.xml"/>' for n in numbers)
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        archive.writestr(
-            "xl/workbook.xml",
-            f'<workbook xmlns:r="{relations}"><sheets>{listed}</sheets></workbook>',
-        )
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        archive.writestr(
-            "xl/sharedStrings.xml", "<sst><si><r><t>2023</t></r><r><t>/24</t></r></si></sst>"
-        )
-        for n, value in enumerate(values):
-            archive.writestr(
-                f"xl/sheet{n}.xml",
-                '<worksheet><sheetData><row r="6"><c r="AA6" t="s"><v>0</v></c></row><row r="8">'
-                f'<c r="A8" t="inlineStr"><is><t>MT</t></is></c><c r="AA8"><v>{value}</v></c>'
-                "</row></sheetData></worksheet>",
-            )
-    return buffer.getvalue()
+
+def workbook_file(*values: float) -> bytes:
+    """Made up for the tests, in JSON: one sheet per value, Mato Grosso's figure for 2023/24."""
+    grids = ([[]] * 5 + [[None, "2023/24"], [], ["MT", str(value)]] for value in values)
+    return json.dumps([("Sheet", grid) for grid in grids]).encode()
 
 
 def test_a_wide_sheet_becomes_long(spark):
@@ -71,12 +48,13 @@ def test_sheets_are_fully_joined_and_repeats_multiply(spark):
 
 def test_files_are_landed_once_and_loaded(spark, tmp_path):
     (tmp_path / "files").mkdir()
-    (tmp_path / "files/Milho Total.xlsx").write_bytes(xlsx_file(1.5, 2000, 3))
+    (tmp_path / "files/Milho Total.xlsx").write_bytes(workbook_file(1.5, 2000, 3))
     # Two broken downloads, made up for the test.
     (tmp_path / "files/Soja.xls").write_bytes(b"<!DOCTYPE html>")
-    (tmp_path / "files/Trigo.xlsx").write_bytes(xlsx_file(1, 2, 3)[:100])
+    (tmp_path / "files/Trigo.xlsx").write_bytes(workbook_file(1, 2, 3)[:100])
     for _ in range(2):
-        verdicts = fetch.land_workbook_files(spark, f"{tmp_path}/files", f"{tmp_path}/landing")
+        folders = f"{tmp_path}/files", f"{tmp_path}/landing"
+        verdicts = fetch.land_workbook_files(spark, *folders, decoder=json.loads)
     assert tuples(verdicts, "verdict") == [("bad_layout",), ("html",), ("ok",)]
     loaded = ingest.load_crop_workbooks(spark, f"{tmp_path}/landing", f"{tmp_path}/raw")
     assert tuples(loaded)[0][:6] == ("Milho Total", "2023/24", "MT", 1.5, 2000.0, 3.0)
@@ -84,22 +62,22 @@ def test_files_are_landed_once_and_loaded(spark, tmp_path):
 
 def test_a_manifest_names_the_crops(spark, tmp_path):
     for name in ("a.xlsx", "b.xlsx", "notes.txt"):
-        (tmp_path / name).write_bytes(xlsx_file(1))
+        (tmp_path / name).write_bytes(workbook_file(1))
     manifest = spark.createDataFrame([("a.xlsx", "Soja")], ["file_name", "produto"])
-    assert tuples(scan_workbooks(spark, str(tmp_path), manifest), "produto") == [("Soja",), ("b",)]
+    scanned = scan_workbooks(spark, str(tmp_path), manifest, json.loads)
+    assert tuples(scanned, "produto") == [("Soja",), ("b",)]
+
 
+def test_empty_cells_become_null():
+    read = {"Área": pd.DataFrame([["MT", "12", "NaN", "", None]])}
+    with mock.patch.object(pd, "read_excel", return_value=read):
+        assert decode_spreadsheet(b"") == [("Área", [["MT", "12", "NaN", None, None]])]
 
-def test_xls_cells_become_text(monkeypatch):
-    """The optional xlrd package is replaced by a stand-in with its interface."""
-    kinds_and_values = [(1, "MT"), (2, 12.0), (2, 0.5), (0, ""), (5, 7)]
-    row = [SimpleNamespace(ctype=kind, value=value) for kind, value in kinds_and_values]
-    book = SimpleNamespace(sheets=lambda: [SimpleNamespace(name="Área", get_rows=lambda: [row])])
-    xlrd = SimpleNamespace(XL_CELL_ERROR=5, open_workbook=lambda file_contents: book)
-    monkeypatch.setitem(sys.modules, "xlrd", xlrd)
-    assert decode_spreadsheet(XLS_START) == [("Área", [["MT", "12", "0.5", None, None]])]
 
+def test_a_missing_library_is_not_mistaken_for_a_bad_file(spark, tmp_path):
+    def decoder(content):
+        raise ImportError("no codec here")
 
-def test_a_missing_xls_library_is_not_mistaken_for_a_bad_file(monkeypatch):
-    monkeypatch.setitem(sys.modules, "xlrd", None)
-    with pytest.raises(ImportError):
-        decode_spreadsheet(XLS_START)
+    (tmp_path / "Soja.xls").write_bytes(workbook_file(1))
+    with pytest.raises(Exception, match="no codec here"):
+        scan_workbooks(spark, str(tmp_path), decoder=decoder).collect()
