@@ -11,18 +11,20 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from cropclimate.errors import CropClimateError
+from cropclimate.models.kriging import Extent
 from cropclimate.plans import (
     fetch,
     housekeeping,
     incremental,
     ingest,
     marts,
+    publishing,
     training,
+    updates,
     upserts,
     warehouse,
 )
 from cropclimate.queries.catalog import QUERIES
-from cropclimate.sources.tables import Table
 from cropclimate.sources.web import Service
 from cropclimate.streaming import harvest, monitoring, rainfall, responses
 from cropclimate.streaming.runner import Pace
@@ -33,6 +35,7 @@ JOBS = (
     fetch.fetch_workbooks,
     fetch.land_workbook_files,
     ingest.validate_downloads,
+    ingest.copy_usable_downloads,
     ingest.load_crop_workbooks,
     ingest.load_weather_stations,
     ingest.load_weather,
@@ -41,7 +44,10 @@ JOBS = (
     warehouse.stage_climate,
     warehouse.full_refresh,
     warehouse.build_from_downloads,
+    warehouse.build_from_raw,
     warehouse.check_warehouse,
+    updates.update_warehouse,
+    publishing.publish_warehouse,
     incremental.refresh_production,
     incremental.refresh_climate,
     upserts.append_new_workbooks,
@@ -92,11 +98,23 @@ def header(text: str) -> tuple[str, str]:
     return name, value.strip()
 
 
-def crop_paths(text: str) -> dict[str, str]:
-    """Entries ``CROP=PATH``, separated by commas."""
+def assignments(text: str) -> dict[str, str]:
+    """Entries ``NAME=VALUE``, separated by commas."""
     return dict(entry.split("=", 1) for entry in text.split(","))
 
 
+def labels(text: str) -> dict[str, str]:
+    """The catalog's texts for any of ``automatic``, ``manual`` and ``active``."""
+    if assignments(text).keys() - {"automatic", "manual", "active"}:
+        raise ValueError(text)
+    return assignments(text)
+
+
+def extent(text: str) -> Extent:
+    """Four edges in degrees, separated by commas."""
+    return Extent(*map(float, text.split(",")))
+
+
 _SERVICES = ("weather", "survey", "publisher")
 # How the job parameters that are not plain text are read.
 _OPTIONS: dict[str, dict[str, Any]] = {
@@ -105,7 +123,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "since": {"type": timestamp, "help": "ignore downloads fetched before this time (UTC)"},
     "loaded_before": {"type": timestamp, "help": "hold back rows loaded from this time on (UTC)"},
     **dict.fromkeys(_SERVICES, {"type": url, "metavar": "URL"}),
-    "crop_paths": {"type": crop_paths, "metavar": "CROP=PATH,..."},
+    "crop_paths": {"type": assignments, "metavar": "CROP=PATH,..."},
+    "labels": {"type": labels, "metavar": "automatic=T,manual=M,active=Ativa"},
+    "extent": {"type": extent, "metavar": "SOUTH,WEST,NORTH,EAST"},
 }
 _NOT_OPTIONS = ("spark", "decoder", "pace")
 
@@ -151,7 +171,10 @@ def _job_arguments(options: dict[str, Any]) -> dict[str, Any]:
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, out: str | None) -> DataFrame:
     rows = QUERIES[name](spark, data_dir)
-    return Table(spark, out).replace(rows) if out else rows
+    if not out:
+        return rows
+    rows.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -166,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(job=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data-dir", required=True)
-    query.add_argument("--out", help="store the whole result as a table at this location")
+    query.add_argument("--out", help="store the whole result as plain Parquet in this new folder")
     for job in JOBS:
         _add_job(commands, job)
     return parser

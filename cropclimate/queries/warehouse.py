@@ -3,11 +3,14 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropclimate.analytics.crop_weather import with_climate_fact
+from cropclimate.errors import FaultyRunError
 from cropclimate.operators import staging
+from cropclimate.operators.common import stack
 from cropclimate.operators.gold import FACT_KEY
-from cropclimate.plans import incremental, warehouse
+from cropclimate.plans import incremental, ingest, publishing, updates, warehouse
 from cropclimate.plans.steps import meanwhile
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
@@ -23,6 +26,12 @@ def _new_layers(spark: SparkSession) -> tuple[str, str]:
     return f"{root}/staging", f"{root}/gold"
 
 
+def _standing_warehouse(spark: SparkSession, data_dir: str) -> str:
+    root = scratch_folder(spark, "warehouse")
+    warehouse.build_from_raw(spark, data_dir, root)
+    return root
+
+
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     staging_dir, gold_dir = _new_layers(spark)
     warehouse.stage_production(spark, data_dir, staging_dir)
@@ -108,6 +117,47 @@ def downloads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_climate_fact(gold.read("fct_annual_production"), gold.read("fct_annual_climate"))
 
 
+def strict_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tables after a strict rebuild, a strict load, and that load without bad downloads."""
+    root, usable_dir = _standing_warehouse(spark, data_dir), scratch_folder(spark, "landing")
+    dirs = warehouse.layer_dirs(root)
+    ingest.copy_usable_downloads(spark, data_dir, usable_dir)
+    runs = [
+        lambda: warehouse.full_refresh(spark, *dirs.values(), strict=True),
+        lambda: warehouse.build_from_downloads(spark, data_dir, root, strict=True),
+        lambda: warehouse.build_from_downloads(spark, usable_dir, root, strict=True),
+    ]
+    outcomes = []
+    for number, run in enumerate(runs, 1):
+        faults = 0
+        try:
+            run()
+        except FaultyRunError as error:
+            faults = error.faults
+        outcomes.append(
+            warehouse.summarize_tables(spark, dirs).select(
+                F.lit(number).alias("run_no"),
+                "table_name",
+                F.lit("stopped" if faults else "completed").alias("outcome"),
+                F.lit(faults).cast("bigint").alias("faults"),
+                "row_count",
+                "production_ton",
+            )
+        )
+    return stack(outcomes)
+
+
+def warehouse_update_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both facts before and after the landed downloads are applied to the stored raw tables."""
+    return updates.update_warehouse(spark, data_dir, _standing_warehouse(spark, data_dir))
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all tables, once published as plain Parquet and by SQL name."""
+    root = _standing_warehouse(spark, data_dir)
+    return publishing.publish_warehouse(spark, root, scratch_folder(spark, "publication"))
+
+
 def production_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production fact after a first build and one increment, and what that did to each row."""
     layers = _new_layers(spark)

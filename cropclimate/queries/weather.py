@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropclimate.analytics import (
     analogs,
+    rain_events,
     rain_neighbors,
     rain_series,
     rainfall,
@@ -125,3 +126,9 @@ def sowing_date_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of water shortage for a four-month crop, per state and sowing date."""
     raw = RawViews(spark, data_dir)
     return soil.sowing_risk(raw.daily, raw.directory)
+
+
+def subdaily_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's rain events, with start, end, depth and peak, from the readings' hours."""
+    responses = RawViews(spark, data_dir).read_downloads("reading_responses")
+    return rain_events.rain_events(rain_events.timed_readings(responses))

@@ -1,6 +1,7 @@
 """Small made-up tables, deliberately corrupted: nulls, NaN, ties, repeats and boundary values."""
 
 import math
+import itertools
 import random
 from datetime import date, timedelta
 
@@ -154,8 +155,12 @@ def _station_record() -> dict:
     }
 
 
+_HOURS = itertools.cycle(["0000", "0600", "1201", "1800", "2359", "2400", 1200, "900", None])
+
+
 def _reading_record() -> dict:
     return {
+        "HR_MEDICAO": next(_HOURS),
         "CD_ESTACAO": _pick([*_CODES[:3], None]),
         "DT_MEDICAO": _sometimes(f"2023-03-0{_pick('123456')}", [None, "", "2019-01-01"]),
         _sometimes("CHUVA", ["chuva"]): _pick([0, 1.5, "2,5", ",6", "NaN", None, "-1e1"]),

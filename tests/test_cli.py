@@ -18,7 +18,7 @@ def raw(spark, tmp_path):
 def test_a_query_is_shown_and_stored(spark, raw, tmp_path, capsys):
     assert cli.main(["query", "dim_crop", "--data-dir", raw, "--out", f"{tmp_path}/crops"]) == 0
     assert "Soja" in capsys.readouterr().out
-    assert tuples(Folder(spark, tmp_path).read("crops")) == [("soja", "Soja")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/crops")) == [("soja", "Soja")]
 
 
 def test_a_job_that_stops_reports_why(raw, tmp_path, caplog):

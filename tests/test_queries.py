@@ -17,6 +17,8 @@ NEED_A_CATALOG = ["ingest_weather_stations", "ingest_weather_readings", "downloa
 # The queries that describe tables, and so have rows even if those are empty.
 COUNT_COLUMNS = {
     "warehouse_full_refresh": "row_count",
+    "strict_warehouse_run": "row_count",
+    "warehouse_publish": "row_count",
     "warehouse_integrity": "checked",
     "approx_raw_profile": "row_count",
 }
