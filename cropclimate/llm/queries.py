@@ -5,10 +5,7 @@ The tables are ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages
 """
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +20,6 @@ from cropclimate.llm import (
     toxicity,
     urls,
 )
-from cropclimate.llm.arrays import from_lists, offsets
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import scratch_folder
 
@@ -112,22 +108,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, urls.host_reputation(urls.label_pages(pages)), URL_RULES)
 
 
-def _id_checksums(ids: pa.Array) -> pa.Array:
-    values, lengths = from_lists(ids)
-    documents = np.split(values.view("<u4"), offsets(lengths)[1:])[:-1]
-    return pa.array(map(zlib.crc32, documents), pa.int64())
-
-
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of each document's ids, as read back from binary files."""
     docs, path = Folder(spark, data_dir).read("documents"), scratch_folder(spark, "token-files")
     tokenizer = tokenizer_file("word_bpe_49k.json")
     token_files.write_token_files(docs, path, tokenizer, END_OF_DOCUMENT_ID)
-    return token_files.read_token_files(spark, path).select(
+    return token_files.read_token_files(spark, path, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_checksums, "long")("ids").alias("ids_crc32"),
+        F.expr("octet_length(ids) DIV 4 AS n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

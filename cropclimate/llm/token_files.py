@@ -180,10 +180,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         _write_shards(_with_starts(tokenized), rank_of, address).write.parquet(f"{path}/manifest")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start, ids)`` for every document; ``start`` counts all earlier tokens."""
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """``(doc_id, start, ids)`` for every document; ``start`` counts all earlier tokens.
+
+    ``ids`` is an array, or if ``packed`` its bytes as little-endian unsigned 32-bit integers.
+    """
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
-    id_of = vocabulary.toArrow().sort_by("rank")["token_id"].to_numpy().astype(np.int32)
+    id_of = vocabulary.toArrow().sort_by("rank")["token_id"].to_numpy().astype("<i4")
     address = _shard_folder(vocabulary)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,10 +195,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             with files.open_input_file(f"{folder}/{entry['file']}") as file:
                 block = file.read_at(entry["size"], entry["offset"])
             start, doc_ids, lengths, ranks = unpack_block(block)
-            bounds = offsets(lengths)
-            ids = as_lists(id_of.take(ranks), bounds)
+            flat, bounds = id_of.take(ranks), offsets(lengths)
+            if packed:
+                ids = [document.tobytes() for document in np.split(flat, bounds[1:-1])]
+            else:
+                ids = as_lists(flat, bounds)
             yield pa.record_batch({"doc_id": doc_ids, "start": start + bounds[:-1], "ids": ids})
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
     tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // _BLOCKS_PER_TASK)
-    return manifest.repartition(tasks).mapInArrow(read, "doc_id long, start long, ids array<int>")
+    schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+    return manifest.repartition(tasks).mapInArrow(read, schema)
