@@ -7,8 +7,9 @@ and grows by one wherever the region is crowded, for example by a passage that m
 
 Candidates come in two waves. :func:`nearest_candidates` pairs each node with its neighbours of
 longest common prefix, which costs the same for every node and connects almost every group.
-:func:`remaining_candidates` then takes every pair of a region that is not connected yet, so that
-no bound on neighbours loses a link. Both screen pairs on four bits of every digit.
+:func:`remaining_candidates` then looks at all of a region that a node is not connected with yet,
+so that no bound on neighbours loses a link. Both screen on four bits of every digit. A candidate
+is a node and a *target*, one node or a bundle of connected ones, so a group never becomes pairs.
 
 At a similarity of 0.75, a pair shares none of its 48 regions once in 80 million times. If it lies
 in crowds down to the last digit in every tree, that rises to 0.6 percent; at 0.85 it is 2e-7.
@@ -37,7 +38,7 @@ _SKETCH_BITS = 4
 _SCREEN_SIGMAS = 4.5
 _NEIGHBOURS = 8
 _PAIRS_AT_ONCE = 1 << 14
-_PAIRS = "node long, partner long, home long, agreement long"
+_CANDIDATES = "node long, target long, agreement long"
 
 _ORDERS = Permutations(_DIGITS)
 _TREE_KEYS = mix(np.arange(TREES)).view(np.int64)
@@ -80,7 +81,7 @@ def _least_agreement(threshold: float) -> int:
 
 def _screen(rows: pa.RecordBatch, done: int, reach: int | None, least: int) -> Iterator[np.ndarray]:
     """Compare each seeker after row ``done`` with up to ``reach`` earlier residents of its cell."""
-    nodes, labels = rows["node"].to_numpy(), rows["label"].to_numpy()
+    nodes, labels, targets = (rows[name].to_numpy() for name in ("node", "label", "target"))
     seeks, resides = (rows[name].to_numpy(zero_copy_only=False) for name in ("seeks", "resides"))
     sketches = np.frombuffer(b"".join(rows["sketch"].to_numpy(zero_copy_only=False)), np.uint64)
     sketches = sketches.reshape(len(rows), _SKETCH_BITS, -1)
@@ -95,17 +96,19 @@ def _screen(rows: pa.RecordBatch, done: int, reach: int | None, least: int) -> I
         seeker, other = seeker[apart], other[apart]
         differing = reduce(np.bitwise_or, (sketches[seeker] ^ sketches[other]).swapaxes(0, 1))
         agreement = _DIGITS - np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
-        home = labels[cell_start[seeker]]
-        yield np.column_stack([nodes[seeker], nodes[other], home, agreement])[agreement >= least]
+        yield np.column_stack([nodes[seeker], targets[other], agreement])[agreement >= least]
 
 
-def _best_per_node(pairs: np.ndarray) -> np.ndarray:
-    pairs = pairs[np.lexsort([-pairs[:, 3], pairs[:, 0]])]
-    return pairs[np.unique(run_starts(pairs[:, 0]))]
+def _best(found: np.ndarray, key_columns: int) -> np.ndarray:
+    """The candidate of greatest agreement for each node, or for each node and target."""
+    found = found[np.lexsort([-found[:, 2], *found[:, :key_columns].T])]
+    is_first = np.ones(len(found), bool)
+    is_first[1:] = (found[1:, :key_columns] != found[:-1, :key_columns]).any(axis=1)
+    return found[is_first]
 
 
 def _scan_cells(entries: DataFrame, nodes: DataFrame, order: list, threshold: float, reach=None):
-    """Plausible pairs from one pass over the sorted cells; with a ``reach``, a node's best only.
+    """Candidates from one pass over the sorted cells; with a ``reach``, a node's best only.
 
     A task holds one batch and the residents of one cell, or just the last ``reach`` of them.
     """
@@ -115,9 +118,9 @@ def _scan_cells(entries: DataFrame, nodes: DataFrame, order: list, threshold: fl
         held = []
         for batch in batches:
             rows = pa.concat_batches([*held, batch])
-            for pairs in _screen(rows, len(rows) - len(batch), reach, least):
-                chosen = _best_per_node(pairs) if reach else pairs
-                yield pa.record_batch(list(chosen.T), _PAIRS.split()[::2])
+            for found in _screen(rows, len(rows) - len(batch), reach, least):
+                chosen = _best(found, key_columns=1 if reach else 2)
+                yield pa.record_batch(list(chosen.T), _CANDIDATES.split()[::2])
             last_cell = rows[run_starts(rows["cell"].to_numpy())[-1] :]
             held = [last_cell.filter(last_cell["resides"])[-(reach or 0) :]]
 
@@ -125,8 +128,8 @@ def _scan_cells(entries: DataFrame, nodes: DataFrame, order: list, threshold: fl
         entries.join(nodes.select("node", "sketch"), "node")
         .repartition("cell")
         .sortWithinPartitions("cell", *order, "node")
-        .select("cell", "node", "label", "seeks", "resides", "sketch")
-        .mapInArrow(scan_cells, _PAIRS)
+        .select("cell", "node", "label", "target", "seeks", "resides", "sketch")
+        .mapInArrow(scan_cells, _CANDIDATES)
     )
 
 
@@ -138,7 +141,7 @@ def _with_pieces(placed: DataFrame, max_region: int) -> DataFrame:
 
 
 def nearest_candidates(placed: DataFrame, nodes: DataFrame, threshold: float, max_region: int):
-    """``(node, partner, home)``: each node's likeliest neighbour in any tree, and its hub.
+    """``(node, target)``: each node's likeliest neighbour in any tree, and its hub.
 
     A region's hub is the node that sits in the largest regions over all trees. In a group of
     edited copies this is the original, which may be the only text that the others are close to.
@@ -148,23 +151,23 @@ def nearest_candidates(placed: DataFrame, nodes: DataFrame, threshold: float, ma
         "node",
         "branch",
         "node AS label",
+        "node AS target",
         "true AS seeks",
         "true AS resides",
     )
     neighbours = (
         _scan_cells(entries, nodes, ["branch"], threshold, _NEIGHBOURS)
         .groupBy("node")
-        .agg(F.max_by("partner", "agreement").alias("partner"))
+        .agg(F.max_by("target", "agreement").alias("target"))
     )
     centrality = placed.groupBy("node").agg(F.struct(F.sum("size"), "node").alias("hub"))
     hub_of_region = placed.join(centrality, "node").groupBy("region").agg(F.max("hub").alias("hub"))
     hubs = placed.join(lookup_side(stored(hub_of_region)), "region").groupBy("node")
-    pairs = neighbours.union(hubs.agg(F.max("hub")["node"])).where("node != partner")
-    return pairs.withColumn("home", F.col("partner"))
+    return neighbours.union(hubs.agg(F.max("hub")["node"])).where("node != target")
 
 
 def remaining_candidates(labelled: DataFrame, nodes: DataFrame, threshold: float, max_region: int):
-    """``(node, partner, home)`` for all plausible pairs of a region whose ``label`` differs.
+    """``(node, target)`` wherever a region has a plausible partner of another ``label``.
 
     The nodes of a region's largest group need no comparing with each other, so they stay in their
     piece, and only the others visit every piece. Regions of one group are skipped altogether.
@@ -178,4 +181,5 @@ def remaining_candidates(labelled: DataFrame, nodes: DataFrame, threshold: float
         .withColumn("visit", F.expr("explode(if(seeks, sequence(0, pieces - 1), array(piece)))"))
         .withColumns({"cell": F.xxhash64("region", "visit"), "resides": F.expr("visit = piece")})
     )
-    return _scan_cells(entries, nodes, [F.desc("resides"), "seeks"], threshold).drop("agreement")
+    found = _scan_cells(entries, nodes, [F.desc("resides"), "seeks"], threshold)
+    return found.select("node", "target").distinct()

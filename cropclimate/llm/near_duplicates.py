@@ -9,22 +9,19 @@ Texts with equal sets are merged into one node before any search, so that copies
 there are read a second time, to confirm the pairs.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropclimate.llm import forest
-from cropclimate.llm.arrays import count_shared
 from cropclimate.llm.frames import lookup_side, stored, text_function
 from cropclimate.llm.words import SHINGLE_WORDS, Words, shingles
 from cropclimate.operators.components import connected_components
 
-_NODES_PER_TILE_SIDE = 128
+_BUNDLE_SHINGLES = 1 << 15
 _SIGNATURE = f"struct<n_shingles: long, fingerprint: binary, {forest.SIGNATURE_FIELDS}>"
 
 
@@ -44,18 +41,18 @@ def _sign(text: str) -> tuple:
     return len(hashes), xxhash.xxh3_128_digest(hashes), *forest.signature(hashes)
 
 
-def _spell_out(text: str) -> tuple[bytes, bytes]:
+def _spell_out(text: str) -> tuple[bytes, np.ndarray]:
     hashes = shingle_set(text)
-    return xxhash.xxh3_128_digest(hashes), hashes.tobytes()
+    return xxhash.xxh3_128_digest(hashes), hashes.view(np.int64)
 
 
 def _nodes(signed: DataFrame) -> DataFrame:
     """One row per distinct set, with a new number, the least id and the signature."""
-    signature = [F.first(name).alias(name) for name in ("roots", "branches", "sketch")]
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "roots", "branches", "sketch")]
     return (
         signed.where("n_shingles > 0")
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("first_id"), *signature)
+        .agg(F.min("doc_id").alias("first_id"), *alike)
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -63,63 +60,41 @@ def _nodes(signed: DataFrame) -> DataFrame:
 def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, shingles)`` for these stored nodes, from the text of their first documents."""
     wanted = lookup_side(nodes.select("node", "first_id", "fingerprint"))
-    spelled = text_function(_spell_out, "struct<fingerprint: binary, shingles: binary>")("text")
+    spell_out = text_function(_spell_out, "struct<fingerprint: binary, shingles: array<long>>")
     return (
         docs.join(wanted, F.expr("doc_id <=> first_id"), "semi")
-        .select(F.inline(F.array(spelled)))
+        .select(F.inline(F.array(spell_out("text"))))
         .join(wanted, "fingerprint")
         .select("node", "shingles")
         .dropDuplicates(["node"])
     )
 
 
-def _tiled(candidates: DataFrame) -> DataFrame:
-    """``(tile, node, partners)``, where partners are smaller nodes that are in the tile too.
-
-    The pairs of one ``home`` form a grid of tiles with a bounded number of nodes on each side.
-    A set then travels once per tile, not once per pair, and a hub is spread over many tiles.
-    """
-    low, high = F.least("node", "partner"), F.greatest("node", "partner")
-    distinct = candidates.groupBy(low.alias("low"), high.alias("high"))
-    pairs = stored(distinct.agg(F.min("home").alias("home")))
-    cuts = [F.ceil(F.approx_count_distinct(end) / _NODES_PER_TILE_SIDE) for end in ("low", "high")]
-    grids = pairs.groupBy("home").agg(*cuts).toDF("home", "rows", "columns")
-    row, column = F.pmod(F.hash("low"), "rows"), F.pmod(F.hash("high"), "columns")
-    return (
-        pairs.join(lookup_side(stored(grids)), "home")
-        .withColumn("tile", F.xxhash64("home", row, column))
-        .selectExpr("tile", "stack(2, high, low, low, NULL) AS (node, partner)")
-        .groupBy("tile", "node")
-        .agg(F.collect_list("partner").alias("partners"))
-    )
+def _bundled(labels: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, label, target)``, cutting each group into targets of about a bundle's shingles."""
+    sized = labels.join(nodes.select("node", "n_shingles"), "node").groupBy("label")
+    cuts = stored(sized.agg(F.ceil(F.sum("n_shingles") / _BUNDLE_SHINGLES).alias("bundles")))
+    target = F.xxhash64("label", F.pmod(F.xxhash64("node"), "bundles")).alias("target")
+    return stored(labels.join(lookup_side(cuts), "label").select("node", "label", target))
 
 
-def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The links ``(a, b)`` among the candidates, by exact arithmetic on their full sets."""
-    numerator, denominator = Fraction(str(threshold)).as_integer_ratio()
+def _confirmed(candidates: DataFrame, sets: DataFrame, targets: DataFrame, threshold: float):
+    """Links ``(a, b)`` between labels, where a node's full set is close to any of its target's.
 
-    def is_link(one: np.ndarray, other: np.ndarray) -> bool:
-        shared = count_shared(one, other)
-        return denominator * shared >= numerator * (len(one) + len(other) - shared)
+    ``sets`` has ``(node, label, shingles)`` and ``targets`` has ``(target, label, bundle)``.
+    """
+    numerator, denominator = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, seen = None, {}
-        for batch in batches:
-            links = []
-            for tile, node, partners, data in zip(*batch.to_pydict().values()):
-                if tile != current:
-                    current, seen = tile, {}
-                seen[node] = own = np.frombuffer(data, np.uint64)
-                links += [(node, other) for other in partners if is_link(own, seen[other])]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+    def is_close(other: Column) -> Column:
+        shared = F.size(F.array_intersect("shingles", other)).cast("long")
+        return denominator * shared >= numerator * (F.size("shingles") - shared + F.size(other))
 
+    # A bundle is far larger in memory than its row suggests, so neither side may be broadcast.
     return (
-        _tiled(candidates)
-        .join(sets, "node")
-        .select("tile", "node", "partners", "shingles")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(confirm, "a long, b long")
+        candidates.join(sets.withColumnRenamed("label", "a").hint("merge"), "node")
+        .join(targets.withColumnRenamed("label", "b").hint("merge"), "target")
+        .where(F.exists("bundle", is_close))
+        .select("a", "b")
     )
 
 
@@ -137,16 +112,15 @@ def _groups(docs: DataFrame, nodes: DataFrame, threshold: float, max_region: int
     sets = stored(_full_sets(docs, near))
 
     nearest = forest.nearest_candidates(placed, near, threshold, max_region)
-    labels = _merged(near.selectExpr("node", "node AS label"), _confirmed(nearest, sets, threshold))
-
-    label_of = lookup_side(labels)
-    rest = forest.remaining_candidates(placed.join(label_of, "node"), near, threshold, max_region)
-    bridges = (
-        _confirmed(rest, sets, threshold)
-        .join(label_of.toDF("a", "label_a"), "a")
-        .join(label_of.toDF("b", "label_b"), "b")
-    )
-    labels = _merged(labels, bridges.selectExpr("label_a AS a", "label_b AS b"))
+    alone = sets.withColumn("label", F.col("node"))
+    singles = alone.selectExpr("node AS target", "label", "array(shingles) AS bundle")
+    labels = _merged(alone.drop("shingles"), _confirmed(nearest, alone, singles, threshold))
+
+    bundled = lookup_side(_bundled(labels, near))
+    rest = forest.remaining_candidates(placed.join(bundled, "node"), near, threshold, max_region)
+    grouped = sets.join(bundled, "node")
+    bundles = grouped.groupBy("target", "label").agg(F.collect_list("shingles").alias("bundle"))
+    labels = _merged(labels, _confirmed(rest, grouped, bundles, threshold))
 
     members = near.join(labels, "node").select("node", "label", "first_id")
     least = stored(members.groupBy("label").agg(F.min("first_id").alias("least_id")))
@@ -170,7 +144,7 @@ def _grouped_rows(docs: DataFrame, threshold: float, max_region: int) -> DataFra
     )
 
 
-def _row_key():
+def _row_key() -> Column:
     """Tells rows apart by id and text; unlike the id alone it is never null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
 

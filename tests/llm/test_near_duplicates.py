@@ -78,7 +78,7 @@ def test_a_crowd_goes_deeper_and_gives_two_candidates_a_node_at_most(spark):
     assert len(crowded) and crowded.region.is_unique
     pairs = forest.nearest_candidates(placed, nodes, 0.75, max_region=32).collect()
     assert len(pairs) <= 2 * len(sets)
-    assert {pair.node for pair in pairs if pair.partner == 0} == set(range(1, len(sets)))
+    assert {pair.node for pair in pairs if pair.target == 0} == set(range(1, len(sets)))
 
 
 def test_an_empty_table(spark):
