@@ -50,10 +50,12 @@ _BLOCKS_PER_TASK = 128
 def _tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """Each document's ids, its range ``part``, and that part's tokens ``through`` it."""
     end = np.array([end_id], TOKEN_TYPE).tobytes()
+    # Each worker keeps its copy of a broadcast between tasks, so it meets most words only once.
+    known_words = docs.sparkSession.sparkContext.broadcast({})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, before = TextEncoder(tokenizer_json), 0
+        encoder, before = TextEncoder(tokenizer_json, known_words.value), 0
         for batch in batches:
             for rows, texts in text_blocks(batch["text"]):
                 ids = [encoded + end for encoded in encoder.encode(texts)]

@@ -1,14 +1,15 @@
-"""Running a ``tokenizers`` model over many texts, with each word encoded once per task."""
+"""Running a ``tokenizers`` model over many texts, without encoding the same word again and again."""
 
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, compress, count, repeat
+from operator import is_
 
 import numpy as np
 from tokenizers import AddedToken, Tokenizer
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 700_000
+_MAX_CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  two\twords,\r\n\n 12 ?! ́é\x0b\x0cΟΔΟΣ end. "
 
@@ -17,14 +18,15 @@ class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text, without adding special tokens.
 
     A tokenizer that drops white space encodes the words between it independently, so their ids
-    are remembered, up to a bound. Any other tokenizer is handed the texts whole.
+    are remembered in ``known``, up to a bound. The words met first are mostly the frequent ones,
+    so it is the newest that are forgotten. Any other tokenizer is handed the texts whole.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, known: dict[bytes, bytes] | None = None):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = {} if known is None else known
         whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._by_word = whole == list(chain(*words))
         if self._by_word:
@@ -37,10 +39,19 @@ class TextEncoder:
         if not self._by_word:
             return [np.array(ids, TOKEN_TYPE).tobytes() for ids in self._encode(texts)]
         if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        split = [text.encode().split() for text in texts]
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            for _ in range(len(self._known) - _MAX_CACHED_WORDS * 9 // 10):
+                self._known.popitem()
+        pieces, gaps = [], []
+        for text in texts:
+            words = text.encode().split()
+            pieces.append(ids := list(map(self._known.get, words)))
+            unknown = compress(count(), map(is_, ids, repeat(None)))
+            gaps.append({place: words[place] for place in unknown})
+        self._learn(list({word for missing in gaps for word in missing.values()}))
+        for ids, missing in zip(pieces, gaps):
+            for place, word in missing.items():
+                ids[place] = self._known[word]
+        return list(map(b"".join, pieces))
 
     def _encode(self, texts: Sequence[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
