@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,10 +16,21 @@ from cropclimate.sources.scratch import scratch_folder
 
 BLOCK_BYTES = 1 << 20
 MAX_BROADCAST_ROWS = 500_000
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4 * BLOCK_BYTES) -> None:
+    """Have the session hand rows to Python in small batches, unless it sets a size of its own.
+
+    Spark's default is tens of megabytes of text, of which every task holds several copies outside
+    the heap. A row that is larger than the limit still goes through whole.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, max_bytes)
+
+
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, list[str]]]:
     """A batch of texts in blocks of bounded size, each with its rows; null is the empty text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,3 +64,22 @@ def test_a_lookup_side_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     small, large = (frames.lookup_side(spark.range(size)) for size in (10, 11))
     assert "BroadcastHashJoin" in plan_of(spark.range(99).join(small, "id"))
     assert "SortMergeJoin" in plan_of(spark.range(99).join(large, "id"))
+
+
+def test_arrow_batches_are_limited_and_long_rows_stay_whole(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [sum(map(len, frames.each_text(batch["text"])))]})
+
+    session = spark.newSession()
+    frames.limit_arrow_batches(session, 10_000)
+    texts = session.range(0, 100, 1, 1).selectExpr("repeat('a', if(id = 0, 50000, 1000)) AS text")
+    sizes = [row.size for row in texts.mapInArrow(measure, "size long").collect()]
+    assert sum(sizes) == 149_000 and sizes[0] == 50_000 and max(sizes[1:]) <= 11_000
+
+
+def test_a_batch_size_that_the_session_has_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(frames.ARROW_BATCH_SETTING, "32m")
+    frames.limit_arrow_batches(session)
+    assert session.conf.get(frames.ARROW_BATCH_SETTING) == "32m"
