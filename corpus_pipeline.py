@@ -3,39 +3,45 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return their rows unchanged, extra columns
 included. How a stage treats nulls, ties and repeats is stated by the operator that it calls.
+A stage may run in an application of its own, so each sees to its session's batch size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate.llm import bpe, decontamination, language, near_duplicates, quality
-from cropclimate.llm.frames import stored
+from cropclimate.llm.frames import limit_arrow_batches, stored
 from cropclimate.llm.queries import multilingual_vocabulary
 from cropclimate.sources.folders import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are far from every language in ``lang``."""
+    limit_arrow_batches(spark)
     return language.keep_known_languages(docs, language.fit_languages(docs))
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without words, and those that a scorer taught on these documents rejects."""
+    limit_arrow_batches(spark)
     return quality.keep_good_documents(docs, quality.fit_quality(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies: the one with the least id."""
+    limit_arrow_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's ``benchmark`` table."""
+    limit_arrow_batches(spark)
     return decontamination.drop_contaminated(docs, Folder(spark, sf_dir).read("benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, ids, n_tokens)`` for every row; a null text has no ids."""
+    limit_arrow_batches(spark)
     encoded = bpe.encode(docs, multilingual_vocabulary())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
