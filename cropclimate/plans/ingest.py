@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from cropclimate.errors import EmptyCatalogError
 from cropclimate.operators import downloads, feeds, merges, sheets
 from cropclimate.operators.common import stack
-from cropclimate.plans.steps import logger, publish_report, quarantining, refuse, run_together
-from cropclimate.sources.folders import Folder
+from cropclimate.plans.steps import (
+    logger,
+    meanwhile,
+    publish_report,
+    quarantining,
+    refuse,
+    run_together,
+)
+from cropclimate.sources.folders import Folder, spread_downloads
 from cropclimate.sources.requests import HISTORY_END, HISTORY_START, history_requests
 from cropclimate.sources.scratch import materialize
 from cropclimate.sources.tables import Table
@@ -30,10 +37,14 @@ def _row_counts(rows: DataFrame, column: str) -> DataFrame:
     return total.union(rows.groupBy(column).agg(count))
 
 
-def current_workbook_rows(judged: DataFrame) -> DataFrame:
-    """The raw harvest rows of each crop's newest usable workbook."""
+def current_workbook_rows(judged: DataFrame, workbooks: DataFrame | None = None) -> DataFrame:
+    """The raw harvest rows of each crop's newest usable workbook.
+
+    The sheets are taken from ``workbooks`` if given: the same rows, spread over more tasks.
+    """
     newest = downloads.newest_ids(judged, ["produto"], "workbook_id")
-    return sheets.harvest_rows(judged.join(newest, "workbook_id", "semi"))
+    workbooks = judged if workbooks is None else workbooks
+    return sheets.harvest_rows(workbooks.join(newest, "workbook_id", "semi"))
 
 
 def judge_feed(landing: Folder, feed: feeds.Feed) -> DataFrame:
@@ -131,27 +142,19 @@ def load_crop_workbooks(
     The table is replaced unless ``append`` is set. Appending the same workbooks twice doubles
     them; :func:`cropclimate.plans.upserts.append_new_workbooks` loads each exactly once.
     """
-    raw = Folder(spark, raw_dir)
-    judged = downloads.judge_workbooks(Folder(spark, landing_dir).read(WORKBOOKS))
+    raw, workbooks = Folder(spark, raw_dir), Folder(spark, landing_dir).read(WORKBOOKS)
+    judged = downloads.judge_workbooks(workbooks)
     with quarantining(raw, WORKBOOKS, downloads.rejected(judged), strict):
+        rows = current_workbook_rows(judged, spread_downloads(workbooks))
         if append and raw.has(HARVEST):
-            appendable_harvest(raw, raw).append(current_workbook_rows(judged))
+            appendable_harvest(raw, raw).append(rows)
         else:
-            _replace_or_keep(raw, HARVEST, current_workbook_rows(judged), "harvest figures")
+            _replace_or_keep(raw, HARVEST, rows, "harvest figures")
     stored = raw.read(HARVEST)
     publish_report(raw, HARVEST, _row_counts(stored, "produto"))
     return stored
 
 
-def _load_stations(landing: Folder, raw: Folder, verdicts: DataFrame, strict: bool) -> DataFrame:
-    feed = feeds.STATIONS
-    stations = current_feed_rows(landing, verdicts, feed)
-    with quarantining(raw, feed.landing_table, feeds.rejected_responses(verdicts), strict):
-        if not raw.table(feed.raw_table).replace_unless_empty(stations):
-            raise EmptyCatalogError(f"no usable response in {landing.path} lists a station")
-    return raw.read(feed.raw_table)
-
-
 def load_weather_stations(
     spark: SparkSession, landing_dir: str, raw_dir: str, strict: bool = False
 ) -> DataFrame:
@@ -159,9 +162,13 @@ def load_weather_stations(
 
     A catalog without any station is an outage, not news: the job fails and the table stays.
     """
-    landing = Folder(spark, landing_dir)
-    verdicts = judge_feed(landing, feeds.STATIONS)
-    return _load_stations(landing, Folder(spark, raw_dir), verdicts, strict)
+    landing, raw, feed = Folder(spark, landing_dir), Folder(spark, raw_dir), feeds.STATIONS
+    verdicts = judge_feed(landing, feed)
+    with quarantining(raw, feed.landing_table, feeds.rejected_responses(verdicts), strict):
+        stations = current_feed_rows(landing, verdicts, feed)
+        if not raw.table(feed.raw_table).replace_unless_empty(stations):
+            raise EmptyCatalogError(f"no usable response in {landing.path} lists a station")
+    return raw.read(feed.raw_table)
 
 
 def load_weather(
@@ -178,17 +185,16 @@ def load_weather(
     are no readings at all, the job warns and keeps the readings it had.
     """
     landing, raw, feed = Folder(spark, landing_dir), Folder(spark, raw_dir), feeds.READINGS
-    catalog, verdicts = run_together(
-        spark, lambda: judge_feed(landing, feeds.STATIONS), lambda: judge_feed(landing, feed)
-    )
-    rejected = feeds.rejected_responses(verdicts)
-    if strict:
-        refuse(feed.landing_table, rejected)
-    stations = _load_stations(landing, raw, catalog, strict)
+    with meanwhile(spark, lambda: judge_feed(landing, feed)) as (judging,):
+        if strict:
+            refuse(feed.landing_table, feeds.rejected_responses(judging.result()))
+        stations = load_weather_stations(spark, landing_dir, raw_dir, strict)
+    verdicts = judging.result()
     requests, key = history_requests(stations, start, end), list(feed.request_key)
-    readings = current_feed_rows(landing, verdicts.join(requests, key, "semi"), feed)
+    responses = feeds.for_period(landing.read_downloads(feed.landing_table), start, end)
+    readings = feeds.current_rows(responses, verdicts.join(requests, key, "semi"), feed)
     unanswered = requests.join(downloads.usable(verdicts).select(*key).distinct(), key, "anti")
-    with quarantining(raw, feed.landing_table, rejected):
+    with quarantining(raw, feed.landing_table, feeds.rejected_responses(verdicts)):
         run_together(
             spark,
             lambda: _replace_or_keep(raw, feed.raw_table, readings, "readings"),
