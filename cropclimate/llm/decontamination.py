@@ -120,16 +120,17 @@ def find_leaks(
     """``(doc_id, item_id, shared_shingles, item_shingles, containment)`` for every leak.
 
     ``benchmark`` has ``item_id`` and ``text``. Its size is measured, and it is broadcast in slices
-    of about ``max_index_bytes``, each of which costs one scan; documents are never shuffled.
+    of about ``max_index_bytes``, each of which costs one scan; documents are never shuffled. From
+    the second slice on, leaks are stored and the index let go, so memory stays bounded.
 
     A containment exactly at the threshold counts. Texts that are null or have fewer than five
     words, on either side, match nothing. Repeated benchmark rows count once, while repeated
     documents are each reported. Null ids are reported as they are.
     """
-    parts = [
-        docs.select("doc_id", F.inline(leaks))
-        for leaks in _leak_columns(benchmark, threshold, max_index_bytes)
-    ]
+    parts = []
+    for leaks in _leak_columns(benchmark, threshold, max_index_bytes):
+        found = docs.select("doc_id", F.inline(leaks))
+        parts.append(stored(found) if parts else found)
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return reduce(DataFrame.union, parts).withColumn("containment", containment)
 
