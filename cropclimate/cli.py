@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import urlsplit
@@ -151,6 +152,7 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every-seconds", type=int, help="keep running at this interval")
+        command.add_argument("--keep-versions", type=int, help="remove this run's older data")
     if parameters.keys() & _SERVICES:
         command.add_argument("--max-concurrency", type=int, default=Service.max_concurrency)
         command.add_argument("--timeout-seconds", type=float, default=Service.timeout_seconds)
@@ -160,7 +162,7 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
 def _job_arguments(options: dict[str, Any]) -> dict[str, Any]:
     """The options, with those for streams and for services gathered into their objects."""
     if "every_seconds" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every_seconds"))
+        options["pace"] = Pace(*(options.pop(setting.name) for setting in fields(Pace)))
     if "header" in options:
         limits = {name: options.pop(name) for name in ("max_concurrency", "timeout_seconds")}
         headers = dict(options.pop("header"))

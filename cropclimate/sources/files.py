@@ -14,6 +14,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
@@ -56,6 +57,20 @@ class FileSystem:
             stream.close()
         return not self.exists(path) and self._fs.rename(draft, self._path(path))
 
+    def new_folder_name(self, parent: str) -> str:
+        """A name never used before, for a folder under ``parent`` that is about to be written."""
+        name = uuid.uuid4().hex
+        self._made.add(f"{parent}/{name}")
+        return name
+
+    def discard(self, folder: str, child: str = "") -> None:
+        """Remove a folder that :meth:`new_folder_name` of this object named, or one child of it."""
+        if folder not in self._made:
+            raise ValueError(f"{folder} was not made here")
+        self._fs.delete(self._path(f"{folder}/{child}"), True)
+        if not child:
+            self._made.remove(folder)
+
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new folder under ``parent`` that is removed when the application ends."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -26,18 +26,21 @@ class Folder:
 
     A table is either one that this library wrote, or plain Parquet (a file or a folder) called
     ``<name>`` or ``<name>.parquet``; the former takes precedence. Rows that a job sets aside go to
-    ``quarantine/<name>``, and its summaries to ``reports/<name>``.
+    ``quarantine/<name>``, and its summaries to ``reports/<name>``. ``keep_versions`` is handed to
+    every :class:`Table`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._keep_versions = keep_versions
 
     def table(
         self, name: str, partition_by: Column | None = None, cluster_by: Sequence[str] = ()
     ) -> Table:
         """The table of this name, to write to."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by, cluster_by)
+        path = f"{self.path}/{name}"
+        return Table(self.spark, path, partition_by, cluster_by, self._keep_versions)
 
     def quarantine(self, name: str) -> Table:
         """The table of rejected input of this name."""

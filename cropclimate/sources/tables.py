@@ -9,12 +9,13 @@ folders that make up the table::
 
 Until that file exists, readers see the previous version. A version also carries *marks*, such as
 the last stream batch applied; as they change together with the rows, a restarted job can tell
-exactly what is done. Nothing is ever deleted. A table has one writer at a time.
+exactly what is done. Nothing is deleted unless a writer asks for it. A table has one writer at a
+time.
 """
 
 import json
-import uuid
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -68,6 +69,9 @@ class Table:
     month or a decade. It lets a merge read and rewrite only the partitions it touches. All
     writers of a table must use the same expression; readers need none. Within its files a
     partition is sorted by ``cluster_by``, so that filters on those columns skip most of it.
+
+    With ``keep_versions``, this object removes the folders that it wrote itself once none of its
+    last so many versions uses them. Folders of other writers and of earlier runs always stay.
     """
 
     def __init__(
@@ -76,12 +80,18 @@ class Table:
         path: str,
         partition_by: Column | None = None,
         cluster_by: Sequence[str] = (),
+        keep_versions: int | None = None,
     ):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = partition_by
         self._cluster_by = cluster_by
         self._files = FileSystem(spark, path)
+        self._kept: deque[_Version] = deque(maxlen=keep_versions or 0)
+        # Each data folder written here, with the partition folders that are left in it.
+        self._written: dict[str, set[str]] = {}
 
     def exists(self) -> bool:
         """Whether a first version has been written."""
@@ -237,27 +247,34 @@ class Table:
         if chosen:
             stored_in = F.regexp_extract("_metadata.file_path", PARTITION_IN_PATH, 1)
             partition_by = None if _UNPARTITIONED in base.folders else stored_in
-            writer = Table(self.spark, self.path, partition_by, self._cluster_by)
             kept = {name: [f for f in old if f not in chosen] for name, old in base.folders.items()}
             rows = self._scan(base.schema, chosen)
             rows = rows.hint("rebalance") if partition_by is None else rows
-            version = writer._write(replace(base, folders=kept), rows, None)
+            version = self._write_parted(replace(base, folders=kept), rows, None, partition_by)
             self._publish(replace(version, is_compaction=True))
 
     def _write(self, base: _Version, rows: DataFrame, marks: Marks | None) -> _Version:
         """Write the rows where no reader looks yet; return ``base`` with them and the marks."""
-        folder = f"{DATA_FOLDER}/{uuid.uuid4().hex}"
+        return self._write_parted(base, rows, marks, self._partition_by)
+
+    def _write_parted(
+        self, base: _Version, rows: DataFrame, marks: Marks | None, partition_by: Column | None
+    ) -> _Version:
+        fresh = self._files.new_folder_name(f"{self.path}/{DATA_FOLDER}")
+        folder = f"{DATA_FOLDER}/{fresh}"
         target = f"{self.path}/{folder}"
-        if self._partition_by is None:
+        if partition_by is None:
             rows.write.parquet(target)
             written = {_UNPARTITIONED: folder}
         else:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            parted = rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
+            parted = rows.withColumn(_PART, partition_by).hint("rebalance", _PART)
             parted = parted.sortWithinPartitions(_PART, *self._cluster_by)
             parted.write.partitionBy(_PART).parquet(target)
             names = [name for name in self._files.names(target) if name.startswith(f"{_PART}=")]
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        if self._kept.maxlen:
+            self._written[folder] = set(written.values())
         added = {name: [*base.folders.get(name, []), new] for name, new in written.items()}
         marks = {**base.marks, **(marks or {})}
         return _Version(base.number + 1, rows.schema.jsonValue(), base.folders | added, marks)
@@ -266,3 +283,16 @@ class Table:
         text = json.dumps(asdict(version))
         if not self._files.publish_text(self._version_file(version.number), text):
             raise ConcurrentWriteError(f"{self.path} changed during this write")
+        self._kept.append(version)
+        self._discard_superseded()
+
+    def _discard_superseded(self) -> None:
+        used = {folder for version in self._kept for folder in version.folders_of()}
+        for folder, parts in list(self._written.items()):
+            if parts.isdisjoint(used):
+                self._files.discard(f"{self.path}/{folder}")
+                del self._written[folder]
+            else:
+                for part in parts - used:
+                    self._files.discard(f"{self.path}/{folder}", part.rpartition("/")[2])
+                parts &= used

@@ -16,7 +16,7 @@ def track_national_estimates(
     Withdrawn figures stay in ``current_figures``, so an older row that arrives later cannot
     revive them. Only the years that a batch mentions are read and rewritten.
     """
-    target = Folder(spark, target_dir)
+    target = Folder(spark, target_dir, pace.keep_versions)
     figures = target.table("current_figures", F.col("year"))
     totals = target.table("national_estimates", F.col("year"))
 

@@ -64,7 +64,7 @@ def detect_outages(
     and outages are partitioned by when the station resumed: a batch cannot change those that were
     closed before its earliest sign, and so neither reads nor rewrites them.
     """
-    target = Folder(spark, target_dir)
+    target = Folder(spark, target_dir, pace.keep_versions)
     period = F.coalesce(time_slice("resumed_at", _PERIOD_MICROS), F.lit(_STILL_OPEN))
     outages = target.table("station_outages", period)
     spans = target.table("state/active_spans", period)
@@ -110,7 +110,7 @@ def monitor_lateness(
     spark: SparkSession, raw_dir: str, target_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``reading_lateness`` per load day, and append late rows to ``late_readings``."""
-    target = Folder(spark, target_dir)
+    target = Folder(spark, target_dir, pace.keep_versions)
     lateness, late_readings = target.table("reading_lateness"), target.table("late_readings")
 
     def apply(batch: Batch) -> None:

@@ -94,7 +94,7 @@ def track_state_rainfall(
     The station directory is read at each start. Invalid readings and those of stations
     without a state are set aside in the quarantine.
     """
-    raw, target = RawViews(spark, raw_dir), Folder(spark, target_dir)
+    raw, target = RawViews(spark, raw_dir), Folder(spark, target_dir, pace.keep_versions)
     states = materialize(station_states(raw.directory))
     state_days = target.table("state_daily_rainfall", F.year("rain_date"))
     quarantine = target.quarantine("state_daily_rainfall")
@@ -125,7 +125,7 @@ def raise_heavy_rain_alerts(
 
     A period only ever gains readings, so of two counts for it the one with more is current.
     """
-    target = Folder(spark, target_dir)
+    target = Folder(spark, target_dir, pace.keep_versions)
     alerts = target.table("heavy_rain_alerts", F.year("end_date"))
     log = _reading_log(target, "alert_readings")
 

@@ -17,7 +17,7 @@ def ingest_readings(
     spark: SparkSession, landing_dir: str, target_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Append the readings of every usable response to ``streamed_readings``, exactly once."""
-    target, feed = Folder(spark, target_dir), feeds.READINGS
+    target, feed = Folder(spark, target_dir, pace.keep_versions), feeds.READINGS
     readings, quarantine = target.table("streamed_readings"), target.quarantine("streamed_readings")
 
     def apply(batch: Batch) -> None:
@@ -40,7 +40,7 @@ def publish_station_changes(
     derived again from its stored sightings. Both tables are bucketed by station, and only the
     buckets of the batch's stations are read and rewritten.
     """
-    target, feed = Folder(spark, target_dir), feeds.STATIONS
+    target, feed = Folder(spark, target_dir, pace.keep_versions), feeds.STATIONS
     bucket = F.pmod(F.xxhash64("cd_estacao"), _STATION_BUCKETS)
     events = target.table("station_events", bucket)
     sightings = target.table("state/station_sightings", bucket)

@@ -27,10 +27,15 @@ _LAST_BATCH = "stream_batch"
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. By default it works off what has landed, and then returns."""
+    """How a stream runs. By default it works off what has landed, and then returns.
+
+    With ``keep_versions``, a run removes what it wrote itself once that many newer versions of the
+    table do without it. Allow as many as can pass while the slowest reader is at work.
+    """
 
     files_per_batch: int | None = None
     every_seconds: int | None = None
+    keep_versions: int | None = None
 
     def run(self, writer: DataStreamWriter) -> None:
         """Start or resume the stream and wait for it."""

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from cropclimate.sources.files import FileSystem
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.tables import Table
 from cropclimate.streaming import harvest, monitoring, rainfall, responses, runner
@@ -96,3 +98,41 @@ def test_each_committed_append_is_streamed_once(spark, tmp_path):
     table.compact()
     table.append(reading)
     assert rows_seen() == rows_seen() == 3
+
+
+def test_retention_removes_only_what_the_writer_made_and_no_longer_needs(spark, tmp_path):
+    Table(spark, str(tmp_path), F.col("id") % 2).replace(spark.range(2))
+    table = Table(spark, str(tmp_path), F.col("id") % 2, keep_versions=2)
+    table.replace(spark.range(2, 4))
+    for even in (4, 6, 8):
+        previous = table.read()
+        table.replace_partitions(["0"], spark.range(even, even + 1))
+    assert (tuples(previous), tuples(table.read())) == ([(3,), (6,)], [(3,), (8,)])
+    assert tuples(table.read_version(1)) == [(0,), (1,)]
+    assert stored_rows(tmp_path) == 5 and len(list(tmp_path.glob("_data/*"))) == 4
+
+
+def test_retention_releases_merged_appends_and_stopped_writes(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/numbers", keep_versions=1)
+    table.append(spark.range(2))
+    with stopped_before("numbers"):
+        table.append(spark.range(9))
+    table.append(spark.range(2, 3))
+    table.compact()
+    assert tuples(table.read()) == [(0,), (1,), (2,)] and not table.unused_folders()
+
+
+def test_a_folder_made_elsewhere_cannot_be_discarded(spark, tmp_path):
+    with pytest.raises(ValueError):
+        FileSystem(spark, str(tmp_path)).discard(str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_a_stream_with_retention_stores_its_state_once(spark, tmp_path):
+    for day in range(1, 5):
+        figure = ("Soja", "2022/23", "MT", 1.0, None, float(day), at(f"2024-01-0{day}"))
+        data = land(tmp_path, "raw_crop_harvest", [figure])
+    pace = runner.Pace(files_per_batch=1, keep_versions=1)
+    totals = harvest.track_national_estimates(spark, data, f"{tmp_path}/out", pace)
+    assert [row[-1] for row in tuples(totals)] == [4000]
+    assert stored_rows(tmp_path / "out") == 2
