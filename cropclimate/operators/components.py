@@ -4,6 +4,8 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 a logarithmic number of passes even on long chains, and never gathers a node's neighbours.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +39,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """``(node, component)`` from links ``(a, b)``; a component is named after its least node.
 
-    That least node itself, like a node without links, has no row.
+    That least node itself, like a node without links, has no row. ``store`` cuts the lineage
+    after each pass.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = materialize(_small_star(edges))
-        nodes = materialize(_nodes(edges))
+        edges = store(_small_star(edges))
+        nodes = store(_nodes(edges))
         if nodes.where("NOT is_settled").isEmpty():
             return edges.toDF("node", "component")
         edges = _large_star(edges, nodes)
