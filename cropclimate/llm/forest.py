@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropclimate.llm.arrays import mix, ranges, run_starts, slices_by_weight
-from cropclimate.llm.frames import lookup_side, stored
+from cropclimate.llm.frames import lookup_side, stored, stored_compactly
 from cropclimate.llm.words import Permutations
 
 TREES = 48
@@ -60,7 +60,8 @@ def regions(nodes: DataFrame, max_region: int) -> DataFrame:
     paths = F.inline(F.arrays_zip("roots", "branches"))
     entries, settled = nodes.select("node", paths).toDF("node", "region", "branch"), []
     for digits_left in range(_DIGITS_PER_LONG, -1, -1):
-        sizes = stored(entries.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"))
+        counted = entries.groupBy("region").agg(F.count("*").alias("size"))
+        sizes = stored_compactly(counted.where("size > 1"))
         entries = stored(entries.join(lookup_side(sizes), "region"))
         is_crowded = F.col("size") > max_region
         if not digits_left or sizes.where(is_crowded).isEmpty():
@@ -162,7 +163,7 @@ def nearest_candidates(placed: DataFrame, nodes: DataFrame, threshold: float, ma
     )
     centrality = placed.groupBy("node").agg(F.struct(F.sum("size"), "node").alias("hub"))
     hub_of_region = placed.join(centrality, "node").groupBy("region").agg(F.max("hub").alias("hub"))
-    hubs = placed.join(lookup_side(stored(hub_of_region)), "region").groupBy("node")
+    hubs = placed.join(lookup_side(stored_compactly(hub_of_region)), "region").groupBy("node")
     return neighbours.union(hubs.agg(F.max("hub")["node"])).where("node != target")
 
 
@@ -174,7 +175,7 @@ def remaining_candidates(labelled: DataFrame, nodes: DataFrame, threshold: float
     """
     groups = labelled.groupBy("region", "label").count().groupBy("region")
     largest = groups.agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("groups"))
-    mixed = lookup_side(stored(largest.where("groups > 1")))
+    mixed = lookup_side(stored_compactly(largest.where("groups > 1")))
     entries = (
         _with_pieces(labelled.join(mixed, "region"), max_region)
         .withColumn("seeks", F.col("label") != F.col("largest"))

@@ -76,6 +76,15 @@ def stored(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_compactly(rows: DataFrame) -> DataFrame:
+    """:func:`stored` for the narrow result of a shuffle, in one even file for each core.
+
+    Shuffle partitions are sized for texts. Counts and links are far smaller, so a file for each
+    partition would cost more to create, list and open than it costs to deal the rows out again.
+    """
+    return stored(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def lookup_side(keys: DataFrame) -> DataFrame:
     """Stored rows of a few fixed-width columns as a join side: broadcast only if they are few.
 

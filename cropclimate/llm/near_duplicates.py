@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropclimate.llm import forest
-from cropclimate.llm.frames import lookup_side, stored, text_function
+from cropclimate.llm.frames import lookup_side, stored, stored_compactly, text_function
 from cropclimate.llm.words import SHINGLE_WORDS, Words, shingles
 from cropclimate.operators.components import connected_components
 
@@ -73,7 +73,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _bundled(labels: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, label, target)``, cutting each group into targets of about a bundle's shingles."""
     sized = labels.join(nodes.select("node", "n_shingles"), "node").groupBy("label")
-    cuts = stored(sized.agg(F.ceil(F.sum("n_shingles") / _BUNDLE_SHINGLES).alias("bundles")))
+    bundles = F.ceil(F.sum("n_shingles") / _BUNDLE_SHINGLES).alias("bundles")
+    cuts = stored_compactly(sized.agg(bundles))
     target = F.xxhash64("label", F.pmod(F.xxhash64("node"), "bundles")).alias("target")
     return stored(labels.join(lookup_side(cuts), "label").select("node", "label", target))
 
@@ -100,7 +101,7 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, targets: DataFrame, thres
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, label)`` after joining the labels that the links connect."""
-    merges = connected_components(stored(links)).toDF("label", "merged")
+    merges = connected_components(stored_compactly(links), stored_compactly).toDF("label", "merged")
     relabelled = labels.join(lookup_side(merges), "label", "left")
     return stored(relabelled.select("node", F.coalesce("merged", "label").alias("label")))
 
@@ -108,7 +109,8 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 def _groups(docs: DataFrame, nodes: DataFrame, threshold: float, max_region: int) -> DataFrame:
     """``(fingerprint, component_id)`` for all nodes."""
     placed = forest.regions(nodes, max_region)
-    near = stored(nodes.drop("roots", "branches").join(placed.select("node").distinct(), "node"))
+    with_neighbours = placed.select("node").distinct()
+    near = stored_compactly(nodes.drop("roots", "branches").join(with_neighbours, "node"))
     sets = stored(_full_sets(docs, near))
 
     nearest = forest.nearest_candidates(placed, near, threshold, max_region)
@@ -123,7 +125,7 @@ def _groups(docs: DataFrame, nodes: DataFrame, threshold: float, max_region: int
     labels = _merged(labels, _confirmed(rest, grouped, bundles, threshold))
 
     members = near.join(labels, "node").select("node", "label", "first_id")
-    least = stored(members.groupBy("label").agg(F.min("first_id").alias("least_id")))
+    least = stored_compactly(members.groupBy("label").agg(F.min("first_id").alias("least_id")))
     return nodes.join(labels.join(lookup_side(least), "label"), "node", "left").select(
         "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
     )
@@ -135,7 +137,7 @@ def _grouped_rows(docs: DataFrame, threshold: float, max_region: int) -> DataFra
     docs = docs.select("doc_id", "text")
     signature = text_function(_sign, _SIGNATURE)("text")
     signed = stored(docs.select("doc_id", _row_key(), F.inline(F.array(signature))))
-    groups = stored(_groups(docs, stored(_nodes(signed)), threshold, max_region))
+    groups = stored_compactly(_groups(docs, stored(_nodes(signed)), threshold, max_region))
     return (
         signed.select("doc_id", "row_key", "n_shingles", "fingerprint")
         .join(groups, "fingerprint", "left")
@@ -167,7 +169,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.75, max_region:
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, max_region: int = 1_024):
     """The rows that :func:`group_near_duplicates` keeps; of those equal in id and text, one."""
     verdicts = _grouped_rows(docs, threshold, max_region).groupBy("row_key", "kept").count()
-    exceptions = stored(verdicts.where("NOT kept OR count > 1"))
+    exceptions = stored_compactly(verdicts.where("NOT kept OR count > 1"))
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
     survivors = rows.join(lookup_side(exceptions), "row_key", "anti")
     repeated = exceptions.where("kept")

@@ -83,3 +83,11 @@ def test_a_batch_size_that_the_session_has_is_kept(spark):
     session.conf.set(frames.ARROW_BATCH_SETTING, "32m")
     frames.limit_arrow_batches(session)
     assert session.conf.get(frames.ARROW_BATCH_SETTING) == "32m"
+
+
+def test_narrow_results_are_stored_in_one_file_for_each_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    counts = spark.range(5_000).repartition(4 * cores, "id").groupBy("id").count()
+    compact = frames.stored_compactly(counts)
+    assert len(compact.inputFiles()) <= cores
+    assert sorted(compact.collect()) == [(number, 1) for number in range(5_000)]
