@@ -2,17 +2,18 @@
 
 Each *tree* sorts the texts, here called nodes, by its own path of eight MinHash digits. Two nodes
 of similarity s share the first d digits with probability s**d, so likely copies lie side by side.
-A *region* is the nodes of a tree that share a prefix. Its depth adapts: it starts at four digits
-and grows by one wherever the region is crowded, for example by a passage that many texts quote.
+A *region* is the nodes of a tree that share a prefix. Its depth adapts: it starts at four digits,
+the *root*, and grows by one wherever it is crowded, for example by a passage that many texts quote.
 
 Candidates come in two waves. :func:`nearest_candidates` pairs each node with its neighbours of
 longest common prefix, which costs the same for every node and connects almost every group.
-:func:`remaining_candidates` then looks at all of a region that a node is not connected with yet,
-so that no bound on neighbours loses a link. Both screen on four bits of every digit. A candidate
-is a node and a *target*, one node or a bundle of connected ones, so a group never becomes pairs.
+:func:`remaining_candidates` then looks at all of a root that a node is not connected with yet, so
+that neither the bound on neighbours nor the split of a crowd loses a link. Both screen on four bits
+of every digit. A candidate is a node and a *target*, one node or a bundle of connected ones, so a
+group never becomes pairs.
 
-At a similarity of 0.75, a pair shares none of its 48 regions once in 80 million times. If it lies
-in crowds down to the last digit in every tree, that rises to 0.6 percent; at 0.85 it is 2e-7.
+At a similarity of 0.75, a pair shares none of its 48 roots once in 80 million times, however
+crowded they are.
 """
 
 import math
@@ -53,23 +54,28 @@ def signature(shingle_set: np.ndarray) -> tuple[np.ndarray, np.ndarray, bytes]:
 
 
 def regions(nodes: DataFrame, max_region: int) -> DataFrame:
-    """``(node, region, size, branch)`` for each node and each tree in which it is not alone.
+    """``(node, root, root_size, region, size, branch)`` wherever a node shares a tree's root.
 
-    Only a region at the full depth can have more than ``max_region`` nodes.
+    Only a region at the full depth can have more than ``max_region`` nodes. A node that a split
+    leaves alone stays, in a region of size one.
     """
     paths = F.inline(F.arrays_zip("roots", "branches"))
     entries, settled = nodes.select("node", paths).toDF("node", "region", "branch"), []
     for digits_left in range(_DIGITS_PER_LONG, -1, -1):
         counted = entries.groupBy("region").agg(F.count("*").alias("size"))
         sizes = stored_compactly(counted.where("size > 1"))
-        entries = stored(entries.join(lookup_side(sizes), "region"))
+        if digits_left == _DIGITS_PER_LONG:
+            sized = entries.join(lookup_side(sizes), "region")
+            entries = stored(sized.selectExpr("*", "region AS root", "size AS root_size"))
+        else:
+            entries = stored(entries.join(lookup_side(sizes), "region", "left").fillna(1, ["size"]))
         is_crowded = F.col("size") > max_region
         if not digits_left or sizes.where(is_crowded).isEmpty():
             break
         settled.append(entries.where(~is_crowded))
         prefix = F.shiftright("branch", (digits_left - 1) * _DIGIT_BITS)
         deeper = F.xxhash64("region", prefix).alias("region")
-        entries = entries.where(is_crowded).select("node", deeper, "branch")
+        entries = entries.where(is_crowded).select("node", "root", "root_size", deeper, "branch")
     return reduce(DataFrame.unionByName, settled, entries)
 
 
@@ -134,10 +140,10 @@ def _scan_cells(entries: DataFrame, nodes: DataFrame, order: list, threshold: fl
     )
 
 
-def _with_pieces(placed: DataFrame, max_region: int) -> DataFrame:
-    """Salt the regions that stay crowded at the full depth into pieces of the usual size."""
+def _with_pieces(placed: DataFrame, max_region: int, salt: str) -> DataFrame:
+    """Cut crowded regions into pieces of the usual size; rows of equal ``salt`` stay together."""
     pieces = F.ceil(F.col("size") / max_region)
-    piece = F.pmod(F.xxhash64("region", "node"), pieces)
+    piece = F.pmod(F.xxhash64("region", salt), pieces)
     return placed.withColumns({"pieces": pieces, "piece": piece})
 
 
@@ -147,7 +153,8 @@ def nearest_candidates(placed: DataFrame, nodes: DataFrame, threshold: float, ma
     A region's hub is the node that sits in the largest regions over all trees. In a group of
     edited copies this is the original, which may be the only text that the others are close to.
     """
-    entries = _with_pieces(placed, max_region).selectExpr(
+    placed = placed.where("size > 1")
+    entries = _with_pieces(placed, max_region, "node").selectExpr(
         "xxhash64(region, piece) AS cell",
         "node",
         "branch",
@@ -168,16 +175,18 @@ def nearest_candidates(placed: DataFrame, nodes: DataFrame, threshold: float, ma
 
 
 def remaining_candidates(labelled: DataFrame, nodes: DataFrame, threshold: float, max_region: int):
-    """``(node, target)`` wherever a region has a plausible partner of another ``label``.
+    """``(node, target)`` wherever a root has a plausible partner of another ``label``.
 
-    The nodes of a region's largest group need no comparing with each other, so they stay in their
-    piece, and only the others visit every piece. Regions of one group are skipped altogether.
+    Roots are searched whole, so ``max_region`` spreads the work and never changes the result. The
+    nodes of a root's largest group need no comparing with each other, so they stay in their
+    bundle's piece, and only the others visit every piece. Roots of one group are skipped.
     """
+    labelled = labelled.selectExpr("node", "label", "target", "root AS region", "root_size AS size")
     groups = labelled.groupBy("region", "label").count().groupBy("region")
     largest = groups.agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("groups"))
     mixed = lookup_side(stored_compactly(largest.where("groups > 1")))
     entries = (
-        _with_pieces(labelled.join(mixed, "region"), max_region)
+        _with_pieces(labelled.join(mixed, "region"), max_region, "target")
         .withColumn("seeks", F.col("label") != F.col("largest"))
         .withColumn("visit", F.expr("explode(if(seeks, sequence(0, pieces - 1), array(piece)))"))
         .withColumns({"cell": F.xxhash64("region", "visit"), "resides": F.expr("visit = piece")})

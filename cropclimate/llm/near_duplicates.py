@@ -156,7 +156,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.75, max_region:
 
     ``component_id`` is the least id of the row's group, and ``kept`` says that it is the row's own.
     A similarity exactly at the threshold links. The forest is laid out for thresholds from about
-    0.7; ``max_region`` is the size at which its regions go deeper.
+    0.7; ``max_region`` is the size at which a crowd is spread over tasks, and loses no link.
 
     Null, empty and blank texts have no shingles and stay alone. Rows that share an id are grouped
     each by its own text. Rows with a null id link like others, and are kept only if their whole

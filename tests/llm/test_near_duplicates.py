@@ -18,6 +18,8 @@ def plain_set(text: str | None) -> set:
 def brute_force(rows: list[tuple]) -> list[tuple]:
     sets, group = [plain_set(text) for _, text in rows], list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
+        if group[a] == group[b]:
+            continue
         shared = len(sets[a] & sets[b])
         if shared and 4 * shared >= 3 * (len(sets[a]) + len(sets[b]) - shared):
             group = [group[a] if label == group[b] else label for label in group]
@@ -81,6 +83,33 @@ def test_a_crowd_goes_deeper_and_gives_two_candidates_a_node_at_most(spark):
     assert {pair.node for pair in pairs if pair.target == 0} == set(range(1, len(sets)))
 
 
+def test_outsiders_at_the_threshold_stay_linked_to_a_crowd(spark):
+    base = invented_words(1, 154)
+    crowd = [[*base, f"copy{n}"] for n in range(1_300)]
+    # With 44 to 49 words of its own a text is at 0.77 to 0.75 from the crowd; with 50 it is out.
+    linked = [base + invented_words(1_000 + n, 44 + n % 6) for n in range(1_000)]
+    apart = [base + invented_words(3_000 + n, 50) for n in range(10)]
+    rows = list(enumerate(map(" ".join, crowd + linked + apart)))
+    expected = brute_force(rows)
+    assert sum(kept for *_, kept in expected) == 1 + len(apart)
+    found = near_duplicates.group_near_duplicates(documents(spark, rows)).collect()
+    assert sum(row.kept for row in found) == 1 + len(apart)
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
+@pytest.mark.parametrize("max_region", [1_024, 4])
+def test_a_split_hides_no_pair_of_its_lone_small_or_crowded_children(spark, max_region):
+    branches = [0] * 6 + [1 << 48] * 6 + [2 << 48] * 2 + [3 << 48, 1 << 32, 1 << 16, 1]
+    *_, sketch = forest.signature(near_duplicates.shingle_set("one sketch for all"))
+    nodes = spark.createDataFrame(
+        [(n, [7], [branch], sketch) for n, branch in enumerate(branches)],
+        f"node: long, {forest.SIGNATURE_FIELDS}",
+    )
+    alone = forest.regions(nodes, max_region).selectExpr("*", "node AS label", "node AS target")
+    pairs = forest.remaining_candidates(alone, nodes, 0.75, max_region).collect()
+    assert {tuple(sorted(pair)) for pair in pairs} == set(combinations(range(len(branches)), 2))
+
+
 def test_an_empty_table(spark):
     assert near_duplicates.group_near_duplicates(documents(spark, [])).isEmpty()
 
