@@ -40,10 +40,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, ids, n_tokens)`` for every row; a null text has no ids."""
+    """``(doc_id, ids, n_tokens, decoded_sha256)`` for every row; a null text has no ids.
+
+    The digest is of the bytes that the ids decode to, so it can be checked against the text's.
+    """
     limit_arrow_batches(spark)
-    encoded = bpe.encode(docs, multilingual_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = bpe.encode(docs, multilingual_vocabulary(), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 import shutil
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cropclimate.llm import bpe, queries
 from cropclimate.llm.frames import stored
@@ -30,10 +32,12 @@ def test_each_stage_removes_its_own_planted_cases(spark, sample_dir, sample_docs
     decoded = bpe.decode("ids", queries.multilingual_vocabulary()).cast("string").alias("text")
     encoded = encode(spark, docs, sample_dir)
     assert tuples(encoded, "doc_id", decoded) == tuples(docs, "doc_id", "text")
+    digest = F.sha2("text", 256).alias("decoded_sha256")
+    assert tuples(encoded, "doc_id", "decoded_sha256") == tuples(docs, "doc_id", digest)
 
 
 def test_a_run_that_keeps_nothing(spark, sample_dir, tmp_path):
     documents(spark, [(1, None), (None, "")]).write.parquet(f"{tmp_path}/documents.parquet")
     shutil.copy(f"{sample_dir}/benchmark.parquet", tmp_path)
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
