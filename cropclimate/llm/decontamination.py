@@ -9,24 +9,27 @@ An item's least shingle under one permutation is in the document with a probabil
 containment, and is then the least of its window at least half the time, wherever it lies. Any
 such match makes a candidate, which is verified on the full sets. The number of permutations is
 chosen so that an item right at the threshold is missed less than once in a million times.
+
+A benchmark that is measured to fit one index is broadcast. A larger one is signed in tasks and
+joined with the documents' windows, which gives the same candidates.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropclimate.llm.arrays import count_shared, offsets, ranges
-from cropclimate.llm.frames import each_text, stored, text_function
+from cropclimate.llm.arrays import count_shared, mix, offsets, ranges
+from cropclimate.llm.frames import each_text, lookup_side, stored, stored_compactly, text_function
 from cropclimate.llm.words import Permutations, Words, shingles
 
 _MISS_RATE = 1e-6
 _WIDEST_WINDOW = 4_096
 _FILTER_SIZE = 1 << 20
 _INDEX_BYTES_PER_ITEM = 256
+_TEXTS_PER_SALT = 1_024
 _LEAKS = "array<struct<item_id: long, shared_shingles: int, item_shingles: int>>"
 
 
@@ -34,6 +37,31 @@ def _text_shingles(text: str) -> np.ndarray:
     return shingles(Words.alphanumeric(text).hashes())
 
 
+def _permutations(threshold: float) -> Permutations:
+    if not 0 < threshold <= 1:
+        raise ValueError("the containment threshold must be above 0 and at most 1")
+    return Permutations(math.ceil(math.log(_MISS_RATE, 1 - threshold / 2)))
+
+
+def _windows(sizes: np.ndarray) -> np.ndarray:
+    """The window, and so the partition, for items of so many shingles."""
+    return np.minimum(1 << np.frexp(sizes)[1] >> 1, _WIDEST_WINDOW)
+
+
+def _window_minima(
+    hashes: np.ndarray, orders: Permutations, windows: Collection[int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The MinHash values of a text's windows of these ascending widths, stretch by stretch."""
+    # Repeating the last shingle fills the last window and leaves its minima as they are.
+    padded = np.append(hashes, hashes[-1:].repeat(-len(hashes) % max(windows, default=1)))
+    for start in range(0, len(padded), _WIDEST_WINDOW):
+        minima, width = orders.ranks(padded[start : start + _WIDEST_WINDOW]).ravel(), 1
+        for window in windows:
+            while width < window:
+                minima, width = np.minimum(minima[::2], minima[1::2]), 2 * width
+            yield window, minima
+
+
 class _SizePartition:
     """The MinHash values of items of like size, sorted, behind a one-hash Bloom filter."""
 
@@ -60,15 +88,13 @@ class ContainmentIndex:
     """Benchmark items, ready to be looked for in one text after another."""
 
     def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], threshold: float):
-        if not 0 < threshold <= 1:
-            raise ValueError("the containment threshold must be above 0 and at most 1")
+        self._orders = _permutations(threshold)
         sets = [np.unique(_text_shingles(text)) for text in texts]
         sizes = np.array([len(hashes) for hashes in sets], np.int64)
         self._item_ids, self._threshold = item_ids, threshold
         self._shingles = np.concatenate([np.zeros(0, np.uint64), *sets])
         self._bounds = offsets(sizes)
-        self._orders = Permutations(math.ceil(math.log(_MISS_RATE, 1 - threshold / 2)))
-        windows = np.minimum(1 << np.frexp(sizes)[1] >> 1, _WIDEST_WINDOW)
+        windows = _windows(sizes)
         self._partitions = {}
         for window in np.unique(windows[sizes > 0]).tolist():
             items = np.flatnonzero(windows == window)
@@ -78,15 +104,8 @@ class ContainmentIndex:
     def candidates(self, hashes: np.ndarray) -> set[int]:
         """The items that share a MinHash value with a window of the text's shingles."""
         found: set[int] = set()
-        widest = max(self._partitions, default=1)
-        # Repeating the last shingle fills the last window and leaves its minima as they are.
-        padded = np.append(hashes, hashes[-1:].repeat(-len(hashes) % widest))
-        for start in range(0, len(padded), _WIDEST_WINDOW):
-            minima, width = self._orders.ranks(padded[start : start + _WIDEST_WINDOW]).ravel(), 1
-            for window, partition in self._partitions.items():
-                while width < window:
-                    minima, width = np.minimum(minima[::2], minima[1::2]), 2 * width
-                found.update(partition.matches(minima).tolist())
+        for window, minima in _window_minima(hashes, self._orders, self._partitions):
+            found.update(self._partitions[window].matches(minima).tolist())
         return found
 
     def leaks(self, text: str) -> list[tuple[int | None, int, int]]:
@@ -102,16 +121,112 @@ class ContainmentIndex:
         return found
 
 
-def _leak_columns(benchmark: DataFrame, threshold: float, max_bytes: int) -> Iterator[Column]:
-    """The leaks of ``text``, as one column for each slice of the benchmark that fits an index."""
+def _measured_items(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct items, and about how many bytes an index of them takes."""
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     weight = F.sum(F.octet_length("text") + _INDEX_BYTES_PER_ITEM)
-    slices = math.ceil((items.select(weight).first()[0] or 1) / max_bytes)
-    for number in range(slices):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), slices) == number).toArrow()
-        texts = list(each_text(table["text"].combine_chunks()))
-        index = ContainmentIndex(table["item_id"].to_pylist(), texts, threshold)
-        yield text_function(index.leaks, _LEAKS)("text")
+    return items, items.select(weight).first()[0] or 0
+
+
+def _leak_column(items: DataFrame, threshold: float) -> Column:
+    """The leaks of ``text``, for items that fit one index."""
+    table = items.toArrow()
+    texts = list(each_text(table["text"].combine_chunks()))
+    index = ContainmentIndex(table["item_id"].to_pylist(), texts, threshold)
+    return text_function(index.leaks, _LEAKS)("text")
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("text_key")
+
+
+def _shingle_set(text: str) -> np.ndarray:
+    return np.unique(_text_shingles(text)).view(np.int64)
+
+
+def _join_keys(window: int, minima: np.ndarray) -> np.ndarray:
+    """A size partition and each MinHash value as one number, scrambled one to one."""
+    return mix(minima.astype(np.int64) | window << 32).view(np.int64)
+
+
+def _signed_items(items: DataFrame, orders: Permutations) -> DataFrame:
+    """``(item_id, width, keys, wanted, item)`` for the items that have any shingle."""
+
+    def sign(text: str) -> tuple:
+        wanted = _shingle_set(text)
+        if not len(wanted):
+            return 0, None, None
+        window = int(_windows(np.array(len(wanted))))
+        return window, _join_keys(window, np.unique(orders.minima(wanted))), wanted
+
+    signature = text_function(sign, "struct<width: int, keys: array<long>, wanted: array<long>>")
+    signed = items.select(F.col("item_id").cast("long"), F.inline(F.array(signature("text"))))
+    return stored(signed.where("width > 0").withColumn("item", F.monotonically_increasing_id()))
+
+
+def _key_filter(signed: DataFrame, max_bytes: int) -> np.ndarray:
+    """A one-hash Bloom filter of the items' keys; the fuller it is, the more rows are joined."""
+    words = np.zeros(max(max_bytes // 16, 1), np.int64)
+    filled = (
+        signed.select(F.explode("keys").alias("key"))
+        .groupBy(F.pmod(F.shiftright("key", 6), len(words)).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits"))
+        .toArrow()
+    )
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words
+
+
+def _joined_candidates(docs: DataFrame, signed: DataFrame, orders: Permutations, max_bytes: int):
+    """``(text_key, item)`` wherever a window shares a key with an item; hot keys are salted."""
+    windows = sorted(row.width for row in signed.select("width").distinct().collect())
+    words = _key_filter(signed, max_bytes)
+
+    def window_keys(text: str) -> np.ndarray:
+        found = [np.zeros(0, np.int64)]
+        for window, minima in _window_minima(_text_shingles(text), orders, windows):
+            keys = _join_keys(window, minima)
+            found.append(keys[words[(keys >> 6) % len(words)] >> (keys & 63) & 1 > 0])
+        return np.unique(np.concatenate(found))
+
+    key = F.explode(text_function(window_keys, "array<long>").asNondeterministic()("text"))
+    probes = stored(docs.select(_text_key(), "text").select("text_key", key.alias("key")))
+    salts = probes.groupBy("key").agg(F.ceil(F.count("*") / _TEXTS_PER_SALT).alias("salts"))
+    hot = lookup_side(stored_compactly(salts.where("salts > 1")))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(hot, "key", "left").fillna(1, ["salts"]).withColumn("salt", F.expr(salt))
+
+    held = signed.select("item", F.explode("keys").alias("key"))
+    matches = salted(probes, "pmod(xxhash64(text_key), salts)").join(
+        salted(held, "explode(sequence(0, salts - 1))").hint("merge"), ["key", "salt"]
+    )
+    return stored(matches.select("text_key", "item").distinct())
+
+
+def _joined_leaks(docs: DataFrame, items: DataFrame, threshold: float, max_bytes: int) -> DataFrame:
+    """``(text_key, item_id, shared_shingles, item_shingles)``, for any number of items."""
+    orders = _permutations(threshold)
+    signed = _signed_items(items, orders)
+    candidates = _joined_candidates(docs, signed, orders, max_bytes)
+    sets = (
+        docs.select(_text_key(), "text")
+        .join(lookup_side(stored(candidates.select("text_key").distinct())), "text_key", "semi")
+        .distinct()
+        .select("text_key", text_function(_shingle_set, "array<long>")("text").alias("held"))
+    )
+    verified = (
+        candidates.join(signed.hint("merge"), "item")
+        .join(sets.hint("merge"), "text_key")
+        .withColumn("shared_shingles", F.size(F.array_intersect("held", "wanted")))
+        .withColumn("item_shingles", F.size("wanted"))
+        .where(_containment() >= threshold)
+    )
+    return stored(verified.select("text_key", "item_id", "shared_shingles", "item_shingles"))
+
+
+def _containment() -> Column:
+    return F.col("shared_shingles") / F.col("item_shingles")
 
 
 def find_leaks(
@@ -119,26 +234,30 @@ def find_leaks(
 ) -> DataFrame:
     """``(doc_id, item_id, shared_shingles, item_shingles, containment)`` for every leak.
 
-    ``benchmark`` has ``item_id`` and ``text``. Its size is measured, and it is broadcast in slices
-    of about ``max_index_bytes``, each of which costs one scan; documents are never shuffled. From
-    the second slice on, leaks are stored and the index let go, so memory stays bounded.
+    ``benchmark`` has ``item_id`` and ``text``. Its size is measured: up to ``max_index_bytes`` it
+    is broadcast and no document is shuffled. A larger one stays on the executors and is joined,
+    with the same result and a fixed number of scans.
 
     A containment exactly at the threshold counts. Texts that are null or have fewer than five
     words, on either side, match nothing. Repeated benchmark rows count once, while repeated
     documents are each reported. Null ids are reported as they are.
     """
-    parts = []
-    for leaks in _leak_columns(benchmark, threshold, max_index_bytes):
-        found = docs.select("doc_id", F.inline(leaks))
-        parts.append(stored(found) if parts else found)
-    containment = F.col("shared_shingles") / F.col("item_shingles")
-    return reduce(DataFrame.union, parts).withColumn("containment", containment)
+    items, weight = _measured_items(benchmark)
+    if weight <= max_index_bytes:
+        found = docs.select("doc_id", F.inline(_leak_column(items, threshold)))
+    else:
+        leaks = lookup_side(_joined_leaks(docs, items, threshold, max_index_bytes))
+        found = stored(docs.select("doc_id", _text_key()).join(leaks, "text_key").drop("text_key"))
+    return found.withColumn("containment", _containment())
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, max_index_bytes: int = 32 << 20
 ) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, unchanged and with no shuffle."""
-    for number, leaks in enumerate(_leak_columns(benchmark, threshold, max_index_bytes)):
-        docs = (stored(docs) if number else docs).where(F.size(leaks) == 0)
-    return docs
+    """The rows in which :func:`find_leaks` finds nothing, unchanged."""
+    items, weight = _measured_items(benchmark)
+    if weight <= max_index_bytes:
+        return docs.where(F.size(_leak_column(items, threshold)) == 0)
+    leaks = lookup_side(_joined_leaks(docs, items, threshold, max_index_bytes))
+    rows = docs.select(_text_key(), F.struct("*").alias("row"))
+    return rows.join(leaks, "text_key", "anti").select("row.*")

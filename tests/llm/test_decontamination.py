@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -55,6 +56,16 @@ def test_leaks_equal_brute_force_however_the_benchmark_is_sliced(spark, rows, ma
     assert tuples(kept) == tuples(documents(spark, clean))
 
 
+def test_a_large_benchmark_is_joined_in_tasks_even_on_hot_values(spark):
+    items = ITEMS[:5]
+    rows = [(n, f"{items[3][1]} page{n}") for n in range(2_500)]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, ["item_id", "text"])
+    collected = AssertionError("the benchmark was collected into an index")
+    with mock.patch.object(decontamination, "ContainmentIndex", side_effect=collected):
+        leaks = decontamination.find_leaks(docs, benchmark, max_index_bytes=500)
+    assert Counter(map(tuple, leaks.collect())) == Counter(brute_force(rows, items))
+
+
 def test_empty_tables(spark):
     some, none = documents(spark, ITEMS[:2]), documents(spark, [])
     for docs, items in ((some, none), (none, some)):
