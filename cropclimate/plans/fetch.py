@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate import schemas
@@ -44,8 +44,8 @@ def _land(landing: Folder, name: str, rows: DataFrame) -> None:
     rows.select(*schemas.TABLES[name]).write.parquet(f"{landing.path}/{name}", mode="append")
 
 
-def _open_requests(progress: DataFrame, feed: feeds.Feed) -> DataFrame:
-    return progress.where("progress != 'done'").select(*feed.request_key, "request_path")
+def _open_requests(progress: DataFrame, feed: feeds.Feed, *extra: Column) -> DataFrame:
+    return progress.where("progress != 'done'").select(*feed.request_key, "request_path", *extra)
 
 
 def _send_and_land(
@@ -75,12 +75,14 @@ def fetch_feed(
     """Send the requests that lack a usable response, and return the progress of all of them.
 
     Responses fetched before ``since`` do not count, which is how a source is fetched afresh.
+    Each request goes out with the number of its ``attempt``, from 1.
     """
 
     def progress() -> DataFrame:
         return feeds.request_progress(requests, _landed(landing, feed.landing_table, since), feed)
 
-    _send_and_land(landing, feed, materialize(_open_requests(progress(), feed)), service)
+    attempt = F.expr("attempts + 1 AS attempt")
+    _send_and_land(landing, feed, materialize(_open_requests(progress(), feed, attempt)), service)
     return progress().select(F.lit(feed.name).alias("feed"), "*").drop(*feed.request_key)
 
 

@@ -40,13 +40,18 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
 
 @dataclass(frozen=True)
 class Service:
-    """A web service and how hard it may be pressed."""
+    """A web service and how hard it may be pressed.
+
+    ``replay`` answers a whole request table within a timeout, in place of the transport, for
+    example by a join with recorded replies. It returns what :func:`send` does.
+    """
 
     base_url: str
     max_concurrency: int = 8
     timeout_seconds: float = 60
     headers: Mapping[str, str] = field(default_factory=dict)
     transport: Transport = http_get
+    replay: Callable[[DataFrame, float], DataFrame] | None = None
 
 
 def send(requests: DataFrame, service: Service) -> DataFrame:
@@ -55,6 +60,8 @@ def send(requests: DataFrame, service: Service) -> DataFrame:
     One task sends one request at a time, so the number of partitions caps the load on the
     service. Every action sends the requests again: store the result before using it.
     """
+    if service.replay is not None:
+        return service.replay(requests, service.timeout_seconds)
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
