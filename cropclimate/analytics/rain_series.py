@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cropclimate.analytics.rainfall import is_wet
 from cropclimate.functions.dates import in_growing_season, utc_date
 from cropclimate.functions.numbers import thousandths
+from cropclimate.sources.sizing import spread
 
 HEAVY_DAY_MM = 20
 
@@ -137,7 +138,8 @@ def extreme_indices(daily: DataFrame) -> DataFrame:
     all_alike = by_amount.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_very_wet = 100 * (F.rank().over(by_amount) - 1) >= 95 * F.count("*").over(all_alike)
     days = (
-        daily.withColumns({"year": F.year("rain_date").cast("bigint"), "is_wet": is_wet()})
+        spread(daily, "cd_estacao")
+        .withColumns({"year": F.year("rain_date").cast("bigint"), "is_wet": is_wet()})
         .withColumn("wet_in_year", F.when(is_wet(), F.col("year")))
         .withColumn("five_day_mm", five_day_mm)
     )

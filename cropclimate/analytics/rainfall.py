@@ -9,6 +9,7 @@ from cropclimate import schemas
 from cropclimate.analytics.stations import station_states
 from cropclimate.functions.dates import in_growing_season, leading_date, season_year
 from cropclimate.operators.common import with_computed_once
+from cropclimate.sources.sizing import spread
 
 READING_COLUMNS = tuple(schemas.RAW_TABLES["raw_weather_measurement"])
 MAX_READING_MM = 500
@@ -56,12 +57,13 @@ def invalid_readings(readings: DataFrame) -> DataFrame:
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Number, greatest and unrounded sum of each station's distinct valid readings per day.
 
-    Both steps aggregate before they shuffle, and the first is spread by the whole row. So neither
-    a logger that floods the table nor a mass of copies lands on one task, and what comes out has
-    at most one row per calendar day: small enough for any window per station.
+    Nearly all readings are distinct, so copies are dropped after a shuffle by the whole row, in
+    tasks of bounded size, where any number of copies takes one entry. Days are totalled before
+    they are shuffled. So a logger that floods the table lands on no single task, and what comes
+    out has at most one row per calendar day: small enough for any window per station.
     """
     return (
-        valid_readings(readings.select(*READING_COLUMNS).distinct())
+        valid_readings(spread(readings.select(*READING_COLUMNS), *READING_COLUMNS).distinct())
         .groupBy("cd_estacao", "rain_date")
         .agg(
             F.count("*").alias("readings"),
