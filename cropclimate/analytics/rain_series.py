@@ -184,7 +184,8 @@ def rainy_season_onset(
     in_period = F.month(date) >= 9
     before_onset = "day -> onset_date IS NULL OR day < onset_date"
     return (
-        daily.where(in_period | (F.dayofyear(date) <= max(watch_days, 2)))
+        spread(daily, "cd_estacao")
+        .where(in_period | (F.dayofyear(date) <= max(watch_days, 2)))
         .withColumns(
             {
                 "is_trigger": is_wet() & (three_days >= trigger_mm * 1000),

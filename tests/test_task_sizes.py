@@ -33,3 +33,9 @@ def test_extreme_indices_drop_copies_and_sort_in_sized_tasks(spark, raw):
     indices = QUERIES["rainfall_extreme_indices"](spark, raw.path)
     assert sized_shuffles(indices) == [sizing.task_count(raw.readings)] * 2
     assert_matches_sql(indices, "rainfall_extreme_indices", raw.path)
+
+
+def test_the_onset_is_found_in_sized_tasks(spark, raw):
+    onsets = QUERIES["rainy_season_onset"](spark, raw.path)
+    assert sized_shuffles(onsets) == [sizing.task_count(raw.readings)] * 2
+    assert_matches_sql(onsets, "rainy_season_onset", raw.path)
