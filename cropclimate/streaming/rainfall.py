@@ -12,6 +12,7 @@ from cropclimate.plans.steps import meanwhile
 from cropclimate.plans.views import RawViews
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import as_join_keys, materialize
+from cropclimate.sources.sizing import spread
 from cropclimate.sources.tables import Table
 from cropclimate.streaming.runner import Batch, Pace, maintain
 
@@ -72,7 +73,8 @@ def _add_state_days(parts: DataFrame) -> DataFrame:
 
 def _state_day_increments(readings: DataFrame) -> DataFrame:
     """What the readings never seen before add to each state and day."""
-    copies = readings.groupBy("state_code", *rainfall.READING_COLUMNS)
+    reading = ["state_code", *rainfall.READING_COLUMNS]
+    copies = spread(readings, *reading).groupBy(*reading)
     return _add_state_days(
         rainfall.valid_readings(copies.agg(F.bool_and("is_new").alias("is_new")))
         .groupBy("state_code", *_STATION_DAY)

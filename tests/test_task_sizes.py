@@ -8,6 +8,7 @@ import pytest
 from cropclimate.plans.views import RawViews
 from cropclimate.queries.catalog import QUERIES
 from cropclimate.sources import sizing
+from cropclimate.streaming import rainfall
 from tests.support import assert_matches_sql, land_all, plan_of
 
 DAYS = [str(date(2023, 9, 1) + timedelta(n)) for n in range(150)]
@@ -39,3 +40,10 @@ def test_the_onset_is_found_in_sized_tasks(spark, raw):
     onsets = QUERIES["rainy_season_onset"](spark, raw.path)
     assert sized_shuffles(onsets) == [sizing.task_count(raw.readings)] * 2
     assert_matches_sql(onsets, "rainy_season_onset", raw.path)
+
+
+def test_state_rainfall_drops_copies_in_sized_tasks(spark, raw):
+    readings = raw.readings.selectExpr("*", "cd_estacao AS state_code", "true AS is_new")
+    assert sized_shuffles(rainfall._state_day_increments(readings)) == [sizing.task_count(readings)]
+    totals = QUERIES["stream_state_rainfall"](spark, raw.path)
+    assert_matches_sql(totals, "stream_state_rainfall", raw.path)
