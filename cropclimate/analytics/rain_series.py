@@ -15,6 +15,8 @@ from cropclimate.sources.sizing import spread
 
 HEAVY_DAY_MM = 20
 
+_ROUNDING_MM = 0.001
+
 
 def _record() -> WindowSpec:
     return Window.partitionBy("cd_estacao").orderBy("rain_date")
@@ -76,6 +78,28 @@ def rolling_rainfall(daily: DataFrame, spans: tuple[int, ...] = (7, 30, 90)) ->
     )
 
 
+def near_heavy_days(readings: DataFrame, days: int, min_mm: float) -> DataFrame:
+    """Of valid readings, those that can bear on :func:`heavy_periods`, with all their copies.
+
+    One day of such a period has at least an even share of ``min_mm``, and the others lie close to
+    it. Copies can only enlarge a day's total, so they need not be dropped to find those days.
+    """
+    share, station_day = min_mm / days - _ROUNDING_MM, ["cd_estacao", "rain_date"]
+    if share <= 0:
+        return readings
+    near = (
+        readings.where("precip_mm > 0")
+        .groupBy(*station_day)
+        .agg(F.sum("precip_mm").alias("at_most_mm"))
+        .where(F.col("at_most_mm") >= share)
+        .selectExpr("*", f"explode(sequence({1 - days}, {days - 1})) AS shift")
+        .selectExpr("cd_estacao", "rain_date + shift AS rain_date")
+    )
+    readings, near = (spread(side, *station_day) for side in (readings, near))
+    marked = near.distinct().hint("shuffle_hash")
+    return readings.join(marked, station_day).select(*readings.columns)
+
+
 def heavy_periods(daily: DataFrame, days: int, min_mm: float) -> DataFrame:
     """Every period of a few calendar days in which a station's rain reaches ``min_mm``.
 

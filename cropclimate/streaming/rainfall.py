@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropclimate.analytics import rainfall
-from cropclimate.analytics.rain_series import heavy_periods
+from cropclimate.analytics.rain_series import heavy_periods, near_heavy_days
 from cropclimate.analytics.stations import station_states
 from cropclimate.functions.dates import month_key
 from cropclimate.operators.common import greatest_per_key, salted_join
@@ -50,7 +50,7 @@ def _log_and_recall(log: Table, batch: Batch, readings: DataFrame, days: int) ->
     valid, number = rainfall.valid_readings(readings), F.col("batch")
     batch.append_once(log, valid.withColumn("batch", F.lit(batch.number).cast("bigint")))
     if batch.is_first:
-        return log.read().select(*readings.columns, F.lit(True).alias("is_new"))
+        return log.read().select(*valid.columns, F.lit(True).alias("is_new"))
     touched = batch.materialize(
         valid.selectExpr("*", f"explode(sequence({-days}, {days})) AS shift")
         .selectExpr("cd_estacao", "rain_date + shift AS rain_date")
@@ -59,7 +59,7 @@ def _log_and_recall(log: Table, batch: Batch, readings: DataFrame, days: int) ->
     logged = log.read(log.partitions_of(touched)).where(_could_be_among(touched))
     logged = logged.withColumn("is_new", number == batch.number)
     earlier = logged.where(number < batch.number).join(as_join_keys(touched), _STATION_DAY, "semi")
-    return logged.where("is_new").unionByName(earlier).select(*readings.columns, "is_new")
+    return logged.where("is_new").unionByName(earlier).select(*valid.columns, "is_new")
 
 
 def _add_state_days(parts: DataFrame) -> DataFrame:
@@ -136,7 +136,8 @@ def raise_heavy_rain_alerts(
 
     def apply(batch: Batch) -> None:
         nearby = _log_and_recall(log, batch, batch.rows, ALERT_DAYS - 1)
-        periods = heavy_periods(rainfall.daily_totals(nearby), ALERT_DAYS, ALERT_MM)
+        relevant = near_heavy_days(nearby, ALERT_DAYS, ALERT_MM)
+        periods = heavy_periods(rainfall.daily_totals(relevant), ALERT_DAYS, ALERT_MM)
         batch.merge_once(alerts, periods, fullest)
 
     return maintain(alerts, Folder(spark, raw_dir), "raw_weather_measurement", apply, pace)
