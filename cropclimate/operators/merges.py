@@ -1,6 +1,6 @@
 """Merge rules: how newly loaded rows change what a table already holds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropclimate import schemas
@@ -12,6 +12,7 @@ STATION_KEY = ("cd_estacao",)
 STATION_DAY = ("cd_estacao", "measurement_date")
 SURVEY_KEY = ("tabela", "uf_cod", "variavel_cod", "ano", "produto_cod")
 
+_SECONDS_PER_DAY = 86_400
 _HARVEST_TIE_BREAK = ("producao_mil_ton", "area_plantada_mil_ha", "produtividade_kg_ha")
 _STATION_VALUES = tuple(schemas.source_columns("raw_weather_station")[1:])
 
@@ -99,6 +100,28 @@ def merge_stations(current: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _load_delay() -> Column:
+    """Seconds from a reading's day to its load; a text that is no date counts as 1970-01-01."""
+    day = F.zeroifnull(F.unix_date(F.substring("measurement_date", 1, 10).try_cast("date")))
+    return F.unix_seconds("loaded_at") - day.cast("bigint") * _SECONDS_PER_DAY
+
+
+def least_delays(incoming: DataFrame) -> DataFrame:
+    """For each station, the ``least_delay`` of its fetched readings; an unknown one is least."""
+    delay = F.coalesce(_load_delay(), F.lit(-(2**63) + 1))
+    return incoming.groupBy("cd_estacao").agg(F.min(delay).alias("least_delay"))
+
+
+def could_prevail(stored: DataFrame, delays: DataFrame) -> DataFrame:
+    """The stored readings that may be as new as an incoming reading of their station-day.
+
+    Such a reading was loaded with at least the delay of that one, and so with at least its
+    station's delay in :func:`least_delays`. The others cannot change :func:`superseding_readings`.
+    """
+    late = stored.join(delays, "cd_estacao").where(_load_delay() >= F.col("least_delay"))
+    return late.select(*stored.columns)
+
+
 def superseding_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming readings that replace or fill a station-day.
 

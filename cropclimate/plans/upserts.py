@@ -22,7 +22,7 @@ from cropclimate.plans.ingest import (
 )
 from cropclimate.plans.steps import quarantining, run_together
 from cropclimate.sources.folders import Folder
-from cropclimate.sources.scratch import as_join_keys, materialize
+from cropclimate.sources.scratch import has_few_rows, materialize
 from cropclimate.sources.tables import Table
 
 _LOAD = "load"
@@ -145,10 +145,13 @@ def backfill_readings(
     _, incoming = run_together(spark, start, parse)
     keyless = merges.without_key(incoming, merges.STATION_DAY)
     with quarantining(target, "incoming_readings", keyless):
-        mentioned = table.read(table.partitions_of(incoming))
+        mentioned = table.read(table.partitions_of(incoming.select("measurement_date").distinct()))
+        delays = materialize(merges.least_delays(incoming))
+        if has_few_rows(delays):
+            mentioned = merges.could_prevail(mentioned, F.broadcast(delays))
         superseding = materialize(merges.superseding_readings(mentioned, incoming))
         if not superseding.isEmpty():
-            table.replace_keys(as_join_keys(superseding.select(*merges.STATION_DAY)), superseding)
+            table.replace_keys(superseding.select(*merges.STATION_DAY), superseding)
     return table.read()
 
 

@@ -48,12 +48,17 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def has_few_rows(stored: DataFrame) -> bool:
+    """Whether stored keys are few enough to broadcast."""
+    return stored.count() <= MAX_BROADCAST_KEYS
+
+
 def as_join_keys(stored: DataFrame) -> DataFrame:
     """Stored keys, kept from being broadcast if there are many.
 
     Spark judges a side by its file size, but millions of codes and dates fit in a few megabytes.
     """
-    return stored if stored.count() <= MAX_BROADCAST_KEYS else stored.hint("merge")
+    return stored if has_few_rows(stored) else stored.hint("merge")
 
 
 @contextmanager

@@ -30,6 +30,8 @@ from cropclimate.errors import (
     SchemaMismatchError,
 )
 from cropclimate.sources.files import FileSystem
+from cropclimate.sources.scratch import has_few_rows
+from cropclimate.sources.slices import swapped_in_slices
 
 Marks = Mapping[str, int]
 # Some of a table's partitions, or None for the whole table.
@@ -184,9 +186,16 @@ class Table:
         ``keys`` has just the columns to match on, which must determine the partition.
         """
         base, touched = self._current(), self.partitions_of(keys)
-        if base.number:
-            rows = rows.unionByName(self._rows(base, touched).join(keys, keys.columns, "anti"))
-        self._publish(self._write(base.without(touched), rows, marks))
+        rest, stored = base.without(touched), self._rows(base, touched) if base.number else None
+        if stored is None:
+            version = self._write(rest, rows, marks)
+        elif self._partition_by is None or has_few_rows(keys):
+            kept = stored.join(keys, keys.columns, "anti")
+            version = self._write(rest, rows.unionByName(kept), marks)
+        else:
+            with swapped_in_slices(stored, keys, rows, _PART, self._partition_by) as swapped:
+                version = self._write_placed(rest, swapped, swapped.drop(_PART).schema, marks)
+        self._publish(version)
 
     def compact(self) -> None:
         """Rewrite the table into few, even files after many small appends; partitions stay."""
@@ -259,17 +268,29 @@ class Table:
 
     def _write_parted(
         self, base: _Version, rows: DataFrame, marks: Marks | None, partition_by: Column | None
+    ) -> _Version:
+        if partition_by is None:
+            return self._write_placed(base, rows, rows.schema, marks, is_parted=False)
+        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
+        parted = rows.withColumn(_PART, partition_by).hint("rebalance", _PART)
+        return self._write_placed(base, parted, rows.schema, marks)
+
+    def _write_placed(
+        self,
+        base: _Version,
+        rows: DataFrame,
+        schema: StructType,
+        marks: Marks | None,
+        is_parted: bool = True,
     ) -> _Version:
         fresh = self._files.new_folder_name(f"{self.path}/{DATA_FOLDER}")
         folder = f"{DATA_FOLDER}/{fresh}"
         target = f"{self.path}/{folder}"
-        if partition_by is None:
+        if not is_parted:
             rows.write.parquet(target)
             written = {_UNPARTITIONED: folder}
         else:
-            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            parted = rows.withColumn(_PART, partition_by).hint("rebalance", _PART)
-            parted = parted.sortWithinPartitions(_PART, *self._cluster_by)
+            parted = rows.sortWithinPartitions(_PART, *self._cluster_by)
             parted.write.partitionBy(_PART).parquet(target)
             names = [name for name in self._files.names(target) if name.startswith(f"{_PART}=")]
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
@@ -277,7 +298,7 @@ class Table:
             self._written[folder] = set(written.values())
         added = {name: [*base.folders.get(name, []), new] for name, new in written.items()}
         marks = {**base.marks, **(marks or {})}
-        return _Version(base.number + 1, rows.schema.jsonValue(), base.folders | added, marks)
+        return _Version(base.number + 1, schema.jsonValue(), base.folders | added, marks)
 
     def _publish(self, version: _Version) -> None:
         text = json.dumps(asdict(version))
