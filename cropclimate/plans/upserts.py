@@ -23,7 +23,7 @@ from cropclimate.plans.ingest import (
 from cropclimate.plans.steps import quarantining, run_together
 from cropclimate.sources.folders import Folder
 from cropclimate.sources.scratch import has_few_rows, materialize
-from cropclimate.sources.tables import Table
+from cropclimate.sources.tables import Partitions, Table
 
 _LOAD = "load"
 _RELEASE = "release"
@@ -126,32 +126,39 @@ def backfill_readings(
     """Merge refetched histories into the reading table, replacing whole station-days.
 
     The table is partitioned by month. Only months that the responses mention are read, only
-    those that change are rewritten, and all of them change in one version.
+    those that change are rewritten, and all of them change in one version. A table that another
+    load wrote gets its partitions and ``response_id`` in that same write.
     """
     target, feed = Folder(spark, target_dir), feeds.READINGS
     table = target.table(feed.raw_table, month_key(leading_date("measurement_date")))
 
+    def stored(partitions: Partitions = None) -> DataFrame:
+        raw = Folder(spark, raw_dir)
+        rows = table.read(partitions) if table.exists() else raw.read(feed.raw_table)
+        return merges.with_origin(rows, "response_id")
+
     def start() -> None:
-        stored = table.read() if table.exists() else Folder(spark, raw_dir).read(feed.raw_table)
-        if not table.exists() or "response_id" not in stored.columns:
-            table.replace(merges.with_origin(stored, "response_id"))
+        if not table.exists():
+            table.replace(stored())
 
     def parse() -> DataFrame:
         responses = Folder(spark, landing_dir).read_downloads(feed.landing_table)
-        rejected = feeds.rejected_responses(feeds.judge_responses(responses, feed, feeds.NO_FIELDS))
-        with quarantining(target, feed.landing_table, rejected):
-            return materialize(feeds.raw_rows(feeds.judge_responses(responses, feed), feed))
+        judged = materialize(feeds.judge_responses(responses, feed))
+        with quarantining(target, feed.landing_table, feeds.rejected_responses(judged)):
+            return materialize(feeds.raw_rows(judged, feed))
 
     _, incoming = run_together(spark, start, parse)
     keyless = merges.without_key(incoming, merges.STATION_DAY)
     with quarantining(target, "incoming_readings", keyless):
-        mentioned = table.read(table.partitions_of(incoming.select("measurement_date").distinct()))
+        mentioned = stored(table.partitions_of(incoming.select("measurement_date").distinct()))
         delays = materialize(merges.least_delays(incoming))
         if has_few_rows(delays):
             mentioned = merges.could_prevail(mentioned, F.broadcast(delays))
         superseding = materialize(merges.superseding_readings(mentioned, incoming))
         if not superseding.isEmpty():
             table.replace_keys(superseding.select(*merges.STATION_DAY), superseding)
+        elif "response_id" not in table.read().columns:
+            table.replace(stored())
     return table.read()
 
 

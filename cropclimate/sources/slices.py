@@ -51,6 +51,6 @@ def swapped_in_slices(
     before = spark.conf.get(_JOIN_NEEDS_WHOLE_KEY)
     spark.conf.set(_JOIN_NEEDS_WHOLE_KEY, "false")
     try:
-        yield sliced(rows).unionByName(kept).drop(_SLICE)
+        yield sliced(rows).unionByName(kept, allowMissingColumns=True).drop(_SLICE)
     finally:
         spark.conf.set(_JOIN_NEEDS_WHOLE_KEY, before)

@@ -183,7 +183,8 @@ class Table:
     def replace_keys(self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
         """Swap the stored rows that match any of ``keys`` for ``rows``.
 
-        ``keys`` has just the columns to match on, which must determine the partition.
+        ``keys`` has just the columns to match on, which must determine the partition. A column
+        that only ``rows`` have is null in the rows that stay.
         """
         base, touched = self._current(), self.partitions_of(keys)
         rest, stored = base.without(touched), self._rows(base, touched) if base.number else None
@@ -191,7 +192,7 @@ class Table:
             version = self._write(rest, rows, marks)
         elif self._partition_by is None or has_few_rows(keys):
             kept = stored.join(keys, keys.columns, "anti")
-            version = self._write(rest, rows.unionByName(kept), marks)
+            version = self._write(rest, rows.unionByName(kept, allowMissingColumns=True), marks)
         else:
             with swapped_in_slices(stored, keys, rows, _PART, self._partition_by) as swapped:
                 version = self._write_placed(rest, swapped, swapped.drop(_PART).schema, marks)

@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cropclimate.operators import merges
 from cropclimate.plans import upserts
 from cropclimate.sources import scratch
+from cropclimate.sources.folders import Folder
 from cropclimate.sources.slices import swapped_in_slices
 from tests.support import assert_matches_sql, at, frame, plan_of, tuples
 
@@ -32,3 +34,12 @@ def test_a_backfill_of_many_days_gives_the_same_rows(spark, awkward_dir, tmp_pat
     monkeypatch.setattr(scratch, "MAX_BROADCAST_KEYS", 0)
     merged = upserts.backfill_readings(spark, awkward_dir, awkward_dir, str(tmp_path))
     assert_matches_sql(merged, "reading_backfill_merge", awkward_dir)
+
+
+@pytest.mark.parametrize("max_keys", [0, scratch.MAX_BROADCAST_KEYS])
+def test_a_loaded_table_is_rewritten_once(spark, awkward_dir, tmp_path, monkeypatch, max_keys):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_KEYS", max_keys)
+    Folder(spark, tmp_path).table(READINGS).replace(Folder(spark, awkward_dir).read(READINGS))
+    merged = upserts.backfill_readings(spark, awkward_dir, str(tmp_path), str(tmp_path))
+    assert_matches_sql(merged, "reading_backfill_merge", awkward_dir)
+    assert len(list(tmp_path.glob(f"{READINGS}/_versions/*.json"))) == 2
