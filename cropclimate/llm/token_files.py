@@ -45,19 +45,22 @@ _MANIFEST = "file string, offset long, size long, start long, n_docs long, n_tok
 _MANIFEST_COLUMNS = _MANIFEST.split()[::2]
 _TOKENS_PER_BLOCK = 1 << 18
 _BLOCKS_PER_TASK = 128
+_BYTES_ENCODED_AT_ONCE = 4 << 20
 
 
 def _tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """Each document's ids, its range ``part``, and that part's tokens ``through`` it."""
     end = np.array([end_id], TOKEN_TYPE).tobytes()
     # Each worker keeps its copy of a broadcast between tasks, so it meets most words only once.
-    known_words = docs.sparkSession.sparkContext.broadcast({})
+    kept = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, before = TextEncoder(tokenizer_json, known_words.value), 0
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = TextEncoder(kept.value["tokenizer"])
+        encoder, before = kept.value["encoder"], 0
         for batch in batches:
-            for rows, texts in text_blocks(batch["text"]):
+            for rows, texts in text_blocks(batch["text"], _BYTES_ENCODED_AT_ONCE):
                 ids = [encoded + end for encoded in encoder.encode(texts)]
                 bounds = before + offsets(list(map(len, ids))) // TOKEN_TYPE.itemsize
                 keys = {name: batch[name][rows] for name in ("part", "doc_id")}

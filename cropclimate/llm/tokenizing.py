@@ -1,11 +1,17 @@
 """Running a ``tokenizers`` model over many texts, without encoding the same word again and again."""
 
+import json
+import string
 from collections.abc import Sequence
 from itertools import chain, compress, count, repeat
 from operator import is_
 
 import numpy as np
-from tokenizers import AddedToken, Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
+
+from cropclimate.llm.arrays import as_lists, offsets
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -13,6 +19,73 @@ _MAX_CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  two\twords,\r\n\n 12 ?! ́é\x0b\x0cΟΔΟΣ end. "
 
+# The steps of a tokenizer that hands its model each run of letters alone and in lower case.
+_LOWER_CASING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_RUN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_RUN_SPLITTING = [
+    {"type": "Split", "pattern": {"Regex": _RUN_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Letters that those steps at most put in lower case: Latin, Greek, Cyrillic, kana and Han.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įĲ-žΑ-ΡΣ-ώЀ-џぁ-ゖァ-ヺ一-龥]+$"
+_PUNCTUATION = string.punctuation.encode().translate(None, b"<|>")
+
+_OTHER, _SPACE, _ALPHANUMERIC, _MARK = range(4)
+_BYTE_KINDS = bytes(
+    _SPACE * byte.isspace() + _ALPHANUMERIC * byte.isalnum() + _MARK * (byte in _PUNCTUATION)
+    for byte in (bytes([value]) for value in range(256))
+)
+
+
+def _encodes_letter_runs(settings: dict) -> bool:
+    """Whether the tokenizer has the steps above, marks word ends, and adds only bracketed tags."""
+    tags = [token["content"].encode() for token in settings.get("added_tokens", [])]
+    return (
+        (settings.get("normalizer") or {}).get("normalizers") == _LOWER_CASING
+        and (settings.get("pre_tokenizer") or {}).get("pretokenizers") == _RUN_SPLITTING
+        and settings["model"].get("end_of_word_suffix") == "</w>"
+        and all(tag.startswith(b"<") and set(tag).isdisjoint(_PUNCTUATION) for tag in tags)
+    )
+
+
+def _split(texts: Sequence[str], at_punctuation: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space, end to end, and where those of each text begin."""
+    encoded = [text.encode() for text in texts]
+    data = b" ".join([b"", *encoded])
+    kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
+    begins = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE)
+    if at_punctuation:
+        begins |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _MARK)
+    starts = np.flatnonzero(begins) + 1
+    buffers = map(pa.py_buffer, (np.append(starts, len(data)), data))
+    words = pc.ascii_rtrim_whitespace(pa.LargeStringArray.from_buffers(len(starts), *buffers))
+    return words, np.searchsorted(starts, offsets([len(text) + 1 for text in encoded]))
+
+
+def _flat_ids(tokenizer: Tokenizer, words: list[bytes]) -> np.ndarray:
+    """The ids of the words end to end, with a line break after each word."""
+
+    def encode_from(start: int) -> list[int]:
+        call = b"\n".join([*words[start : start + _WORDS_PER_CALL], b""]).decode()
+        return tokenizer.encode_batch_fast([call], add_special_tokens=False)[0].ids
+
+    calls = map(encode_from, range(0, len(words), _WORDS_PER_CALL))
+    return np.fromiter(chain.from_iterable(calls), TOKEN_TYPE)
+
+
+def _as_bytes(values: pa.Array) -> list[bytes]:
+    return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _pieces(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The bytes of the ids up to each end."""
+    buffers = map(pa.py_buffer, (np.append(0, ends) * TOKEN_TYPE.itemsize, ids))
+    return _as_bytes(pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *buffers]))
+
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text, without adding special tokens.
@@ -20,6 +93,9 @@ class TextEncoder:
     A tokenizer that drops white space encodes the words between it independently, so their ids
     are remembered in ``known``, up to a bound. The words met first are mostly the frequent ones,
     so it is the newest that are forgotten. Any other tokenizer is handed the texts whole.
+
+    If it also encodes runs of letters alone and in lower case, a word is remembered once for all
+    its capitals and closing punctuation, and words of plain letters go straight to the model.
     """
 
     def __init__(self, tokenizer_json: str, known: dict[bytes, bytes] | None = None):
@@ -29,6 +105,16 @@ class TextEncoder:
         self._known = {} if known is None else known
         whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._by_word = whole == list(chain(*words))
+        self._by_run = self._by_word and _encodes_letter_runs(json.loads(tokenizer_json))
+        if self._by_run:
+            self._model = Tokenizer(self._tokenizer.model)
+            as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            ((line_break, _),) = as_bytes.pre_tokenize_str("\n")
+            by_line = pre_tokenizers.CharDelimiterSplit(line_break)
+            self._model.pre_tokenizer = pre_tokenizers.Sequence([as_bytes, by_line])
+            vocabulary = self._model.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
         if self._by_word:
             # No word holds a line break, so many can share a call with that as their separator.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -38,30 +124,46 @@ class TextEncoder:
         """The ids of each text, as the bytes of an array of ``TOKEN_TYPE``."""
         if not self._by_word:
             return [np.array(ids, TOKEN_TYPE).tobytes() for ids in self._encode(texts)]
-        if len(self._known) > _MAX_CACHED_WORDS:
-            for _ in range(len(self._known) - _MAX_CACHED_WORDS * 9 // 10):
-                self._known.popitem()
-        pieces, gaps = [], []
-        for text in texts:
-            words = text.encode().split()
-            pieces.append(ids := list(map(self._known.get, words)))
-            unknown = compress(count(), map(is_, ids, repeat(None)))
-            gaps.append({place: words[place] for place in unknown})
-        self._learn(list({word for missing in gaps for word in missing.values()}))
-        for ids, missing in zip(pieces, gaps):
-            for place, word in missing.items():
-                ids[place] = self._known[word]
-        return list(map(b"".join, pieces))
+        words, bounds = _split(texts, self._by_run)
+        coded = words.dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return _as_bytes(pc.binary_join(as_lists(ids, bounds), pa.scalar(b"", ids.type)))
 
     def _encode(self, texts: Sequence[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if len(self._known) > _MAX_CACHED_WORDS:
+            for _ in range(len(self._known) - _MAX_CACHED_WORDS * 9 // 10):
+                self._known.popitem()
+        if self._by_run:
+            is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+            distinct = pc.if_else(is_plain, pc.utf8_lower(distinct), distinct)
+        words = _as_bytes(distinct)
+        ids = list(map(self._known.get, words))
+        unknown = list(compress(count(), map(is_, ids, repeat(None))))
+        new = list({words[place] for place in unknown})
+        self._learn(self._learn_plain(new) if self._by_run else new)
+        for place in unknown:
+            ids[place] = self._known[words[place]]
+        return pa.array(ids, pa.large_binary())
+
+    def _learn_plain(self, words: list[bytes]) -> list[bytes]:
+        """Learn the words that need only the model, and return the others."""
+        matches = pc.match_substring_regex(pa.array(words, pa.large_string()), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False)
+        plain = list(compress(words, is_plain.tolist()))
+        ids = _flat_ids(self._model, plain)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(plain):
+            # The vocabulary lacks a word's last letter, so the words cannot be told apart.
+            return words
+        self._known.update(zip(plain, _pieces(ids, ends)))
+        return list(compress(words, (~is_plain).tolist()))
+
     def _learn(self, words: list[bytes]) -> None:
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        calls = [b"\n".join([*words[at : at + _WORDS_PER_CALL], b""]).decode() for at in starts]
-        ids = np.fromiter(chain.from_iterable(self._encode(calls)), TOKEN_TYPE)
-        ends = (np.flatnonzero(ids == self._separator) * TOKEN_TYPE.itemsize).tolist()
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self._known[word], start = data[start:end], end + TOKEN_TYPE.itemsize
+        ids = _flat_ids(self._tokenizer, words)
+        breaks = np.flatnonzero(ids == self._separator)
+        pieces = _pieces(np.delete(ids, breaks), breaks - np.arange(len(breaks)))
+        self._known.update(zip(words, pieces, strict=True))

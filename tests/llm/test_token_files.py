@@ -80,3 +80,22 @@ def test_checksums_of_the_sample_over_many_files(spark, sample_dir, sample_docs)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     session.conf.set("spark.sql.files.minPartitionNum", "3")
     assert tuples(queries.token_file_round_trip(session, sample_dir)) == expected
+
+
+def test_a_word_is_remembered_once_for_its_capitals_and_punctuation():
+    file, known = queries.tokenizer_file("word_bpe_49k.json"), {}
+    texts = ["Rain, rain. RAIN", "", "rain, Rain."]
+    found = TextEncoder(Path(file).read_text(encoding="utf-8"), known).encode(texts)
+    expected = list(map(library_encoder(file), texts))
+    assert [np.frombuffer(ids, TOKEN_TYPE).tolist() for ids in found] == expected
+    assert set(known) == {b"rain", b",", b"."}
+
+
+def test_words_of_every_script_get_the_ids_of_the_library():
+    file = queries.tokenizer_file("word_bpe_49k.json")
+    letters = map(chr, [*range(0x530), *range(0x3040, 0x3100), *range(0x4E00, 0xA000, 37)])
+    texts = [f"{c} a{c}{c}. B{c},{c}" for c in letters]
+    texts += ["<|ENDOFTEXT|> a<|endoftext|>.", "J̌. it's. a.'s 1.5)", "a.́"]
+    found = TextEncoder(Path(file).read_text(encoding="utf-8")).encode(texts)
+    expected = list(map(library_encoder(file), texts))
+    assert [np.frombuffer(ids, TOKEN_TYPE).tolist() for ids in found] == expected
