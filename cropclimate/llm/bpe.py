@@ -9,7 +9,6 @@ others are exploded with their positions, in a shuffle that is then free of hot
 
 import base64
 import heapq
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,7 +17,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,13 +24,12 @@ from pyspark.sql.types import StructType
 
 from cropclimate.llm import varint
 from cropclimate.llm.arrays import as_lists, from_lists, offsets, slices_by_weight
-from cropclimate.llm.frames import each_text, stored, text_blocks, text_function
-
-# The pre-tokenizer that goes with the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from cropclimate.llm.frames import BLOCK_BYTES, each_text, stored, text_blocks, text_function
+from cropclimate.llm.splitting import SPLIT_PATTERN, split_words
 
 _MAX_FREQUENT_WORD_BYTES = 32
-_MAX_COUNTED_WORDS = 500_000
+_BYTES_COUNTED_AT_ONCE = 32 * BLOCK_BYTES
+_BYTES_LAID_OUT_AT_ONCE = 4 * BLOCK_BYTES
 _WORDS_AT_ONCE = 200_000
 _RARE = 0
 # A row is known by its id, with 0 for null, and a hash of its text; equal rows get equal ids.
@@ -87,21 +84,22 @@ class Vocabulary:
 
 def word_uses(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(word, uses)`` for every distinct word; tasks count their words before the shuffle."""
-    split = regex.compile(vocabulary.pattern)
+    pattern = vocabulary.pattern
 
-    def as_batch(uses: Counter) -> pa.RecordBatch:
-        columns = [pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())]
-        return pa.record_batch(columns, ["word", "uses"])
+    def as_batch(blocks: list[pa.Array]) -> pa.RecordBatch:
+        uses = pc.value_counts(pa.chunked_array(blocks, pa.string()))
+        return pa.record_batch(uses.flatten(), ["word", "uses"])
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses: Counter = Counter()
+        blocks, size = [], 0
         for batch in batches:
-            for text in each_text(batch["text"]):
-                uses.update(split.findall(text, concurrent=False))
-                if len(uses) > _MAX_COUNTED_WORDS:
-                    yield as_batch(uses)
-                    uses.clear()
-        yield as_batch(uses)
+            for _, texts in text_blocks(batch["text"]):
+                blocks.append(split_words(texts, pattern).flatten())
+                size += blocks[-1].nbytes
+                if size > _BYTES_COUNTED_AT_ONCE:
+                    yield as_batch(blocks)
+                    blocks, size = [], 0
+        yield as_batch(blocks)
 
     return (
         docs.select("text")
@@ -140,15 +138,16 @@ def _lay_out(texts: pa.Array, frequent_words: pa.Array) -> list:
 
 def _layouts(docs: DataFrame, pattern: str, frequent_words: pa.Array) -> DataFrame:
     """Each text as one slot per word, naming a frequent word or the next of its ``rare_words``."""
-    split, schema = regex.compile(pattern), to_arrow_schema(StructType.fromDDL(_LAYOUT_DDL))
+    schema = to_arrow_schema(StructType.fromDDL(_LAYOUT_DDL))
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_blocks(batch["text"]):
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+            for rows in slices_by_weight(sizes, _BYTES_LAID_OUT_AT_ONCE):
                 keys = batch[rows].select(["doc_id", *_ROW_KEY]).columns
-                words = [split.findall(text, concurrent=False) for text in texts]
-                layout = _lay_out(pa.array(words, pa.list_(pa.string())), frequent_words)
-                yield pa.record_batch([*keys, *layout], schema=schema)
+                blocks = text_blocks(batch["text"][rows])
+                words = pa.concat_arrays([split_words(texts, pattern) for _, texts in blocks])
+                yield pa.record_batch([*keys, *_lay_out(words, frequent_words)], schema=schema)
 
     keys = {"id_key": F.coalesce("doc_id", F.lit(0)), "text_key": F.xxhash64("text")}
     keyed = docs.select(F.col("doc_id").cast("long"), "text").withColumns(keys)

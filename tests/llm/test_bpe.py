@@ -70,3 +70,20 @@ def test_digests_of_the_sample(spark, sample_dir, sample_docs, expected_ids):
         digests = (sha256(data.encode()).hexdigest() for data in (",".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
     assert tuples(queries.bpe_round_trip(spark, sample_dir)) == expected
+
+
+_SPLIT_PIECES = st.sampled_from([*"'''   \n\t\x1c\xa0stmdé1.", "re", "ve", "ll", "l", "r"])
+
+
+@given(st.lists(st.lists(_SPLIT_PIECES | st.characters(codec="utf-8")).map("".join)))
+@settings(database=None, deadline=None, max_examples=500)
+def test_a_block_is_split_as_the_pattern_splits_each_text(texts):
+    expected = [regex.findall(bpe.SPLIT_PATTERN, text) for text in texts]
+    assert bpe.split_words(texts).to_pylist() == expected
+
+
+def test_words_never_reach_into_the_next_text():
+    texts = ["it'", "s  ", "", "we'r", "e ", "'ll'll x'sy ''s 's"]
+    for pattern in (bpe.SPLIT_PATTERN, r"\S+"):
+        expected = [regex.findall(pattern, text) for text in texts]
+        assert bpe.split_words(texts, pattern).to_pylist() == expected
