@@ -24,7 +24,14 @@ from pyspark.sql.types import StructType
 
 from cropclimate.llm import varint
 from cropclimate.llm.arrays import as_lists, from_lists, offsets, slices_by_weight
-from cropclimate.llm.frames import BLOCK_BYTES, each_text, stored, text_blocks, text_function
+from cropclimate.llm.frames import (
+    BLOCK_BYTES,
+    each_text,
+    releasing_memory,
+    stored,
+    text_blocks,
+    text_function,
+)
 from cropclimate.llm.splitting import SPLIT_PATTERN, split_words
 
 _MAX_FREQUENT_WORD_BYTES = 32
@@ -90,6 +97,7 @@ def word_uses(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         uses = pc.value_counts(pa.chunked_array(blocks, pa.string()))
         return pa.record_batch(uses.flatten(), ["word", "uses"])
 
+    @releasing_memory
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, size = [], 0
         for batch in batches:
@@ -140,6 +148,7 @@ def _layouts(docs: DataFrame, pattern: str, frequent_words: pa.Array) -> DataFra
     """Each text as one slot per word, naming a frequent word or the next of its ``rare_words``."""
     schema = to_arrow_schema(StructType.fromDDL(_LAYOUT_DDL))
 
+    @releasing_memory
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
@@ -154,6 +163,7 @@ def _layouts(docs: DataFrame, pattern: str, frequent_words: pa.Array) -> DataFra
     return keyed.mapInArrow(lay_out, _LAYOUT_DDL)
 
 
+@releasing_memory
 def _explode_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = batch["rare_words"]
@@ -180,6 +190,7 @@ def _reassemble(rows: pa.RecordBatch, frequent_ids: pa.Array) -> pa.Array:
 def _rare_ids(layouts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each row key, the ids of its rare words in the order of their positions."""
 
+    @releasing_memory
     def encode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_once = lru_cache(1)(vocabulary.encode_word)
         for batch in batches:
@@ -223,6 +234,7 @@ def encode(
     frequent_words, frequent_ids = _frequent_words(docs, vocabulary, max_frequent_words).columns
     table = vocabulary.token_bytes()
 
+    @releasing_memory
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_by_weight(batch["n_words"].to_numpy(), _WORDS_AT_ONCE):

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,20 @@ def text_function(function: Callable[[str], object], result_type: str) -> Callab
     return F.arrow_udf(apply, spark_type)
 
 
+def releasing_memory(step: Callable[..., Iterator[pa.RecordBatch]]):
+    """A function for ``mapInArrow`` that gives Arrow's freed memory back when its task ends.
+
+    Python workers are reused, so they would otherwise carry that memory into all later jobs.
+    """
+
+    @wraps(step)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return apply
+
+
 def stored(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """The rows written under ``spark.checkpoint.dir``, or into ``scratch``, and read back.
 

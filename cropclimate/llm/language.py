@@ -150,12 +150,13 @@ def calibrate_rejection(model: LanguageModel, docs: DataFrame, share: float = 0.
     What is usual is the median for that language and size over all rows with ``text`` and
     ``lang``. Size matters because a short text is far from every centroid.
     """
+    # A filter on a plain column would predict again, in a second Python worker for each task.
     medians = (
         _labelled(docs)
-        .select(model.predict("text").alias("found"))
-        .where("found.similarity > 0")
-        .groupBy("found.lang", "found.size_band")
-        .agg(F.percentile(F.round("found.similarity", 3), 0.5), F.count("*"))
+        .select(F.inline(F.array(model.predict("text"))))
+        .where("similarity > 0")
+        .groupBy("lang", "size_band")
+        .agg(F.percentile(F.round("similarity", 3), 0.5), F.count("*"))
     )
     by_language: dict[str, list] = {}
     for language, *figures in sorted(medians.collect()):

@@ -1,5 +1,6 @@
 from collections import Counter
 from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 import regex
@@ -46,6 +47,18 @@ def test_words_are_counted_over_all_documents(spark, vocabulary):
     assert tuples(counted) == [(" b", 3), ("a", 2)]
 
 
+def test_every_step_gives_its_memory_back(spark, vocabulary):
+    docs = documents(spark, [(1, "a b b")])
+    frame = type(docs)
+    with patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as steps:
+        bpe.encode(docs, vocabulary)
+    assert steps.called
+    for (_, step, _), _ in steps.call_args_list:
+        with patch("pyarrow.default_memory_pool") as pool:
+            list(step(iter([])))
+        pool().release_unused.assert_called_once()
+
+
 def test_texts_are_laid_out_and_shuffled_once(sample_docs, vocabulary):
     encoded = bpe.encode(sample_docs.where("doc_id < 20"), vocabulary)
     encoded.collect()

@@ -33,6 +33,20 @@ def test_the_whole_text_counts(sample_docs, language_model):
     assert language_model.predict_text(longest["en"][:1_000] + longest["de"])[0] == "de"
 
 
+def test_calibration_predicts_each_text_once(spark):
+    predictions = spark.sparkContext.accumulator(0)
+
+    class CountingModel(language.LanguageModel):
+        def predict_text(self, text):
+            predictions.add(1)
+            return super().predict_text(text)
+
+    docs = documents(spark, [(1, "some words"), (2, "other words"), (3, "123")])
+    model = CountingModel(**vars(language.fit_centroids(docs)))
+    assert language.calibrate_rejection(model, docs).least_similarity.keys() == {"en"}
+    assert predictions.value == 3
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     found = language.identify_languages(docs, language.fit_languages(docs)).collect()
